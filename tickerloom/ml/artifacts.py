@@ -50,7 +50,7 @@ def load_input_names(spark: SparkSession, path: str) -> DataFrame:
 def load_forest(spark: SparkSession, path: str) -> Forest:
     """Load a forest saved by :func:`save_forest`, or a bare node table whose name ends in ``.parquet``."""
     if path.endswith(".parquet"):
-        return Forest.of(PARQUET.read(spark, path))
+        return Forest.of(PARQUET.read(spark, path, INPUT_SCHEMAS["forest_nodes"]))
     folder = model_folder(spark, path)
     description = json.loads(files.read_text(spark, f"{folder}/model.json"))
     if not description.get("features") or not files.exists(spark, f"{folder}/input_names"):

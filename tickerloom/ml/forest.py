@@ -107,8 +107,8 @@ class BroadcastForest(Forest):
         trees, names = self._trees, present(rows, self.features)
         replaced = {name: float(value) for name, value in replacements.items()}
 
-        @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
-        def walk(tickers, *columns):
+        @F.arrow_udf("array<double>")
+        def walk(tickers: pa.Array, *columns: pa.Array) -> pa.Array:
             inputs = {name: column.fill_null(0).to_numpy() for name, column in zip(names, columns, strict=True)}
             encoded = tickers.dictionary_encode()
             codes = encoded.indices.fill_null(-1).to_numpy()

@@ -1,9 +1,19 @@
-"""Fitting the random forest with MLlib and exporting it as the node table that all scoring jobs use."""
+"""Fitting the random forest with MLlib and exporting it as the node table that all scoring jobs use.
 
+Trees are independent, so the forest is fitted in groups whose node tables are simply stacked. A task then
+holds the statistics of a few trees only, and several groups can share a cluster that one would not fill.
+
+MLlib stores every input of every row, sparse or not, so one indicator per ticker would cost rows times
+tickers. Beyond ``max_indicators``, the indicators are therefore dealt out among the groups, as in the random
+subspace method (Ho, 1998). Every group still sees all rows and all numeric features.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -13,9 +23,16 @@ from tickerloom.ml.encoding import Encoding
 from tickerloom.ml.forest import NODE_COLUMNS
 from tickerloom.schemas import KEY, LABEL
 from tickerloom.settings import SEED
-from tickerloom.sources.scratch import scratch_folder
+from tickerloom.sources.scratch import cached, materialize, scratch_folder
+
+_ROWS_PER_TASK = 25_000
+_TREES_PER_GROUP = 40
 
-_ROWS_PER_TASK = 250_000
+# The part of MLlib's saved trees that a node table needs.
+_SAVED_NODES = """
+    treeID int,
+    nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
+                    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
 
 @dataclass(frozen=True)
@@ -29,72 +46,117 @@ class ForestSettings:
     bootstrap: bool = True
     seed: int = SEED
     max_bins: int = 32
+    max_indicators: int = 1000
 
 
-def nominal(column: Column, name: str, values: int) -> Column:
-    """A column declared to hold the categories 0 to ``values - 1``, which spares MLlib a pass to find them."""
-    return column.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
+@dataclass(frozen=True)
+class TreeGroup:
+    """The numbers of the trees that one fit grows, and the ticker indices that they may split on."""
 
+    trees: range
+    indicators: range
 
-def deal_rows(train: DataFrame, n_rows: int) -> DataFrame:
-    """Spread train rows evenly and in a fixed order, so that a seed draws the same samples after a retry."""
-    tasks = max(train.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / _ROWS_PER_TASK))
-    return train.repartition(tasks, *KEY).sortWithinPartitions(KEY)
 
+def tree_groups(ticker_count: int, settings: ForestSettings) -> list[TreeGroup]:
+    """Divide the trees, and the indicators if they are too many, so that none of either is left out."""
+    needed = ceil(ticker_count / settings.max_indicators)
+    count = min(settings.trees, max(needed, ceil(settings.trees / _TREES_PER_GROUP)))
+    shares = count if needed > 1 else 1
+    return [
+        TreeGroup(range(group, settings.trees, count), range(group % shares, ticker_count, shares))
+        for group in range(count)
+    ]
 
-def input_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Rows with a ``ticker_index`` as sparse vectors; an unseen ticker takes the dropped last category."""
-    slot = nominal(F.coalesce("ticker_index", F.lit(encoding.ticker_count)), "slot", encoding.ticker_count + 1)
-    slotted = rows.select("*", slot)
-    encoded = OneHotEncoder(inputCol="slot", outputCol="indicators").fit(slotted).transform(slotted)
-    return VectorAssembler(inputCols=[*encoding.features, "indicators"], outputCol="features").transform(encoded)
 
+def _nominal(column: Column, name: str, values: int) -> Column:
+    """A column declared to hold the categories 0 to ``values - 1``, which spares MLlib a pass to find them."""
+    return column.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
-def fit_classifier(train: DataFrame, encoding: Encoding, settings: ForestSettings) -> RandomForestClassificationModel:
-    """Fit MLlib's forest on gap-free train rows."""
-    indexed = encoding.with_ticker_index(train.select(*KEY, *encoding.features, LABEL))
-    examples = input_vectors(deal_rows(indexed, encoding.train_rows), encoding).select(
-        "features", nominal(F.col(LABEL), "label", 2), encoding.class_weight().alias("weight")
-    )
+
+def _task_count(n_rows: int) -> int:
+    return max(1, ceil(n_rows / _ROWS_PER_TASK))
+
+
+def deal_rows(train: DataFrame, n_rows: int) -> DataFrame:
+    """Spread train rows evenly and in a fixed order, so that a seed draws the same samples on any cluster."""
+    return train.repartition(_task_count(n_rows), *KEY).sortWithinPartitions(KEY)
+
+
+def input_vectors(rows: DataFrame, encoding: Encoding, group: TreeGroup) -> DataFrame:
+    """Add the sparse ``features`` of a group to rows with a ``ticker_index``."""
+    inputs = list(encoding.features)
+    if share := group.indicators:
+        # Any other ticker takes the last category, which the encoder drops.
+        slot = F.expr(f"if(ticker_index % {share.step} = {share.start}, ticker_index DIV {share.step}, {len(share)})")
+        rows = rows.select("*", _nominal(slot, "slot", len(share) + 1))
+        rows = OneHotEncoder(inputCol="slot", outputCol="indicators").fit(rows).transform(rows)
+        inputs.append("indicators")
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+
+
+def fit_group(
+    rows: DataFrame, encoding: Encoding, group: TreeGroup, settings: ForestSettings
+) -> RandomForestClassificationModel:
+    """Fit one group of trees on gap-free train rows with a ``ticker_index``."""
     classifier = RandomForestClassifier(
-        numTrees=settings.trees,
+        numTrees=len(group.trees),
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=settings.inputs_per_split,
         bootstrap=settings.bootstrap,
-        seed=settings.seed,
+        # MLlib adds the partition number to the seed, so the groups' seeds have to lie far apart.
+        seed=settings.seed + (group.trees.start << 32),
         maxBins=settings.max_bins,
         weightCol="weight",
         cacheNodeIds=True,
     )
-    return classifier.fit(examples)
+    label, weight = _nominal(F.col(LABEL), "label", 2), encoding.class_weight().alias("weight")
+    return classifier.fit(input_vectors(rows, encoding, group).select("features", label, weight))
 
 
-def export_nodes(model: RandomForestClassificationModel, input_names: DataFrame) -> DataFrame:
-    """The fitted trees as a node table, read from the Parquet files in which MLlib saves them."""
-    spark = input_names.sparkSession
-    saved = f"{scratch_folder(spark, 'forest')}/model"
+def export_nodes(model: RandomForestClassificationModel, encoding: Encoding, group: TreeGroup) -> DataFrame:
+    """A group's trees as a node table, read from the Parquet files in which MLlib saves them."""
+    spark = encoding.tickers.sparkSession
+    saved = f"{scratch_folder(spark, 'trees')}/model"
     model.save(saved)
+    numeric = len(encoding.features)
+    indicator = f"{numeric + group.indicators.start} + (split.featureIndex - {numeric}) * {group.indicators.step}"
     # MLlib splits an indicator by listing the values that go left; a threshold always sends 0 left.
     swapped = "split.numCategories > 0 AND array_contains(split.leftCategoriesOrThreshold, 1D)"
-    nodes = (
-        spark.read.parquet(f"{saved}/data")
-        .selectExpr("shiftleft(bigint(treeID), 32) AS root_id", "nodeData.*")
+    return (
+        spark.read.schema(_SAVED_NODES)
+        .parquet(f"{saved}/data")
+        .selectExpr(f"shiftleft({group.trees.start}L + treeID * {group.trees.step}, 32) AS root_id", "nodeData.*")
         .selectExpr(
             "root_id + id AS node_id",
             "root_id",
-            "split.featureIndex AS position",
+            f"if(split.featureIndex < {numeric}, split.featureIndex, {indicator}) AS position",
             "if(split.numCategories > 0, 0.5D, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
             f"root_id + nullif(if({swapped}, rightChild, leftChild), -1) AS left_id",
             f"root_id + nullif(if({swapped}, leftChild, rightChild), -1) AS right_id",
             "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D) AS share_up",
         )
     )
-    return nodes.join(input_names.withColumnRenamed("name", "feature"), "position", "left").select(NODE_COLUMNS)
+
+
+def name_inputs(nodes: DataFrame, encoding: Encoding) -> DataFrame:
+    """Replace the input ``position`` of exported nodes by the input's name."""
+    names = encoding.input_names().withColumnRenamed("name", "feature")
+    return nodes.join(names, "position", "left").select(NODE_COLUMNS)
 
 
 def fit_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings) -> DataFrame:
-    """Fit the forest and return its node table."""
+    """Fit the forest on gap-free train rows and return its node table."""
     if not encoding.train_rows:
         raise ValueError("The train set is empty")
-    return export_nodes(fit_classifier(train, encoding, settings), encoding.input_names())
+    spark = train.sparkSession
+    indexed = encoding.with_ticker_index(train.select(*KEY, *encoding.features, LABEL))
+    groups_at_once = ceil(spark.sparkContext.defaultParallelism / _task_count(encoding.train_rows))
+    with cached(deal_rows(indexed, encoding.train_rows)) as rows, ThreadPoolExecutor(groups_at_once) as pool:
+
+        @inheritable_thread_target(spark)
+        def grow(group: TreeGroup) -> DataFrame:
+            return export_nodes(fit_group(rows, encoding, group, settings), encoding, group)
+
+        parts = list(pool.map(grow, tree_groups(encoding.ticker_count, settings)))
+    return materialize(name_inputs(reduce(DataFrame.unionByName, parts), encoding), "forest")

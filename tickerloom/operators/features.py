@@ -61,9 +61,7 @@ def carry_features(unfilled: DataFrame) -> DataFrame:
 
 def _finish(carried: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     types = dict(carried.dtypes)
-    filled = [
-        f"coalesce({name}, cast({medians[name]!r}D AS {types[name]})) AS {name}" for name in present(carried, FEATURES)
-    ]
+    filled = [f"coalesce({name}, cast({median!r}D AS {types[name]})) AS {name}" for name, median in medians.items()]
     return carried.where("next_close IS NOT NULL").selectExpr(*KEY, *filled, "next_close", LABEL)
 
 

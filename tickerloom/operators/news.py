@@ -11,8 +11,7 @@ from tickerloom.schemas import HEADLINES, KEY
 
 ARTICLE = ["date", "ticker", "headline", "url"]
 
-# A HyperLogLog sketch with 2 ** 12 registers has a standard error of 1.6%.
-_SKETCH_BITS = 12
+_ESTIMATE_STANDARD_ERROR = 0.02
 
 
 def date_articles(raw: DataFrame) -> DataFrame:
@@ -85,12 +84,12 @@ def daily_headlines(news: DataFrame) -> DataFrame:
 
 
 def estimate_distinct(news: DataFrame) -> DataFrame:
-    """Per ticker, its rows and estimates of its distinct headlines and urls, from mergeable sketches."""
-    headline = non_blank("headline")
-    # The sketch skips empty text, but an empty url is a url.
-    url = F.concat(F.lit(":"), "url")
+    """Per ticker, its rows and estimates of its distinct headlines and urls, from mergeable sketches.
+
+    Unlike ``hll_sketch_agg``, this sketch gives the same estimate however rows are repeated or partitioned.
+    """
     return news.groupBy("ticker").agg(
         F.expr("count(*) AS n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(headline, _SKETCH_BITS)).alias("approx_headlines"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(url, _SKETCH_BITS)).alias("approx_urls"),
+        F.approx_count_distinct(non_blank("headline"), _ESTIMATE_STANDARD_ERROR).alias("approx_headlines"),
+        F.approx_count_distinct("url", _ESTIMATE_STANDARD_ERROR).alias("approx_urls"),
     )

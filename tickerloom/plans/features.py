@@ -16,7 +16,7 @@ def store_features(lake: Lake, gold: DataFrame, lexicon: Lexicon) -> Written:
     """Replace the feature table by the features of normalized gold, and keep the medians that filled it."""
     features = build_features(gold, lexicon)
     medians = local_rows(lake.spark, features.medians.items(), "feature string, median_value double")
-    lake.feature_medians.replace(medians.coalesce(1))
+    lake.feature_medians.replace(medians)
     return lake.features.replace(with_headlines(features.rows, gold))
 
 

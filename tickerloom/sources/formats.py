@@ -42,7 +42,15 @@ _CSV_DIALECT = {
 # null and keeps the quoted empty string ``""`` apart from it.
 _CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff\ufdd0\uffff"}
 
-PARQUET = FileFormat("parquet")
+# Prices, ratios and headlines hardly repeat, and trying a dictionary on them doubles the cost of a write.
+PARQUET = FileFormat(
+    "parquet",
+    {
+        "parquet.enable.dictionary": "false",
+        "parquet.enable.dictionary#ticker": "true",
+        "parquet.enable.dictionary#date": "true",
+    },
+)
 JSON = FileFormat("json")
 
 # A file with line breaks inside cells is read by a single task, so files are kept short.

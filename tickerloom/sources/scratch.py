@@ -1,10 +1,13 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources import files
+from tickerloom.sources.formats import PARQUET
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -31,5 +34,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    PARQUET.write(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block reads them again and again. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

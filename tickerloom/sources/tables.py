@@ -11,26 +11,36 @@ from tickerloom.schemas import INPUT_SCHEMAS
 from tickerloom.sources import files
 from tickerloom.sources.formats import PARQUET
 
+# Jobs check which columns these tables have, so their schema is taken from their files.
+_VARYING_COLUMNS = {"market_raw", "news_raw", "gold_history", "tone_feed"}
+
+# These tables cost far more to parse than to read.
+_UNPARSED_TEXT = {"market_raw", "news_raw", "market_pulls", "news_pulls", "tone_feed", "ingest_calls"}
+
 _ROW_GROUP_BYTES = 128 << 20
-_WORTH_A_TASK_BYTES = 384 << 10
+_WORTH_A_TASK_BYTES = 512 << 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table, in enough partitions to keep the cores busy.
+    """An input table, in enough partitions to keep the cores busy."""
+    path = f"{folder}/{name}.parquet"
+    rows = PARQUET.read(spark, path, None if name in _VARYING_COLUMNS else INPUT_SCHEMAS[name])
+    return _spread(rows, path) if name in _UNPARSED_TEXT else rows
 
-    A Parquet row group is read by one task. A table of a few row groups would leave all its text parsing to
-    as few cores, so it is dealt out first. Large tables come in enough splits and are never shuffled here.
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a table of so few row groups, one task each, that most cores would idle while it is parsed.
+
+    Large tables come in enough splits and are never shuffled here.
     """
-    path = f"{folder}/{name}.parquet"
-    rows = PARQUET.read(spark, path)
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     file_count = len(rows.inputFiles())
     if file_count >= cores:
         return rows
-    size = files.total_bytes(spark, path)
+    size = files.total_bytes(rows.sparkSession, path)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    splits = max(file_count, size // _ROW_GROUP_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits > 0 else rows
+    splits = max(1, file_count, size // _ROW_GROUP_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,4 +56,4 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     """A few Python rows, such as a report, as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

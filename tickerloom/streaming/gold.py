@@ -11,7 +11,8 @@ from tickerloom.operators.panel import keep_last
 from tickerloom.plans.gold import stored_form
 from tickerloom.schemas import KEY
 from tickerloom.sources.lake import Lake
-from tickerloom.streaming.job import StreamJob, append_once, cached
+from tickerloom.sources.scratch import cached
+from tickerloom.streaming.job import StreamJob, append_once
 
 _OPENING = "stream-opening"
 

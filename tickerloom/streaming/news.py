@@ -9,7 +9,8 @@ from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import KEY
 from tickerloom.sources import vendors
 from tickerloom.sources.lake import Lake
-from tickerloom.streaming.job import StreamJob, add_to_totals, append_once, cached
+from tickerloom.sources.scratch import cached
+from tickerloom.streaming.job import StreamJob, add_to_totals, append_once
 
 
 class NewsIngest(StreamJob):

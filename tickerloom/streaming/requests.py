@@ -7,7 +7,8 @@ from tickerloom.functions.clock import utc_hour
 from tickerloom.operators.requests import clean_requests, distinct_requests, with_status
 from tickerloom.plans.prediction import Predictor
 from tickerloom.sources.lake import Lake
-from tickerloom.streaming.job import StreamJob, add_to_totals, cached, unseen
+from tickerloom.sources.scratch import cached
+from tickerloom.streaming.job import StreamJob, add_to_totals, unseen
 
 
 class RequestAnswers(StreamJob):
