@@ -80,7 +80,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     order = sorted(actual[0], key=lambda name: (name in inexact, name))
 
     def sort_key(row: dict) -> list[str]:
-        return [f"{row[name] + 0.0:.6g}" if name in inexact and row[name] is not None else repr(row[name]) for name in order]
+        rounded = {name: f"{row[name] + 0.0:.6g}" for name in inexact if row[name] is not None}
+        return [rounded.get(name) or repr(row[name]) for name in order]
 
     for got, wanted in zip(sorted(actual, key=sort_key), sorted(expected, key=sort_key), strict=True):
         differences = {name: (got[name], wanted[name]) for name in order if not _same(got[name], wanted[name])}

@@ -33,8 +33,8 @@ def random_lists(count: int) -> list[list[str]]:
 
 
 def test_trim_removes_unicode_white_space_and_nothing_else(spark):
-    zero_width = "\N{ZERO WIDTH SPACE}"
-    check(spark, trim, {f"{WHITE_SPACE}a \tb{WHITE_SPACE}": "a \tb", WHITE_SPACE: "", zero_width: zero_width, None: None})
+    padded, zero_width = f"{WHITE_SPACE}a \tb{WHITE_SPACE}", "\N{ZERO WIDTH SPACE}"
+    check(spark, trim, {padded: "a \tb", WHITE_SPACE: "", zero_width: zero_width, None: None})
 
 
 def test_ticker_key_ignores_case_and_padding(spark):
@@ -108,8 +108,8 @@ def test_an_hour_owns_its_first_instant(spark):
 
 
 def test_whole_json_refuses_all_but_one_complete_value(spark):
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", "", None]
-    expected = {' {"a": 1}\n': {"a": 1}, "{}": {"a": None}, **dict.fromkeys(broken)}
+    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", ""]
+    expected = {' {"a": 1}\n': {"a": 1}, "{}": {"a": None}, None: None, **dict.fromkeys(broken)}
     check(spark, lambda text: whole_json(text, "struct<a: int>"), expected)
 
 

@@ -40,7 +40,7 @@ def test_loads_have_the_fixed_schema_and_a_later_one_wins(spark, lake):
 def test_a_named_table_holds_every_row_and_delivers_in_order(spark, lake):
     rows = local_rows(spark, [("B", "2026-03-01"), ("A", "2026-03-02"), ("A", "never")], "ticker string, date string")
     assert load_table(lake, "feed", rows).rows == 3
-    assert list(map(tuple, fetch_table(lake.table("feed")).collect())) == [("A", None), ("A", march(2)), ("B", march(1))]
+    assert fetch_table(lake.table("feed")).collect() == [("A", None), ("A", march(2)), ("B", march(1))]
     with pytest.raises(FileNotFoundError, match="2026-03-03 to 2026-03-04"):
         require_window(lake.table("feed"), DateWindow(march(3), march(4)))
 

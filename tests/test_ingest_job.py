@@ -46,7 +46,13 @@ def wrote_nothing(lake: Lake) -> bool:
 
 @pytest.mark.parametrize(
     "parameters",
-    [{"lookback_days": 0}, {"lookback_days": ""}, {"append": "-1"}, {"append": "1.5"}, {"append": "", "lookback_days": 3}],
+    [
+        {"lookback_days": 0},
+        {"lookback_days": ""},
+        {"append": "-1"},
+        {"append": "1.5"},
+        {"append": "", "lookback_days": 3},
+    ],
 )
 def test_bad_parameters_are_refused(lake, feeds, parameters):
     with pytest.raises(ValueError, match="append|lookback_days"):

@@ -100,7 +100,8 @@ def test_an_empty_lexicon_scores_nothing(spark):
 
 def test_a_foreign_file_is_scored_and_averaged_under_chosen_names(lake, tmp_path):
     source = tmp_path / "news.csv"
-    source.write_text('date,ticker,the title\n2026-03-02,B,"strong, really"\n2026-03-02,B,\n2026-03-01,A,strong\nx,A,weak\n')
+    lines = ["date,ticker,the title", '2026-03-02,B,"strong, yes"', "2026-03-02,B,", "2026-03-01,A,strong", "x,A,weak"]
+    source.write_text("\n".join(lines))
     scored, daily, scorer = lake.export("scored"), lake.export("daily"), InlineLexicon(VALENCES, EFFECTS)
     with pytest.raises(ValueError, match="headline"):
         score_news_file(str(source), scored, scorer)

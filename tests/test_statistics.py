@@ -76,15 +76,15 @@ def test_repeating_and_reordering_rows_changes_no_distinct_estimate(spark):
 
 
 def test_correlations_are_null_only_for_constant_columns(spark):
-    rows = local_rows(spark, [(1.0, -1e-12, 0.1), (2.0, -2e-12, 0.1), (3.0, -3e-12, 0.1)], "b double, a double, c double")
-    assert tuples(correlations(rows, rows.columns)) == [("a", "b", pytest.approx(-1)), ("a", "c", None), ("b", "c", None)]
+    rows = local_rows(spark, [(step, step * -1e-12, 0.1) for step in (1.0, 2.0, 3.0)], "b double, a double, c double")
+    expected = [("a", "b", pytest.approx(-1)), ("a", "c", None), ("b", "c", None)]
+    assert tuples(correlations(rows, rows.columns)) == expected
     assert tuples(correlations(rows.limit(0), ["a", "b"])) == [("a", "b", None)]
 
 
 def test_drift_needs_an_earlier_spread(spark):
-    rows = local_rows(
-        spark, [(march(1), 1.0, 5.0), (march(2), 3.0, 5.0), (march(3), 4.0, 9.0)], "date date, moving double, flat double"
-    )
+    values = [(march(1), 1.0, 5.0), (march(2), 3.0, 5.0), (march(3), 4.0, 9.0)]
+    rows = local_rows(spark, values, "date date, moving double, flat double")
     assert tuples(drift(rows, ["moving", "flat"], march(3))) == [
         ("flat", 2, 1, 5.0, 9.0, 0.0, None, None),
         ("moving", 2, 1, 2.0, 4.0, pytest.approx(2**0.5), None, pytest.approx(2**0.5)),

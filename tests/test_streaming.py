@@ -71,7 +71,8 @@ def test_market_upsert(lake, data_dir, shuffled):
     with stopped(job.table, "upsert", after_writing=False):
         job.catch_up(stream)
     assert_same_rows(job.catch_up(stream), run_sql(data_dir, market_sql.LATEST_VENDOR_BARS))
-    assert job.failures.read().count() == sum(row["failed"] for row in run_sql(data_dir, market_sql.PARSED_MARKET_PULLS))
+    pulls = run_sql(data_dir, market_sql.PARSED_MARKET_PULLS)
+    assert job.failures.read().count() == sum(pull["failed"] for pull in pulls)
 
 
 def test_news_ingest(lake, data_dir, shuffled):
@@ -79,7 +80,8 @@ def test_news_ingest(lake, data_dir, shuffled):
     with stopped(job.table, "upsert", after_writing=False):
         job.catch_up(stream)
     assert_same_rows(job.catch_up(stream), run_sql(data_dir, streams_sql.VENDOR_HEADLINE_LISTS))
-    assert job.failures.read().count() == sum(row["failed"] for row in run_sql(data_dir, news_sql.PARSED_NEWS_PULLS))
+    pulls = run_sql(data_dir, news_sql.PARSED_NEWS_PULLS)
+    assert job.failures.read().count() == sum(pull["failed"] for pull in pulls)
 
 
 def test_daily_sentiment(lake, data_dir, shuffled, lexicon):

@@ -159,7 +159,8 @@ def test_monthly_retraining_uses_only_the_past(spark, larger_dir, history):
 def test_the_grid_search_judges_on_the_validation_days(spark, larger_dir, history):
     results = frame(training.train_grid_search(spark, larger_dir))
     validation = history[(history["date"] >= training.VALIDATION_FROM) & (history["date"] < training.TEST_FROM)]
-    assert sorted(zip(results["max_depth"], results["min_leaf_rows"], strict=True)) == [(4, 4), (4, 32), (8, 4), (8, 32)]
+    grid = sorted(zip(results["max_depth"], results["min_leaf_rows"], strict=True))
+    assert grid == [(4, 4), (4, 32), (8, 4), (8, 32)]
     assert (results["validation_rows"] == len(validation)).all()
     assert (results["tp"] + results["fn"] == validation[LABEL].sum()).all()
     (best,) = results.loc[results["is_best"], "roc_area"]

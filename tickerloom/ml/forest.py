@@ -153,8 +153,8 @@ class JoinedForest(Forest):
         for _ in range(self.max_steps + 1):
             walks = self._step(walks)
         means = walks.groupBy("_row", "line").agg(F.expr("avg(end_share) AS mean"))
-        per_row = means.groupBy("_row").agg(F.expr("sort_array(collect_list(struct(line, mean))).mean AS probabilities"))
-        return numbered.join(per_row, "_row").drop("_row")
+        in_order = F.expr("sort_array(collect_list(struct(line, mean))).mean AS probabilities")
+        return numbered.join(means.groupBy("_row").agg(in_order), "_row").drop("_row")
 
     def _step(self, walks: DataFrame) -> DataFrame:
         """Arrive at each walk's next node, if it exists, and choose the one after it."""

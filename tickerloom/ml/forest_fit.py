@@ -25,7 +25,8 @@ from tickerloom.schemas import KEY, LABEL
 from tickerloom.settings import SEED
 from tickerloom.sources.scratch import cached, materialize, scratch_folder
 
-_ROWS_PER_TASK = 25_000
+# With a thousand indicators, a task's binned rows take some 250 MB.
+_ROWS_PER_TASK = 64_000
 _TREES_PER_GROUP = 40
 
 # The part of MLlib's saved trees that a node table needs.

@@ -43,7 +43,7 @@ def forest_probabilities(trees, inputs, n_rows, replacements):
 
 
 def ridge_logistic(values, labels, penalty):
-    """Fit a small logistic regression on standardized columns: ``(means, scales, weights, intercept)``."""
+    """Fit a small logistic regression on standardized columns by Newton's method."""
     means = values.mean(axis=0)
     scales = np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), 1.0)
     design = np.column_stack([(values - means) / scales, np.ones(len(values))])
@@ -56,7 +56,7 @@ def ridge_logistic(values, labels, penalty):
         weights -= step
         if np.abs(step).max() < _NEWTON_TOLERANCE:
             break
-    return means, scales, weights[:-1], weights[-1]
+    return {"means": means, "scales": scales, "weights": weights[:-1], "intercept": weights[-1]}
 
 
 # These functions travel with each task, so executors need NumPy but no copy of this package.

@@ -47,7 +47,7 @@ def fit_per_ticker(train: DataFrame, features: Sequence[str], settings: PerTicke
         model = {"ticker": rows["ticker"][0].as_py(), "train_rows": len(labels), "up_rows": int(labels.sum())}
         if len(labels) >= min_rows and 0 < model["up_rows"] < len(labels):
             values = np.column_stack([rows[name].to_numpy() for name in features]).astype(float)
-            model["means"], model["scales"], model["weights"], model["intercept"] = ridge_logistic(values, labels, penalty)
+            model.update(ridge_logistic(values, labels, penalty))
         return pa.Table.from_pylist([model], arrow_schema)
 
     return train.select("ticker", "date", *features, LABEL).groupBy("ticker").applyInArrow(fit, schema)

@@ -59,7 +59,8 @@ def resolve_calls(calls: DataFrame) -> DataFrame:
         calls.withColumn("body", F.explode(F.array(whole_json(F.col("payload"), _BODY))))
         .withColumns({"append": _days_text("append", "''"), "lookback": _days_text("lookback_days", "NULL")})
         .withColumn("days", F.expr(days))
-        .withColumns({"end_date": F.when(accepted, market_date("received_at")), "tickers": F.when(accepted, _tickers())})
+        .withColumn("end_date", F.when(accepted, market_date("received_at")))
+        .withColumn("tickers", F.when(accepted, _tickers()))
         .selectExpr(
             "call_id", f"{mode} AS mode", "days", "date_sub(end_date, days - 1) AS start_date", "end_date", "tickers"
         )

@@ -83,13 +83,14 @@ def cache_verdicts(
              WHEN '{APPEND}' IN (market_action, news_action) THEN '{APPEND}'
              ELSE '{COMPLETE}'
         END"""
+    append_from = f"if(action = '{APPEND}', least(market.last_date, news.last_date) + 1, NULL)"
     return (
         calls.join(named_spans, "call_id", "left")
         .withColumns({"market": F.coalesce("named", default_span.scalar()), "news": news_span.scalar()})
         .withColumn("market_action", F.expr(market_action))
         .withColumn("news_action", F.expr(_action("news.first_date", "news.last_date")))
         .withColumn("action", F.expr(action))
-        .withColumn("append_from", F.expr(f"if(action = '{APPEND}', least(market.last_date, news.last_date) + 1, NULL)"))
+        .withColumn("append_from", F.expr(append_from))
         .select("call_id", "market_action", "news_action", "action", "append_from")
     )
 

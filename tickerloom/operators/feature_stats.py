@@ -45,7 +45,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     }
     coefficients = {}
     if len(scaled) > 1:
-        vectors = VectorAssembler(inputCols=list(scaled), outputCol="vector").transform(rows.selectExpr(*scaled.values()))
+        assembler = VectorAssembler(inputCols=list(scaled), outputCol="vector")
+        vectors = assembler.transform(rows.selectExpr(*scaled.values()))
         matrix = Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1.0, 1.0)
         coefficients = {(a, b): float(matrix[i, j]) for (i, a), (j, b) in combinations(enumerate(scaled), 2)}
     pairs = [(*pair, coefficients.get(pair)) for pair in combinations(columns, 2)]

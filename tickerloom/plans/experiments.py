@@ -48,9 +48,8 @@ def walk_forward(
         past = features.where(F.col("date") < month)
         encoding = Encoding.fit(past)
         forest = Forest.of(fit_forest(past, encoding, settings), encoding.features, settings.max_depth)
-        return forest.score(ahead[month]).selectExpr(
-            *KEY, f"DATE '{month}' AS month_start", f"{encoding.train_rows}L AS train_rows", LABEL, PREDICTED, PROBABILITY
-        )
+        about_model = [f"DATE '{month}' AS month_start", f"{encoding.train_rows}L AS train_rows"]
+        return forest.score(ahead[month]).selectExpr(*KEY, *about_model, LABEL, PREDICTED, PROBABILITY)
 
     ahead = {month: features.where(F.col("date").between(month, F.last_day(F.lit(month)))) for month in months}
     due = [month for month in months if not ahead[month].isEmpty()]
@@ -112,9 +111,9 @@ def sentiment_ablation(
     for variant, encoding in {"with": complete, "without": blind}.items():
         forest = Forest.of(fit_forest(train, encoding, settings), encoding.features, settings.max_depth)
         scored = forest.score(scored).withColumnRenamed(PROBABILITY, f"probability_{variant}")
-    result = _stored(lake, "ablation_predictions", scored.select(*KEY, LABEL, "probability_with", "probability_without"))
-    both = result.selectExpr(LABEL, "stack(2, 'with', probability_with, 'without', probability_without) AS (sentiment, p)")
-    lake.report("sentiment_ablation").replace(metrics_with_roc(with_prediction(both, F.col("p")), ["sentiment"]))
+    result = _stored(lake, "ablation", scored.select(*KEY, LABEL, "probability_with", "probability_without"))
+    both = with_prediction(result.unpivot([*KEY, LABEL], None, "model", "value"), F.col("value"))
+    lake.report("sentiment_ablation").replace(metrics_with_roc(both, ["model"]))
     return result
 
 

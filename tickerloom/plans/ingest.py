@@ -50,7 +50,8 @@ class Feeds:
         """The pulls of exactly these tickers; naming none means the configured ones."""
         named = _ticker_table(self.market_pulls.sparkSession, tickers)
         chosen = self.configured() if named.isEmpty() else named
-        market, news = (lookup_join(pulls, chosen, "ticker", "left_semi") for pulls in (self.market_pulls, self.news_pulls))
+        market = lookup_join(self.market_pulls, chosen, "ticker", "left_semi")
+        news = lookup_join(self.news_pulls, chosen, "ticker", "left_semi")
         return Feeds(market, news, self.watchlist, chosen)
 
 

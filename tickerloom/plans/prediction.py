@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from tickerloom.ml.forest import Forest
 from tickerloom.operators.requests import distinct_requests, latest_context, refusals, request_inputs, with_status
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import PREDICTED, PROBABILITY, SENTIMENT
-from tickerloom.settings import LOOKBACK_DAYS, DateWindow
+from tickerloom.settings import DateWindow
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import Written
@@ -37,12 +38,10 @@ class Predictor:
     lexicon: Lexicon
 
     @classmethod
-    def load(
-        cls, lake: Lake, lexicon: Lexicon, today: date, model_path: str | None = None, lookback_days: int = LOOKBACK_DAYS
-    ) -> "Predictor":
+    def load(cls, lake: Lake, lexicon: Lexicon, today: date, model_path: str | None = None) -> Self:
         """Fails if the model is missing or has no trees, or if the window holds no feature rows."""
         forest = load_forest(lake.spark, model_path or lake.model_path())
-        context = require_context(lake.features.read(), DateWindow.ending(today, lookback_days))
+        context = require_context(lake.features.read(), DateWindow.ending(today))
         return cls(forest, materialize(context, "context"), lexicon)
 
     def answers(self, requests: DataFrame) -> DataFrame:

@@ -116,7 +116,6 @@ def train_model(
     gold = normalize_gold(require_window(lake.gold, DateWindow.ending(today, lookback_days)))
     store_features(lake, gold, lexicon)
     rows = stratified_split(lake.features.read(), train_ratio, settings.seed)
-    report = train_on_splits(
-        lake, rows.where(IS_TRAIN), rows.where(IS_TEST), model_path=model_path, settings=settings, train_ratio=train_ratio
-    )
+    train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
+    report = train_on_splits(lake, train, test, model_path=model_path, settings=settings, train_ratio=train_ratio)
     return replace(report, features_path=lake.features.path, gold_table=lake.gold.path)

@@ -43,7 +43,8 @@ RESOLVED_CALLS = f"""
     counted AS (SELECT *, coalesce(if(append = '', '1', append), lookback, '29') AS digits FROM given),
     accepted AS (
         SELECT call_id,
-               CASE WHEN append IS NOT NULL THEN 'append' WHEN lookback IS NOT NULL THEN 'full' ELSE 'cached' END AS mode,
+               CASE WHEN append IS NOT NULL THEN 'append' WHEN lookback IS NOT NULL THEN 'full'
+                    ELSE 'cached' END AS mode,
                TRY_CAST(digits AS INT) AS days, today,
                coalesce([{trim("name")} FOR name IN names IF {trim("name")} <> ''], []) AS tickers
         FROM counted
@@ -69,9 +70,8 @@ MARKET_COVERAGE = f"""
 def _verdicts(calls: str) -> str:
     return f"""
         WITH calls AS ({calls}), spans AS ({_SPANS}),
-        asked AS (
-            SELECT *, unnest(if(len(tickers) > 0, tickers, (SELECT list(ticker) FROM watchlist WHERE configured))) AS ticker
-            FROM calls),
+        defaults AS (SELECT list(ticker) FROM watchlist WHERE configured),
+        asked AS (SELECT *, unnest(if(len(tickers) > 0, tickers, (FROM defaults))) AS ticker FROM calls),
         market AS (
             SELECT call_id, bool_or(action = 'reload') AS reload, min(last_date + 1) FILTER (action = 'append') AS since
             FROM (SELECT *, {_ACTION} AS action FROM asked LEFT JOIN spans USING (ticker)) GROUP BY call_id),

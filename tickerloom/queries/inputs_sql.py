@@ -44,7 +44,8 @@ def utc_day(text: str) -> str:
     """The UTC day of ISO text."""
     value = trim(text)
     offset = f"TRY_CAST({value}[-5:-4] AS INT) * 60 + TRY_CAST({value}[-2:] AS INT)"
-    east = f"CASE WHEN length({value}) < 25 THEN 0 WHEN {value}[-6] = '+' THEN {offset} WHEN {value}[-6] = '-' THEN -({offset}) ELSE 0 END"
+    sign = f"CASE {value}[-6] WHEN '+' THEN 1 WHEN '-' THEN -1 END"
+    east = f"if(length({value}) < 25, 0, coalesce({sign} * ({offset}), 0))"
     instant = f"TRY_CAST(left({value}, 19) AS TIMESTAMP) - to_minutes({east})"
     return f"CASE WHEN regexp_full_match({value}, '{_DATE}') THEN CAST({instant} AS DATE) END"
 

@@ -30,12 +30,14 @@ CALIBRATION = f"""
     FROM placed AS this GROUP BY bucket"""
 
 TOP_PICKS = f"""
-    SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY predicted_probability_up DESC, ticker) AS INT) AS pick,
+    SELECT date,
+           CAST(row_number() OVER (PARTITION BY date ORDER BY predicted_probability_up DESC, ticker) AS INT) AS pick,
            ticker, predicted_probability_up, target_up, (next_close - close) / nullif(close, 0) * 100 AS realized_pct
     FROM ({_SCORED_HISTORY}) QUALIFY pick <= 10"""
 
 _PAIRS = f"""
-    SELECT * FROM (SELECT DISTINCT upper({trim("ticker")}) AS ticker, {trim("headline")} AS headline FROM ({CLEAN_NEWS}))
+    SELECT * FROM (
+        SELECT DISTINCT upper({trim("ticker")}) AS ticker, {trim("headline")} AS headline FROM ({CLEAN_NEWS}))
     WHERE headline <> ''"""
 
 _TRIALS = f"""

@@ -43,9 +43,11 @@ def headline_lists(news: str, order: str) -> str:
     """Each day's distinct headlines by their first appearance in ``order``, and the rows behind them."""
     return f"""
         WITH placed AS (
-            SELECT ticker, date, {trim("headline")} AS item, row_number() OVER (ORDER BY {order}) AS place FROM ({news})),
+            SELECT ticker, date, {trim("headline")} AS item, row_number() OVER (ORDER BY {order}) AS place
+            FROM ({news})),
         firsts AS (
-            SELECT ticker, date, item, min(place) AS place, count(*) AS copies FROM placed WHERE item <> '' GROUP BY ALL)
+            SELECT ticker, date, item, min(place) AS place, count(*) AS copies
+            FROM placed WHERE item <> '' GROUP BY ALL)
         SELECT ticker, date, list(item ORDER BY place) AS headlines_list, CAST(sum(copies) AS BIGINT) AS deliveries
         FROM firsts GROUP BY ticker, date"""
 

@@ -22,7 +22,8 @@ def predicted(rows: str, ticker: str) -> str:
     return f"""
         WITH examples AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM ({rows})),
         inputs AS MATERIALIZED (
-            SELECT id, 'ticker_' || {ticker} AS indicator, [{each("CAST(@ AS DOUBLE)", FEATURES)}] AS vector FROM examples),
+            SELECT id, 'ticker_' || {ticker} AS indicator, [{each("CAST(@ AS DOUBLE)", FEATURES)}] AS vector
+            FROM examples),
         nodes AS MATERIALIZED (SELECT *, list_position({FEATURES}, feature) AS place FROM forest_nodes),
         means AS (SELECT id, avg(share_up) AS mean FROM ({walks}) JOIN nodes USING (node_id) GROUP BY id)
         SELECT examples.*, CAST(mean > 0.5 AS INT) AS predicted_target_up, mean AS predicted_probability_up
@@ -31,7 +32,8 @@ def predicted(rows: str, ticker: str) -> str:
 
 _CONTEXTS = f"""
     SELECT * FROM (
-        SELECT upper({trim("ticker")}) AS ticker, ticker AS stored_ticker, date AS source_date, {FEATURE_LIST}, target_up
+        SELECT upper({trim("ticker")}) AS ticker, ticker AS stored_ticker, date AS source_date,
+               {FEATURE_LIST}, target_up
         FROM ({FEATURE_TABLE}))
     WHERE ticker <> ''"""
 
@@ -40,7 +42,8 @@ LATEST_FEATURES = f"""
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY source_date DESC, stored_ticker) = 1"""
 
 _DELIVERIES = f"""
-    SELECT request_id, received_at, nullif(upper({trim("ticker")}), '') AS ticker, nullif({trim("headline")}, '') AS headline
+    SELECT request_id, received_at, nullif(upper({trim("ticker")}), '') AS ticker,
+           nullif({trim("headline")}, '') AS headline
     FROM scoring_requests"""
 
 CHECKED_DELIVERIES = f"""
@@ -72,5 +75,6 @@ _REPLAY_INPUTS = f"""
 
 REPLAYED_ANSWERS = f"""
     SELECT request_id, ticker, request_date, source_date, avg_sentiment_headlines AS sentiment_score,
-           {each("if(source_date IS NULL, NULL, @) AS @", ["predicted_target_up", "predicted_probability_up"])}, target_up
+           {each("if(source_date IS NULL, NULL, @) AS @", ["predicted_target_up", "predicted_probability_up"])},
+           target_up
     FROM ({predicted(_REPLAY_INPUTS, "stored_ticker")})"""

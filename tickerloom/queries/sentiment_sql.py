@@ -47,7 +47,8 @@ def scored(rows: str) -> str:
 SCORED_NEWS = f"SELECT * RENAME (score AS sentiment_compound) FROM ({scored('SELECT * FROM news_raw')})"
 
 _TYPED_TONE = f"""
-    SELECT row_id, ticker, {day_as_written("date")} AS date, {number("tone")} AS tone, {number("relevance")} AS relevance
+    SELECT row_id, ticker, {day_as_written("date")} AS date,
+           {number("tone")} AS tone, {number("relevance")} AS relevance
     FROM tone_feed"""
 
 DAILY_TONE = f"""

@@ -20,7 +20,8 @@ BASELINE_METRICS = f"""
     SELECT predictor, {CONFUSION_METRICS} FROM guesses GROUP BY predictor"""
 
 TRAINING_MATRIX = f"""
-    WITH features AS MATERIALIZED (SELECT *, if(date < {LOOKBACK_START}, 'train', 'test') AS split FROM ({FEATURE_TABLE})),
+    WITH features AS MATERIALIZED (
+        SELECT *, if(date < {LOOKBACK_START}, 'train', 'test') AS split FROM ({FEATURE_TABLE})),
     train AS (SELECT * FROM features WHERE split = 'train'),
     indicators AS (
         SELECT ticker, CAST(row_number() OVER (ORDER BY ticker) - 1 AS INT) AS ticker_index FROM train GROUP BY ticker),
