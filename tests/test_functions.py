@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.odd_rows import AWKWARD, WIDE_SPACE
 from tests.support import march, records
 from tickerloom.functions.clock import market_date, utc_hour
-from tickerloom.functions.json_text import decode_list, encode_list, parse_list, whole_json
+from tickerloom.functions.json_text import decode_list, encode_list, parse_list, whole_json_sql
 from tickerloom.functions.parsing import day_as_written, number, read_day, read_number, utc_day
 from tickerloom.functions.text import WHITE_SPACE, ticker_key, trim
 from tickerloom.sources.tables import local_rows
@@ -18,7 +18,7 @@ from tickerloom.sources.tables import local_rows
 def check(spark, function, expected: dict, data_type="string"):
     given = list(expected)
     rows = local_rows(spark, enumerate(given), f"place int, value {data_type}")
-    results = records(rows.select("place", function(F.col("value")).alias("result")))
+    results = records(rows.select("place", function("value").alias("result")))
     assert {given[row["place"]]: row["result"] for row in results} == expected
 
 
@@ -73,6 +73,7 @@ def test_day_as_written_ignores_time_and_offset(spark):
 def test_utc_day_applies_the_offset(spark):
     readable = {
         "2026-03-01": march(1),
+        "2026-03-01".center(40, WIDE_SPACE): march(1),
         "2026-03-01 23:59:59": march(1),
         "2026-03-01T23:59:59.999999999Z": march(1),
         "2026-03-01T18:59:59-05:00": march(1),
@@ -110,7 +111,7 @@ def test_an_hour_owns_its_first_instant(spark):
 def test_whole_json_refuses_all_but_one_complete_value(spark):
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", ""]
     expected = {' {"a": 1}\n': {"a": 1}, "{}": {"a": None}, None: None, **dict.fromkeys(broken)}
-    check(spark, lambda text: whole_json(text, "struct<a: int>"), expected)
+    check(spark, lambda text: F.expr(whole_json_sql(text, "struct<a: int>")), expected)
 
 
 def test_parse_list_reads_json_and_list_literals(spark):

@@ -2,31 +2,18 @@
 
 import random
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tickerloom.ml.monitoring import top_picks
-from tickerloom.operators.joins import lookup_join, salted_left_join
+from tickerloom.operators import joins
 from tickerloom.queries import gold, market
 from tickerloom.queries.features import price_returns
 from tickerloom.sources.tables import local_rows
 
 
-@contextmanager
-def settings(spark, **values):
-    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in names:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def plan(capsys):
     def explained(rows, mode="simple") -> str:
@@ -37,30 +24,40 @@ def plan(capsys):
     return explained
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, plan):
-    facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS payload")
-    lookup = spark.range(60_000).groupBy(F.expr("id DIV 2 AS key")).count()
-    with settings(
-        spark,
-        autoBroadcastJoinThreshold=-1,
-        shuffle_partitions=32,
-        adaptive_advisoryPartitionSizeInBytes="200k",
-        adaptive_skewJoin_skewedPartitionThresholdInBytes="200k",
-    ):
-        joined = lookup_join(facts, lookup, "key", "left")
-        assert joined.toArrow().num_rows == 60_000
-        assert "skew=true" in plan(joined)
-
-
-def test_a_salted_join_gives_every_pair_once(spark):
+@pytest.fixture
+def shuffle_joins(spark):
+    """Make Spark treat small tables like large ones: no broadcasts of its own and no merging of partitions."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.mark.usefixtures("shuffle_joins")
+@pytest.mark.parametrize("broadcast_cells", [1_000_000, 10])
+def test_a_hot_key_never_meets_in_one_task(spark, monkeypatch, broadcast_cells):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", broadcast_cells)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
+    facts = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    joined = joins.lookup_join(facts, spark.range(60_000).selectExpr("id AS key", "-id AS value"), "key")
+    sizes = [size for _, size in joined.where("value = -key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 12_000
+
+
+@pytest.mark.parametrize(("how", "hot_keys"), [("left", 100), ("left", 2), ("inner", 100)])
+def test_a_salted_join_gives_every_pair_once(spark, monkeypatch, how, hot_keys):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", hot_keys)
     generator = random.Random(2)
     left = [(key, place) for place, key in enumerate(generator.choices([None, 1, 2, 4], [30, 30, 1, 30], k=90))]
     right = [(key, place % 2) for place, key in enumerate(generator.choices([None, 1, 2, 3], [30, 1, 30, 5], k=90))]
-    joined = salted_left_join(
-        local_rows(spark, left, "key int, a int"), local_rows(spark, right, "key int, b int"), ["key"], rows_per_salt=4
-    )
-    pairs = [(key, a, b) for key, a in left for b in [b for other, b in right if other == key] or [None]]
-    assert tuples(joined) == tuples(local_rows(spark, pairs, "key int, a int, b int"))
+    sides = local_rows(spark, left, "key int, a int"), local_rows(spark, right, "key int, b int")
+    unmatched = [None] if how == "left" else []
+    pairs = [(key, a, b) for key, a in left for b in [b for other, b in right if other == key] or unmatched]
+    assert tuples(joins.salted_join(*sides, ["key"], how)) == tuples(local_rows(spark, pairs, "key int, a int, b int"))
 
 
 def test_bars_are_collapsed_before_they_meet_by_ticker(spark, data_dir, plan):

@@ -17,7 +17,6 @@ from tickerloom.queries import market_sql, news_sql, prediction_sql, sentiment_s
 from tickerloom.queries.inputs import LOOKBACK_WINDOW
 from tickerloom.schemas import HEADLINES, LABEL
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import local_rows, stream_table
 from tickerloom.streaming.gold import GoldAppend, interleave
 from tickerloom.streaming.market import MarketUpsert, RollingSnapshot
@@ -46,7 +45,7 @@ def shuffled(spark, data_dir, tmp_path):
 
 @pytest.fixture(scope="module")
 def context(features):
-    return materialize(latest_context(features.rows, LOOKBACK_WINDOW), "context")
+    return latest_context(features.rows, LOOKBACK_WINDOW)
 
 
 @contextmanager

@@ -1 +1,5 @@
-"""Column expressions that read untidy text: white space, dates, numbers and JSON."""
+"""Column expressions that read untidy text: white space, dates, numbers and JSON.
+
+The longer ones are composed as SQL text, so their argument is a column name or any SQL expression. That takes
+one call into the JVM, where the same expression built from ``Column`` objects would take hundreds.
+"""

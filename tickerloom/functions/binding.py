@@ -1,22 +1,26 @@
-"""Naming an intermediate value inside one column expression."""
+"""Keeping Spark from computing a costly value more than once per row."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row.
+def let(values: Mapping[str, str], body: str) -> str:
+    """SQL for ``body`` with each value computed once per row, and visible by name to all that follows it.
 
     Spark does not share repeated subexpressions inside array lambdas or conditional branches, so a parsed
     document or a token array that is mentioned there several times would be rebuilt at each mention.
     """
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
-def let_sql(values: Mapping[str, str], body: str) -> str:
-    """:func:`let` for SQL text. Each name is visible to the values after it and to ``body``."""
     for name, value in reversed(list(values.items())):
         body = f"transform(array({value}), {name} -> {body})[0]"
     return body
+
+
+def once(value: Column) -> Column:
+    """The value as a column of its own, which later filters read instead of computing it again.
+
+    The optimizer pushes a filter below a projection by copying in the expressions that it mentions, however
+    costly they are. It stops at a generator, so the value is passed through one that yields a single row.
+    """
+    return F.explode(F.array(value))

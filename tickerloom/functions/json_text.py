@@ -5,70 +5,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickerloom.functions.binding import let
-from tickerloom.functions.text import non_blank_items, trim
+from tickerloom.functions.text import non_blank_items, trim_sql
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-_LIST_LITERAL = rf"(?s)^\[\s*+(?:(?:{_QUOTED})\s*+(?:,\s*+|(?=\])))*+\]\z"
-_ESCAPE_OR_RUN = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.)"
+# In these patterns \x27 is the single quote, which cannot stand inside a raw SQL string.
+_QUOTED = r'(?s:\x27(?:[^\x27\\]++|\\.)*+\x27|"(?:[^"\\]++|\\.)*+")'
+_LIST_LITERAL = rf"^\[\s*+(?:{_QUOTED}\s*+(?:,\s*+|(?=\])))*+\]\z"
+_HEX = r"\p{XDigit}"
+_RUN_OR_ESCAPE = rf"(?s)[^\\]++|\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}|[0-7]{{1,3}}|.)"
 
-# The two-character escapes of a quoted string and what they stand for.
+# What a backslash followed by one of these characters stands for in a quoted string.
 _SHORT_ESCAPES = {
-    "\\\\": "\\",
-    "\\'": "'",
-    '\\"': '"',
-    "\\a": "\a",
-    "\\b": "\b",
-    "\\f": "\f",
-    "\\n": "\n",
-    "\\r": "\r",
-    "\\t": "\t",
-    "\\v": "\v",
+    "\\": "\\",
+    "'": "'",
+    '"': '"',
+    "a": "\a",
+    "b": "\b",
+    "f": "\f",
+    "n": "\n",
+    "r": "\r",
+    "t": "\t",
+    "v": "\v",
 }
-_SURROGATES = (0xD800, 0xDFFF)
 
 
-def whole_json(text: Column, data_type: str) -> Column:
-    """The text parsed as ``data_type``, or null unless all of it is one valid JSON value.
+def whole_json_sql(text: str, data_type: str) -> str:
+    """SQL for the text parsed as ``data_type``, or null unless all of it is one valid JSON value.
 
     ``from_json`` alone ignores whatever follows a value and keeps the readable start of a cut-off one.
     Inside an envelope, both faults keep the parser from reaching the closing field.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"body array<{data_type}>, closed boolean", _STRICT_JSON)
-    return let(parsed, lambda it: F.when(it["closed"] & (F.size(it["body"]) == 1), F.get(it["body"], 0)))
+    envelope = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
+    parsed = f"from_json({envelope}, 'body array<{data_type}>, closed boolean', {_STRICT_JSON})"
+    return let({"envelope": parsed}, "if(envelope.closed AND size(envelope.body) = 1, envelope.body[0], NULL)")
 
 
-def _character(code_point: Column) -> Column:
-    decoded = F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
-    return F.when(code_point.between(*_SURROGATES), "\ufffd").when(code_point == 0xFEFF, "\ufeff").otherwise(decoded)
+def _unescape(piece: str) -> str:
+    """SQL for the text that one escape sequence stands for. An unknown one stands for itself."""
+    short = ", ".join(f"{ord(letter)}, {ord(meaning)}" for letter, meaning in _SHORT_ESCAPES.items())
+    code_point = f"""
+        CASE WHEN {piece} RLIKE '^.[xuU].' THEN int(conv(substr({piece}, 3), 16, 10))
+             WHEN {piece} RLIKE '^.[0-7]' THEN int(conv(substr({piece}, 2), 8, 10))
+             ELSE try_element_at(map({short}), ascii(substr({piece}, 2)))
+        END"""
+    # Half a surrogate pair is no character and becomes U+FFFD. The bytes start with a byte order mark.
+    digits = f"lpad(hex(if(code BETWEEN {0xD800} AND {0xDFFF}, {0xFFFD}, code)), 8, '0')"
+    return let({"code": code_point}, f"coalesce(decode(unhex('0000FEFF' || {digits}), 'UTF-32'), {piece})")
 
 
-def _unescape(piece: Column) -> Column:
-    """The text that one escape sequence, or one run without backslashes, stands for."""
-    hexadecimal = F.conv(F.regexp_substr(piece, F.lit(r"(?<=^\\[xuU]).+")), 16, 10)
-    octal = F.conv(F.regexp_substr(piece, F.lit(r"(?<=^\\)[0-7]+")), 8, 10)
-    short = F.create_map(*(F.lit(text) for escape in _SHORT_ESCAPES.items() for text in escape))
-    numbered = let(F.coalesce(hexadecimal, octal).cast("int"), _character)
-    return F.coalesce(F.try_element_at(short, piece), numbered, piece)
+def _list_literal(text: str) -> str:
+    """SQL for the items of a Python-style list of quoted strings; null for any other text."""
+    pieces = f"regexp_extract_all(substr(quoted, 2, length(quoted) - 2), r'{_RUN_OR_ESCAPE}', 0)"
+    item = rf"array_join(transform({pieces}, piece -> if(startswith(piece, '\\'), {_unescape('piece')}, piece)), '')"
+    items = f"transform(regexp_extract_all({text}, r'{_QUOTED}', 0), quoted -> {item})"
+    return f"if({text} RLIKE r'{_LIST_LITERAL}', {items}, NULL)"
 
 
-def _unquote(quoted: Column) -> Column:
-    body = F.substring(quoted, 2, F.length(quoted) - 2)
-    return F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_ESCAPE_OR_RUN), 0), _unescape), "")
-
-
-def _list_literal(text: Column) -> Column:
-    """The items of a Python-style list of quoted strings; null for any other text."""
-    items = F.regexp_extract_all(text, F.lit(f"(?s){_QUOTED}"), 0)
-    return F.when(text.rlike(_LIST_LITERAL), F.transform(items, _unquote))
-
-
-def parse_list(text: Column | str) -> Column:
+def parse_list(text: str) -> Column:
     """The non-blank items of a JSON array or a Python-style list of strings. Other text has no items."""
-    items = let(trim(text), lambda it: F.coalesce(whole_json(it, "array<string>"), _list_literal(it)))
-    return non_blank_items(items)
+    # Starting the JSON parser is slow and having it fail is slower, so it is spared the common clear cases.
+    as_json = rf"""
+        CASE WHEN source = '[]' OR NOT startswith(source, '[') THEN array()
+             WHEN NOT startswith(source, '[\'') THEN {whole_json_sql("source", "array<string>")}
+        END"""
+    return non_blank_items(let({"source": trim_sql(text)}, f"coalesce({as_json}, {_list_literal('source')})"))
 
 
 def read_list(rows: DataFrame, column: str) -> Column:
@@ -76,8 +77,8 @@ def read_list(rows: DataFrame, column: str) -> Column:
     if column not in rows.columns:
         return F.array().cast("array<string>")
     if isinstance(rows.schema[column].dataType, ArrayType):
-        return non_blank_items(F.col(column).cast("array<string>"))
-    return parse_list(column)
+        return non_blank_items(f"cast(`{column}` AS array<string>)")
+    return parse_list(f"`{column}`")
 
 
 def encode_list(rows: DataFrame, column: str) -> Column:
@@ -85,7 +86,7 @@ def encode_list(rows: DataFrame, column: str) -> Column:
     if column not in rows.columns:
         return F.lit("[]")
     is_array = isinstance(rows.schema[column].dataType, ArrayType)
-    return F.coalesce(F.to_json(column) if is_array else F.nullif(F.col(column), F.lit("")), F.lit("[]"))
+    return F.coalesce(F.to_json(column) if is_array else F.nullif(column, F.lit("")), F.lit("[]"))
 
 
 def decode_list(text: Column | str) -> Column:

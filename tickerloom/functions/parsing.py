@@ -8,58 +8,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
+from tickerloom.functions.binding import let, once
 from tickerloom.functions.clock import utc_date
-from tickerloom.functions.text import SPACE
+from tickerloom.functions.text import SPACE, trim_sql
 
-_NUMBER = rf"^{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){SPACE}*+\z"
+_NUMBER = rf"^{SPACE}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{SPACE}*+\z"
+_PLAIN_NUMBER = r"^\d{1,99}+(?:\.\d++)?\z"
 
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_DATE = (
-    rf"^{SPACE}*+((?!0000)\d{{4}}-\d\d-\d\d)"
-    rf"(?:[T ]({_HOUR_MINUTE}):[0-5]\d(?:\.\d++)?(?:Z|([+-]{_HOUR_MINUTE}))?)?{SPACE}*+\z"
-)
-_DAY_GROUP, _TIME_GROUP, _OFFSET_GROUP = 1, 2, 3
+_TIME = rf"{_HOUR_MINUTE}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HOUR_MINUTE})?"
+_DATE = rf"^{SPACE}*+(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_TIME})?{SPACE}*+\z"
 _SHORTEST_WITH_OFFSET = len("YYYY-MM-DDTHH:MM:SS+HH:MM")
 
 
-def _matched(text: Column | str, pattern: str, group: int, data_type: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).try_cast(data_type)
+def finite_sql(value: str) -> str:
+    """SQL for the value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+def number(text: str) -> Column:
+    """Finite ASCII decimal text, with an optional sign and exponent, as a double."""
+    steps = {"cell": text, "parsed": f"if(cell RLIKE r'{_NUMBER}', double({trim_sql('cell')}), NULL)"}
+    # Nearly all cells are plain digits, which need neither trimming nor a check for overflow.
+    return F.expr(f"if({text} RLIKE r'{_PLAIN_NUMBER}', double({text}), {let(steps, finite_sql('parsed'))})")
 
 
-def number(text: Column | str) -> Column:
-    """Finite ASCII decimal text, with an optional sign and exponent, as a double."""
-    return finite(_matched(text, _NUMBER, 1, "double"))
+def _day_sql(text: str) -> str:
+    day = f"coalesce(try_cast({text} AS date), try_cast({trim_sql(text)} AS date))"
+    return f"if({text} RLIKE r'{_DATE}', {day}, NULL)"
 
 
-def day_as_written(text: Column | str) -> Column:
+def day_as_written(text: str) -> Column:
     """The day that an ISO date or timestamp names, ignoring its time and offset. Bars are dated this way."""
-    return _matched(text, _DATE, _DAY_GROUP, "date")
+    return F.expr(_day_sql(text))
 
 
-def utc_day(text: Column | str) -> Column:
+def utc_day(text: str) -> Column:
     """The UTC day of an ISO date or timestamp; no offset means UTC. News is dated this way."""
-    day = day_as_written(text)
-    time = _matched(text, _DATE, _TIME_GROUP, "interval hour to minute")
-    offset = _matched(text, _DATE, _OFFSET_GROUP, "interval hour to minute")
-    shifted = (day.cast("timestamp_ntz") + (time - offset)).cast("date")
-    return F.coalesce(F.when(F.octet_length(text) >= _SHORTEST_WITH_OFFSET, shifted), day)
+
+    def minutes_at(place: int) -> str:
+        return f"(try_cast(substr(iso, {place}, 2) AS int) * 60 + try_cast(substr(iso, {place + 3}, 2) AS int))"
+
+    east = f"CASE substr(iso, -6, 1) WHEN '+' THEN 1 WHEN '-' THEN -1 END * {minutes_at(-5)}"
+    shift = let({"iso": trim_sql(text)}, f"coalesce(int(floor(({minutes_at(12)} - {east}) / 1440)), 0)")
+    return F.expr(f"{_day_sql(text)} + if(octet_length({text}) < {_SHORTEST_WITH_OFFSET}, 0, {shift})")
+
+
+def _holds_text(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, StringType)
 
 
 def read_number(rows: DataFrame, column: str) -> Column:
     """A column of ``rows`` as finite doubles, whether it holds text or numbers."""
-    if isinstance(rows.schema[column].dataType, StringType):
-        return number(column)
-    return finite(F.col(column).cast("double"))
+    return number(f"`{column}`") if _holds_text(rows, column) else F.expr(finite_sql(f"double(`{column}`)"))
 
 
 def read_day(rows: DataFrame, column: str = "date", *, utc: bool = False) -> Column:
     """A column of ``rows`` as dates, whether it holds text, dates or timestamps."""
-    data_type = rows.schema[column].dataType
-    if isinstance(data_type, StringType):
-        return utc_day(column) if utc else day_as_written(column)
-    return utc_date(column) if isinstance(data_type, TimestampType) else F.col(column).cast("date")
+    if _holds_text(rows, column):
+        return utc_day(f"`{column}`") if utc else day_as_written(f"`{column}`")
+    return utc_date(column) if isinstance(rows.schema[column].dataType, TimestampType) else F.col(column).cast("date")
+
+
+def with_day(rows: DataFrame, *, utc: bool = False) -> DataFrame:
+    """The rows with their ``date`` read. Filters on a column that was typed already still reach the scan."""
+    day = read_day(rows, utc=utc)
+    return rows.withColumn("date", once(day) if _holds_text(rows, "date") else day)

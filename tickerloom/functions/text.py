@@ -14,24 +14,29 @@ _WORD_EDGE = rf"[^{SPACE}\p{{Punct}}]"
 _TOKEN = rf"{_WORD_EDGE}(?:[^{SPACE}]*{_WORD_EDGE})?"
 
 
-def trim(text: Column | str) -> Column:
+def trim_sql(text: str) -> str:
+    """SQL for the text without white space at either end."""
+    return f"btrim({text}, '{WHITE_SPACE}')"
+
+
+def trim(text: str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.expr(trim_sql(text))
 
 
-def non_blank(text: Column | str) -> Column:
+def non_blank(text: str) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return F.nullif(trim(text), F.lit(""))
+    return F.expr(f"nullif({trim_sql(text)}, '')")
 
 
-def ticker_key(ticker: Column | str) -> Column:
+def ticker_key(ticker: str) -> Column:
     """The spelling under which requests match tickers: trimmed and upper-cased, null if blank."""
     return F.upper(non_blank(ticker))
 
 
-def non_blank_items(items: Column) -> Column:
+def non_blank_items(items: str) -> Column:
     """The array's items trimmed, without null and blank ones. A null array becomes an empty one."""
-    return F.coalesce(F.filter(F.transform(items, trim), lambda item: item != ""), F.array())
+    return F.expr(f"coalesce(filter(transform({items}, item -> {trim_sql('item')}), item -> item != ''), array())")
 
 
 def tokens_sql(text: str) -> str:

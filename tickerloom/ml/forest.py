@@ -151,7 +151,7 @@ class JoinedForest(Forest):
             .join(roots, "slot")
         )
         for _ in range(self.max_steps + 1):
-            walks = self._step(walks)
+            walks = materialize(self._step(walks), "walks")
         means = walks.groupBy("_row", "line").agg(F.expr("avg(end_share) AS mean"))
         in_order = F.expr("sort_array(collect_list(struct(line, mean))).mean AS probabilities")
         return numbered.join(means.groupBy("_row").agg(in_order), "_row").drop("_row")

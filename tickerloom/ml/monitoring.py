@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import non_blank, ticker_key
+from tickerloom.functions.binding import once
+from tickerloom.functions.text import ticker_key
 from tickerloom.ml.forest import Forest
 from tickerloom.ml.metrics import metrics_with_roc
 from tickerloom.operators.features import FeatureSet
-from tickerloom.operators.joins import lookup_join
+from tickerloom.operators.news import trimmed_headlines
 from tickerloom.operators.panel import name_places
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import LABEL, PROBABILITY, SENTIMENT
@@ -74,10 +75,10 @@ def headline_impact(news: DataFrame, context: DataFrame, forest: Forest, lexicon
     Headlines of equal score have equal impact, so only the first few of each score can place. Scores have
     four decimals, which bounds a ticker's candidates however many headlines it has.
     """
-    pairs = news.select(ticker_key("ticker").alias("ticker"), non_blank("headline").alias("headline")).dropna()
+    pairs = trimmed_headlines(news).select(once(ticker_key("ticker")).alias("ticker"), "headline")
     scored = lexicon.score(pairs.distinct(), "headline", SENTIMENT)
     candidates = _top(scored, f"ticker, {SENTIMENT}", "headline", count, "place").drop("place")
-    inputs = lookup_join(candidates, context.drop(SENTIMENT), "ticker")
+    inputs = candidates.join(context.drop(SENTIMENT), "ticker")
     impacts = forest.probabilities(inputs, {SENTIMENT: 0.0}, "stored_ticker").selectExpr(
         "ticker",
         "headline",

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.binding import once
 from tickerloom.functions.clock import market_date
-from tickerloom.functions.json_text import whole_json
+from tickerloom.functions.json_text import whole_json_sql
 from tickerloom.functions.text import non_blank_items, trim
 from tickerloom.settings import LOOKBACK_DAYS
 
@@ -23,7 +24,7 @@ def _days_text(name: str, json_null: str) -> Column:
              WHEN schema_of_variant(body.{name}) IN ('BIGINT', 'STRING') THEN string(body.{name})
              ELSE 'no whole number'
         END"""
-    return trim(F.expr(text))
+    return trim(text)
 
 
 def _tickers() -> Column:
@@ -33,7 +34,7 @@ def _tickers() -> Column:
              WHEN schema_of_variant(body.tickers) = 'STRING' THEN split(string(body.tickers), ',')
              WHEN schema_of_variant(body.tickers) LIKE 'ARRAY%' THEN transform({strings}, item -> string(item))
         END"""
-    return non_blank_items(F.expr(items))
+    return non_blank_items(items)
 
 
 def resolve_calls(calls: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def resolve_calls(calls: DataFrame) -> DataFrame:
         END"""
     accepted = F.isnotnull("days")
     return (
-        calls.withColumn("body", F.explode(F.array(whole_json(F.col("payload"), _BODY))))
+        calls.withColumn("body", once(F.expr(whole_json_sql("payload", _BODY))))
         .withColumns({"append": _days_text("append", "''"), "lookback": _days_text("lookback_days", "NULL")})
-        .withColumn("days", F.expr(days))
+        .withColumn("days", once(F.expr(days)))
         .withColumn("end_date", F.when(accepted, market_date("received_at")))
         .withColumn("tickers", F.when(accepted, _tickers()))
         .selectExpr(

@@ -11,6 +11,7 @@ from tickerloom.functions.parsing import read_day
 from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.market import read_bars
 from tickerloom.settings import DateWindow
+from tickerloom.sources.scratch import materialize
 
 COMPLETE, APPEND, RELOAD = "complete", "append", "reload"
 
@@ -66,7 +67,7 @@ def cache_verdicts(
     The default tickers, which a call with an empty list stands for, are reduced to one span beforehand, so
     the work grows with calls plus tickers and not with their product.
     """
-    spans = _spans(raw_market).drop("n_days")
+    spans = materialize(_spans(raw_market).drop("n_days"), "spans")
     named_spans = (
         lookup_join(calls.selectExpr("call_id", "explode(tickers) AS ticker"), spans, "ticker", "left")
         .groupBy("call_id")
@@ -76,7 +77,7 @@ def cache_verdicts(
     news_span = raw_news.select(read_day(raw_news, utc=True).alias("date")).selectExpr(
         "struct(min(date) AS first_date, max(date) AS last_date)"
     )
-    without_tickers = RELOAD if read_bars(raw_market).isEmpty() else COMPLETE
+    without_tickers = RELOAD if spans.isEmpty() else COMPLETE
     market_action = f"if(market.tickers = 0, '{without_tickers}', {_action('market.first_date', 'market.last_date')})"
     action = f"""
         CASE WHEN '{RELOAD}' IN (market_action, news_action) THEN '{RELOAD}'

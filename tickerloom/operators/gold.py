@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.json_text import encode_list, read_list
-from tickerloom.functions.parsing import read_day, read_number
+from tickerloom.functions.parsing import read_number, with_day
 from tickerloom.operators.market import HAS_KEY, clean_market
 from tickerloom.operators.news import clean_news, daily_headlines
 from tickerloom.operators.panel import SERIES, keep_last, present, require_columns, with_row_id
@@ -68,11 +68,7 @@ def read_gold_rows(stored: DataFrame) -> DataFrame:
     """The stored rows that have a key, with finite numbers. Lists stay as stored; other columns go."""
     require_columns(stored, KEY, "The gold data")
     values = [read_number(stored, column).alias(column) for column in present(stored, BAR_VALUES)]
-    return (
-        with_row_id(stored)
-        .select("row_id", "ticker", read_day(stored).alias("date"), *present(stored, [HEADLINES]), *values)
-        .where(HAS_KEY)
-    )
+    return with_day(with_row_id(stored)).where(HAS_KEY).select("row_id", *KEY, *present(stored, [HEADLINES]), *values)
 
 
 def normalize_gold(stored: DataFrame) -> DataFrame:

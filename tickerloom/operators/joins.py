@@ -1,62 +1,72 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A lookup of up to this many cells (numbers, dates and tickers), some tens of megabytes, is broadcast.
+MAX_BROADCAST_CELLS = 4_000_000
+
 ROWS_PER_SALT = 50_000
+MAX_SALTS = 10_000
+
+# Any key outside this many largest ones holds too small a share of the rows to need salt.
+MAX_HOT_KEYS = 10_000
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to a table that has one row per key.
+    """An ``inner`` or ``left`` join of rows with hot keys to a table with one row for each non-null key.
 
-    Adaptive execution broadcasts the lookup if its measured size allows, and otherwise splits oversized
-    partitions of the facts. It can split only where both sides come straight from a shuffle. A lookup that
-    was just aggregated by the join key would not, so it is rebalanced first.
+    The lookup is counted, so it should be stored or cheap. If it is too large to broadcast, hot keys are salted.
     """
-    return facts.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if lookup.count() * len(lookup.columns) <= MAX_BROADCAST_CELLS:
+        return facts.join(F.broadcast(lookup), keys, how)
+    return salted_join(facts, lookup, keys, how)
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    twins = {key: f"_right_{key}" for key in keys}
-    equal = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
+    twins = {key: f"_twin_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need more than one salt, with the number of salts on each side."""
+    sides = left.selectExpr(*keys, "'left' AS _side").unionByName(right.selectExpr(*keys, "'right' AS _side"))
+    salts = [
+        F.expr(f"least(count_if(_side = '{side}') DIV {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS _{side}_salts")
+        for side in ("left", "right")
+    ]
+    cells = F.expr("_left_salts * _right_salts")
+    return sides.groupBy(*keys).agg(*salts).where(cells > 1).orderBy(cells.desc(), *keys).limit(MAX_HOT_KEYS)
+
+
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-    """Give each row one salt of its own side, and copy it for every salt of the other side."""
-    fingerprint = F.xxhash64(*(F.col(f"`{column}`") for column in rows.columns))
+    """Give each row one salt of its own side, and copy it for every salt of the other side.
+
+    The salt comes from the row's content, so a task that is run again deals its rows out the same way.
+    """
+    fingerprint = f"xxhash64({', '.join(f'`{column}`' for column in rows.columns)})"
     return (
-        _join_null_safe(rows, hot, keys, "left")
-        .withColumn(f"_{own}_salt", F.pmod(fingerprint, F.expr(f"coalesce(_{own}_salts, 1)")))
+        _join_null_safe(rows, F.broadcast(hot), keys, "left")
+        .withColumn(f"_{own}_salt", F.expr(f"pmod({fingerprint}, coalesce(_{own}_salts, 1))"))
         .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, coalesce(_{other}_salts, 1) - 1))"))
     )
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """A many-to-many left join in which null keys match, and in which either side may have hot keys.
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A many-to-many ``left`` or ``inner`` join in which null keys match and either side may have hot keys.
 
-    Adaptive execution cannot split the right side of a left join. Here, a key with more than
-    ``rows_per_salt`` rows on a side is spread over a grid of salts, and each pair meets in exactly one cell.
+    A hot key is spread over a grid of salts, and each pair of its rows meets in exactly one cell. Rows that
+    are equal in every column share a salt, so keep an id column on a side that may be full of copies.
     """
-    sides = left.selectExpr(*keys, "true AS on_left").unionByName(right.selectExpr(*keys, "false AS on_left"))
-    hot = (
-        sides.groupBy(*keys)
-        .agg(
-            F.expr(f"greatest(ceil(count_if(on_left) / {rows_per_salt}), 1) AS _left_salts"),
-            F.expr(f"greatest(ceil(count_if(NOT on_left) / {rows_per_salt}), 1) AS _right_salts"),
-        )
-        .where("_left_salts > 1 OR _right_salts > 1")
-    )
+    hot = _hot_keys(left, right, keys)
     cell = [*keys, "_left_salt", "_right_salt"]
     partners = _salted(right, hot, keys, "right", "left").drop("_left_salts", "_right_salts")
     pairs = _join_null_safe(
-        _salted(left, hot, keys, "left", "right"), partners.withColumn("_matched", F.lit(True)), cell, "left"
+        _salted(left, hot, keys, "left", "right"), partners.withColumn("_matched", F.lit(True)), cell, how
     )
     # A key with several right salts has partners, so a copy that met an empty cell is no unmatched row.
     return pairs.where("_matched OR coalesce(_right_salts, 1) = 1").drop(

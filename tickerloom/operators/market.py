@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.parsing import read_day, read_number
+from tickerloom.functions.parsing import read_number, with_day
 from tickerloom.operators.panel import carried_both_ways, keep_last, present, require_columns, with_row_id
 from tickerloom.schemas import BAR_VALUES, KEY
 from tickerloom.settings import DateWindow
@@ -12,16 +12,11 @@ HAS_KEY = "ticker IS NOT NULL AND date IS NOT NULL"
 PULL_ORDER = ("pull_id", "pos")
 
 
-def type_cells(raw: DataFrame) -> DataFrame:
-    """Every raw row with a typed date and typed values, for whichever value columns the file has."""
+def read_bars(raw: DataFrame) -> DataFrame:
+    """Every delivery that has a ticker and a readable date, typed, with whichever value columns there are."""
     require_columns(raw, KEY, "The market data")
     values = [read_number(raw, column).alias(column) for column in present(raw, BAR_VALUES)]
-    return with_row_id(raw).select("row_id", "ticker", read_day(raw).alias("date"), *values)
-
-
-def read_bars(raw: DataFrame) -> DataFrame:
-    """The typed rows that have a ticker and a date, with all deliveries of a bar."""
-    return type_cells(raw).where(HAS_KEY)
+    return with_day(with_row_id(raw)).where(HAS_KEY).select("row_id", *KEY, *values)
 
 
 def last_bars(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import read_day, read_number
-from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.market import last_bars, read_bars
 from tickerloom.operators.panel import SERIES, carried_both_ways, present
 from tickerloom.schemas import BAR_VALUES, KEY
@@ -100,10 +99,10 @@ def revisions(raw: DataFrame) -> DataFrame:
 def trading_gaps(raw: DataFrame) -> DataFrame:
     """Consecutive bars of a ticker between which other tickers traded, and on how many days."""
     days = read_bars(raw).select(KEY).distinct()
-    # One row per calendar day, so this window stays small whatever the size of the file.
+    # One row per calendar day, so its window and its broadcast stay small whatever the size of the file.
     calendar = days.select("date").distinct().selectExpr("date", "row_number() OVER (ORDER BY date) AS session")
     return (
-        lookup_join(days, calendar, "date")
+        days.join(F.broadcast(calendar), "date")
         .selectExpr(
             "ticker",
             f"lag(date) OVER ({SERIES}) AS previous_date",

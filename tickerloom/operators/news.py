@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.parsing import read_day
+from tickerloom.functions.binding import once
+from tickerloom.functions.parsing import with_day
 from tickerloom.functions.text import non_blank, trim
 from tickerloom.operators.market import PULL_ORDER
 from tickerloom.operators.panel import number_rows, require_columns, with_row_id
@@ -18,7 +19,7 @@ def date_articles(raw: DataFrame) -> DataFrame:
     """Every raw row with its UTC day, null where the date cannot be read."""
     require_columns(raw, [*KEY, "headline"], "The news data")
     url = "url" if "url" in raw.columns else F.expr("string(NULL) AS url")
-    return with_row_id(raw).select("row_id", read_day(raw, utc=True).alias("date"), "ticker", "headline", url)
+    return with_day(with_row_id(raw), utc=True).select("row_id", "date", "ticker", "headline", url)
 
 
 def clean_news(raw: DataFrame) -> DataFrame:
@@ -51,12 +52,17 @@ def compact_news(news: DataFrame) -> DataFrame:
     )
 
 
+def trimmed_headlines(news: DataFrame) -> DataFrame:
+    """The articles with their headlines trimmed, without the blank ones."""
+    return news.withColumn("headline", once(trim("headline"))).where("headline != ''")
+
+
 def distinct_headlines(news: DataFrame, order: str = "row_id") -> DataFrame:
     """Each trimmed, non-blank headline once per ticker and day, with ``first_seen`` and ``deliveries``."""
     return (
-        news.groupBy(*KEY, trim("headline").alias("headline"))
+        trimmed_headlines(news)
+        .groupBy(*KEY, "headline")
         .agg(F.expr(f"min({order}) AS first_seen"), F.expr("count(*) AS deliveries"))
-        .where("headline != ''")
     )
 
 

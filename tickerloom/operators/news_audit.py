@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import trim
 from tickerloom.operators.joins import lookup_join
-from tickerloom.operators.news import date_articles
+from tickerloom.operators.news import date_articles, trimmed_headlines
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import KEY
 from tickerloom.sources.scratch import materialize
@@ -60,7 +60,7 @@ def carry_to_next_session(news: DataFrame, bar_days: DataFrame, lexicon: Lexicon
     )
     sessions = materialize(days.where("session IS NOT NULL"), "sessions")
     headlines = (
-        lookup_join(news.select(*KEY, trim("headline").alias("headline")).where("headline != ''"), sessions, KEY)
+        lookup_join(trimmed_headlines(news).drop("url"), sessions, KEY)
         .groupBy("ticker", "session", "headline")
         .agg(F.expr("every(date < session) AS carried"))
     )

@@ -14,6 +14,7 @@ from tickerloom.operators.panel import present, require_columns
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import FEATURES, KEY, LABEL, SENTIMENT
 from tickerloom.settings import LOOKBACK_DAYS, DateWindow
+from tickerloom.sources.scratch import materialize
 
 _STATUS = """
     CASE WHEN ticker IS NULL THEN 'empty_ticker'
@@ -47,9 +48,10 @@ def _best_spelling(features: DataFrame, values: list[str], group: list[str]) ->
 
 
 def latest_context(features: DataFrame, window: DateWindow) -> DataFrame:
-    """Each ticker's latest feature row inside the window. Labels are left behind."""
+    """Each ticker's latest feature row inside the window, without labels, computed once for all later steps."""
     require_columns(features, KEY, "The feature table")
-    return _best_spelling(features.where(window.holds()), present(features, FEATURES), ["ticker"])
+    latest = _best_spelling(features.where(window.holds()), present(features, FEATURES), ["ticker"])
+    return materialize(latest, "context")
 
 
 def with_status(requests: DataFrame, context: DataFrame) -> DataFrame:
@@ -78,14 +80,15 @@ def replay_inputs(requests: DataFrame, features: DataFrame, lexicon: Lexicon, da
     asked = requests.where("ticker IS NOT NULL AND headline IS NOT NULL").withColumn(
         "request_date", market_date("received_at")
     )
-    first_day = requests.agg(market_date(F.min("received_at"))).first()[0]
-    reachable = features.where(F.col("date") > F.date_sub(F.lit(first_day), days))
-    last_day = f"least(lead(source_date) OVER (PARTITION BY ticker ORDER BY source_date), source_date + {days - 1})"
+    first_day, last_day = map(F.lit, requests.agg(*(market_date(end("received_at")) for end in (F.min, F.max))).first())
+    reachable = features.where(F.col("date").between(F.date_sub(first_day, days - 1), last_day))
+    superseded_on = F.expr("lead(source_date) OVER (PARTITION BY ticker ORDER BY source_date)")
     contexts = (
         _best_spelling(reachable, [*present(features, FEATURES), LABEL], ["ticker", "source_date"])
-        .withColumn("last_day", F.expr(last_day))
-        .where("last_day > source_date")
-        .withColumn("request_date", F.expr("explode(sequence(source_date + 1, last_day))"))
-        .drop("last_day")
+        .withColumn("since", F.greatest(F.date_add("source_date", 1), first_day))
+        .withColumn("until", F.least(superseded_on, F.date_add("source_date", days - 1), last_day))
+        .where("since <= until")
+        .withColumn("request_date", F.expr("explode(sequence(since, until))"))
+        .drop("since", "until")
     )
     return lexicon.score(lookup_join(asked, contexts, ["ticker", "request_date"], "left"), "headline", SENTIMENT)

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.binding import let_sql
+from tickerloom.functions.binding import let
 from tickerloom.functions.text import tokens_sql
 from tickerloom.operators.panel import require_columns, with_row_id
 from tickerloom.settings import EPSILON
@@ -77,7 +77,7 @@ def _emphasis() -> str:
 def _points(total: str, emphasis: str) -> str:
     """SQL for the score, in points, of a text whose word weights add up to ``total``."""
     steps = {"total": total, "stressed": f"if(abs(total) >= {EPSILON}, total + sign(total) * ({emphasis}), 0D)"}
-    return let_sql(steps, f"bigint(rint({POINTS} * (stressed / sqrt(stressed * stressed + {SQUASH_ALPHA}))))")
+    return let(steps, f"bigint(rint({POINTS} * (stressed / sqrt(stressed * stressed + {SQUASH_ALPHA}))))")
 
 
 def _mean(points: str, texts: str) -> Column:
@@ -131,13 +131,13 @@ class InlineLexicon(Lexicon):
 
     def __init__(self, valences: Mapping[str, float], effects: Mapping[str, str]):
         earlier = f"array({', '.join(_EARLIER_WORDS)})"
-        weight = let_sql(
+        weight = let(
             {"effects": f"transform({earlier}, word -> {_hashed_lookup(effects, 'string', 'word')})"},
             _word_weight(_SHOUTED, _CLAUSE_FACTOR, [f"effects[{index}]" for index in range(len(MODIFIER_FADE))]),
         )
         found = f"transform(lowered, word -> {_hashed_lookup(valences, 'double', 'word')})"
         weights = f"transform({found}, (valence, place) -> if(valence IS NULL, 0D, {weight}))"
-        total = let_sql(_TEXT_FACTS, f"aggregate({weights}, 0D, (so_far, weight) -> so_far + weight)")
+        total = let(_TEXT_FACTS, f"aggregate({weights}, 0D, (so_far, weight) -> so_far + weight)")
         self._points_of_text = _points(total, _emphasis())
 
     def _with_mean(self, rows: DataFrame, texts: str, score_column: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.parsing import read_day, read_number
-from tickerloom.operators.joins import ROWS_PER_SALT, salted_left_join
+from tickerloom.functions.parsing import read_number, with_day
+from tickerloom.operators.joins import salted_join
 from tickerloom.operators.market import HAS_KEY
 from tickerloom.operators.panel import present, require_columns
 from tickerloom.operators.sentiment import Lexicon
@@ -17,8 +17,9 @@ def daily_sentiment(scored: DataFrame, score_column: str = SCORE_COLUMN) -> Data
     """The mean score per ticker and day. Rows without a ticker, a day or a readable score are left out."""
     require_columns(scored, ["date", "ticker", score_column], "The scored news")
     return (
-        scored.select("ticker", read_day(scored).alias("date"), read_number(scored, score_column).alias("score"))
+        with_day(scored)
         .where(HAS_KEY)
+        .select(*KEY, read_number(scored, score_column).alias("score"))
         .groupBy(KEY)
         .agg(F.expr("avg(score) AS daily_avg_sentiment"), F.expr("count(score) AS n_scores"))
         .where("n_scores > 0")
@@ -35,7 +36,7 @@ def sentiment_panel(bars: DataFrame, news: DataFrame, lexicon: Lexicon) -> DataF
     return bars.join(daily, KEY, "left").fillna(0, ["n_articles", "daily_avg_sentiment"])
 
 
-def merge_sentiment(market: DataFrame, sentiment: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def merge_sentiment(market: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Pair every market row with each sentiment row of its ticker and day; a null key matches a null key.
 
     All other sentiment columns are read as numbers, with 0 for a missing one. The ``row_id`` of a side, if
@@ -50,8 +51,8 @@ def merge_sentiment(market: DataFrame, sentiment: DataFrame, rows_per_salt: int
         raise ValueError(f"Both sides have the columns: {', '.join(shared)}")
 
     def typed(rows: DataFrame, numbers: list[str], id_column: str) -> DataFrame:
-        cells = {"date": read_day(rows), **{column: read_number(rows, column) for column in numbers}}
-        return rows.withColumns(cells).withColumnRenamed("row_id", id_column)
+        cells = {column: read_number(rows, column) for column in numbers}
+        return with_day(rows).withColumns(cells).withColumnRenamed("row_id", id_column)
 
     bars = typed(market, present(market, BAR_VALUES), "market_row_id")
-    return salted_left_join(bars, typed(sentiment, scores, "tone_row_id"), KEY, rows_per_salt).fillna(0.0, scores)
+    return salted_join(bars, typed(sentiment, scores, "tone_row_id"), KEY).fillna(0.0, scores)

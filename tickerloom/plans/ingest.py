@@ -49,9 +49,9 @@ class Feeds:
     def only(self, tickers: Tickers) -> Feeds:
         """The pulls of exactly these tickers; naming none means the configured ones."""
         named = _ticker_table(self.market_pulls.sparkSession, tickers)
-        chosen = self.configured() if named.isEmpty() else named
-        market = lookup_join(self.market_pulls, chosen, "ticker", "left_semi")
-        news = lookup_join(self.news_pulls, chosen, "ticker", "left_semi")
+        chosen = self.configured() if named.isEmpty() else named.dropna().distinct()
+        market = lookup_join(self.market_pulls, chosen, "ticker")
+        news = lookup_join(self.news_pulls, chosen, "ticker")
         return Feeds(market, news, self.watchlist, chosen)
 
 

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 def require_context(features: DataFrame, window: DateWindow) -> DataFrame:
     """Each ticker's latest feature row in the window. Without any, no request could be answered."""
     context = latest_context(features, window)
-    if features.where(window.holds()).isEmpty():
+    if context.isEmpty():
         raise ValueError(f"The feature table has no rows from {window}")
     return context
 
@@ -42,7 +42,7 @@ class Predictor:
         """Fails if the model is missing or has no trees, or if the window holds no feature rows."""
         forest = load_forest(lake.spark, model_path or lake.model_path())
         context = require_context(lake.features.read(), DateWindow.ending(today))
-        return cls(forest, materialize(context, "context"), lexicon)
+        return cls(forest, context, lexicon)
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """The answers to those cleaned requests that are valid."""

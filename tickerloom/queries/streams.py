@@ -8,7 +8,6 @@ from tickerloom.plans.features import store_features
 from tickerloom.plans.gold import read_gold
 from tickerloom.plans.prediction import Predictor
 from tickerloom.queries.inputs import LOOKBACK_WINDOW, TODAY, Inputs
-from tickerloom.sources.scratch import materialize
 from tickerloom.streaming.gold import GoldAppend, interleave
 from tickerloom.streaming.market import MarketUpsert, RollingSnapshot
 from tickerloom.streaming.news import DailySentiment, NewsIngest
@@ -60,4 +59,4 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and distinct requests by hour and status, kept from the stream of requests."""
     inputs = Inputs(spark, data_dir)
     context = latest_context(labelled_days(inputs.gold(LOOKBACK_WINDOW.start)), LOOKBACK_WINDOW)
-    return RequestCounts(inputs.lake(), materialize(context, "context")).catch_up(inputs.stream("scoring_requests"))
+    return RequestCounts(inputs.lake(), context).catch_up(inputs.stream("scoring_requests"))

@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split the join partition of a hot key even where that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more classes than the default cache of 100 holds, and a stream reuses them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -24,10 +24,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path and their bytes; zeros if it is missing."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    if not system.exists(location):
+        return 0, 0
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -14,33 +14,22 @@ from tickerloom.sources.formats import PARQUET
 # Jobs check which columns these tables have, so their schema is taken from their files.
 _VARYING_COLUMNS = {"market_raw", "news_raw", "gold_history", "tone_feed"}
 
-# These tables cost far more to parse than to read.
-_UNPARSED_TEXT = {"market_raw", "news_raw", "market_pulls", "news_pulls", "tone_feed", "ingest_calls"}
-
-_ROW_GROUP_BYTES = 128 << 20
-_WORTH_A_TASK_BYTES = 512 << 10
+# How much Parquet is worth a task of its own, for the tables that cost far more to process than to read.
+_KB_PER_TASK = {
+    "market_pulls": 192,
+    "news_pulls": 256,
+    "market_raw": 384,
+    "news_raw": 512,
+    "tone_feed": 512,
+    "gold_history": 2048,
+}
+_ROW_GROUP_KB = 128 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, in enough partitions to keep the cores busy."""
-    path = f"{folder}/{name}.parquet"
-    rows = PARQUET.read(spark, path, None if name in _VARYING_COLUMNS else INPUT_SCHEMAS[name])
-    return _spread(rows, path) if name in _UNPARSED_TEXT else rows
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a table of so few row groups, one task each, that most cores would idle while it is parsed.
-
-    Large tables come in enough splits and are never shuffled here.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    file_count = len(rows.inputFiles())
-    if file_count >= cores:
-        return rows
-    size = files.total_bytes(rows.sparkSession, path)
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    splits = max(1, file_count, size // _ROW_GROUP_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
+    schema = None if name in _VARYING_COLUMNS else INPUT_SCHEMAS[name]
+    return _spread(PARQUET.read(spark, f"{folder}/{name}.parquet", schema), folder, name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,7 +38,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it or a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), folder, name)
+
+
+def _spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal out a table of so few row groups, one task each, that most cores would idle while it is parsed.
+
+    Large tables come in enough splits and are never shuffled here.
+    """
+    if name not in _KB_PER_TASK:
+        return rows
+    file_count, size = files.usage(rows.sparkSession, f"{folder}/{name}.parquet")
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // 1024 // _KB_PER_TASK[name])
+    splits = max(1, file_count, size // 1024 // _ROW_GROUP_KB)
+    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

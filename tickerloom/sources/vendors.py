@@ -4,77 +4,66 @@ Parsing gives one row per pull with ``failed`` and ``entries``, the bars or arti
 pull has no entries, so it drops out of the data and still shows in the failure reports.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json_text import whole_json
-from tickerloom.functions.parsing import day_as_written, number, utc_day
-from tickerloom.functions.text import trim
+from tickerloom.functions.binding import let, once
+from tickerloom.functions.json_text import whole_json_sql
+from tickerloom.functions.parsing import number, with_day
+from tickerloom.functions.text import trim_sql
 from tickerloom.schemas import BAR_VALUES
 
 _CALL = ["pull_id", "ticker", "fetched_at"]
-
-# Articles stay text at first, so that one malformed entry cannot take its neighbours with it.
-_NEWS_PAYLOAD = "struct<status: string, articles: array<string>>"
-_ARTICLE = "title string, url string, publishedAt string"
-
-
-def _column_name(heading: Column) -> Column:
-    return F.translate(F.lower(trim(F.coalesce(F.get(heading, 0), F.lit("")))), " ", "_")
+_ARTICLE = "struct<title: string, url: string, publishedAt: string>"
 
 
 def parse_market_pulls(pulls: DataFrame) -> DataFrame:
     """Find the columns of each price frame, whatever their order, case and padding.
 
-    The date is in the column named ``date``, else ``datetime``, else the first. ``date_place`` and
-    ``value_places`` count from 1, with 0 for an absent column. A frame fails without bars or value columns.
+    The date is in the column named ``date``, else ``datetime``, else the first. ``places`` has the place of
+    each column, counted from 1, or 0 if it is absent. A frame fails without bars or without value columns.
     """
-    date_place = F.expr(
-        "int(coalesce(nullif(array_position(names, 'date'), 0), nullif(array_position(names, 'datetime'), 0), 1))"
-    )
-    value_places = ", ".join(f"int(array_position(value_names, '{column}'))" for column in BAR_VALUES)
+    by_name = [f"nullif(array_position(names, '{name}'), 0)" for name in ("date", "datetime")]
+    steps = {
+        "names": f"transform(headings, heading -> replace(lower({trim_sql('get(heading, 0)')}), ' ', '_'))",
+        "date_place": f"int(coalesce({', '.join(by_name)}, 1))",
+        "other_names": "transform(names, (name, index) -> if(index + 1 = date_place, NULL, name))",
+    }
+    value_places = ", ".join(f"int(array_position(other_names, '{column}')) AS {column}" for column in BAR_VALUES)
+    has_values = " OR ".join(f"places.{column} > 0" for column in BAR_VALUES)
     return (
-        pulls.withColumn("names", F.transform("headings", _column_name))
-        .withColumn("date_place", date_place)
-        .withColumn("value_names", F.expr("transform(names, (name, i) -> if(i + 1 = date_place, '', name))"))
-        .withColumn("value_places", F.expr(f"array({value_places})"))
-        .withColumn("failed", F.expr("(size(cells) > 0 AND array_max(value_places) > 0) IS NOT TRUE"))
-        .selectExpr(*_CALL, "failed", "if(failed, NULL, cells) AS entries", "date_place", "value_places")
+        pulls.withColumn("places", once(F.expr(let(steps, f"struct(date_place AS date, {value_places})"))))
+        .withColumn("failed", F.expr(f"(size(cells) > 0 AND ({has_values})) IS NOT TRUE"))
+        .selectExpr(*_CALL, "failed", "if(failed, NULL, cells) AS entries", "places")
     )
 
 
 def market_bars(parsed: DataFrame) -> DataFrame:
     """One typed bar per entry with a readable date. ``pos`` is its place in the frame, from 0."""
-    values = [
-        number(F.expr(f"get(entry, value_places[{index}] - 1)")).alias(column)
-        for index, column in enumerate(BAR_VALUES)
-    ]
-    day = day_as_written(F.expr("get(entry, date_place - 1)"))
-    return (
-        parsed.selectExpr("*", "posexplode_outer(entries) AS (pos, entry)")
-        .select("pull_id", "pos", "ticker", day.alias("date"), *values)
-        .where("date IS NOT NULL")
+    cells = parsed.selectExpr("*", "posexplode_outer(entries) AS (pos, entry)").selectExpr(
+        "pull_id", "pos", "ticker", *(f"get(entry, places.{name} - 1) AS {name}" for name in ["date", *BAR_VALUES])
     )
+    return with_day(cells).where("date IS NOT NULL").withColumns({name: number(name) for name in BAR_VALUES})
 
 
 def parse_news_pulls(pulls: DataFrame) -> DataFrame:
     """Open each news payload. It fails unless it is a complete JSON object with the status ``ok``."""
+    body = whole_json_sql("payload", f"struct<status: string, articles: array<{_ARTICLE}>>")
+    # One entry that is no object makes the parser give up the whole array; then each is read on its own.
+    one_by_one = f"transform(from_json(payload, 'articles array<string>').articles, it -> from_json(it, '{_ARTICLE}'))"
     return (
-        pulls.withColumn("body", whole_json(F.col("payload"), _NEWS_PAYLOAD))
+        pulls.withColumn("body", once(F.expr(body)))
         .withColumn("failed", F.expr("body.status IS DISTINCT FROM 'ok'"))
-        .selectExpr(*_CALL, "failed", "if(failed, NULL, body.articles) AS entries")
+        .selectExpr(*_CALL, "failed", f"if(failed, NULL, coalesce(body.articles, {one_by_one})) AS entries")
     )
 
 
 def news_articles(parsed: DataFrame) -> DataFrame:
     """One row per article with a title and a readable time of publication, dated by its UTC day."""
-    return (
-        parsed.selectExpr("pull_id", "ticker", "posexplode_outer(entries) AS (pos, entry)")
-        .select("pull_id", "pos", "ticker", F.inline(F.array(F.from_json("entry", _ARTICLE))))
-        .withColumn("date", utc_day("publishedAt"))
-        .where("title IS NOT NULL AND date IS NOT NULL")
-        .selectExpr("pull_id", "pos", "date", "ticker", "title AS headline", "url")
+    articles = parsed.selectExpr("*", "posexplode_outer(entries) AS (pos, entry)").selectExpr(
+        "pull_id", "pos", "entry.publishedAt AS date", "ticker", "entry.title AS headline", "entry.url"
     )
+    return with_day(articles, utc=True).where("headline IS NOT NULL AND date IS NOT NULL")
 
 
 def failed_pulls(parsed: DataFrame) -> DataFrame:

@@ -43,9 +43,9 @@ class GoldAppend(StreamJob):
         new_bars = append_once(self.bars, keep_last(read_bars(batch.where("is_bar"))), tag)
         new_headlines = append_once(self.headlines, distinct_headlines(clean_news(batch.where("NOT is_bar"))), tag)
         touched = new_bars.select("ticker").union(new_headlines.select("ticker")).distinct()
-        headlines = merge_headlines(lookup_join(self.headlines.read(), touched, "ticker", "left_semi"))
         bars = fill_bars(keep_last(self.bars.read().join(touched, "ticker", "left_semi")).drop("row_id"))
         with cached(bars):
+            headlines = merge_headlines(self.headlines.read().join(bars, KEY, "left_semi"))
             streamed = attach_headlines(bars.where("close IS NOT NULL"), headline_lists(headlines))
             merged = merge_gold(_from_last_row_before(opening, bars), streamed)
             # A revision can take away a ticker's only close, and with it the rows that earlier batches added.

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.news import clean_news, distinct_headlines, headline_lists, merge_headlines
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import KEY
@@ -31,7 +30,7 @@ class NewsIngest(StreamJob):
             append_once(self.failures, vendors.failed_pulls(parsed), tag)
             articles = vendors.news_articles(parsed)
             arrived = append_once(self.headlines, distinct_headlines(articles, "struct(pull_id, pos)"), tag)
-        touched = lookup_join(self.headlines.read(), arrived.select(KEY).distinct(), KEY, "left_semi")
+        touched = self.headlines.read().join(arrived.select(KEY).distinct(), KEY, "left_semi")
         self.table.upsert(headline_lists(merge_headlines(touched)), tag)
 
 
