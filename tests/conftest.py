@@ -41,7 +41,7 @@ def larger_dir():
 
 
 @pytest.fixture(scope="session")
-def data_dir(sample_dir, tmp_path_factory):
+def data_dir(spark, sample_dir, tmp_path_factory):
     """The smallest sample tables with the odd rows added."""
     folder = tmp_path_factory.mktemp("inputs")
     for name in INPUT_SCHEMAS:

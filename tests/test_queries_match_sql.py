@@ -59,6 +59,8 @@ STATEMENTS = {
     gold.gold_backfill: gold_sql.BACKFILL_LOG,
     gold.gold_append_changes: gold_sql.GOLD_CHANGES,
     gold.gold_reconcile: gold_sql.GOLD_RECONCILIATION,
+    gold.gold_stray_spellings: gold_sql.STRAY_SPELLINGS,
+    gold.gold_distorted_labels: gold_sql.DISTORTED_LABELS,
     gold.gold_table_load: gold_sql.TWICE_LOADED_GOLD,
     gold.gold_csv_export: gold_sql.BUILT_GOLD,
     gold.gold_window_scan: gold_sql.STORED_GOLD_WINDOW,
@@ -79,6 +81,7 @@ STATEMENTS = {
     features.features_incremental: features_sql.UPDATED_FEATURE_TABLE,
     features.feature_medians: features_sql.FEATURE_MEDIANS,
     features.feature_drift: features_sql.FEATURE_DRIFT,
+    features.feature_window_effect: features_sql.WINDOW_EFFECT,
     features.feature_correlations: features_sql.FEATURE_CORRELATIONS,
     training.training_matrix: training_sql.TRAINING_MATRIX,
     training.baseline_metrics: training_sql.BASELINE_METRICS,

@@ -11,14 +11,19 @@ from tickerloom.plans.backfill import backfill_gold
 from tickerloom.plans.daily import run_daily
 from tickerloom.plans.gold import append_gold, export_gold, read_gold, refresh_gold
 from tickerloom.plans.ingest import ingest
-from tickerloom.plans.prediction import Predictor, predict
+from tickerloom.plans.prediction import Predictor, predict, require_context
 from tickerloom.plans.raw_files import read_raw_csv
 from tickerloom.plans.training import train_model
+from tickerloom.queries.catalog import all_queries
 from tickerloom.queries.inputs import Inputs
 from tickerloom.session import build_session
 from tickerloom.settings import LOOKBACK_DAYS, DateWindow, market_today
 from tickerloom.sources.formats import PARQUET
 from tickerloom.sources.lake import Lake
+from tickerloom.streaming.gold import GoldAppend, interleave
+from tickerloom.streaming.market import MarketUpsert, RollingSnapshot
+from tickerloom.streaming.news import DailySentiment, NewsIngest
+from tickerloom.streaming.requests import RequestAnswers, RequestCounts
 
 Arguments = argparse.Namespace
 
@@ -61,7 +66,7 @@ def _predict(lake: Lake, inputs: Inputs, args: Arguments) -> object:
 
 def _ask(lake: Lake, inputs: Inputs, args: Arguments) -> object:
     """Answer one request."""
-    return Predictor.load(lake, inputs.lexicon(), args.today, args.model).answer(args.ticker, args.headline)
+    return _predictor(lake, inputs, args).answer(args.ticker, args.headline)
 
 
 def _daily(lake: Lake, inputs: Inputs, args: Arguments) -> object:
@@ -69,6 +74,43 @@ def _daily(lake: Lake, inputs: Inputs, args: Arguments) -> object:
     return run_daily(lake, inputs.feeds(), inputs.table("scoring_requests"), inputs.lexicon(), args.today)
 
 
+def _stream(lake: Lake, inputs: Inputs, args: Arguments) -> object:
+    """Keep a table current from input files as they arrive."""
+    job, stream = _STREAMS[args.name](lake, inputs, args)
+    job.start(stream, args.every).awaitTermination()
+    return job.table.path
+
+
+def _query(lake: Lake, inputs: Inputs, args: Arguments) -> object:
+    """Run a ready-made query, for its own fixed day, and store the result as the table query.NAME."""
+    return lake.table(f"query.{args.name}").replace(all_queries()[args.name](lake.spark, args.inputs))
+
+
+def _predictor(lake: Lake, inputs: Inputs, args: Arguments) -> Predictor:
+    return Predictor.load(lake, inputs.lexicon(), args.today, args.model)
+
+
+# How to make each streaming job, and the stream that it reads.
+_STREAMS = {
+    "market": lambda lake, inputs, args: (MarketUpsert(lake), inputs.stream("market_pulls")),
+    "headlines": lambda lake, inputs, args: (NewsIngest(lake), inputs.stream("news_pulls")),
+    "daily-sentiment": lambda lake, inputs, args: (DailySentiment(lake, inputs.lexicon()), inputs.stream("news_raw")),
+    "rolling-features": lambda lake, inputs, args: (RollingSnapshot(lake), inputs.stream("gold_history")),
+    "gold": lambda lake, inputs, args: (
+        GoldAppend(lake),
+        interleave(inputs.stream("market_raw"), inputs.stream("news_raw")),
+    ),
+    "answers": lambda lake, inputs, args: (
+        RequestAnswers(lake, _predictor(lake, inputs, args)),
+        inputs.stream("scoring_requests"),
+    ),
+    "request-counts": lambda lake, inputs, args: (
+        RequestCounts(lake, require_context(lake.features.read(), DateWindow.ending(args.today))),
+        inputs.stream("scoring_requests"),
+    ),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--inputs", required=True, help="folder of the input tables")
@@ -101,6 +143,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("headline")
     job.add_argument("--model", help="a saved model or a node table")
     add_job("daily", _daily)
+    job = add_job("stream", _stream)
+    job.add_argument("name", choices=_STREAMS)
+    job.add_argument("--every", help='interval such as "1 minute" (default: stop once all input is processed)')
+    job.add_argument("--model", help="a saved model or a node table")
+    add_job("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
     return parser
 
 

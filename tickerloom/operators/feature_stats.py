@@ -33,6 +33,21 @@ def drift(features: DataFrame, columns: Sequence[str], recent_from: date) -> Dat
     )
 
 
+def differences(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, how often and by how much two builds of the same feature rows differ."""
+    pairs = rows.alias("one").join(other.alias("other"), KEY)
+    per_place = (
+        long_form(pairs.selectExpr(*(f"abs(one.{name} - other.{name}) AS {name}" for name in columns)), columns)
+        .groupBy("place")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count_if(value >= {EPSILON}) AS n_different"),
+            F.expr("avg(value) AS mean_abs_difference"),
+        )
+    )
+    return name_places(per_place, columns).fillna(0)
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each pair of gap-free columns; null if one of the two is constant."""
     columns = sorted(columns)

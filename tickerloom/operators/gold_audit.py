@@ -1,8 +1,11 @@
-"""Comparing two states of the gold table."""
+"""Checks on the gold table: what an append changes, drift from the raw files, split series, false labels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.text import ticker_key
+from tickerloom.operators.gold import label_bars
+from tickerloom.operators.panel import SERIES
 from tickerloom.schemas import BAR_VALUES, CHANGE_PCT, HEADLINES, KEY, LABEL
 from tickerloom.settings import EPSILON
 
@@ -43,3 +46,34 @@ def reconcile_gold(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
             F.expr(f"count_if(old.{LABEL} != new.{LABEL}) AS label_conflicts"),
         )
     )
+
+
+def stray_spellings(gold: DataFrame) -> DataFrame:
+    """The padded or lower-case spellings of tickers in normalized gold.
+
+    Each is a series of its own, so its bars are missing from the lags and labels of the proper spelling.
+    ``missing_bars`` counts its days on which the proper spelling has no bar.
+    """
+    days = gold.select(ticker_key("ticker").alias("ticker"), F.col("ticker").alias("stored_ticker"), "date")
+    proper = days.where("ticker = stored_ticker").selectExpr(*KEY, "true AS has_bar")
+    return (
+        days.where("ticker != stored_ticker")
+        .join(proper, KEY, "left")
+        .groupBy("ticker", "stored_ticker")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(has_bar IS NULL) AS missing_bars"),
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+        )
+    )
+
+
+def distorted_labels(gold: DataFrame) -> DataFrame:
+    """The days of normalized gold whose label the adjusted close contradicts, as after a split or a dividend."""
+    adjusted = f"try_divide(lead(adj_close) OVER ({SERIES}) - adj_close, adj_close) * 100 AS adjusted_change_pct"
+    return (
+        label_bars(gold.select(*KEY, "close", "adj_close"))
+        .selectExpr(*KEY, CHANGE_PCT, adjusted, LABEL)
+        .where(f"int(adjusted_change_pct > 0) != {LABEL}")
+    )

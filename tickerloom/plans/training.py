@@ -109,13 +109,19 @@ def train_model(
     *,
     model_path: str | None = None,
     lookback_days: int = LOOKBACK_DAYS,
+    with_history: bool = False,
     settings: ForestSettings = DEFAULT_FOREST,
     train_ratio: float = TRAIN_RATIO,
 ) -> TrainingReport:
-    """Build and store features from the window's gold rows alone, split them at random and train."""
-    gold = normalize_gold(require_window(lake.gold, DateWindow.ending(today, lookback_days)))
-    store_features(lake, gold, lexicon)
-    rows = stratified_split(lake.features.read(), train_ratio, settings.seed)
+    """Build and store features, split those of the look-back window at random and train on them.
+
+    The features come from the window's gold rows alone, or ``with_history`` from all rows up to today.
+    """
+    window = DateWindow.ending(today, lookback_days)
+    in_window = require_window(lake.gold, window)
+    gold = lake.gold.read().where(F.col("date") <= today) if with_history else in_window
+    store_features(lake, normalize_gold(gold), lexicon)
+    rows = stratified_split(lake.features.read().where(window.holds()), train_ratio, settings.seed)
     train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
     report = train_on_splits(lake, train, test, model_path=model_path, settings=settings, train_ratio=train_ratio)
     return replace(report, features_path=lake.features.path, gold_table=lake.gold.path)

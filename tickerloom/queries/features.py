@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import feature_stats
-from tickerloom.operators.features import carry_features, fill_report, unfilled_features
+from tickerloom.operators.features import build_features, carry_features, fill_report, unfilled_features
 from tickerloom.operators.quantiles import approximate_quartiles
 from tickerloom.operators.rolling import with_rolling_features
 from tickerloom.plans.features import store_features, update_features
@@ -67,6 +67,14 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_stats.drift(Inputs(spark, data_dir).features().rows, FEATURES, LOOKBACK_WINDOW.start)
 
 
+def feature_window_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature changes when it is built from the look-back window alone, as training builds it."""
+    inputs = Inputs(spark, data_dir)
+    lexicon = inputs.lexicon()
+    from_window = build_features(inputs.gold().where(LOOKBACK_WINDOW.holds()), lexicon)
+    return feature_stats.differences(from_window.rows, inputs.features(lexicon).rows, FEATURES)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations of all features with each other and with the label."""
     return feature_stats.correlations(Inputs(spark, data_dir).features().rows, [*FEATURES, LABEL])

@@ -1,7 +1,7 @@
 """The results of the feature queries, stated in DuckDB SQL."""
 
 from tickerloom.queries.gold_sql import APPENDED_GOLD, NORMALIZED_GOLD, RELABELLED_GOLD
-from tickerloom.queries.inputs_sql import LOOKBACK_START, VALUES, each
+from tickerloom.queries.inputs_sql import END, LOOKBACK_START, VALUES, each
 from tickerloom.queries.sentiment_sql import list_sentiment
 from tickerloom.schemas import FEATURES, LABEL, RANGE_FEATURES, RETURN_FEATURES, TREND_FEATURES, VOLUME_FEATURES
 
@@ -87,6 +87,14 @@ FEATURE_DRIFT = f"""
            CASE WHEN std_earlier >= 1e-9 THEN (mean_recent - mean_earlier) / std_earlier END AS mean_shift
     FROM (SELECT *, date < {LOOKBACK_START} AS earlier FROM ({_cells(FEATURE_TABLE)})) GROUP BY feature"""
 
+_WINDOW_GOLD = f"SELECT * FROM ({NORMALIZED_GOLD}) WHERE date BETWEEN {LOOKBACK_START} AND {END}"
+
+WINDOW_EFFECT = f"""
+    SELECT feature, count(*) AS n_rows, count(*) FILTER (abs(short.value - long.value) >= 1e-9) AS n_different,
+           avg(abs(short.value - long.value)) AS mean_abs_difference
+    FROM ({_cells(_feature_table(_carried(_unfilled(_WINDOW_GOLD))))}) AS short
+    JOIN ({_cells(FEATURE_TABLE)}) AS long USING (ticker, date, feature) GROUP BY feature"""
+
 FEATURE_CORRELATIONS = f"""
     WITH cells AS MATERIALIZED ({_cells(FEATURE_TABLE, [*FEATURES, LABEL])})
     SELECT a.feature AS column_a, b.feature AS column_b,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import read_day
 from tickerloom.operators.gold import build_gold, merge_gold, normalize_gold, relabel_gold
-from tickerloom.operators.gold_audit import gold_changes, reconcile_gold
+from tickerloom.operators.gold_audit import distorted_labels, gold_changes, reconcile_gold, stray_spellings
 from tickerloom.plans import gold, warehouse
 from tickerloom.plans.backfill import backfill_gold
 from tickerloom.queries.inputs import APPEND_DAYS, APPEND_WINDOW, LOOKBACK_WINDOW, TODAY, Inputs
@@ -61,6 +61,16 @@ def gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_gold(gold_relabel(spark, data_dir), gold_build(spark, data_dir))
 
 
+def gold_stray_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled tickers that split a series in the stored gold history, and the bars they cost it."""
+    return stray_spellings(Inputs(spark, data_dir).gold())
+
+
+def gold_distorted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored days whose up/down label the adjusted close contradicts."""
+    return distorted_labels(Inputs(spark, data_dir).gold())
+
+
 def gold_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after loading the history in truncate mode and the look-back window in append mode."""
     inputs = Inputs(spark, data_dir)

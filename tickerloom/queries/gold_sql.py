@@ -94,6 +94,19 @@ GOLD_RECONCILIATION = f"""
            count(*) FILTER (old.target_up <> new.target_up) AS label_conflicts
     FROM ({RELABELLED_GOLD}) AS old FULL JOIN ({BUILT_GOLD}) AS new USING (ticker, date) GROUP BY ticker"""
 
+STRAY_SPELLINGS = f"""
+    WITH days AS (SELECT upper({trim("ticker")}) AS ticker, ticker AS stored_ticker, date FROM ({NORMALIZED_GOLD})),
+    marked AS (SELECT *, bool_or(ticker = stored_ticker) OVER (PARTITION BY ticker, date) AS has_bar FROM days)
+    SELECT ticker, stored_ticker, count(*) AS n_rows, count(*) FILTER (NOT has_bar) AS missing_bars,
+           min(date) AS first_date, max(date) AS last_date
+    FROM marked WHERE ticker NOT IN ('', stored_ticker) GROUP BY ALL"""
+
+DISTORTED_LABELS = f"""
+    SELECT ticker, date, next_day_price_change_pct, target_up,
+           (lead(adj_close) OVER (PARTITION BY ticker ORDER BY date) / nullif(adj_close, 0) - 1) * 100
+               AS adjusted_change_pct
+    FROM ({RELABELLED_GOLD}) QUALIFY (adjusted_change_pct > 0) <> (target_up = 1)"""
+
 _TABLE_AFTER_EACH_RUN = f"""
     SELECT run_date, ticker, date, arg_max(close, is_new) AS close
     FROM runs JOIN (SELECT *, true AS is_new FROM new UNION ALL SELECT *, false FROM old)
