@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.parsing import finite_sql
 from tickerloom.ml.split import IS_TRAIN
 from tickerloom.operators.panel import number_rows, present, require_columns
 from tickerloom.operators.quantiles import exact_medians
@@ -20,20 +21,16 @@ INDICATOR_PREFIX = "ticker_"
 INPUT_NAMES_SCHEMA = "position int, name string"
 
 
-def _finite(name: str) -> str:
-    return f"if(abs(`{name}`) < double('inf'), `{name}`, NULL)"
-
-
 def fill_from_train(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace null, NaN and infinite inputs of split rows by the train rows' medians.
 
     Rows from the feature table have no gaps and pass after one look.
     """
-    has_gaps = rows.selectExpr(*(f"any({_finite(name)} IS NULL)" for name in features)).first()
+    has_gaps = rows.selectExpr(*(f"any({finite_sql(name)} IS NULL)" for name in features)).first()
     gappy = [name for name, found in zip(features, has_gaps, strict=True) if found]
     if not gappy:
         return rows
-    rows = rows.withColumns({name: F.expr(f"double({_finite(name)})") for name in gappy})
+    rows = rows.withColumns({name: F.expr(f"double({finite_sql(name)})") for name in gappy})
     return rows.fillna({name: median.value for name, median in exact_medians(rows.where(IS_TRAIN), gappy).items()})
 
 

@@ -28,6 +28,7 @@ from tickerloom.sources.scratch import cached, materialize, scratch_folder
 # With a thousand indicators, a task's binned rows take some 250 MB.
 _ROWS_PER_TASK = 64_000
 _TREES_PER_GROUP = 40
+_WEIGHT_STEPS = 1 << 14
 
 # The part of MLlib's saved trees that a node table needs.
 _SAVED_NODES = """
@@ -111,7 +112,9 @@ def fit_group(
         weightCol="weight",
         cacheNodeIds=True,
     )
-    label, weight = _nominal(F.col(LABEL), "label", 2), encoding.class_weight().alias("weight")
+    # Sums of such weights are exact, so the order in which tasks finish cannot tip a close choice of split.
+    weight = (F.rint(encoding.class_weight() * _WEIGHT_STEPS) / _WEIGHT_STEPS).alias("weight")
+    label = _nominal(F.col(LABEL), "label", 2)
     return classifier.fit(input_vectors(rows, encoding, group).select("features", label, weight))
 
 

@@ -4,9 +4,7 @@ Headline text can be most of the table and is skewed towards a few tickers, so i
 per-ticker windows. Labels are computed on the numbers alone and meet the lists by ticker and date.
 """
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.json_text import encode_list, read_list
@@ -16,27 +14,22 @@ from tickerloom.operators.news import clean_news, daily_headlines
 from tickerloom.operators.panel import SERIES, keep_last, present, require_columns, with_row_id
 from tickerloom.schemas import BAR_VALUES, CHANGE_PCT, GOLD_COLUMNS, HEADLINES, KEY, LABEL
 from tickerloom.settings import DateWindow
-from tickerloom.sources.scratch import materialize
 
 _LAST_ROW_ID = (1 << 63) - 1
 
 
-def labels(next_close: str = "next_close") -> dict[str, Column]:
-    """The percent change to the next close and whether it is a rise; both null without a next close.
+def label_bars(bars: DataFrame) -> DataFrame:
+    """The bars that have a close, with the percent change to the ticker's next one and whether that is a rise.
 
-    From a close of 0 there is no percentage. The sign of the next close decides then, and 0 decides nothing.
+    Both labels are null on a ticker's last bar. From a close of 0 there is no percentage; the sign of the next
+    close decides then, and another 0 decides nothing.
     """
-    change = f"try_divide({next_close} - close, close) * 100"
-    return {CHANGE_PCT: F.expr(change), LABEL: F.expr(f"int(if(close = 0, nullif({next_close}, 0), {change}) > 0)")}
-
-
-def label_bars(bars: DataFrame) -> DataFrame:
-    """The bars that have a close, labelled by the ticker's next such bar, however many days later."""
     require_columns(bars, [*KEY, "close"], "The gold data")
     return (
         bars.where("close IS NOT NULL")
         .withColumn("next_close", F.expr(f"lead(close) OVER ({SERIES})"))
-        .withColumns(labels())
+        .withColumn(CHANGE_PCT, F.expr("try_divide(next_close - close, close) * 100"))
+        .withColumn(LABEL, F.expr(f"int(if(close = 0, nullif(next_close, 0), {CHANGE_PCT}) > 0)"))
         .drop("next_close")
     )
 
@@ -93,26 +86,3 @@ def merge_gold(stored: DataFrame, new: DataFrame) -> DataFrame:
         allowMissingColumns=True,
     )
     return relabel_gold(normalize_gold(deliveries))
-
-
-def day_changes(gold: DataFrame, new: DataFrame, day: date) -> DataFrame:
-    """The rows to upsert into labelled gold so that it takes in one day's new rows.
-
-    These are the new rows and each ticker's row before them, both with fresh labels. ``was_stored`` and
-    ``old_label`` describe what they replace. The history is only aggregated; no window runs over it.
-    """
-    today = f"DATE '{day}'"
-    neighbours = gold.groupBy("ticker").agg(
-        F.expr(f"max(date) FILTER (WHERE date < {today}) AS previous_date"),
-        F.expr(f"any(date = {today}) AS was_stored"),
-        F.expr(f"max({LABEL}) FILTER (WHERE date = {today}) AS old_label"),
-        F.expr(f"min_by(close, date) FILTER (WHERE date > {today}) AS next_close"),
-    )
-    arrivals = materialize(new.join(neighbours, "ticker", "left").fillna(False, ["was_stored"]), "arrivals")
-    oldest = arrivals.agg(F.min("previous_date")).first()[0] or day
-    predecessors = (
-        gold.where(F.col("date") >= oldest)
-        .join(arrivals.selectExpr("ticker", "previous_date AS date", "close AS next_close"), KEY)
-        .withColumns({"was_stored": F.lit(True), "old_label": F.col(LABEL)})
-    )
-    return arrivals.drop("previous_date").unionByName(predecessors).withColumns(labels()).drop("next_close")

@@ -7,6 +7,7 @@ divisor of 0 is null too. All columns share one shuffle and one sort.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.parsing import finite_sql
 from tickerloom.operators.panel import SERIES, present, require_columns
 from tickerloom.schemas import KEY, ROLLING_FEATURES
 
@@ -62,5 +63,5 @@ def with_rolling_features(bars: DataFrame) -> DataFrame:
     if {"high", "low"} <= set(bars.columns):
         rows = rows.withColumn("intraday_range_pct", F.expr("try_divide(high - low, close)"))
     # Extreme prices can overflow a sum or a ratio.
-    finite = [f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in present(rows, ROLLING_FEATURES)]
+    finite = [f"{finite_sql(name)} AS {name}" for name in present(rows, ROLLING_FEATURES)]
     return rows.selectExpr(*(f"`{name}`" for name in bars.columns if name not in ROLLING_FEATURES), *finite)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.binding import let
 from tickerloom.functions.text import tokens_sql
+from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.panel import require_columns, with_row_id
 from tickerloom.settings import EPSILON
 from tickerloom.sources.scratch import materialize
@@ -157,10 +158,10 @@ def _word_hits(texts: DataFrame, words: DataFrame, modifiers: DataFrame) -> Data
         f"{_CLAUSE_FACTOR} AS clause_factor",
         *(f"{word} AS word_of_{effect}" for word, effect in zip(_EARLIER_WORDS, _EFFECTS, strict=True)),
     )
-    hits = tokens.join(words.select("token", "valence"), "token")
+    hits = lookup_join(tokens, words.select("token", "valence"), "token")
     for effect in _EFFECTS:
         lookup = modifiers.selectExpr(f"token AS word_of_{effect}", f"effect AS {effect}")
-        hits = hits.join(lookup, f"word_of_{effect}", "left")
+        hits = lookup_join(hits, lookup, f"word_of_{effect}", "left")
     return hits
 
 

@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.gold import day_changes, normalize_gold, relabel_gold
+from tickerloom.operators.gold import label_bars, normalize_gold, relabel_gold
 from tickerloom.plans.gold import gold_from_raw, load_gold, require_gold, stored_form
-from tickerloom.schemas import GOLD_COLUMNS, LABEL
+from tickerloom.schemas import CHANGE_PCT, GOLD_COLUMNS, KEY, LABEL
 from tickerloom.settings import DateWindow
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import materialize
+from tickerloom.sources.store import StoredTable
 from tickerloom.sources.tables import local_rows
 
 logger = logging.getLogger(__name__)
@@ -34,45 +35,76 @@ class _Run:
     unlabelled_rows: int
 
 
-def _describe(changes: DataFrame, day: date, table_rows: int, unlabelled_rows: int) -> _Run:
-    inserted, replaced, filled, more_unlabelled = changes.selectExpr(
+def _tail(gold: DataFrame, since: date) -> DataFrame:
+    """The rows that new bars from a day on can replace or relabel: each ticker's last earlier row and all later."""
+    last_earlier = gold.where(F.col("date") < since).groupBy("ticker").agg(F.max("date").alias("date"))
+    return gold.where(F.col("date") >= since).unionByName(gold.join(last_earlier, KEY, "left_semi"))
+
+
+def _take_in(closes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The tail's labelled closes after one day's bars have arrived, beside the labels that they had before."""
+    return label_bars(
+        closes.join(arrivals.selectExpr(*KEY, "close AS new_close"), KEY, "full").selectExpr(
+            *KEY,
+            "coalesce(new_close, close) AS close",
+            "new_close IS NOT NULL AS arrived",
+            "new_close IS NOT NULL OR from_raw AS from_raw",
+            "close IS NOT NULL AS was_stored",
+            f"{CHANGE_PCT} AS old_change",
+            f"{LABEL} AS old_label",
+        )
+    )
+
+
+def _changed_rows(closes: DataFrame, whole_rows: DataFrame) -> DataFrame:
+    changed = closes.where(f"arrived OR NOT ({CHANGE_PCT} <=> old_change AND {LABEL} <=> old_label)")
+    return changed.join(whole_rows.drop("close", CHANGE_PCT, LABEL), [*KEY, "from_raw"])
+
+
+def _describe(closes: DataFrame, day: date, table_rows: int, unlabelled_rows: int) -> _Run:
+    inserted, replaced, filled, more_unlabelled = closes.selectExpr(
         "count_if(NOT was_stored)",
-        f"count_if(was_stored AND date = DATE '{day}')",
-        f"count_if(date < DATE '{day}' AND old_label IS NULL AND {LABEL} IS NOT NULL)",
+        "count_if(was_stored AND arrived)",
+        f"count_if(NOT arrived AND old_label IS NULL AND {LABEL} IS NOT NULL)",
         f"count_if({LABEL} IS NULL) - count_if(was_stored AND old_label IS NULL)",
     ).first()
     return _Run(day, inserted, replaced, filled, table_rows + inserted, unlabelled_rows + more_unlabelled)
 
 
+def _log(lake: Lake, name: str) -> StoredTable:
+    return lake.table(f"{name}_log", key=["run_date"])
+
+
 def finished_runs(lake: Lake, days: DateWindow, name: str = "backfill") -> DataFrame:
     """The log lines of the days whose change has reached the gold table."""
     finished = [day for day in days.days() if lake.gold.has(f"{name}-{day}")]
-    return lake.table(f"{name}_log", key=["run_date"]).read().where(F.col("run_date").isin(finished))
+    return _log(lake, name).read().where(F.col("run_date").isin(finished))
 
 
 def backfill_gold(lake: Lake, days: DateWindow, name: str = "backfill") -> DataFrame:
     """Append each day of the window to gold in turn, and return the log of these runs.
 
-    The table is normalized and labelled once; after that, each day stores only the rows that it changes.
-    A day's log line is written first and counts once its rows follow, so a restart under the same ``name``
-    goes on with the first unfinished day and still logs the true counts.
+    The table is normalized and labelled once. Labels only look forward, so each day then works on the table's
+    tail alone and stores just the rows that it changes. Its log line is written first and counts once these
+    rows follow, so a restart under the same ``name`` goes on with the first unfinished day.
     """
     pending = [day for day in days.days() if not lake.gold.has(f"{name}-{day}")]
     if not pending:
         return finished_runs(lake, days, name)
-    new = materialize(stored_form(gold_from_raw(lake, DateWindow(pending[0], days.end))), "new-gold")
-    days_with_bars = {row.date for row in new.select("date").distinct().collect()}
+    new = stored_form(gold_from_raw(lake, DateWindow(pending[0], days.end))).withColumn("from_raw", F.lit(True))
     load_gold(lake, relabel_gold(normalize_gold(require_gold(lake))))
-    totals = lake.gold.read().selectExpr("count(*)", f"count_if({LABEL} IS NULL)").first()
+    gold = lake.gold.read().selectExpr(*GOLD_COLUMNS, "false AS from_raw")
+    totals = gold.selectExpr("count(*)", f"count_if({LABEL} IS NULL)").first()
+    whole_rows = materialize(_tail(gold, pending[0]).unionByName(new), "backfill")
 
-    log = lake.table(f"{name}_log", key=["run_date"])
+    closes = whole_rows.where("NOT from_raw")
     for day in pending:
-        changes = new.where(F.col("date") == day)
+        changes = arrivals = whole_rows.where(F.col("from_raw") & (F.col("date") == day))
         run = _Run(day, 0, 0, 0, *totals)
-        if day in days_with_bars:
-            changes = materialize(day_changes(lake.gold.read().select(GOLD_COLUMNS), changes, day), "changes")
-            run = _describe(changes, day, *totals)
-        log.upsert(local_rows(lake.spark, [astuple(run)], _LOG_SCHEMA))
+        if not arrivals.isEmpty():
+            closes = materialize(_take_in(closes, arrivals), "closes")
+            changes, run = _changed_rows(closes, whole_rows), _describe(closes, day, *totals)
+        _log(lake, name).upsert(local_rows(lake.spark, [astuple(run)], _LOG_SCHEMA))
         lake.gold.upsert(changes.select(GOLD_COLUMNS), f"{name}-{day}")
         logger.info("Backfilled gold: %s", run)
         totals = run.table_rows, run.unlabelled_rows

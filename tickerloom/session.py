@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scoring and windows do much work per byte, so even small partitions are worth a core of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job generates more classes than the default cache of 100 holds, and a stream reuses them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.gold import attach_headlines, merge_gold, normalize_gold, relabel_gold
-from tickerloom.operators.joins import lookup_join
-from tickerloom.operators.market import fill_bars, read_bars
+from tickerloom.operators.gold import attach_headlines, label_bars, normalize_gold, relabel_gold
+from tickerloom.operators.market import read_bars
 from tickerloom.operators.news import clean_news, distinct_headlines, headline_lists, merge_headlines
-from tickerloom.operators.panel import keep_last
-from tickerloom.plans.gold import stored_form
-from tickerloom.schemas import KEY
+from tickerloom.operators.panel import SERIES, keep_last
+from tickerloom.plans.gold import load_gold, stored_form
+from tickerloom.schemas import BAR_VALUES, HEADLINES, KEY
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import cached
 from tickerloom.streaming.job import StreamJob, append_once
+from tickerloom.streaming.market import refill_bars
 
 _OPENING = "stream-opening"
 
@@ -27,8 +27,9 @@ def interleave(market: DataFrame, news: DataFrame) -> DataFrame:
 class GoldAppend(StreamJob):
     """Keeps the gold table current from the stream that :func:`interleave` makes.
 
-    Every batch rebuilds the streamed days of the tickers it touches from all that has arrived for them. So
-    late bars correct fills and labels, and a headline finds its bar whichever of the two comes first.
+    Every batch works out the numbers of the tickers it touches from all that has arrived for them, and then
+    rewrites the rows that may have changed. So late bars correct fills and labels, and a headline finds its
+    bar whichever of the two comes first.
     """
 
     def __init__(self, lake: Lake):
@@ -42,29 +43,33 @@ class GoldAppend(StreamJob):
         opening = self._opening()
         new_bars = append_once(self.bars, keep_last(read_bars(batch.where("is_bar"))), tag)
         new_headlines = append_once(self.headlines, distinct_headlines(clean_news(batch.where("NOT is_bar"))), tag)
-        touched = new_bars.select("ticker").union(new_headlines.select("ticker")).distinct()
-        bars = fill_bars(keep_last(self.bars.read().join(touched, "ticker", "left_semi")).drop("row_id"))
-        with cached(bars):
-            headlines = merge_headlines(self.headlines.read().join(bars, KEY, "left_semi"))
-            streamed = attach_headlines(bars.where("close IS NOT NULL"), headline_lists(headlines))
-            merged = merge_gold(_from_last_row_before(opening, bars), streamed)
+        touched = new_bars.select(KEY).union(new_headlines.select(KEY))
+        with cached(_over_history(refill_bars(self.bars.read(), touched, ["row_id"]), opening, touched)) as days:
+            changed = label_bars(days).where("may_change")
+            streamed = changed.where("streamed")
+            lists = headline_lists(merge_headlines(self.headlines.read().join(streamed, KEY, "left_semi")))
+            from_history = changed.where("NOT streamed").join(opening.select(*KEY, HEADLINES), KEY)
+            rows = stored_form(attach_headlines(streamed, lists)).union(stored_form(from_history))
             # A revision can take away a ticker's only close, and with it the rows that earlier batches added.
-            withdrawn = bars.where("close IS NULL").join(opening, KEY, "left_anti")
-            self.table.upsert(stored_form(merged), tag, removed=withdrawn)
+            self.table.upsert(rows, tag, removed=days.where("close IS NULL"))
 
     def _opening(self) -> DataFrame:
         """The gold rows from before the stream, normalized and labelled once."""
         if not self.table.has(_OPENING):
-            self.table.replace(stored_form(relabel_gold(normalize_gold(self.table.read()))), _OPENING)
+            load_gold(self.lake, relabel_gold(normalize_gold(self.table.read())), tag=_OPENING)
         return self.table.read_tagged(_OPENING)
 
 
-def _from_last_row_before(gold: DataFrame, bars: DataFrame) -> DataFrame:
-    """The gold rows that the bars can replace or relabel. Labels look forward, so older rows are safe."""
-    first_bars = bars.groupBy("ticker").agg(F.expr("min(date) AS first_bar"))
-    reach = (
-        gold.join(first_bars, "ticker")
-        .groupBy("ticker")
-        .agg(F.expr("coalesce(max(date) FILTER (WHERE date < first_bar), min(first_bar)) AS reach"))
+def _over_history(bars: DataFrame, opening: DataFrame, touched: DataFrame) -> DataFrame:
+    """The touched tickers' days: a streamed bar if it has a close, else the opening row, else nulls.
+
+    A row may also change because the one after it does, which gives it its label.
+    """
+    history = opening.select(*KEY, *BAR_VALUES).join(touched.select("ticker").distinct(), "ticker")
+    values = [f"if(new.close IS NULL, old.{column}, new.{column}) AS {column}" for column in BAR_VALUES]
+    return (
+        history.alias("old")
+        .join(bars.alias("new"), KEY, "full")
+        .selectExpr(*KEY, *values, "new.close IS NOT NULL AS streamed", "may_change")
+        .withColumn("may_change", F.expr(f"may_change OR lead(may_change) OVER ({SERIES})"))
     )
-    return lookup_join(gold, reach, "ticker").where("date >= reach").drop("reach")

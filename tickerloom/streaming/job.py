@@ -51,7 +51,7 @@ def append_once(table: StoredTable, rows: DataFrame, tag: str) -> DataFrame:
     return table.read_tagged(tag)
 
 
-def _stored_in_range(table: StoredTable, rows: DataFrame, column: str) -> DataFrame:
+def stored_in_range(table: StoredTable, rows: DataFrame, column: str) -> DataFrame:
     """The part of the table that the rows span in one column. Parquet statistics skip the rest unread."""
     low, high = rows.agg(F.min(column), F.max(column)).first()
     return table.read().where(F.col(column).between(F.lit(low), F.lit(high)))
@@ -61,13 +61,13 @@ def unseen(rows: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
     """The rows whose id the table does not hold yet."""
     if not table.exists():
         return rows
-    return rows.join(_stored_in_range(table, rows, id_column), id_column, "left_anti")
+    return rows.join(stored_in_range(table, rows, id_column), id_column, "left_anti")
 
 
 def add_to_totals(table: StoredTable, increments: DataFrame, time_column: str, sums: Sequence[str]) -> DataFrame:
     """The new totals of the table's keys for which there are increments, one row each."""
     if not table.exists():
         return increments
-    stored = _stored_in_range(table, increments, time_column).join(increments, table.key, "left_semi")
+    stored = stored_in_range(table, increments, time_column).join(increments, table.key, "left_semi")
     both = increments.unionByName(stored.select(increments.columns))
     return both.groupBy(table.key).agg(*(F.sum(name).alias(name) for name in sums))

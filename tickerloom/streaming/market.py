@@ -1,9 +1,12 @@
 """Streams of bars: the clean market table and each ticker's newest rolling features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.gold import read_gold_rows
+from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.market import PULL_ORDER, fill_bars
 from tickerloom.operators.panel import keep_last
 from tickerloom.operators.rolling import HISTORY_ROWS, with_rolling_features
@@ -13,6 +16,17 @@ from tickerloom.sources.lake import Lake
 from tickerloom.streaming.job import StreamJob, append_once
 
 
+def refill_bars(deliveries: DataFrame, touched: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The filled bars of the tickers with a touched day, and whether each ``may_change`` because of it.
+
+    A bar before its ticker's first touched day can change only if it has a gap to fill.
+    """
+    first_days = touched.groupBy("ticker").agg(F.expr("min(date) AS first_touched"))
+    may_change = " OR ".join(["date >= first_touched", *(f"{column} IS NULL" for column in BAR_VALUES)])
+    bars = keep_last(lookup_join(deliveries, first_days, "ticker"), order)
+    return fill_bars(bars.withColumn("may_change", F.expr(may_change)))
+
+
 class MarketUpsert(StreamJob):
     """Keeps the table ``market`` at the newest delivery of every bar, filled, as price frames arrive.
 
@@ -30,11 +44,7 @@ class MarketUpsert(StreamJob):
         parsed = vendors.parse_market_pulls(batch)
         append_once(self.failures, vendors.failed_pulls(parsed), tag)
         arrived = append_once(self.deliveries, keep_last(vendors.market_bars(parsed), PULL_ORDER), tag)
-        touched = arrived.groupBy("ticker").agg(F.expr("min(date) AS first_arrival"))
-        # An earlier bar can change only through a fill.
-        may_change = " OR ".join(["date >= first_arrival", *(f"{column} IS NULL" for column in BAR_VALUES)])
-        bars = keep_last(self.deliveries.read().join(touched, "ticker"), PULL_ORDER)
-        filled = fill_bars(bars.withColumn("may_change", F.expr(may_change)))
+        filled = refill_bars(self.deliveries.read(), arrived, PULL_ORDER)
         self.table.upsert(filled.where("may_change").select(*KEY, *BAR_VALUES, "pull_id"), tag)
 
 

@@ -9,7 +9,7 @@ from tickerloom.schemas import KEY
 from tickerloom.sources import vendors
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import cached
-from tickerloom.streaming.job import StreamJob, add_to_totals, append_once
+from tickerloom.streaming.job import StreamJob, add_to_totals, append_once, stored_in_range
 
 
 class NewsIngest(StreamJob):
@@ -30,7 +30,8 @@ class NewsIngest(StreamJob):
             append_once(self.failures, vendors.failed_pulls(parsed), tag)
             articles = vendors.news_articles(parsed)
             arrived = append_once(self.headlines, distinct_headlines(articles, "struct(pull_id, pos)"), tag)
-        touched = self.headlines.read().join(arrived.select(KEY).distinct(), KEY, "left_semi")
+        days = arrived.select(KEY).distinct()
+        touched = stored_in_range(self.headlines, arrived, "date").join(days, KEY, "left_semi")
         self.table.upsert(headline_lists(merge_headlines(touched)), tag)
 
 
