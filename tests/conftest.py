@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # Half an hour off the full hour, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",

@@ -5,7 +5,7 @@ import pytest
 from tests.support import march, tuples
 from tickerloom.cli import main
 from tickerloom.plans.gold import read_gold
-from tickerloom.schemas import HEADLINES, LABEL
+from tickerloom.schemas import HEADLINES, KEY, LABEL
 
 
 def test_existing_csv_files_become_a_gold_export(lake, sample_dir, tmp_path, capsys):
@@ -22,6 +22,15 @@ def test_existing_csv_files_become_a_gold_export(lake, sample_dir, tmp_path, cap
     ]
 
 
+def test_a_stream_and_a_query_store_their_tables(lake, sample_dir):
+    places = ["--inputs", sample_dir, "--lake", lake.root]
+    main(["stream", *places, "rolling-features"])
+    main(["query", *places, "price_returns"])
+    returns = tuples(lake.table("query.price_returns").read(), *KEY, "return_1d")
+    newest = {ticker: (ticker, day, change) for ticker, day, change in returns}
+    assert tuples(lake.table("rolling_features").read(), *KEY, "return_1d") == list(newest.values())
+
+
 def test_a_job_needs_its_folders():
     with pytest.raises(SystemExit):
         main(["train"])

@@ -8,7 +8,7 @@ from tickerloom.plans.backfill import backfill_gold, finished_runs
 from tickerloom.plans.features import store_features, update_features
 from tickerloom.plans.gold import append_gold, load_gold, read_gold, refresh_gold
 from tickerloom.plans.warehouse import LoadReport, fetch_table, load_table, require_window
-from tickerloom.schemas import GOLD_COLUMNS, HEADLINES, INPUT_SCHEMAS
+from tickerloom.schemas import GOLD_COLUMNS, HEADLINES, INPUT_SCHEMAS, KEY, LABEL
 from tickerloom.settings import DateWindow
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.tables import local_rows
@@ -58,6 +58,20 @@ def test_gold_jobs_refuse_bad_parameters_and_inputs(spark, lake):
         append_gold(lake_with(spark, lake.root, some, none), march(1), 1)
 
 
+def test_later_appends_rewrite_only_the_tail_and_end_like_one_append(spark, tmp_path):
+    market = bars(spark, ("A", 10, 2.0), ("A", 11, 1.0), ("B", 11, 9.0), ("C", 11, 1.0))
+    gold = bars(spark, *(("A", day, float(day)) for day in [*range(1, 10), 9, 12]), ("B", 1, 3.0), ("B", 2, None))
+    daily, at_once = (lake_with(spark, tmp_path / name, market, gold) for name in ("daily", "at-once"))
+    assert append_gold(daily, march(10)).mode == "truncate"
+    assert append_gold(daily, march(11)) == LoadReport(daily.gold.path, "upsert", 6)
+    append_gold(at_once, march(11), 2)
+    assert_same_rows(read_gold(daily.gold), read_gold(at_once.gold))
+
+    load_gold(daily, bars(spark, ("A", 1, 7.0)), "append")
+    append_gold(daily, march(11))
+    assert tuples(read_gold(daily.gold), *KEY, "close", LABEL)[:2] == [("A", march(1), 7.0, 0), ("A", march(2), 2.0, 1)]
+
+
 def test_a_stopped_backfill_goes_on_and_ends_like_one_append(spark, tmp_path, monkeypatch):
     market = bars(spark, ("A", 2, 2.0), ("A", 3, 1.0), ("B", 3, 5.0))
     gold = bars(spark, ("A", 1, 1.0), ("B", 1, 0.0), ("B", 3, 0.0))

@@ -134,8 +134,9 @@ def test_request_answers(lake, inputs, data_dir, shuffled, context, lexicon):
     assert_same_rows(job.refused.read(), [row for row in statuses if row["status"] != "ok"])
 
 
-def test_request_counts(lake, data_dir, shuffled, context):
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_request_counts(lake, data_dir, shuffled, context, after_writing):
     job, stream = RequestCounts(lake, context), shuffled("scoring_requests")
-    with stopped(job.table, "upsert", after_writing=True):
+    with stopped(job.table, "upsert", after_writing=after_writing):
         job.catch_up(stream)
     assert_same_rows(job.catch_up(stream), run_sql(data_dir, streams_sql.HOURLY_REQUEST_COUNTS))

@@ -128,6 +128,14 @@ def test_training_refuses_unusable_sets(lake, planted, inputs, lexicon):
         fit_logistic(planted.where("ticker = 'UP'"), [SENTIMENT])
 
 
+def test_training_with_history_gives_the_window_its_real_averages(inputs, lexicon, features):
+    lake = inputs.lake("gold")
+    report = train_model(lake, lexicon, TODAY, with_history=True, settings=SMALL_FOREST)
+    assert tuples(report.predictions, "date")[0] == (LOOKBACK_WINDOW.start,)
+    first_day = f"date = DATE '{LOOKBACK_WINDOW.start}'"
+    assert tuples(lake.features.read().where(first_day), "ma_14") == tuples(features.rows.where(first_day), "ma_14")
+
+
 def test_a_grid_search_breaks_ties_towards_the_simpler_forest_and_saves_it(spark, lake, planted):
     rows = planted.where("ticker < 'D'")
     results = experiments.grid_search(lake, rows, START + timedelta(days=40), (1, 3), (1, 2), SMALL_FOREST)

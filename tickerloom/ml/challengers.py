@@ -10,9 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tickerloom.ml.forest import with_prediction
-from tickerloom.ml.forest_fit import deal_rows
 from tickerloom.operators.panel import require_columns
-from tickerloom.schemas import KEY, LABEL
+from tickerloom.schemas import LABEL
 from tickerloom.settings import SEED
 from tickerloom.sources.tables import local_rows
 
@@ -39,7 +38,7 @@ def fit_boosted(train: DataFrame, features: Sequence[str], settings: BoostingSet
         seed=settings.seed,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, classifier]).fit(deal_rows(train.select(*KEY, *features, LABEL), train.count()))
+    return Pipeline(stages=[assembler, classifier]).fit(train)
 
 
 def score_boosted(model: PipelineModel, rows: DataFrame) -> DataFrame:

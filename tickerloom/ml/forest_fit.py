@@ -75,15 +75,6 @@ def _nominal(column: Column, name: str, values: int) -> Column:
     return column.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
-def _task_count(n_rows: int) -> int:
-    return max(1, ceil(n_rows / _ROWS_PER_TASK))
-
-
-def deal_rows(train: DataFrame, n_rows: int) -> DataFrame:
-    """Spread train rows evenly and in a fixed order, so that a seed draws the same samples on any cluster."""
-    return train.repartition(_task_count(n_rows), *KEY).sortWithinPartitions(KEY)
-
-
 def input_vectors(rows: DataFrame, encoding: Encoding, group: TreeGroup) -> DataFrame:
     """Add the sparse ``features`` of a group to rows with a ``ticker_index``."""
     inputs = list(encoding.features)
@@ -155,8 +146,11 @@ def fit_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings) -
         raise ValueError("The train set is empty")
     spark = train.sparkSession
     indexed = encoding.with_ticker_index(train.select(*KEY, *encoding.features, LABEL))
-    groups_at_once = ceil(spark.sparkContext.defaultParallelism / _task_count(encoding.train_rows))
-    with cached(deal_rows(indexed, encoding.train_rows)) as rows, ThreadPoolExecutor(groups_at_once) as pool:
+    tasks = ceil(encoding.train_rows / _ROWS_PER_TASK)
+    groups_at_once = ceil(spark.sparkContext.defaultParallelism / tasks)
+    # A fixed layout lets a seed draw the same samples after a retry and on any cluster.
+    dealt = indexed.repartition(tasks, *KEY).sortWithinPartitions(KEY)
+    with cached(dealt) as rows, ThreadPoolExecutor(groups_at_once) as pool:
 
         @inheritable_thread_target(spark)
         def grow(group: TreeGroup) -> DataFrame:

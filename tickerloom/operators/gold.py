@@ -4,6 +4,8 @@ Headline text can be most of the table and is skewed towards a few tickers, so i
 per-ticker windows. Labels are computed on the numbers alone and meet the lists by ticker and date.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,3 +88,12 @@ def merge_gold(stored: DataFrame, new: DataFrame) -> DataFrame:
         allowMissingColumns=True,
     )
     return relabel_gold(normalize_gold(deliveries))
+
+
+def gold_tail(gold: DataFrame, since: date) -> DataFrame:
+    """Each ticker's last row before a day, and all later ones, from one row with a close per key.
+
+    Labels only look forward, so new bars from that day on cannot replace or relabel any other row.
+    """
+    last_earlier = gold.where(F.col("date") < since).groupBy("ticker").agg(F.max("date").alias("date"))
+    return gold.where(F.col("date") >= since).unionByName(gold.join(last_earlier, KEY, "left_semi"))

@@ -1,13 +1,16 @@
 """Checks on the gold table: what an append changes, drift from the raw files, split series, false labels."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import ticker_key
-from tickerloom.operators.gold import label_bars
+from tickerloom.operators.gold import gold_tail, label_bars, merge_gold, relabel_gold
 from tickerloom.operators.panel import SERIES
 from tickerloom.schemas import BAR_VALUES, CHANGE_PCT, HEADLINES, KEY, LABEL
 from tickerloom.settings import EPSILON
+from tickerloom.sources.scratch import materialize
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
@@ -15,8 +18,14 @@ def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
     return old.alias("old").join(new.alias("new"), KEY, how)
 
 
+def append_changes(gold: DataFrame, new: DataFrame, since: date) -> DataFrame:
+    """The rows of normalized gold that new rows, dated ``since`` or later, would insert, replace or relabel."""
+    tail = materialize(gold_tail(gold.where("close IS NOT NULL"), since), "tail")
+    return gold_changes(relabel_gold(tail), merge_gold(tail, materialize(new, "new-gold")))
+
+
 def gold_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that an append ``inserted``, ``replaced`` or only ``relabelled``."""
+    """The rows that were ``inserted``, ``replaced`` or only ``relabelled`` between two labelled tables."""
     same_row = " AND ".join(f"old.{column} <=> new.{column}" for column in [*BAR_VALUES, HEADLINES])
     same_change = f"old.{CHANGE_PCT} <=> new.{CHANGE_PCT} OR abs(old.{CHANGE_PCT} - new.{CHANGE_PCT}) <= {EPSILON}"
     change_type = f"""

@@ -3,17 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.parsing import read_day, read_number
-from tickerloom.operators.market import last_bars, read_bars
-from tickerloom.operators.panel import SERIES, carried_both_ways, present
+from tickerloom.functions.parsing import read_day, read_number, with_day
+from tickerloom.operators.market import HAS_KEY, last_bars, read_bars
+from tickerloom.operators.panel import SERIES, carried_both_ways, present, require_columns, with_row_id
 from tickerloom.schemas import BAR_VALUES, KEY
-from tickerloom.sources.tables import local_rows
-
-QUALITY_COUNTS = ["rows_before", "rows_after", "missing_before", "unreadable", "filled", "missing_after"]
-
-
-def _is_junk(raw: DataFrame, column: str) -> Column:
-    return F.isnotnull(column) & read_number(raw, column).isNull()
 
 
 def rejected_cells(raw: DataFrame) -> DataFrame:
@@ -21,7 +14,7 @@ def rejected_cells(raw: DataFrame) -> DataFrame:
     faults = {
         "ticker": F.isnull("ticker"),
         "date": read_day(raw).isNull(),
-        **{column: _is_junk(raw, column) for column in present(raw, BAR_VALUES)},
+        **{column: F.isnotnull(column) & read_number(raw, column).isNull() for column in present(raw, BAR_VALUES)},
     }
     cells = ", ".join(f"'{column}', string({column}), bad_{column}" for column in faults)
     return (
@@ -36,44 +29,49 @@ def rejected_cells(raw: DataFrame) -> DataFrame:
     )
 
 
-def _counts_by_column(rows: DataFrame, columns: list[str], counts: dict[str, str]) -> DataFrame:
-    """Evaluate aggregate templates over ``{column}`` for all columns at once, giving one row per column."""
-    fields = ", ".join(f"{count} AS {name}" for name, count in counts.items())
-    entries = [f"struct('{column}' AS column_name, {fields.format(column=column)})" for column in columns]
-    return rows.selectExpr(f"array({', '.join(entries)}) AS counts").selectExpr("inline(counts)")
-
-
 def quality_report(raw: DataFrame) -> DataFrame:
-    """Per value column, the rows and the missing cells before and after cleaning.
+    """Per value column, the rows and the missing cells before and after cleaning, from one pass.
 
     A gap gets filled exactly when its ticker has any value in that column, so counting replaces the fill.
     """
+    require_columns(raw, KEY, "The market data")
     columns = present(raw, BAR_VALUES)
     if not columns:
-        schema = ", ".join(["column_name string", *(f"{count} bigint" for count in QUALITY_COUNTS)])
-        return local_rows(raw.sparkSession, [], schema)
-    before = _counts_by_column(
-        raw.withColumns({f"junk_{column}": _is_junk(raw, column) for column in columns}),
-        columns,
-        {
-            "rows_before": "count(*)",
-            "missing_before": "count_if({column} IS NULL)",
-            "unreadable": "count_if(junk_{column})",
-        },
-    )
-    known = [F.expr(f"count({column}) AS known_{column}") for column in columns]
-    fillable = "(known_{column} > 0 OR '{column}' = 'volume')"
-    after = _counts_by_column(
-        last_bars(raw).groupBy("ticker").agg(F.expr("count(*) AS bars"), *known),
-        columns,
-        {
-            "rows_after": "sum(bars)",
-            "filled": f"sum(bars - known_{{column}}) FILTER (WHERE {fillable})",
-            "missing_after": f"sum(bars) FILTER (WHERE NOT {fillable})",
-        },
+        raise ValueError("The market data has no value column to report on")
+
+    def for_each(*templates: str) -> list[Column]:
+        return [F.expr(template.format(column)) for template in templates for column in columns]
+
+    per_ticker = (
+        with_day(with_row_id(raw))
+        .withColumns({f"value_{column}": read_number(raw, column) for column in columns})
+        .groupBy(KEY)
+        .agg(
+            F.expr("count(*) AS rows"),
+            *for_each("count({0}) AS cells_{0}", "count(value_{0}) AS numbers_{0}", "max_by(value_{0}, row_id) AS {0}"),
+        )
+        .groupBy("ticker")
+        .agg(
+            F.expr("sum(rows) AS rows"),
+            F.expr(f"count_if({HAS_KEY}) AS bars"),
+            *for_each("sum(cells_{0}) AS cells_{0}", "sum(numbers_{0}) AS numbers_{0}"),
+            *for_each("count(ticker, date, {0}) AS known_{0}"),
+        )
     )
-    totals = [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in QUALITY_COUNTS]
-    return before.unionByName(after, allowMissingColumns=True).groupBy("column_name").agg(*totals)
+    lines = ", ".join(map(_quality_line, columns))
+    return per_ticker.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)").fillna(0)
+
+
+def _quality_line(column: str) -> str:
+    gets_filled = "true" if column == "volume" else f"known_{column} > 0"
+    return f"""
+        struct('{column}' AS column_name,
+               sum(rows) AS rows_before,
+               sum(bars) AS rows_after,
+               sum(rows - cells_{column}) AS missing_before,
+               sum(cells_{column} - numbers_{column}) AS unreadable,
+               sum(if({gets_filled}, bars - known_{column}, 0)) AS filled,
+               sum(if({gets_filled}, 0, bars)) AS missing_after)"""
 
 
 def revisions(raw: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.binding import once
 from tickerloom.functions.parsing import with_day
-from tickerloom.functions.text import non_blank, trim
+from tickerloom.functions.text import trim
 from tickerloom.operators.market import PULL_ORDER
 from tickerloom.operators.panel import number_rows, require_columns, with_row_id
 from tickerloom.schemas import HEADLINES, KEY
 
 ARTICLE = ["date", "ticker", "headline", "url"]
 
-_ESTIMATE_STANDARD_ERROR = 0.02
+# A sketch keeps up to 2 ** 12 hashes: it is exact up to there, and has a standard error of 1.6% beyond.
+_SKETCH_BITS = 12
 
 
 def date_articles(raw: DataFrame) -> DataFrame:
@@ -90,12 +91,14 @@ def daily_headlines(news: DataFrame) -> DataFrame:
 
 
 def estimate_distinct(news: DataFrame) -> DataFrame:
-    """Per ticker, its rows and estimates of its distinct headlines and urls, from mergeable sketches.
+    """Per ticker, its rows and estimates of its distinct headlines and urls.
 
-    Unlike ``hll_sketch_agg``, this sketch gives the same estimate however rows are repeated or partitioned.
+    Theta sketches stay tiny for the many tickers with little news, and give the same estimate however the
+    rows are repeated or partitioned.
     """
-    return news.groupBy("ticker").agg(
-        F.expr("count(*) AS n_rows"),
-        F.approx_count_distinct(non_blank("headline"), _ESTIMATE_STANDARD_ERROR).alias("approx_headlines"),
-        F.approx_count_distinct("url", _ESTIMATE_STANDARD_ERROR).alias("approx_urls"),
-    )
+    # A sketch skips empty text. That is right for a blank headline, but an empty url counts.
+    counted = {"approx_headlines": trim("headline"), "approx_urls": F.concat(F.lit(":"), "url")}
+    estimates = [
+        F.theta_sketch_estimate(F.theta_sketch_agg(text, _SKETCH_BITS)).alias(name) for name, text in counted.items()
+    ]
+    return news.groupBy("ticker").agg(F.expr("count(*) AS n_rows"), *estimates)

@@ -117,33 +117,38 @@ class Lexicon(ABC):
         """Add the mean score of the array that the SQL ``texts`` gives."""
 
 
-def _hashed_lookup(table: Mapping[str, object], value_type: str, key: str) -> str:
-    """SQL for ``table[key]``. Spark searches a map entry by entry, so the table is cut into many tiny maps."""
-    buckets = [{} for _ in range(len(table) // 2 + 1)]
-    for token, value in table.items():
+def _hash_table(entries: Mapping[str, object], value_type: str) -> Column:
+    """A constant for :func:`_look_up`. Spark searches a map entry by entry, so this is many tiny maps."""
+    buckets = [{} for _ in range(len(entries) // 2 + 1)]
+    for token, value in entries.items():
         buckets[zlib.crc32(token.encode()) % len(buckets)][token] = value
-    document = json.dumps(buckets, separators=(",", ":")).encode().hex()
-    constant = f"from_json(string(X'{document}'), 'array<map<string, {value_type}>>')"
-    return f"try_element_at({constant}[int(crc32({key}) % {len(buckets)})], {key})"
+    return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
+
+
+def _look_up(words: str, table: str) -> str:
+    """SQL for the table's value for each of an array's words, null where it has none."""
+    return f"transform({words}, word -> try_element_at({table}[int(crc32(word) % size({table}))], word))"
+
+
+def _inline_points() -> str:
+    """SQL for the points of a ``text``, given the hash tables ``_valences`` and ``_effects``."""
+    effects = _look_up(f"array({', '.join(_EARLIER_WORDS)})", "_effects")
+    weight = _word_weight(_SHOUTED, _CLAUSE_FACTOR, [f"effects[{index}]" for index in range(len(_EARLIER_WORDS))])
+    weights = f"""
+        transform({_look_up("lowered", "_valences")},
+                  (valence, place) -> if(valence IS NULL, 0D, {let({"effects": effects}, weight)}))"""
+    return _points(let(_TEXT_FACTS, f"aggregate({weights}, 0D, (so_far, weight) -> so_far + weight)"), _emphasis())
 
 
 class InlineLexicon(Lexicon):
     """Scores in a single projection, with no join and no shuffle, against a lexicon of checked size."""
 
     def __init__(self, valences: Mapping[str, float], effects: Mapping[str, str]):
-        earlier = f"array({', '.join(_EARLIER_WORDS)})"
-        weight = let(
-            {"effects": f"transform({earlier}, word -> {_hashed_lookup(effects, 'string', 'word')})"},
-            _word_weight(_SHOUTED, _CLAUSE_FACTOR, [f"effects[{index}]" for index in range(len(MODIFIER_FADE))]),
-        )
-        found = f"transform(lowered, word -> {_hashed_lookup(valences, 'double', 'word')})"
-        weights = f"transform({found}, (valence, place) -> if(valence IS NULL, 0D, {weight}))"
-        total = let(_TEXT_FACTS, f"aggregate({weights}, 0D, (so_far, weight) -> so_far + weight)")
-        self._points_of_text = _points(total, _emphasis())
+        self._tables = {"_valences": _hash_table(valences, "double"), "_effects": _hash_table(effects, "string")}
 
     def _with_mean(self, rows: DataFrame, texts: str, score_column: str) -> DataFrame:
-        points = f"aggregate({texts}, 0L, (points, text) -> points + {self._points_of_text})"
-        return rows.withColumn(score_column, _mean(points, texts))
+        points = f"aggregate({texts}, 0L, (points, text) -> points + {_inline_points()})"
+        return rows.withColumns(self._tables).withColumn(score_column, _mean(points, texts)).drop(*self._tables)
 
 
 def _word_hits(texts: DataFrame, words: DataFrame, modifiers: DataFrame) -> DataFrame:

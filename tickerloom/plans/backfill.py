@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.gold import label_bars, normalize_gold, relabel_gold
-from tickerloom.plans.gold import gold_from_raw, load_gold, require_gold, stored_form
+from tickerloom.operators.gold import gold_tail, label_bars
+from tickerloom.plans.gold import gold_from_raw, labelled_gold, stored_form
 from tickerloom.schemas import CHANGE_PCT, GOLD_COLUMNS, KEY, LABEL
 from tickerloom.settings import DateWindow
 from tickerloom.sources.lake import Lake
@@ -35,12 +35,6 @@ class _Run:
     unlabelled_rows: int
 
 
-def _tail(gold: DataFrame, since: date) -> DataFrame:
-    """The rows that new bars from a day on can replace or relabel: each ticker's last earlier row and all later."""
-    last_earlier = gold.where(F.col("date") < since).groupBy("ticker").agg(F.max("date").alias("date"))
-    return gold.where(F.col("date") >= since).unionByName(gold.join(last_earlier, KEY, "left_semi"))
-
-
 def _take_in(closes: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The tail's labelled closes after one day's bars have arrived, beside the labels that they had before."""
     return label_bars(
@@ -84,18 +78,17 @@ def finished_runs(lake: Lake, days: DateWindow, name: str = "backfill") -> DataF
 def backfill_gold(lake: Lake, days: DateWindow, name: str = "backfill") -> DataFrame:
     """Append each day of the window to gold in turn, and return the log of these runs.
 
-    The table is normalized and labelled once. Labels only look forward, so each day then works on the table's
-    tail alone and stores just the rows that it changes. Its log line is written first and counts once these
-    rows follow, so a restart under the same ``name`` goes on with the first unfinished day.
+    Each day works on the table's tail alone and stores just the rows that it changes. Its log line is written
+    first and counts once these rows follow, so a restart under the same ``name`` goes on with the first
+    unfinished day.
     """
     pending = [day for day in days.days() if not lake.gold.has(f"{name}-{day}")]
     if not pending:
         return finished_runs(lake, days, name)
     new = stored_form(gold_from_raw(lake, DateWindow(pending[0], days.end))).withColumn("from_raw", F.lit(True))
-    load_gold(lake, relabel_gold(normalize_gold(require_gold(lake))))
-    gold = lake.gold.read().selectExpr(*GOLD_COLUMNS, "false AS from_raw")
+    gold = labelled_gold(lake).selectExpr(*GOLD_COLUMNS, "false AS from_raw")
     totals = gold.selectExpr("count(*)", f"count_if({LABEL} IS NULL)").first()
-    whole_rows = materialize(_tail(gold, pending[0]).unionByName(new), "backfill")
+    whole_rows = materialize(gold_tail(gold, pending[0]).unionByName(new), "backfill")
 
     closes = whole_rows.where("NOT from_raw")
     for day in pending:

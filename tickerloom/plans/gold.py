@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.json_text import decode_list, encode_list
 from tickerloom.functions.parsing import read_day
-from tickerloom.operators.gold import build_gold, merge_gold
+from tickerloom.operators.gold import build_gold, gold_tail, merge_gold, normalize_gold, relabel_gold
 from tickerloom.operators.panel import require_columns
 from tickerloom.plans.warehouse import LoadReport, write_rows
 from tickerloom.schemas import BAR_VALUES, CHANGE_PCT, GOLD_COLUMNS, HEADLINES, KEY, LABEL
@@ -15,9 +15,13 @@ from tickerloom.settings import LOOKBACK_DAYS, DateWindow
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import StoredTable, Written
+from tickerloom.sources.versions import UPSERT
 
 _NUMBER_TYPES = {**dict.fromkeys([*BAR_VALUES, CHANGE_PCT], "double"), LABEL: "int"}
 
+# The tag of a write that left one row per ticker and day, each with its current labels.
+_LABELLED = "labelled"
+
 
 def stored_form(gold: DataFrame) -> DataFrame:
     """Rows in the fixed schema of the gold table: eleven columns, with the lists as JSON text."""
@@ -61,13 +65,34 @@ def require_gold(lake: Lake) -> DataFrame:
     return stored
 
 
+def _is_labelled(table: StoredTable) -> bool:
+    """Whether the table is known to have one labelled row per key: a job here wrote it and no load was added."""
+    versions = table.versions.current()
+    return bool(versions) and versions[0].tag == _LABELLED and all(later.kind == UPSERT for later in versions[1:])
+
+
+def labelled_gold(lake: Lake) -> DataFrame:
+    """The stored gold rows, after normalizing and labelling the table unless that is known to be done."""
+    if not _is_labelled(lake.gold):
+        load_gold(lake, relabel_gold(normalize_gold(require_gold(lake))), tag=_LABELLED)
+    return lake.gold.read()
+
+
 def refresh_gold(lake: Lake, today: date, lookback_days: int = LOOKBACK_DAYS) -> LoadReport:
     """Replace the gold table by the look-back window of the raw files."""
-    return load_gold(lake, gold_from_raw(lake, DateWindow.ending(today, lookback_days)))
+    return load_gold(lake, gold_from_raw(lake, DateWindow.ending(today, lookback_days)), tag=_LABELLED)
 
 
 def append_gold(lake: Lake, today: date, append: int = 1) -> LoadReport:
-    """Upsert the last ``append`` days of the raw files into the gold table and bring all labels up to date."""
+    """Upsert the last ``append`` days of the raw files into the gold table and bring all labels up to date.
+
+    A table from elsewhere may have repeated keys or stale labels anywhere, so it is replaced whole. From then
+    on, an append gives the same result by rewriting only the table's tail.
+    """
     window = DateWindow.ending(today, append, "append")
     stored = require_gold(lake)
-    return load_gold(lake, merge_gold(stored, materialize(gold_from_raw(lake, window), "new-gold")))
+    new = materialize(gold_from_raw(lake, window), "new-gold")
+    if not _is_labelled(lake.gold):
+        return load_gold(lake, merge_gold(stored, new), tag=_LABELLED)
+    written = lake.gold.upsert(stored_form(merge_gold(gold_tail(stored, window.start), new)))
+    return LoadReport(lake.gold.path, UPSERT, written.rows)

@@ -33,7 +33,10 @@ Tickers = DataFrame | Sequence[str] | str
 
 @dataclass(frozen=True)
 class Feeds:
-    """The vendors' responses. The ``watchlist`` is needed only where the configured tickers are."""
+    """The vendors' responses, and the ``tickers`` that they were narrowed to, if any.
+
+    The ``watchlist`` is needed only where the configured tickers are.
+    """
 
     market_pulls: DataFrame
     news_pulls: DataFrame

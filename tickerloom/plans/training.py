@@ -102,6 +102,20 @@ def train_on_splits(
     return report_training(lake, "forest", scored, model_path, encoding.feature_count, train_ratio)
 
 
+def train_on_features(
+    lake: Lake,
+    features: DataFrame,
+    *,
+    model_path: str | None = None,
+    settings: ForestSettings = DEFAULT_FOREST,
+    train_ratio: float = TRAIN_RATIO,
+) -> TrainingReport:
+    """Split stored feature rows at random, with exact class proportions, and train on that split."""
+    rows = stratified_split(features, train_ratio, settings.seed)
+    train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
+    return train_on_splits(lake, train, test, model_path=model_path, settings=settings, train_ratio=train_ratio)
+
+
 def train_model(
     lake: Lake,
     lexicon: Lexicon,
@@ -121,7 +135,6 @@ def train_model(
     in_window = require_window(lake.gold, window)
     gold = lake.gold.read().where(F.col("date") <= today) if with_history else in_window
     store_features(lake, normalize_gold(gold), lexicon)
-    rows = stratified_split(lake.features.read().where(window.holds()), train_ratio, settings.seed)
-    train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
-    report = train_on_splits(lake, train, test, model_path=model_path, settings=settings, train_ratio=train_ratio)
+    rows = lake.features.read().where(window.holds())
+    report = train_on_features(lake, rows, model_path=model_path, settings=settings, train_ratio=train_ratio)
     return replace(report, features_path=lake.features.path, gold_table=lake.gold.path)

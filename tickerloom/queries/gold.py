@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import read_day
-from tickerloom.operators.gold import build_gold, merge_gold, normalize_gold, relabel_gold
-from tickerloom.operators.gold_audit import distorted_labels, gold_changes, reconcile_gold, stray_spellings
+from tickerloom.operators.gold import build_gold, relabel_gold
+from tickerloom.operators.gold_audit import append_changes, distorted_labels, reconcile_gold, stray_spellings
 from tickerloom.plans import gold, warehouse
 from tickerloom.plans.backfill import backfill_gold
 from tickerloom.queries.inputs import APPEND_DAYS, APPEND_WINDOW, LOOKBACK_WINDOW, TODAY, Inputs
 from tickerloom.schemas import KEY
-from tickerloom.sources.scratch import materialize
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +50,8 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_append_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that appending the last week would insert, replace or relabel."""
     inputs = Inputs(spark, data_dir)
-    stored = inputs.table("gold_history")
-    new = materialize(build_gold(inputs.table("market_raw"), inputs.table("news_raw"), APPEND_WINDOW), "new-gold")
-    return gold_changes(relabel_gold(normalize_gold(stored)), merge_gold(stored, new))
+    new = build_gold(inputs.table("market_raw"), inputs.table("news_raw"), APPEND_WINDOW)
+    return append_changes(inputs.gold(), new, APPEND_WINDOW.start)
 
 
 def gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from tickerloom.operators.panel import SERIES, keep_last
 from tickerloom.plans.gold import load_gold, stored_form
 from tickerloom.schemas import BAR_VALUES, HEADLINES, KEY
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.scratch import cached
 from tickerloom.streaming.job import StreamJob, append_once
 from tickerloom.streaming.market import refill_bars
 
@@ -29,13 +28,14 @@ class GoldAppend(StreamJob):
 
     Every batch works out the numbers of the tickers it touches from all that has arrived for them, and then
     rewrites the rows that may have changed. So late bars correct fills and labels, and a headline finds its
-    bar whichever of the two comes first.
+    bar whichever of the two comes first. Once the stream has started, batch jobs must leave gold alone.
     """
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "gold", lake.gold)
         self.bars = self.working_table("bars")
         self.headlines = self.working_table("headlines")
+        self.changes = self.working_table("changes")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         if self.table.has(tag):
@@ -44,14 +44,20 @@ class GoldAppend(StreamJob):
         new_bars = append_once(self.bars, keep_last(read_bars(batch.where("is_bar"))), tag)
         new_headlines = append_once(self.headlines, distinct_headlines(clean_news(batch.where("NOT is_bar"))), tag)
         touched = new_bars.select(KEY).union(new_headlines.select(KEY))
-        with cached(_over_history(refill_bars(self.bars.read(), touched, ["row_id"]), opening, touched)) as days:
-            changed = label_bars(days).where("may_change")
-            streamed = changed.where("streamed")
-            lists = headline_lists(merge_headlines(self.headlines.read().join(streamed, KEY, "left_semi")))
-            from_history = changed.where("NOT streamed").join(opening.select(*KEY, HEADLINES), KEY)
-            rows = stored_form(attach_headlines(streamed, lists)).union(stored_form(from_history))
-            # A revision can take away a ticker's only close, and with it the rows that earlier batches added.
-            self.table.upsert(rows, tag, removed=days.where("close IS NULL"))
+        days = _over_history(refill_bars(self.bars.read(), touched, ["row_id"]), opening, touched)
+        # A revision can take away a ticker's only close, and with it the rows that earlier batches added.
+        withdrawn = days.where("close IS NULL")
+        self.changes.replace(label_bars(days).where("may_change").unionByName(withdrawn, allowMissingColumns=True))
+        changes = self.changes.read()
+        rows = self._with_lists(changes.where("close IS NOT NULL"), opening)
+        self.table.upsert(rows, tag, removed=changes.where("close IS NULL"))
+
+    def _with_lists(self, days: DataFrame, opening: DataFrame) -> DataFrame:
+        """Labelled days in stored form, each with the list from where its bar came from."""
+        streamed = days.where("streamed")
+        lists = headline_lists(merge_headlines(self.headlines.read().join(streamed, KEY, "left_semi")))
+        from_history = days.where("NOT streamed").join(opening.select(*KEY, HEADLINES), KEY)
+        return stored_form(attach_headlines(streamed, lists)).union(stored_form(from_history))
 
     def _opening(self) -> DataFrame:
         """The gold rows from before the stream, normalized and labelled once."""

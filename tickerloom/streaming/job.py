@@ -53,15 +53,17 @@ def append_once(table: StoredTable, rows: DataFrame, tag: str) -> DataFrame:
 
 def stored_in_range(table: StoredTable, rows: DataFrame, column: str) -> DataFrame:
     """The part of the table that the rows span in one column. Parquet statistics skip the rest unread."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    # Arrow keeps the zone of an instant, where ``first()`` gives a local time that may be ambiguous.
+    low, high = (bound[0].as_py() for bound in rows.agg(F.min(column), F.max(column)).toArrow().columns)
     return table.read().where(F.col(column).between(F.lit(low), F.lit(high)))
 
 
-def unseen(rows: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
-    """The rows whose id the table does not hold yet."""
+def mark_new(rows: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
+    """Add ``is_new``, which is true for the rows whose id the table does not hold yet."""
     if not table.exists():
-        return rows
-    return rows.join(stored_in_range(table, rows, id_column), id_column, "left_anti")
+        return rows.withColumn("is_new", F.lit(True))
+    known = stored_in_range(table, rows, id_column).selectExpr(id_column, "false AS is_new").distinct()
+    return rows.join(known, id_column, "left").fillna(True, ["is_new"])
 
 
 def add_to_totals(table: StoredTable, increments: DataFrame, time_column: str, sums: Sequence[str]) -> DataFrame:

@@ -7,8 +7,7 @@ from tickerloom.functions.clock import utc_hour
 from tickerloom.operators.requests import clean_requests, distinct_requests, with_status
 from tickerloom.plans.prediction import Predictor
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.scratch import cached
-from tickerloom.streaming.job import StreamJob, add_to_totals, unseen
+from tickerloom.streaming.job import StreamJob, add_to_totals, append_once, mark_new
 
 
 class RequestAnswers(StreamJob):
@@ -23,10 +22,9 @@ class RequestAnswers(StreamJob):
         self.predictor = predictor
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        with cached(distinct_requests(batch)) as requests:
-            for table, outcome in ((self.refused, self.predictor.refusals), (self.table, self.predictor.answers)):
-                if not table.has(tag):
-                    table.append(outcome(unseen(requests, table, "request_id")), tag)
+        for table, outcome in ((self.refused, self.predictor.refusals), (self.table, self.predictor.answers)):
+            if not table.has(tag):
+                table.append(outcome(mark_new(distinct_requests(batch), table, "request_id").where("is_new")), tag)
 
 
 class RequestCounts(StreamJob):
@@ -38,21 +36,16 @@ class RequestCounts(StreamJob):
         self.context = context
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        if self.seen.has(tag):
+        if self.table.has(tag):
             return
-        checked = with_status(clean_requests(batch), self.context).withColumn("hour_start", utc_hour("received_at"))
-        with cached(checked.groupBy("request_id", *self.table.key).count()) as requests:
-            first_time = unseen(requests, self.seen, "request_id")
-            # The ids are noted last: a replay of this batch must still find them new.
-            if not self.table.has(tag):
-                self.table.upsert(self._totals(requests, first_time), tag)
-            self.seen.append(first_time.select("request_id"), tag)
-
-    def _totals(self, requests: DataFrame, first_time: DataFrame) -> DataFrame:
+        requests = (
+            with_status(clean_requests(batch), self.context)
+            .groupBy("request_id", utc_hour("received_at").alias("hour_start"), "status")
+            .agg(F.expr("count(*) AS deliveries"))
+        )
         increments = (
-            requests.selectExpr(*self.table.key, "count AS deliveries", "0L AS requests")
-            .unionByName(first_time.selectExpr(*self.table.key, "0L AS deliveries", "1L AS requests"))
+            append_once(self.seen, mark_new(requests, self.seen, "request_id"), tag)
             .groupBy(self.table.key)
-            .agg(F.expr("sum(deliveries) AS deliveries"), F.expr("sum(requests) AS requests"))
+            .agg(F.expr("sum(deliveries) AS deliveries"), F.expr("count_if(is_new) AS requests"))
         )
-        return add_to_totals(self.table, increments, "hour_start", ["deliveries", "requests"])
+        self.table.upsert(add_to_totals(self.table, increments, "hour_start", ["deliveries", "requests"]), tag)
