@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another try.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, march, records, run_sql, tuples, write_inputs
 from tickerloom.ml.artifacts import load_forest, new_model
-from tickerloom.ml.forest import BroadcastForest, Forest, JoinedForest
+from tickerloom.ml.forest import BroadcastForest, Forest, PiecewiseForest
 from tickerloom.plans.prediction import Predictor, predict
 from tickerloom.queries.features_sql import FEATURE_MEDIANS, FEATURE_TABLE
 from tickerloom.queries.monitoring import forest_reliance
@@ -41,7 +41,7 @@ def node_table(spark, rows):
     return local_rows(spark, rows, INPUT_SCHEMAS["forest_nodes"])
 
 
-@pytest.mark.parametrize(("limit", "kind"), [(10_000, BroadcastForest), (10, JoinedForest)])
+@pytest.mark.parametrize(("limit", "kind"), [(10_000, BroadcastForest), (10, PiecewiseForest)])
 def test_both_scorers_agree_with_a_plain_walk(spark, features, few_nodes, limit, kind):
     forest = Forest.of(node_table(spark, [node.values() for node in few_nodes.values()]), max_broadcast_nodes=limit)
     assert isinstance(forest, kind)
@@ -78,10 +78,11 @@ def test_labels_are_never_inputs(spark):
     assert tuples(scored, PROBABILITY, PREDICTED) == [(0.5, 0)]
 
 
-@pytest.mark.parametrize("limit", [10, 0])
+@pytest.mark.parametrize("limit", [10, 1])
 def test_a_model_without_trees_is_refused(spark, limit):
+    orphans = [(node_id, 1, None, None, None, None, 0.5) for node_id in (2, 3)]
     with pytest.raises(ValueError, match="no trees"):
-        Forest.of(node_table(spark, [(2, 1, None, None, None, None, 0.5)]), max_broadcast_nodes=limit)
+        Forest.of(node_table(spark, orphans), max_broadcast_nodes=limit)
 
 
 def test_a_missing_unfinished_or_nameless_model_is_refused(spark, lake):

@@ -1,17 +1,22 @@
-"""The properties of the query plans that large and skewed inputs depend on."""
+"""The properties of the query plans that large or skewed inputs and unreliable executors call for."""
 
 import random
 import re
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tickerloom.ml.monitoring import top_picks
 from tickerloom.operators import joins
+from tickerloom.plans.raw_files import append_news_file
 from tickerloom.queries import gold, market
 from tickerloom.queries.features import price_returns
+from tickerloom.sources.lake import Lake
 from tickerloom.sources.tables import local_rows
+from tickerloom.sources.vendors import news_articles, parse_news_pulls
 
 
 @pytest.fixture
@@ -60,6 +65,25 @@ def test_a_salted_join_gives_every_pair_once(spark, monkeypatch, how, hot_keys):
     assert tuples(joins.salted_join(*sides, ["key"], how)) == tuples(local_rows(spark, pairs, "key int, a int, b int"))
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die on their first try after passing their rows on."""
+
+    def relay(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
+def test_lost_tasks_change_neither_a_stored_file_nor_its_row_count(spark, inputs, tmp_path):
+    stored, fetched = inputs.table("news_raw"), news_articles(parse_news_pulls(inputs.table("news_pulls")))
+    calm = Lake(spark, str(tmp_path / "calm"), news=stored)
+    stormy = Lake(spark, str(tmp_path / "stormy"), news=failing_once(stored))
+    assert append_news_file(stormy, failing_once(fetched)).rows == append_news_file(calm, fetched).rows
+    assert tuples(stormy.news.read()) == tuples(calm.news.read())
+
+
 def test_bars_are_collapsed_before_they_meet_by_ticker(spark, data_dir, plan):
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan(market.market_filled_runs(spark, data_dir)))
     assert [re.sub(r"#\d+", "", keys) for keys in shuffles] == ["ticker", "ticker, date"]

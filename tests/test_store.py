@@ -106,6 +106,17 @@ def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     assert stored.inputFiles()[0].startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_local_session_without_a_checkpoint_folder_gets_its_own(spark, tmp_path, monkeypatch):
+    chosen = []
+    context = SimpleNamespace(master="local", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen))
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    first, second = (Path(scratch_folder(session, "pairs")) for _ in range(2))
+    assert first != second
+    assert first.parent == second.parent
+    assert first.is_dir() and first.is_relative_to(tmp_path)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

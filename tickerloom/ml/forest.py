@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.ml.encoding import INDICATOR_PREFIX
 from tickerloom.ml.kernels import forest_probabilities
-from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.panel import present, require_columns
 from tickerloom.schemas import FEATURES, PREDICTED, PROBABILITY
 from tickerloom.sources.scratch import materialize
@@ -27,7 +26,7 @@ from tickerloom.sources.scratch import materialize
 MAX_STEPS = 8
 NODE_COLUMNS = ["node_id", "root_id", "feature", "threshold", "left_id", "right_id", "share_up"]
 
-# A forest of up to this many nodes, some ten megabytes, is broadcast; a larger one is walked by joins.
+# A forest of up to this many nodes, some ten megabytes, is broadcast whole; a larger one piece by piece.
 MAX_BROADCAST_NODES = 500_000
 
 
@@ -57,7 +56,7 @@ class Forest(ABC):
         )
         head = nodes.limit(max_broadcast_nodes + 1).toArrow()
         if head.num_rows > max_broadcast_nodes:
-            return JoinedForest(nodes, features, max_steps)
+            return PiecewiseForest(nodes, features, max_steps, max_broadcast_nodes)
         return BroadcastForest(nodes.sparkSession, head.to_pylist(), features, max_steps)
 
     def score(self, rows: DataFrame, ticker_column: str = "ticker") -> DataFrame:
@@ -102,9 +101,10 @@ class BroadcastForest(Forest):
         trees = [_unroll(node, by_id, max_steps) for key, node in sorted(by_id.items()) if key == node["root_id"]]
         _require_trees(len(trees))
         self._trees = spark.sparkContext.broadcast(trees)
+        self._used_inputs = set().union(*(used for _, _, used in trees))
 
     def probabilities(self, rows: DataFrame, replacements: Mapping[str, float], ticker_column: str) -> DataFrame:
-        trees, names = self._trees, present(rows, self.features)
+        trees, used, names = self._trees, self._used_inputs, present(rows, self.features)
         replaced = {name: float(value) for name, value in replacements.items()}
 
         @F.arrow_udf("array<double>")
@@ -112,7 +112,6 @@ class BroadcastForest(Forest):
             inputs = {name: column.fill_null(0).to_numpy() for name, column in zip(names, columns, strict=True)}
             encoded = tickers.dictionary_encode()
             codes = encoded.indices.fill_null(-1).to_numpy()
-            used = set().union(*(tree_inputs for _, _, tree_inputs in trees.value))
             for code, ticker in enumerate(encoded.dictionary.to_pylist()):
                 if INDICATOR_PREFIX + ticker in used:
                     inputs[INDICATOR_PREFIX + ticker] = codes == code
@@ -123,43 +122,28 @@ class BroadcastForest(Forest):
         return rows.withColumn("probabilities", walk(ticker_column, *values))
 
 
-class JoinedForest(Forest):
-    """Advances all walks one step per join with the node table, which may then be of any size."""
+class PiecewiseForest(Forest):
+    """Scores with one batch of whole trees after another, so that only one batch is ever held in memory.
 
-    def __init__(self, nodes: DataFrame, features: Sequence[str], max_steps: int):
+    A batch exceeds the node limit by less than one tree. Children are looked for in their parent's batch.
+    """
+
+    def __init__(self, nodes: DataFrame, features: Sequence[str], max_steps: int, batch_nodes: int):
         super().__init__(features, max_steps)
-        self._nodes = materialize(nodes, "nodes")
-        self._tree_count = self._nodes.where("node_id = root_id").count()
-        _require_trees(self._tree_count)
+        sizes = nodes.groupBy("root_id").agg(F.expr("count(*) AS size"), F.expr("any(node_id = root_id) AS rooted"))
+        # This window has one row per tree.
+        batch = f"(sum(size) OVER (ORDER BY root_id) - size) DIV {batch_nodes} AS batch"
+        self._nodes = materialize(nodes.join(sizes.where("rooted").selectExpr("root_id", batch), "root_id"), "nodes")
+        self._tree_counts = dict(self._nodes.where("node_id = root_id").groupBy("batch").count().collect())
+        _require_trees(len(self._tree_counts))
 
     def probabilities(self, rows: DataFrame, replacements: Mapping[str, float], ticker_column: str) -> DataFrame:
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "inputs")
-        own = {name: f"double(`{name}`)" for name in present(rows, self.features)}
-        lines = [own, *({**own, name: f"{float(value)!r}D"} for name, value in replacements.items())]
-        maps = ["map(" + ", ".join(f"'{name}', {value}" for name, value in line.items()) + ")" for line in lines]
-        # Every row visits as many slots as there are trees, and every tree waits in one of them.
-        roots = self._nodes.where("node_id = root_id").selectExpr(
-            "node_id", f"pmod(hash(node_id), {self._tree_count}) AS slot", "share_up AS end_share"
-        )
-        walks = (
-            numbered.selectExpr(
-                "_row",
-                f"concat('{INDICATOR_PREFIX}', `{ticker_column}`) AS indicator",
-                f"posexplode(array({', '.join(maps)})) AS (line, inputs)",
-            )
-            .withColumn("slot", F.expr(f"explode(sequence(0, {self._tree_count - 1}))"))
-            .join(roots, "slot")
-        )
-        for _ in range(self.max_steps + 1):
-            walks = materialize(self._step(walks), "walks")
-        means = walks.groupBy("_row", "line").agg(F.expr("avg(end_share) AS mean"))
-        in_order = F.expr("sort_array(collect_list(struct(line, mean))).mean AS probabilities")
-        return numbered.join(means.groupBy("_row").agg(in_order), "_row").drop("_row")
-
-    def _step(self, walks: DataFrame) -> DataFrame:
-        """Arrive at each walk's next node, if it exists, and choose the one after it."""
-        value = "coalesce(try_element_at(inputs, feature), double(feature = indicator), 0D)"
-        chosen = f"CASE WHEN feature IS NULL THEN NULL WHEN {value} <= threshold THEN left_id ELSE right_id END"
-        return lookup_join(walks, self._nodes, "node_id", "left").selectExpr(
-            "_row", "indicator", "line", "inputs", "coalesce(share_up, end_share) AS end_share", f"{chosen} AS node_id"
-        )
+        rows = rows.withColumn("_sums", F.array_repeat(F.lit(0.0), 1 + len(replacements)))
+        for batch, trees in sorted(self._tree_counts.items()):
+            nodes = self._nodes.where(F.col("batch") == batch).toArrow().to_pylist()
+            piece = BroadcastForest(rows.sparkSession, nodes, self.features, self.max_steps)
+            sums = F.expr(f"zip_with(_sums, probabilities, (so_far, mean) -> so_far + mean * {trees})")
+            scored = piece.probabilities(rows, replacements, ticker_column).withColumn("_sums", sums)
+            rows = materialize(scored.drop("probabilities"), "partly-scored")
+        means = F.expr(f"transform(_sums, total -> total / {sum(self._tree_counts.values())})")
+        return rows.withColumn("probabilities", means).drop("_sums")

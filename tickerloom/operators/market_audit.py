@@ -18,7 +18,8 @@ def rejected_cells(raw: DataFrame) -> DataFrame:
     }
     cells = ", ".join(f"'{column}', string({column}), bad_{column}" for column in faults)
     return (
-        raw.withColumns({f"bad_{column}": fault for column, fault in faults.items()})
+        with_row_id(raw)
+        .withColumns({f"bad_{column}": fault for column, fault in faults.items()})
         .selectExpr(
             "row_id",
             f"stack({len(faults)}, {cells}) AS (column_name, raw_text, bad)",

@@ -30,12 +30,6 @@ DEFAULT_BOOSTING = BoostingSettings()
 DEFAULT_PER_TICKER = PerTickerSettings()
 
 
-def _stored(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    table = lake.table(name)
-    table.replace(rows)
-    return table.read()
-
-
 def walk_forward(
     lake: Lake, features: DataFrame, months: Sequence[date], settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -55,7 +49,7 @@ def walk_forward(
     due = [month for month in months if not ahead[month].isEmpty()]
     if not due:
         raise ValueError("None of the months has feature rows")
-    predictions = _stored(lake, "walk_forward_predictions", reduce(DataFrame.unionByName, map(predict_month, due)))
+    predictions = lake.table("walk_forward").replace(reduce(DataFrame.unionByName, map(predict_month, due))).data
     lake.report("walk_forward").replace(classification_metrics(predictions, ["month_start"]))
     return predictions
 
@@ -92,7 +86,7 @@ def grid_search(
     grid = ["max_depth", "min_leaf_rows"]
     sizes = [f"{encoding.train_rows}L AS fit_rows", "tp + fp + fn + tn AS validation_rows"]
     measured = metrics_with_roc(reduce(DataFrame.unionByName, candidates), grid)
-    results = _stored(lake, "grid_search", measured.selectExpr(*grid, *sizes, *COUNTS, *METRICS, "roc_area"))
+    results = lake.table("grid_search").replace(measured.selectExpr(*grid, *sizes, *COUNTS, *METRICS, "roc_area")).data
     depth, leaf = results.orderBy(F.desc("roc_area"), "max_depth", F.desc("min_leaf_rows")).select(grid).first()
     save_forest(lake.model_path("tuned"), nodes[leaf], encoding, replace(settings, max_depth=depth, min_leaf_rows=leaf))
     return results.withColumn("is_best", F.expr(f"max_depth = {depth} AND min_leaf_rows = {leaf}"))
@@ -111,7 +105,7 @@ def sentiment_ablation(
     for variant, encoding in {"with": complete, "without": blind}.items():
         forest = Forest.of(fit_forest(train, encoding, settings), encoding.features, settings.max_depth)
         scored = forest.score(scored).withColumnRenamed(PROBABILITY, f"probability_{variant}")
-    result = _stored(lake, "ablation", scored.select(*KEY, LABEL, "probability_with", "probability_without"))
+    result = lake.table("ablation").replace(scored.select(*KEY, LABEL, "probability_with", "probability_without")).data
     both = with_prediction(result.unpivot([*KEY, LABEL], None, "model", "value"), F.col("value"))
     lake.report("sentiment_ablation").replace(metrics_with_roc(both, ["model"]))
     return result

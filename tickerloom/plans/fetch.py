@@ -47,10 +47,10 @@ def fetch_market(lake: Lake, pulls: DataFrame, window: DateWindow, expected: Dat
     if expected is not None:
         calls = calls.unionByName(expected.selectExpr("ticker", "true AS failed"))
     written = lake.table(_TICKER_REPORT).replace(calls.groupBy("ticker").agg(F.expr("NOT every(failed) AS usable")))
-    failed = fetched_tickers(lake).where("NOT usable").count()
-    if failed == written.rows:
+    tickers, failed = written.data.selectExpr("count(*)", "count_if(NOT usable)").first()
+    if failed == tickers:
         raise ValueError("Every market pull failed")
-    logger.info("%d of %d tickers have no usable market pull; see %s", failed, written.rows, written.path)
+    logger.info("%d of %d tickers have no usable market pull; see %s", failed, tickers, written.path)
     return fetched_market(vendors.market_bars(parsed), window)
 
 

@@ -147,13 +147,15 @@ def _judge_raw_files(lake: Lake, tickers: DataFrame, window: DateWindow) -> tupl
     try:
         market, news = raw_files.read_raw(lake.market), raw_files.read_raw(lake.news)
         (verdict,) = coverage.cache_verdicts(call, tickers, market, news).collect()
-    except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
-        # Trouble with the cluster says nothing about the files and must not cost the stored history.
-        if isinstance(error, PySparkException | Py4JJavaError) and "FAILED_READ_FILE" not in str(error):
+        return verdict.action, verdict.append_from
+    except (FileNotFoundError, ValueError) as error:
+        logger.warning("Reloading, because a raw file is missing or malformed: %s", error)
+    except (PySparkException, Py4JJavaError) as error:
+        # Other trouble says nothing about the files and must not lead to their replacement.
+        if "FAILED_READ_FILE" not in str(error):
             raise
-        logger.warning("Reloading, because the stored raw files are unusable: %s", error)
-        return coverage.RELOAD, None
-    return verdict.action, verdict.append_from
+        logger.warning("Reloading, because a raw file cannot be read: %s", error)
+    return coverage.RELOAD, None
 
 
 def _top_up(lake: Lake, feeds: Feeds, window: DateWindow, refresh: bool) -> IngestReport:

@@ -3,8 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.market import clean_market, upsert_market
 from tickerloom.operators.market_audit import rejected_cells
@@ -70,10 +69,9 @@ def quarantine_market_cells(lake: Lake) -> StoredTable:
 
 
 def _store_clean(raw: DataFrame, clean: DataFrame, columns: list[str], target: StoredTable) -> CleaningReport:
-    counts = [F.expr("count(*) AS rows"), *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in columns)]
-    after = Observation()
-    target.replace(clean.observe(after, *counts))
-    report = CleaningReport(raw.agg(*counts).first().asDict(), after.get)
+    counts = ["count(*) AS rows", *(f"count_if({name} IS NULL) AS {name}" for name in columns)]
+    stored = target.replace(clean).data
+    report = CleaningReport(*(rows.selectExpr(counts).first().asDict() for rows in (raw, stored)))
     logger.info("Cleaned into %s: %s", target.path, report)
     return report
 

@@ -65,9 +65,9 @@ def report_training(
 
     Without a ``train_ratio``, the share that the train rows really have is reported.
     """
-    predictions = lake.table(f"{name}_predictions")
-    predictions.replace(scored.select(*KEY, "split", LABEL, PREDICTED, PROBABILITY))
-    by_split = classification_metrics(predictions.read(), ["split"]).selectExpr(
+    columns = [*KEY, "split", LABEL, PREDICTED, PROBABILITY]
+    predictions = lake.table(f"{name}_predictions").replace(scored.select(columns)).data
+    by_split = classification_metrics(predictions, ["split"]).selectExpr(
         "split", "tp + fp + fn + tn AS n_rows", "tp + fn AS n_up", *COUNTS, *METRICS
     )
     test, train = sorted(by_split.collect())
@@ -80,7 +80,7 @@ def report_training(
     metrics = local_rows(lake.spark, [train, test], by_split.schema.simpleString()).withColumns(
         {"feature_count": F.lit(feature_count), "train_ratio": F.lit(train_ratio)}
     )
-    return TrainingReport(predictions.read(), metrics, model_path, written.path)
+    return TrainingReport(predictions, metrics, model_path, written.path)
 
 
 def train_on_splits(

@@ -11,9 +11,10 @@ from tickerloom.operators.gold import normalize_gold
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.plans.ingest import Feeds
 from tickerloom.settings import DateWindow
+from tickerloom.sources import files
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import scratch_folder
-from tickerloom.sources.tables import read_table, stream_table
+from tickerloom.sources.tables import read_table, stream_table, table_path
 
 TODAY = date(2026, 3, 13)
 APPEND_DAYS = 7
@@ -40,8 +41,12 @@ class Inputs:
         return stream_table(self.spark, self.data_dir, name)
 
     def lake(self, *adopted: str) -> Lake:
-        """A new scratch lake in which the named tables (``market``, ``news``, ``gold``) start from the inputs."""
-        initial = {name: self.table(_STARTING_STATES[name]) for name in adopted}
+        """A new scratch lake whose named tables (``market``, ``news``, ``gold``) start from the inputs, if any."""
+        initial = {
+            name: self.table(source)
+            for name, source in _STARTING_STATES.items()
+            if name in adopted and files.exists(self.spark, table_path(self.data_dir, source))
+        }
         return Lake(self.spark, scratch_folder(self.spark, "lake"), **initial)
 
     def feeds(self, with_watchlist: bool = False) -> Feeds:
@@ -64,7 +69,7 @@ class Inputs:
 
     def forest_path(self) -> str:
         """Where the deployed model is."""
-        return f"{self.data_dir}/forest_nodes.parquet"
+        return table_path(self.data_dir, "forest_nodes")
 
     def forest(self) -> Forest:
         """The deployed model."""

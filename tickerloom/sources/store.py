@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,12 +24,24 @@ _FIRST_ROW_ID = 1 << 62
 _ROW_INDEX_BITS = 35
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class Written:
-    """Where a write went and how many rows it held."""
+    """Where a write went, and its ``data`` as read back from there."""
 
     path: str
-    rows: int
+    data: DataFrame
+
+    @cached_property
+    def rows(self) -> int:
+        """The number of rows written, counted when first asked for.
+
+        An ``Observation`` would count for free, but in Spark 4.1 it leaves the session unable to ship freshly
+        fitted MLlib models to the executors.
+        """
+        return self.data.count()
+
+    def __repr__(self) -> str:
+        return f"Written(path={self.path!r}, rows={self.rows})"
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -144,6 +156,5 @@ class StoredTable:
         files.create_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.sort_by)
-        counted = Observation()
-        self.file_format.write(rows.observe(counted, F.expr("count(*) AS rows")), folder)
-        return Written(folder, counted.get["rows"])
+        self.file_format.write(rows, folder)
+        return Written(folder, self.file_format.read(self.spark, folder, rows.schema))

@@ -25,17 +25,27 @@ _KB_PER_TASK = {
 }
 _ROW_GROUP_KB = 128 * 1024
 
+# A stream takes in a large backlog in steps of this size, so that a stop loses little work.
+_MAX_BATCH_BYTES = 256 << 30
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where an input table is."""
+    return f"{folder}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, in enough partitions to keep the cores busy."""
     schema = None if name in _VARYING_COLUMNS else INPUT_SCHEMAS[name]
-    return _spread(PARQUET.read(spark, f"{folder}/{name}.parquet", schema), folder, name)
+    return _spread(PARQUET.read(spark, table_path(folder, name), schema), folder, name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that it has now and gains later."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it or a folder.
     return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), folder, name)
@@ -48,7 +58,7 @@ def _spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """
     if name not in _KB_PER_TASK:
         return rows
-    file_count, size = files.usage(rows.sparkSession, f"{folder}/{name}.parquet")
+    file_count, size = files.usage(rows.sparkSession, table_path(folder, name))
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // 1024 // _KB_PER_TASK[name])
     splits = max(1, file_count, size // 1024 // _ROW_GROUP_KB)
     return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows

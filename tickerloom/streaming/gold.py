@@ -47,8 +47,8 @@ class GoldAppend(StreamJob):
         days = _over_history(refill_bars(self.bars.read(), touched, ["row_id"]), opening, touched)
         # A revision can take away a ticker's only close, and with it the rows that earlier batches added.
         withdrawn = days.where("close IS NULL")
-        self.changes.replace(label_bars(days).where("may_change").unionByName(withdrawn, allowMissingColumns=True))
-        changes = self.changes.read()
+        changes = label_bars(days).where("may_change").unionByName(withdrawn, allowMissingColumns=True)
+        changes = self.changes.replace(changes).data
         rows = self._with_lists(changes.where("close IS NOT NULL"), opening)
         self.table.upsert(rows, tag, removed=changes.where("close IS NULL"))
 
