@@ -64,6 +64,7 @@ def test_a_full_ingest_replaces_everything_and_reports(lake, feeds):
     lake = stocked(lake, march(11))
     report = ingest(lake, feeds, TODAY, lookback_days="5", tickers=" B, ,DOWN,UNKNOWN")
     assert (report.action, report.market.rows, report.news.rows, report.gold.rows) == ("reload", 1, 0, 1)
+    assert tuples(lake.report("ingest_runs").read(), "output", "rows") == [("gold", 1), ("market", 1), ("news", 0)]
     assert tuples(report.tickers) == [("B", True), ("DOWN", False), ("UNKNOWN", False)]
     assert tuples(lake.quarantine("news_pulls").read(), "pull_id") == [(2,)]
     assert tuples(read_gold(lake.gold), *KEY, HEADLINES) == [("B", TODAY, [])]

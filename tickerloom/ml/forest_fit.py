@@ -8,12 +8,10 @@ tickers. Beyond ``max_indicators``, the indicators are therefore dealt out among
 subspace method (Ho, 1998). Every group still sees all rows and all numeric features.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.ml.encoding import Encoding
 from tickerloom.ml.forest import NODE_COLUMNS
+from tickerloom.parallel import side_by_side
 from tickerloom.schemas import KEY, LABEL
 from tickerloom.settings import SEED
 from tickerloom.sources.scratch import cached, materialize, scratch_folder
@@ -101,7 +100,6 @@ def fit_group(
         seed=settings.seed + (group.trees.start << 32),
         maxBins=settings.max_bins,
         weightCol="weight",
-        cacheNodeIds=True,
     )
     # Sums of such weights are exact, so the order in which tasks finish cannot tip a close choice of split.
     weight = (F.rint(encoding.class_weight() * _WEIGHT_STEPS) / _WEIGHT_STEPS).alias("weight")
@@ -150,11 +148,11 @@ def fit_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings) -
     groups_at_once = ceil(spark.sparkContext.defaultParallelism / tasks)
     # A fixed layout lets a seed draw the same samples after a retry and on any cluster.
     dealt = indexed.repartition(tasks, *KEY).sortWithinPartitions(KEY)
-    with cached(dealt) as rows, ThreadPoolExecutor(groups_at_once) as pool:
 
-        @inheritable_thread_target(spark)
-        def grow(group: TreeGroup) -> DataFrame:
-            return export_nodes(fit_group(rows, encoding, group, settings), encoding, group)
+    def grow(group: TreeGroup) -> DataFrame:
+        return export_nodes(fit_group(dealt, encoding, group, settings), encoding, group)
 
-        parts = list(pool.map(grow, tree_groups(encoding.ticker_count, settings)))
+    with cached(dealt):
+        fits = [partial(grow, group) for group in tree_groups(encoding.ticker_count, settings)]
+        parts = side_by_side(spark, fits, groups_at_once)
     return materialize(name_inputs(reduce(DataFrame.unionByName, parts), encoding), "forest")

@@ -13,7 +13,8 @@ from tickerloom.sources.tables import local_rows
 BUCKETS = 1 << 14
 
 # Both bucket numbers rise with the value. The first cuts every power of two into 128 steps, which needs no
-# knowledge of the range and is not misled by outliers; the second cuts a known range evenly.
+# knowledge of the range and is not misled by outliers; 1100 lifts even the smallest double's exponent above
+# zero. The second cuts a known range evenly.
 _BY_MAGNITUDE = "if(value = 0, 0D, sign(value) * floor((log2(abs(value)) + 1100) * 128))"
 _EVENLY = "if(size <= {buckets}, value, floor((value - low) / (high - low) * {buckets}))"
 

@@ -19,6 +19,7 @@ from tickerloom.functions.text import WHITE_SPACE
 from tickerloom.operators import coverage
 from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.news import number_articles
+from tickerloom.parallel import side_by_side
 from tickerloom.plans import fetch, gold, raw_files
 from tickerloom.plans.warehouse import LoadReport
 from tickerloom.settings import LOOKBACK_DAYS, DateWindow
@@ -30,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 Tickers = DataFrame | Sequence[str] | str
 
+_LOG_SCHEMA = "action string, start_date date, end_date date, output string, path string, rows bigint"
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -114,22 +117,39 @@ def ingest(
         report = _reload(lake, feeds, DateWindow.ending(today, _days(lookback_days, "lookback_days")))
     else:
         report = _top_up(lake, feeds, DateWindow.ending(today, LOOKBACK_DAYS), refresh)
-    logger.info("Ingest finished: %s", report)
+    if report.action != coverage.COMPLETE:
+        _record(lake, report)
+    logger.info("The ingest of %s ended with the action %s", report.window, report.action)
     return report
 
 
+def _record(lake: Lake, report: IngestReport) -> None:
+    """Add the place and the size of each output to the report ``ingest_runs``."""
+    outputs = [("market", report.market.path, report.market.rows), ("news", report.news.path, report.news.rows)]
+    if report.gold is not None:
+        outputs.append(("gold", report.gold.table, report.gold.rows))
+    lines = [(report.action, report.window.start, report.window.end, *output) for output in outputs]
+    lake.report("ingest_runs").append(local_rows(lake.spark, lines, _LOG_SCHEMA))
+
+
 def _reload(lake: Lake, feeds: Feeds, window: DateWindow) -> IngestReport:
-    market = lake.market.replace(fetch.fetch_market(lake, feeds.market_pulls, window, feeds.tickers))
-    news = lake.news.replace(number_articles(fetch.fetch_news(lake, feeds.news_pulls, window)))
+    bars = fetch.fetch_market(lake, feeds.market_pulls, window, feeds.tickers)
+    writes = [
+        lambda: lake.market.replace(bars),
+        lambda: lake.news.replace(number_articles(fetch.fetch_news(lake, feeds.news_pulls, window))),
+    ]
+    market, news = side_by_side(lake.spark, writes)
     loaded = gold.refresh_gold(lake, window.end, len(window))
     return IngestReport(coverage.RELOAD, window, None, fetch.fetched_tickers(lake), market, news, loaded)
 
 
 def _merge_raw(lake: Lake, feeds: Feeds, window: DateWindow, keep: DateWindow | None = None) -> IngestReport:
     bars = fetch.fetch_market(lake, feeds.market_pulls, window, feeds.tickers)
-    articles = fetch.fetch_news(lake, feeds.news_pulls, window)
-    market = raw_files.upsert_market_file(lake, bars, keep)
-    news = raw_files.append_news_file(lake, articles, keep)
+    writes = [
+        lambda: raw_files.upsert_market_file(lake, bars, keep),
+        lambda: raw_files.append_news_file(lake, fetch.fetch_news(lake, feeds.news_pulls, window), keep),
+    ]
+    market, news = side_by_side(lake.spark, writes)
     return IngestReport(coverage.APPEND, window, window.start, fetch.fetched_tickers(lake), market, news)
 
 

@@ -11,6 +11,7 @@ from tickerloom.ml.artifacts import load_forest
 from tickerloom.ml.forest import Forest
 from tickerloom.operators.requests import distinct_requests, latest_context, refusals, request_inputs, with_status
 from tickerloom.operators.sentiment import Lexicon
+from tickerloom.parallel import side_by_side
 from tickerloom.schemas import PREDICTED, PROBABILITY, SENTIMENT
 from tickerloom.settings import DateWindow
 from tickerloom.sources.lake import Lake
@@ -79,8 +80,11 @@ def predict(
     """Answer every distinct request into ``lake.answers`` and set the refused ones aside."""
     predictor = Predictor.load(lake, lexicon, today, model_path)
     cleaned = distinct_requests(requests)
-    refused = lake.refused_requests.replace(predictor.refusals(cleaned))
-    answered = lake.answers.replace(predictor.answers(cleaned))
+    writes = [
+        lambda: lake.answers.replace(predictor.answers(cleaned)),
+        lambda: lake.refused_requests.replace(predictor.refusals(cleaned)),
+    ]
+    answered, refused = side_by_side(lake.spark, writes)
     logger.info("Answered %d requests and refused %d", answered.rows, refused.rows)
     return PredictionReport(answered, refused)
 

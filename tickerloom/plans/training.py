@@ -76,7 +76,7 @@ def report_training(
     scores = [{metric: split[metric] for metric in METRICS} for split in (train, test)]
     summary = (*scores, train.n_rows, test.n_rows, feature_count, train_ratio)
     written = lake.report(f"{name}_metrics").replace(local_rows(lake.spark, [summary], _METRICS_SCHEMA))
-    logger.info("Trained %s: train %s, test %s", name, *scores)
+    logger.info("The %s model's metrics are in %s: train %s, test %s", name, written.path, *scores)
     metrics = local_rows(lake.spark, [train, test], by_split.schema.simpleString()).withColumns(
         {"feature_count": F.lit(feature_count), "train_ratio": F.lit(train_ratio)}
     )
@@ -137,4 +137,5 @@ def train_model(
     store_features(lake, normalize_gold(gold), lexicon)
     rows = lake.features.read().where(window.holds())
     report = train_on_features(lake, rows, model_path=model_path, settings=settings, train_ratio=train_ratio)
+    logger.info("Trained from %s by way of %s into %s", lake.gold.path, lake.features.path, report.model_path)
     return replace(report, features_path=lake.features.path, gold_table=lake.gold.path)
