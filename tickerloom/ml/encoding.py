@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import finite_sql
 from tickerloom.ml.split import IS_TRAIN
-from tickerloom.operators.panel import number_rows, present, require_columns
+from tickerloom.operators.panel import present, require_columns, with_position
 from tickerloom.operators.quantiles import exact_medians
 from tickerloom.schemas import FEATURES, KEY, LABEL
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import local_rows
 
 INDICATOR_PREFIX = "ticker_"
@@ -46,25 +44,17 @@ class Encoding:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Encoding:
-        """Number the tickers in code point order and count the classes.
-
-        Each range of the sorted tickers is numbered on its own and then shifted by the sizes of the ranges
-        before it, so no task sees all tickers.
-        """
+        """Number the tickers in code point order and count the classes."""
         require_columns(train, ["ticker", LABEL], "The train set")
         counts = train.groupBy("ticker").agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({LABEL} = 1) AS n_up"))
-        ranked = materialize(number_rows(counts, ["ticker"]).withColumn("part", F.spark_partition_id()), "tickers")
-        totals = ["min(row_id) AS first_id", "count(*) AS size", "sum(n_rows) AS n_rows", "sum(n_up) AS n_up"]
-        parts = sorted(ranked.groupBy("part").agg(*map(F.expr, totals)).collect())
-        starts = accumulate((part.size for part in parts), initial=0)
-        shifts = [(part.part, start - part.first_id) for part, start in zip(parts, starts, strict=False)]
-        tickers = ranked.join(local_rows(train.sparkSession, shifts, "part int, shift bigint"), "part")
+        tickers = with_position(counts, ["ticker"], "position")
+        ticker_count, train_rows, up_rows = tickers.selectExpr("count(*)", "sum(n_rows)", "sum(n_up)").first()
         return cls(
             features=present(train, features),
-            tickers=tickers.selectExpr("ticker", "int(row_id + shift) AS ticker_index"),
-            ticker_count=sum(part.size for part in parts),
-            train_rows=sum(part.n_rows for part in parts),
-            up_rows=sum(part.n_up for part in parts),
+            tickers=tickers.selectExpr("ticker", "int(position) AS ticker_index"),
+            ticker_count=ticker_count,
+            train_rows=train_rows or 0,
+            up_rows=up_rows or 0,
         )
 
     @property

@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
+
+from tickerloom.sources.scratch import materialize
 
 # A lookup of up to this many cells (numbers, dates and tickers), some tens of megabytes, is broadcast.
 MAX_BROADCAST_CELLS = 4_000_000
@@ -48,7 +51,8 @@ def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, othe
 
     The salt comes from the row's content, so a task that is run again deals its rows out the same way.
     """
-    fingerprint = f"xxhash64({', '.join(f'`{column}`' for column in rows.columns)})"
+    hashable = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
+    fingerprint = f"xxhash64({', '.join(f'`{column}`' for column in hashable)})"
     return (
         _join_null_safe(rows, F.broadcast(hot), keys, "left")
         .withColumn(f"_{own}_salt", F.expr(f"pmod({fingerprint}, coalesce(_{own}_salts, 1))"))
@@ -62,7 +66,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     A hot key is spread over a grid of salts, and each pair of its rows meets in exactly one cell. Rows that
     are equal in every column share a salt, so keep an id column on a side that may be full of copies.
     """
-    hot = _hot_keys(left, right, keys)
+    hot = materialize(_hot_keys(left, right, keys), "hot-keys")
+    if hot.isEmpty():
+        return _join_null_safe(left, right, keys, how)
     cell = [*keys, "_left_salt", "_right_salt"]
     partners = _salted(right, hot, keys, "right", "left").drop("_left_salts", "_right_salts")
     pairs = _join_null_safe(

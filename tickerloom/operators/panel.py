@@ -6,11 +6,13 @@ which a series holds at most one narrow row per calendar day, however skewed the
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.schemas import KEY
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import local_rows
 
 SERIES = "PARTITION BY ticker ORDER BY date"
@@ -41,6 +43,20 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], first_id: int =
     return rows.orderBy(*order).withColumn("row_id", F.monotonically_increasing_id() + first_id)
 
 
+def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """The rows, stored, with their places 0, 1, 2, ... in a sort order.
+
+    Each range of the sorted rows is numbered on its own and then shifted by the sizes of the ranges before
+    it, so no task sees all rows.
+    """
+    ranked = materialize(number_rows(rows, order).withColumn("_range", F.spark_partition_id()), "ranked")
+    ranges = sorted(ranked.groupBy("_range").agg(F.expr("min(row_id) AS first"), F.expr("count(*) AS size")).collect())
+    starts = accumulate((part.size for part in ranges), initial=0)
+    shifts = [(part["_range"], start - part.first) for part, start in zip(ranges, starts, strict=False)]
+    shifted = ranked.join(F.broadcast(local_rows(rows.sparkSession, shifts, "_range int, _shift bigint")), "_range")
+    return shifted.select(*rows.columns, F.expr("row_id + _shift").alias(name))
+
+
 def keep_last(rows: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
     """Per ticker and date, the whole row that is highest by the ``order`` columns, nulls and all."""
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume, for libraries that know neither default."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources import files
-from tickerloom.sources.formats import PARQUET
+from tickerloom.sources.formats import PARQUET, FileFormat
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.create_temporary_folder(spark, _checkpoint_root(spark), purpose)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, parquet: FileFormat = PARQUET) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read.
 
     Unlike ``checkpoint()``, a Parquet copy lets each reader prune columns and push filters down, and gives
@@ -34,7 +34,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    PARQUET.write(rows, folder)
+    parquet.write(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
