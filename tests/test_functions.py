@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.odd_rows import AWKWARD, WIDE_SPACE
 from tests.support import march, records
 from tickerloom.functions.clock import market_date, utc_hour
-from tickerloom.functions.json_text import decode_list, encode_list, parse_list, whole_json_sql
+from tickerloom.functions.json_text import decode_list, encode_list, json_object_sql, parse_list
 from tickerloom.functions.parsing import day_as_written, number, read_day, read_number, utc_day
 from tickerloom.functions.text import WHITE_SPACE, ticker_key, trim
+from tickerloom.schemas import INPUT_SCHEMAS
 from tickerloom.sources.tables import local_rows
+from tickerloom.sources.vendors import news_articles, parse_news_pulls
 
 
 def check(spark, function, expected: dict, data_type="string"):
@@ -110,8 +112,9 @@ def test_an_hour_owns_its_first_instant(spark):
 
 def test_whole_json_refuses_all_but_one_complete_value(spark):
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", ""]
-    expected = {' {"a": 1}\n': {"a": 1}, "{}": {"a": None}, None: None, **dict.fromkeys(broken)}
-    check(spark, lambda text: F.expr(whole_json_sql(text, "struct<a: int>")), expected)
+    forged = ['{"a": 1}],"closed":true}', '{"a": 1},{"_mark":"0"}]', '{"a": 1},{"a": 2}]']
+    expected = {' {"a": 1}\n': {"a": 1}, "{}": {"a": None}, None: None, **dict.fromkeys(broken + forged)}
+    check(spark, lambda text: F.expr(json_object_sql(text, "a: int")).dropFields("_mark"), expected)
 
 
 def test_parse_list_reads_json_and_list_literals(spark):
@@ -126,6 +129,26 @@ def test_parse_list_reads_json_and_list_literals(spark):
     check(spark, parse_list, {**lists, **{text: [] for text in no_lists}})
 
 
+def test_list_items_keep_their_json_spelling_and_cannot_break_out(spark):
+    long_decimal = "0.12345678901234567890123"
+    lists = {
+        "[1.50, 1e3, -0]": ["1.50", "1e3", "-0"],
+        f'["a,]\\"", {long_decimal} , null, false]': ['a,]"', long_decimal, "false"],
+        '[[1.0, "]"], {"k": [2,3]}, "\\u0041"]': ['[1.0, "]"]', '{"k": [2,3]}', "A"],
+    }
+    break_outs = ['["a"]],"closed":true}', '["a"]],"x":[1', '["a"],["0"]]', '["a"],["x"', '["a"]]']
+    check(spark, parse_list, {**lists, **{text: [] for text in break_outs}})
+
+
+def test_only_objects_are_articles(spark):
+    article = json.dumps({"title": "real", "publishedAt": "2026-03-01"})
+    entries = [json.dumps(article), "7", "null", f"[{article}]", article]
+    lists = [f"[{', '.join(entries)}]", json.dumps(f"[{article}]"), article]
+    pulls = [(place, "A", None, f'{{"status": "ok", "articles": {text}}}') for place, text in enumerate(lists)]
+    articles = news_articles(parse_news_pulls(local_rows(spark, pulls, INPUT_SCHEMAS["news_pulls"])))
+    assert articles.select("pull_id", "pos", "headline").collect() == [(0, 4, "real")]
+
+
 def test_parse_list_agrees_with_python_on_random_lists(spark):
     expected = {}
     for items in [*random_lists(300), [AWKWARD * 2000] * 20]:

@@ -12,6 +12,7 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 # In these patterns \x27 is the single quote, which cannot stand inside a raw SQL string.
 _QUOTED = r'(?s:\x27(?:[^\x27\\]++|\\.)*+\x27|"(?:[^"\\]++|\\.)*+")'
 _LIST_LITERAL = rf"^\[\s*+(?:{_QUOTED}\s*+(?:,\s*+|(?=\])))*+\]\z"
+_JSON_PIECE = r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},]++)++|.'
 _HEX = r"\p{XDigit}"
 _RUN_OR_ESCAPE = rf"(?s)[^\\]++|\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}|[0-7]{{1,3}}|.)"
 
@@ -30,15 +31,40 @@ _SHORT_ESCAPES = {
 }
 
 
-def whole_json_sql(text: str, data_type: str) -> str:
+def _whole_json(text: str, data_type: str, mark_template: str, read_mark: str) -> str:
     """SQL for the text parsed as ``data_type``, or null unless all of it is one valid JSON value.
 
-    ``from_json`` alone ignores whatever follows a value and keeps the readable start of a cut-off one.
-    Inside an envelope, both faults keep the parser from reaching the closing field.
+    ``from_json`` alone ignores whatever follows a value and keeps the readable start of a cut-off one. So the
+    text is parsed as the first of two array items. The second holds the text's hash, which the text cannot
+    forge, and the parser finds that in second place only if the text is exactly one value.
     """
-    envelope = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({envelope}, 'body array<{data_type}>, closed boolean', {_STRICT_JSON})"
-    return let({"envelope": parsed}, "if(envelope.closed AND size(envelope.body) = 1, envelope.body[0], NULL)")
+    pair = f"concat('[', {text}, ',', replace('{mark_template}', '@', mark), ']')"
+    steps = {"mark": f"string(xxhash64({text}))", "pair": f"from_json({pair}, 'array<{data_type}>', {_STRICT_JSON})"}
+    return let(steps, f"if(size(pair) = 2 AND {read_mark} = mark, pair[0], NULL)")
+
+
+def json_object_sql(text: str, fields: str) -> str:
+    """SQL for a struct with these fields, or null unless all of the text is one valid JSON object."""
+    return _whole_json(text, f"struct<{fields}, _mark: string>", '{"_mark":"@"}', "pair[1]._mark")
+
+
+def source_items_sql(array_text: str) -> str:
+    """SQL for the items of a valid JSON array, each as it is spelled there."""
+    pieces = f"regexp_extract_all({array_text}, r'{_JSON_PIECE}', 0)"
+    change = "CASE WHEN piece IN ('[', '{') THEN 1 WHEN piece IN (']', '}') THEN -1 ELSE 0 END"
+    # JSON text holds no NUL, so that can stand for the outer brackets and commas.
+    is_outer = "seen.depth = 0 OR seen.depth = 1 AND piece IN (',', ']')"
+    step = f"struct(seen.depth + {change} AS depth, seen.text || if({is_outer}, chr(0), piece) AS text)"
+    marked = f"aggregate({pieces}, struct(0 AS depth, '' AS text), (seen, piece) -> {step}).text"
+    return let({"cut": f"split({marked}, chr(0))"}, "slice(cut, 2, greatest(size(cut) - 2, 0))")
+
+
+def _json_list(text: str) -> str:
+    """SQL for the items of a JSON array; null for any other text. Items that are no strings keep their spelling."""
+    spelled = "(item, spelling) -> if(item IS NULL OR spelling RLIKE r'^\\s*\"', item, spelling)"
+    mixed = f"zip_with(items, {source_items_sql(text)}, {spelled})"
+    items = _whole_json(text, "array<string>", '["@"]', "get(pair[1], 0)")
+    return let({"items": items}, f"if(items IS NULL OR {text} RLIKE r'{_LIST_LITERAL}', items, {mixed})")
 
 
 def _unescape(piece: str) -> str:
@@ -67,7 +93,7 @@ def parse_list(text: str) -> Column:
     # Starting the JSON parser is slow and having it fail is slower, so it is spared the common clear cases.
     as_json = rf"""
         CASE WHEN source = '[]' OR NOT startswith(source, '[') THEN array()
-             WHEN NOT startswith(source, '[\'') THEN {whole_json_sql("source", "array<string>")}
+             WHEN NOT startswith(source, '[\'') THEN {_json_list("source")}
         END"""
     return non_blank_items(let({"source": trim_sql(text)}, f"coalesce({as_json}, {_list_literal('source')})"))
 

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.binding import once
 from tickerloom.functions.clock import market_date
-from tickerloom.functions.json_text import whole_json_sql
+from tickerloom.functions.json_text import json_object_sql
 from tickerloom.functions.text import non_blank_items, trim
 from tickerloom.settings import LOOKBACK_DAYS
 
 APPEND, FULL, CACHED, ERROR = "append", "full", "cached", "error"
 
 # Variants keep apart what plain text would blur: an absent key, a JSON null, 3, 3.0 and "3".
-_BODY = "struct<tickers: variant, lookback_days: variant, append: variant>"
+_BODY = "tickers: variant, lookback_days: variant, append: variant"
 _DAYS_FROM_1_TO_99999 = r"^0*+([1-9]\d{0,4})\z"
 
 
@@ -57,7 +57,7 @@ def resolve_calls(calls: DataFrame) -> DataFrame:
         END"""
     accepted = F.isnotnull("days")
     return (
-        calls.withColumn("body", once(F.expr(whole_json_sql("payload", _BODY))))
+        calls.withColumn("body", once(F.expr(json_object_sql("payload", _BODY))))
         .withColumns({"append": _days_text("append", "''"), "lookback": _days_text("lookback_days", "NULL")})
         .withColumn("days", once(F.expr(days)))
         .withColumn("end_date", F.when(accepted, market_date("received_at")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.binding import let, once
-from tickerloom.functions.json_text import whole_json_sql
+from tickerloom.functions.json_text import json_object_sql, source_items_sql
 from tickerloom.functions.parsing import number, with_day
 from tickerloom.functions.text import trim_sql
 from tickerloom.schemas import BAR_VALUES
@@ -48,9 +48,11 @@ def market_bars(parsed: DataFrame) -> DataFrame:
 
 def parse_news_pulls(pulls: DataFrame) -> DataFrame:
     """Open each news payload. It fails unless it is a complete JSON object with the status ``ok``."""
-    body = whole_json_sql("payload", f"struct<status: string, articles: array<{_ARTICLE}>>")
+    body = json_object_sql("payload", f"status: string, articles: array<{_ARTICLE}>")
     # One entry that is no object makes the parser give up the whole array; then each is read on its own.
-    one_by_one = f"transform(from_json(payload, 'articles array<string>').articles, it -> from_json(it, '{_ARTICLE}'))"
+    entries = source_items_sql("from_json(payload, 'articles string').articles")
+    objects = f"transform({entries}, it -> if(it RLIKE r'^\\s*[{{]', from_json(it, '{_ARTICLE}'), NULL))"
+    one_by_one = f"if(from_json(payload, 'articles array<string>').articles IS NULL, NULL, {objects})"
     return (
         pulls.withColumn("body", once(F.expr(body)))
         .withColumn("failed", F.expr("body.status IS DISTINCT FROM 'ok'"))
