@@ -10,7 +10,7 @@ from tests.odd_rows import ODD_ROWS
 from tests.support import arrow_table
 from tickerloom.queries.inputs import Inputs
 from tickerloom.schemas import INPUT_SCHEMAS
-from tickerloom.session import build_session
+from tickerloom.session import build_session, temporarily
 from tickerloom.sources.lake import Lake
 
 
@@ -18,6 +18,7 @@ from tickerloom.sources.lake import Lake
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
@@ -33,13 +34,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_dir(samples_root):
+    return f"{samples_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def larger_dir(samples_root):
+    return f"{samples_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +79,21 @@ def features(inputs, lexicon):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def plan(capsys):
+    def explained(rows, mode="simple") -> str:
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def shuffle_joins(spark):
+    """Make Spark treat small tables like large ones: no broadcasts of its own and no merging of partitions."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporarily(spark, changed):
+        yield

@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.support import march, tuples
+from tests.support import tuples
 from tickerloom.cli import main
-from tickerloom.plans.gold import read_gold
 from tickerloom.schemas import HEADLINES, KEY, LABEL
+from tickerloom.sources.outside import read_csv
 
 
 def test_existing_csv_files_become_a_gold_export(lake, sample_dir, tmp_path, capsys):
@@ -14,11 +14,11 @@ def test_existing_csv_files_become_a_gold_export(lake, sample_dir, tmp_path, cap
     news.write_text("date,ticker,headline,url\n2026-03-12,A,second,\n2026-03-12,A,first,\n")
     places = ["--inputs", sample_dir, "--lake", lake.root, "--today", "2026-03-13"]
     main(["refresh-gold", *places, "--adopt-market", str(market), "--adopt-news", str(news)])
-    main(["export-gold", *places])
+    main(["export-gold", *places, "--to", str(tmp_path / "gold")])
     assert "rows=2" in capsys.readouterr().out
-    assert tuples(read_gold(lake.export("gold")), "date", "close", LABEL, HEADLINES) == [
-        (march(12), 1.0, 1, ["second", "first"]),
-        (march(13), 2.0, None, []),
+    assert tuples(read_csv(lake.spark, str(tmp_path / "gold")), "date", "close", LABEL, HEADLINES) == [
+        ("2026-03-12", "1.0", "1", '["second","first"]'),
+        ("2026-03-13", "2.0", None, "[]"),
     ]
 
 

@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, march, records, run_sql, tuples, write_inputs
 from tickerloom.ml.artifacts import load_forest, new_model
 from tickerloom.ml.forest import BroadcastForest, Forest, PiecewiseForest
+from tickerloom.plans.features import export_features, store_features
 from tickerloom.plans.prediction import Predictor, predict
 from tickerloom.queries.features_sql import FEATURE_MEDIANS, FEATURE_TABLE
 from tickerloom.queries.monitoring import forest_reliance
@@ -71,6 +72,19 @@ def test_reliance_agrees_with_scoring_every_variant(spark, data_dir, few_nodes,
     assert_same_rows(forest_reliance(spark, folder), expected)
 
 
+@pytest.mark.parametrize("limit", [100, 1])
+def test_a_child_is_found_under_any_root(spark, limit):
+    nodes = [
+        (1, 1, "close", 5.0, 20, None, 0.5),
+        (2, 2, None, None, None, None, 0.8),
+        (20, 2, "close", 5.0, 30, None, 0.6),
+        (30, 99, None, None, None, None, 1.0),
+    ]
+    forest = Forest.of(node_table(spark, nodes), max_broadcast_nodes=limit)
+    scored = forest.score(local_rows(spark, [("A", 1.0)], "ticker string, close double"))
+    assert tuples(scored, PROBABILITY) == [(0.9,)]
+
+
 def test_labels_are_never_inputs(spark):
     leaves = [(2, 1, None, None, None, None, 0.5), (3, 1, None, None, None, None, 1.0)]
     forest = Forest.of(node_table(spark, [(1, 1, LABEL, 0.5, 2, 3, 0.0), *leaves]))
@@ -97,6 +111,13 @@ def test_a_missing_unfinished_or_nameless_model_is_refused(spark, lake):
         load_forest(spark, lake.model_path())
 
 
+def test_prediction_takes_the_feature_export_as_its_table(inputs, lexicon, lake, tmp_path):
+    stocked, path = inputs.lake(), str(tmp_path / "features")
+    export_features(store_features(stocked, inputs.gold(), lexicon).data, path)
+    job = inputs.table("scoring_requests"), lexicon, march(13), inputs.forest_path()
+    assert tuples(predict(lake, *job, features_path=path).answered.data) == tuples(predict(stocked, *job).answered.data)
+
+
 def test_requests_are_answered_from_whichever_features_are_stored(spark, lake, inputs, lexicon):
     schema = f"ticker string, date date, close double, volume double, {LABEL} int"
     lake.features.replace(local_rows(spark, [("ACME", march(10), 100.0, 10.0, 1)], schema))

@@ -32,7 +32,7 @@ def test_loads_have_the_fixed_schema_and_a_later_one_wins(spark, lake):
     load_gold(lake, bars(spark, ("A", 1, 2.0)), "append")
     assert read_gold(lake.gold).columns == GOLD_COLUMNS
     assert tuples(lake.gold.read(), "close", "open", HEADLINES) == [(1.0, None, "[]"), (2.0, None, "[]")]
-    assert tuples(normalize_gold(lake.gold.read()), "close") == [(2.0,)]
+    assert tuples(normalize_gold(lake.gold.read(numbered=True)), "close") == [(2.0,)]
     assert load_gold(lake, bars(spark)).mode == "truncate"
     assert lake.gold.read().isEmpty()
 
@@ -63,7 +63,8 @@ def test_later_appends_rewrite_only_the_tail_and_end_like_one_append(spark, tmp_
     gold = bars(spark, *(("A", day, float(day)) for day in [*range(1, 10), 9, 12]), ("B", 1, 3.0), ("B", 2, None))
     daily, at_once = (lake_with(spark, tmp_path / name, market, gold) for name in ("daily", "at-once"))
     assert append_gold(daily, march(10)).mode == "truncate"
-    assert append_gold(daily, march(11)) == LoadReport(daily.gold.path, "upsert", 6)
+    assert append_gold(daily, march(11)) == LoadReport(daily.gold.path, "upsert", 5)
+    assert daily.gold.read().columns == GOLD_COLUMNS
     append_gold(at_once, march(11), 2)
     assert_same_rows(read_gold(daily.gold), read_gold(at_once.gold))
 
@@ -72,20 +73,31 @@ def test_later_appends_rewrite_only_the_tail_and_end_like_one_append(spark, tmp_
     assert tuples(read_gold(daily.gold), *KEY, "close", LABEL)[:2] == [("A", march(1), 7.0, 0), ("A", march(2), 2.0, 1)]
 
 
+def test_an_append_relabels_a_row_of_long_ago_and_leaves_the_weeks_between_alone(spark, tmp_path):
+    gold = bars(spark, ("HALTED", 1, 1.0), *(("A", day, 1.0) for day in range(1, 30)))
+    lake = lake_with(spark, tmp_path, bars(spark, ("A", 30, 2.0), ("A", 31, 3.0), ("HALTED", 31, 2.0)), gold)
+    append_gold(lake, march(30))
+    between = DateWindow(march(9), march(22))
+    untouched = lake.gold.read(between).inputFiles()
+    append_gold(lake, march(31))
+    assert tuples(lake.gold.read().where("ticker = 'HALTED'"), "date", LABEL) == [(march(1), 1), (march(31), None)]
+    assert sorted(lake.gold.read(between).inputFiles()) == sorted(untouched)
+
+
 def test_a_stopped_backfill_goes_on_and_ends_like_one_append(spark, tmp_path, monkeypatch):
     market = bars(spark, ("A", 2, 2.0), ("A", 3, 1.0), ("B", 3, 5.0))
     gold = bars(spark, ("A", 1, 1.0), ("B", 1, 0.0), ("B", 3, 0.0))
     lake, days = lake_with(spark, tmp_path / "daily", market, gold), DateWindow(march(2), march(4))
     upsert = lake.gold.upsert
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(lake.gold, "upsert", lambda rows, tag: 1 / 0 if tag.endswith("03-03") else upsert(rows, tag))
+        patch.setattr(lake.gold, "upsert", lambda rows, step: 1 / 0 if "03-03" in step.job else upsert(rows, step))
         backfill_gold(lake, days)
     assert tuples(finished_runs(lake, days), "run_date") == [(march(2),)]
     log = [(march(2), 1, 0, 1, 4, 3), (march(3), 1, 1, 2, 5, 2), (march(4), 0, 0, 0, 5, 2)]
     assert tuples(backfill_gold(lake, days)) == log
-    writes = lake.gold.versions.current()
+    writes = lake.gold.state()
     backfill_gold(lake, days)
-    assert lake.gold.versions.current() == writes
+    assert lake.gold.state() == writes
 
     at_once = lake_with(spark, tmp_path / "at-once", market, gold)
     for _ in range(2):
@@ -98,7 +110,7 @@ def test_a_feature_update_writes_only_what_can_change_and_can_be_repeated(spark,
     lake = lake_with(spark, lake.root, bars(spark, ("A", 21, 1.0), ("A", 22, 2.0)), history)
     store_features(lake, normalize_gold(history), lexicon)
     append_gold(lake, march(22), 2)
-    assert update_features(lake, lexicon, march(21)).rows == 2
+    assert update_features(lake, lexicon, march(21)).count() == 2
     updated = lake.features.read()
     update_features(lake, lexicon, march(21))
     assert_same_rows(lake.features.read(), updated)

@@ -41,7 +41,7 @@ def stocked(lake: Lake, *days: date) -> Lake:
 
 
 def wrote_nothing(lake: Lake) -> bool:
-    return not any(table.versions.current() for table in (lake.market, lake.news, lake.gold))
+    return not any(table.state().version for table in (lake.market, lake.news, lake.gold))
 
 
 @pytest.mark.parametrize(
@@ -64,7 +64,7 @@ def test_a_full_ingest_replaces_everything_and_reports(lake, feeds):
     lake = stocked(lake, march(11))
     report = ingest(lake, feeds, TODAY, lookback_days="5", tickers=" B, ,DOWN,UNKNOWN")
     assert (report.action, report.market.rows, report.news.rows, report.gold.rows) == ("reload", 1, 0, 1)
-    assert tuples(lake.report("ingest_runs").read(), "output", "rows") == [("gold", 1), ("market", 1), ("news", 0)]
+    assert tuples(lake.log("ingest_runs").read(), "output", "rows") == [("gold", 1), ("market", 1), ("news", 0)]
     assert tuples(report.tickers) == [("B", True), ("DOWN", False), ("UNKNOWN", False)]
     assert tuples(lake.quarantine("news_pulls").read(), "pull_id") == [(2,)]
     assert tuples(read_gold(lake.gold), *KEY, HEADLINES) == [("B", TODAY, [])]
@@ -113,7 +113,7 @@ def test_the_default_mode_tops_up_and_cuts_the_raw_files_only(lake, feeds):
     assert (report.action, report.append_from, report.gold) == ("append", TODAY, None)
     assert tuples(lake.market.read(), *KEY, "close") == [("A", march(12), 1.0), ("A", TODAY, 3.0), ("B", TODAY, 5.0)]
     assert [text for _, text in tuples(lake.news.read(), "row_id", "headline")] == ["first", "second", "first"]
-    assert not lake.gold.versions.current()
+    assert not lake.gold.state().version
 
 
 def test_the_default_mode_reloads_missing_files(lake, feeds):

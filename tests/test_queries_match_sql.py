@@ -56,6 +56,7 @@ STATEMENTS = {
     gold.gold_relabel: gold_sql.RELABELLED_GOLD,
     gold.gold_refresh: gold_sql.REFRESHED_GOLD,
     gold.gold_append: gold_sql.APPENDED_GOLD,
+    gold.gold_append_twice: gold_sql.TWICE_APPENDED_GOLD,
     gold.gold_backfill: gold_sql.BACKFILL_LOG,
     gold.gold_append_changes: gold_sql.GOLD_CHANGES,
     gold.gold_reconcile: gold_sql.GOLD_RECONCILIATION,
@@ -65,8 +66,10 @@ STATEMENTS = {
     gold.gold_csv_export: gold_sql.BUILT_GOLD,
     gold.gold_window_scan: gold_sql.STORED_GOLD_WINDOW,
     gold.feed_table_load: gold_sql.LOADED_FEED_WINDOW,
+    gold.warehouse_sql: gold_sql.DAILY_WAREHOUSE_CONTENTS,
     sentiment.news_sentiment: sentiment_sql.SCORED_NEWS,
     sentiment.daily_tone: sentiment_sql.DAILY_TONE,
+    sentiment.publish_outputs: sentiment_sql.PUBLISHED_OUTPUTS,
     sentiment.tone_merge: sentiment_sql.MARKET_WITH_TONE,
     sentiment.sentiment_panel: sentiment_sql.SENTIMENT_PANEL,
     sentiment.news_next_session: sentiment_sql.NEXT_SESSION_NEWS,
@@ -78,6 +81,7 @@ STATEMENTS = {
     features.volatility_range: features_sql.VOLATILITY_AND_RANGE,
     features.volume_features: features_sql.VOLUME_RATIOS,
     features.gold_features: features_sql.FEATURE_TABLE,
+    features.features_csv_export: features_sql.FEATURE_TABLE,
     features.features_incremental: features_sql.UPDATED_FEATURE_TABLE,
     features.feature_medians: features_sql.FEATURE_MEDIANS,
     features.feature_drift: features_sql.FEATURE_DRIFT,
@@ -89,11 +93,13 @@ STATEMENTS = {
     prediction.request_validation: prediction_sql.REQUEST_STATUSES,
     prediction.request_features: prediction_sql.REQUEST_INPUTS,
     prediction.predict_requests: prediction_sql.ANSWERS,
+    prediction.next_day_forecast: prediction_sql.NEXT_DAY_FORECASTS,
     prediction.request_replay: prediction_sql.REPLAYED_ANSWERS,
     monitoring.forest_backtest: monitoring_sql.BACKTEST,
     monitoring.forest_metrics: monitoring_sql.MONTHLY_METRICS,
     monitoring.forest_calibration: monitoring_sql.CALIBRATION,
     monitoring.forest_top_picks: monitoring_sql.TOP_PICKS,
+    monitoring.strategy_backtest: monitoring_sql.STRATEGY_RETURNS,
     monitoring.headline_impact: monitoring_sql.HEADLINE_IMPACT,
     streams.stream_market_upsert: market_sql.LATEST_VENDOR_BARS,
     streams.stream_news_ingest: streams_sql.VENDOR_HEADLINE_LISTS,

@@ -19,27 +19,6 @@ from tickerloom.sources.tables import local_rows
 from tickerloom.sources.vendors import news_articles, parse_news_pulls
 
 
-@pytest.fixture
-def plan(capsys):
-    def explained(rows, mode="simple") -> str:
-        capsys.readouterr()
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explained
-
-
-@pytest.fixture
-def shuffle_joins(spark):
-    """Make Spark treat small tables like large ones: no broadcasts of its own and no merging of partitions."""
-    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    yield
-    for name in changed:
-        spark.conf.unset(name)
-
-
 @pytest.mark.usefixtures("shuffle_joins")
 @pytest.mark.parametrize("broadcast_cells", [1_000_000, 10])
 def test_a_hot_key_never_meets_in_one_task(spark, monkeypatch, broadcast_cells):

@@ -98,16 +98,15 @@ def test_an_empty_lexicon_scores_nothing(spark):
     assert scores(spark, InlineLexicon({}, {}), ["strong!"]) == {"strong!": 0.0}
 
 
-def test_a_foreign_file_is_scored_and_averaged_under_chosen_names(lake, tmp_path):
+def test_a_foreign_file_is_scored_and_averaged_under_chosen_names(spark, tmp_path):
     source = tmp_path / "news.csv"
     lines = ["date,ticker,the title", '2026-03-02,B,"strong, yes"', "2026-03-02,B,", "2026-03-01,A,strong", "x,A,weak"]
     source.write_text("\n".join(lines))
-    scored, daily, scorer = lake.export("scored"), lake.export("daily"), InlineLexicon(VALENCES, EFFECTS)
+    scored, daily, scorer = str(tmp_path / "scored"), str(tmp_path / "daily"), InlineLexicon(VALENCES, EFFECTS)
     with pytest.raises(ValueError, match="headline"):
-        score_news_file(str(source), scored, scorer)
-    written = score_news_file(str(source), scored, scorer, "the title", "mood")
-    assert written.rows == 4
+        score_news_file(spark, str(source), scored, scorer)
+    assert score_news_file(spark, str(source), scored, scorer, "the title", "mood", line_breaks=False).rows == 4
     with pytest.raises(ValueError, match="sentiment_compound"):
-        aggregate_scored_file(written.path, daily)
-    aggregate_scored_file(written.path, daily, "mood")
-    assert [(row.ticker, row.daily_avg_sentiment) for row in daily.read().collect()] == [("A", 0.5106), ("B", 0.2553)]
+        aggregate_scored_file(spark, scored, daily)
+    means = aggregate_scored_file(spark, scored, daily, "mood").data
+    assert [(row.ticker, row.daily_avg_sentiment) for row in means.collect()] == [("A", 0.5106), ("B", 0.2553)]

@@ -1,5 +1,6 @@
 """Stored tables, file formats and scratch space."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import AWKWARD
-from tests.support import assert_same_rows, tuples
-from tickerloom.plans.raw_files import read_raw_csv
-from tickerloom.sources import store
+from tests.support import assert_same_rows, march, tuples
+from tickerloom.settings import DateWindow
+from tickerloom.sources.exports import publish
+from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import materialize, scratch_folder
+from tickerloom.sources.store import Step
 from tickerloom.sources.tables import local_rows
 
 
@@ -38,7 +41,7 @@ def test_a_table_can_be_replaced_by_rows_read_from_itself(spark, lake):
     assert table.replace(before.union(before)).rows == 2
     assert tuples(table.read()) == [(1, "a"), (1, "a")]
     assert tuples(before) == [(1, "a")]
-    assert table.versions.superseded() == [first.path]
+    assert table.superseded() == [first.path]
 
 
 def test_a_stopped_write_leaves_the_old_table(spark, lake):
@@ -46,30 +49,95 @@ def test_a_stopped_write_leaves_the_old_table(spark, lake):
     table.replace(pairs(spark, (1, "a")))
     doomed = spark.range(0, 4, 1, 4).select("id", F.expr("if(id = 3, raise_error('stopped'), 'b') AS value"))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(doomed, "second")
-    assert not table.has("second")
-    table.append(pairs(spark, (2, "c")), "second")
-    assert table.has("second")
+        table.append(doomed, Step("second"))
+    assert not table.has(Step("second"))
+    table.append(pairs(spark, (2, "c")), Step("second"))
+    assert table.has(Step("second"))
     assert tuples(table.read()) == [(1, "a"), (2, "c")]
 
 
-def test_upserts_build_on_adopted_data_and_survive_compaction(spark, lake, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+def test_upserts_build_on_adopted_data(spark, lake):
     table = lake.table("pairs", key=["id"], initial=pairs(spark, (1, "a"), (2, "b"), (3, "c")))
-    assert table.upsert(pairs(spark, (2, "x"), (4, "d"))).rows == 2
+    table.upsert(pairs(spark, (2, "x"), (4, "d")))
     table.upsert(pairs(spark, (2, None)), removed=pairs(spark, (3, None), (4, None)))
     assert tuples(table.read()) == [(1, "a"), (2, None)]
     table.upsert(pairs(spark, (3, "back")))
-    assert len(table.versions.current()) == 2
     assert tuples(table.read()) == [(1, "a"), (2, None), (3, "back")]
 
 
-def test_later_loads_get_higher_row_ids_even_after_compaction(spark, lake, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
-    table = lake.table("pairs", numbered=True)
+def test_later_loads_get_higher_row_ids(spark, lake):
+    table = lake.table("pairs")
     for value in "abc":
         table.append(pairs(spark, (1, value)))
-    assert [value for _, value in tuples(table.read(), "row_id", "value")] == ["a", "b", "c"]
+    assert table.read().columns == ["id", "value"]
+    assert [value for _, value in tuples(table.read(numbered=True), "row_id", "value")] == ["a", "b", "c"]
+
+
+def closes(spark, *rows):
+    return local_rows(spark, [("A", day, close) for day, close in rows], "ticker string, date date, close double")
+
+
+def test_forty_upserts_rewrite_no_untouched_partition(spark, lake):
+    table, january = lake.panel("bars"), DateWindow(date(2026, 1, 1), date(2026, 1, 31))
+    table.replace(closes(spark, (date(2026, 1, 15), 1.0), (march(1), 1.0)))
+    untouched = table.read(january).inputFiles()
+    for number in range(40):
+        table.upsert(closes(spark, (march(1), float(number))))
+    assert table.read(january).inputFiles() == untouched
+    assert len(table.read().inputFiles()) == 2
+    assert tuples(table.read(), "close") == [(1.0,), (39.0,)]
+
+
+def test_a_window_opens_only_its_partitions(spark, lake, plan):
+    table, days = lake.panel("bars"), [None, date(1969, 12, 20), date(1969, 12, 30), march(1), march(20)]
+    table.replace(closes(spark, *((day, 1.0) for day in days)))
+    for day in days[1:]:
+        rows = table.read(DateWindow(day, day))
+        assert (tuples(rows, "date"), len(rows.inputFiles())) == ([(day,)], 1)
+    assert "PartitionFilters: [isnotnull(_part" in plan(rows, "formatted")
+    assert table.read().count() == len(days)
+
+
+def test_superseded_folders_hold_nothing_that_a_restart_needs(spark, lake):
+    table = lake.panel("bars")
+    table.upsert(closes(spark, (march(1), 1.0), (march(20), 1.0)), Step("first"))
+    for number in range(2):
+        table.upsert(closes(spark, (march(20), 2.0 + number)), Step("later", number))
+    assert len(table.superseded()) == 2
+    for folder in table.superseded():
+        assert Path(folder).is_relative_to(lake.root)
+        shutil.rmtree(folder)
+    assert table.has(Step("first")) and table.has(Step("later", 1)) and not table.has(Step("later", 2))
+    table.upsert(closes(spark, (march(21), 4.0)))
+    assert tuples(table.read(), "close") == [(1.0,), (3.0,), (4.0,)]
+
+
+def test_sql_finds_the_current_rows_by_name(spark, tmp_path):
+    table = Lake(spark, str(tmp_path), dataset="named").panel("bars")
+    table.replace(closes(spark))
+    assert spark.table("named.bars").dtypes == closes(spark).dtypes and spark.table("named.bars").isEmpty()
+    table.append(closes(spark, (march(1), 1.0), (march(20), 1.0)))
+    table.upsert(closes(spark, (march(20), 2.0)))
+    table.append(closes(spark, (march(2), 3.0)).selectExpr("*", "'new' AS note"))
+    assert tuples(spark.table("named.bars"), "close", "note") == [(1.0, None), (2.0, None), (3.0, "new")]
+    assert spark.table("named.bars").columns == ["ticker", "date", "close", "note"]
+
+
+def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):
+    path = str(tmp_path / "export")
+    publish(pairs(spark, (1, "old")), path)
+    assert publish(pairs(spark, (2, "new")), f"{path}/").path == path
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark.range(1).selectExpr("string(raise_error('stopped'))"), path)
+    assert tuples(spark.read.csv(path, header=True)) == [("2", "new")]
+
+    foreign = tmp_path / "foreign" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("keep me")
+    for taken in (foreign.parent, foreign):
+        with pytest.raises(FileExistsError, match="left alone"):
+            publish(pairs(spark), str(taken))
+    assert foreign.read_text() == "keep me"
 
 
 def test_csv_keeps_every_value(spark, lake):
@@ -80,25 +148,16 @@ def test_csv_keeps_every_value(spark, lake):
         [(text, value, date(1, 1, 1), text) for text, value in zip(texts, numbers, strict=True)],
         "first string, value double, day date, last string",
     )
-    export = lake.export("awkward")
-    export.replace(rows)
-    assert tuples(export.read()) == tuples(rows)
+    assert tuples(publish(rows, lake.export_path("awkward")).data) == tuples(rows)
 
 
 def test_a_table_without_rows_keeps_its_columns(spark, lake):
-    for table in (lake.table("empty"), lake.export("empty")):
+    for table in (lake.table("empty"), lake.market):
         assert table.replace(pairs(spark)).rows == 0
         assert table.read().dtypes == [("id", "int"), ("value", "string")]
         assert table.read().isEmpty()
 
 
-def test_foreign_csv_lines_are_numbered_across_files(spark, tmp_path):
-    (tmp_path / "1.csv").write_bytes(b"ticker,headline\r\nA,first\r\n")
-    (tmp_path / "2.csv").write_bytes(b'ticker,headline\nA,"second,\n""quoted"""\nA,third\n')
-    headlines = [headline for _, headline in tuples(read_raw_csv(spark, str(tmp_path)), "row_id", "headline")]
-    assert headlines == ["first", 'second,\n"quoted"', "third"]
-
-
 def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     rows = pairs(spark, (1, "a"))
     stored = materialize(rows, "pairs")

@@ -1,6 +1,7 @@
 """Streaming jobs end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same_rows, march, run_sql, tuples
+from tickerloom.operators.gold import build_gold, merge_gold
 from tickerloom.operators.requests import latest_context
 from tickerloom.plans.gold import read_gold
 from tickerloom.plans.prediction import Predictor
@@ -17,6 +19,7 @@ from tickerloom.queries import market_sql, news_sql, prediction_sql, sentiment_s
 from tickerloom.queries.inputs import LOOKBACK_WINDOW
 from tickerloom.schemas import HEADLINES, LABEL
 from tickerloom.sources.lake import Lake
+from tickerloom.sources.store import Step, StoredTable
 from tickerloom.sources.tables import local_rows, stream_table
 from tickerloom.streaming.gold import GoldAppend, interleave
 from tickerloom.streaming.market import MarketUpsert, RollingSnapshot
@@ -53,10 +56,10 @@ def stopped(table, method: str, *, after_writing: bool):
     """Expect the stream to die in its second batch, just before or just after this write."""
     write = getattr(table, method)
 
-    def dying(rows, tag, **options):
-        is_second = tag.endswith("-1")
+    def dying(*arguments):
+        is_second = any(isinstance(argument, Step) and argument.number == 1 for argument in arguments)
         if after_writing or not is_second:
-            write(rows, tag, **options)
+            write(*arguments)
         if is_second:
             raise OSError("stopped for the test")
 
@@ -67,7 +70,7 @@ def stopped(table, method: str, *, after_writing: bool):
 
 def test_market_upsert(lake, data_dir, shuffled):
     job, stream = MarketUpsert(lake), shuffled("market_pulls")
-    with stopped(job.table, "upsert", after_writing=False):
+    with stopped(job.table, "merge", after_writing=False):
         job.catch_up(stream)
     assert_same_rows(job.catch_up(stream), run_sql(data_dir, market_sql.LATEST_VENDOR_BARS))
     pulls = run_sql(data_dir, market_sql.PARSED_MARKET_PULLS)
@@ -76,7 +79,7 @@ def test_market_upsert(lake, data_dir, shuffled):
 
 def test_news_ingest(lake, data_dir, shuffled):
     job, stream = NewsIngest(lake), shuffled("news_pulls")
-    with stopped(job.table, "upsert", after_writing=False):
+    with stopped(job.table, "merge", after_writing=False):
         job.catch_up(stream)
     assert_same_rows(job.catch_up(stream), run_sql(data_dir, streams_sql.VENDOR_HEADLINE_LISTS))
     pulls = run_sql(data_dir, news_sql.PARSED_NEWS_PULLS)
@@ -85,21 +88,21 @@ def test_news_ingest(lake, data_dir, shuffled):
 
 def test_daily_sentiment(lake, data_dir, shuffled, lexicon):
     job, stream = DailySentiment(lake, lexicon), shuffled("news_raw")
-    with stopped(job.table, "upsert", after_writing=True):
+    with stopped(job.table, "merge", after_writing=True):
         job.catch_up(stream)
     assert_same_rows(job.catch_up(stream).drop("score_sum"), run_sql(data_dir, sentiment_sql.DAILY_NEWS_SENTIMENT))
 
 
 def test_rolling_snapshot(lake, data_dir, shuffled):
     job, stream = RollingSnapshot(lake), shuffled("gold_history")
-    with stopped(job.table, "upsert", after_writing=True):
+    with stopped(job.table, "merge", after_writing=True):
         job.catch_up(stream)
     assert_same_rows(job.catch_up(stream).drop("recent_bars"), run_sql(data_dir, streams_sql.NEWEST_ROLLING_FEATURES))
 
 
 def test_gold_append(inputs, data_dir, shuffled):
     job, stream = GoldAppend(inputs.lake("gold")), interleave(shuffled("market_raw"), shuffled("news_raw"))
-    with stopped(job.headlines, "append", after_writing=False):
+    with stopped(job.table, "merge", after_writing=False):
         job.catch_up(stream)
     job.catch_up(stream)
     assert_same_rows(read_gold(job.table), run_sql(data_dir, streams_sql.FULLY_APPENDED_GOLD))
@@ -137,6 +140,51 @@ def test_request_answers(lake, inputs, data_dir, shuffled, context, lexicon):
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_request_counts(lake, data_dir, shuffled, context, after_writing):
     job, stream = RequestCounts(lake, context), shuffled("scoring_requests")
-    with stopped(job.table, "upsert", after_writing=after_writing):
+    with stopped(job.table, "merge", after_writing=after_writing):
         job.catch_up(stream)
     assert_same_rows(job.catch_up(stream), run_sql(data_dir, streams_sql.HOURLY_REQUEST_COUNTS))
+
+
+def test_many_shuffled_batches_end_at_the_batch_result(spark, lake, data_dir, tmp_path, lexicon):
+    rows = pq.read_table(f"{data_dir}/news_raw.parquet").sort_by("date")
+    parts = np.array_split(np.arange(len(rows)), 34)
+    for part in np.random.default_rng(3).permutation(len(parts)):
+        deliver(tmp_path, "news_raw", rows.take(parts[part]))
+    means = DailySentiment(lake, lexicon).catch_up(stream_table(spark, str(tmp_path), "news_raw", files_per_batch=1))
+    assert_same_rows(means.drop("score_sum"), run_sql(data_dir, sentiment_sql.DAILY_NEWS_SENTIMENT))
+
+
+def test_a_fresh_checkpoint_cannot_skip_input(lake, inputs, lexicon):
+    job = DailySentiment(lake, lexicon)
+    job.catch_up(inputs.stream("news_raw"))
+    job.checkpoint += "-fresh"
+    with pytest.raises(StreamingQueryException, match="another run"):
+        job.catch_up(inputs.stream("news_raw"))
+
+
+def test_a_small_late_batch_reads_only_the_weeks_around_it(spark, tmp_path, monkeypatch):
+    days = [march(1) - timedelta(days=back) for back in range(140)]
+    history = local_rows(spark, [("A", day, 1.0) for day in days], "ticker string, date date, close double")
+    job = GoldAppend(Lake(spark, str(tmp_path / "lake"), gold=history))
+
+    def take_in(first_id: int, closes: dict) -> None:
+        keys = [{"row_id": first_id + place, "ticker": "A", "date": str(day)} for place, day in enumerate(closes)]
+        bars = [{**key, "close": close} for key, close in zip(keys, closes.values(), strict=True)]
+        deliver(tmp_path, "market_raw", arrow_table("market_raw", bars))
+        deliver(tmp_path, "news_raw", arrow_table("news_raw", [{**key, "headline": str(first_id)} for key in keys]))
+        streams = (stream_table(spark, str(tmp_path), name) for name in ("market_raw", "news_raw"))
+        job.start(interleave(*streams)).awaitTermination()
+
+    take_in(0, {day: None if 62 <= back < 70 else str(back + 1) for back, day in enumerate(days)})
+    scanned, scan = set(), StoredTable._scan
+
+    def noting_scan(table, state, parts):
+        scanned.update(parts)
+        return scan(table, state, parts)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", noting_scan)
+        take_in(1000, {days[70]: "500"})
+    assert len(scanned - {""}) <= 8 < 20 <= len(job.table.state().parts)
+    raw = (spark.read.parquet(str(tmp_path / f"{name}.parquet")) for name in ("market_raw", "news_raw"))
+    assert_same_rows(read_gold(job.table), merge_gold(history, build_gold(*raw)))

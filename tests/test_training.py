@@ -10,12 +10,17 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from tests.support import records, run_sql, tuples
-from tickerloom.ml.artifacts import load_forest, load_input_names
+from tickerloom.ml import forest_fit
+from tickerloom.ml.artifacts import load_input_names, saved_model
 from tickerloom.ml.challengers import fit_logistic
 from tickerloom.ml.encoding import Encoding
 from tickerloom.ml.forest import Forest
-from tickerloom.ml.forest_fit import ForestSettings, export_nodes, fit_group, input_vectors, name_inputs, tree_groups
+from tickerloom.ml.forest_fit import ForestSettings, fit_forest
+from tickerloom.ml.metrics import metrics_with_roc
+from tickerloom.ml.per_ticker import PerTickerSettings
+from tickerloom.operators.feature_stats import correlations
 from tickerloom.plans import daily, experiments
+from tickerloom.plans.promotion import compare_with_deployed
 from tickerloom.plans.training import train_model, train_on_splits
 from tickerloom.queries import prediction, training
 from tickerloom.queries.features_sql import FEATURE_TABLE
@@ -23,7 +28,7 @@ from tickerloom.queries.gold_sql import STORED_GOLD_WINDOW
 from tickerloom.queries.ingest_sql import GOLD_AFTER_APPEND_INGEST
 from tickerloom.queries.inputs import LOOKBACK_WINDOW, TODAY
 from tickerloom.queries.prediction_sql import REQUEST_INPUTS
-from tickerloom.schemas import FEATURES, KEY, LABEL, PREDICTED, PROBABILITY, SENTIMENT
+from tickerloom.schemas import FEATURES, INPUT_SCHEMAS, KEY, LABEL, PREDICTED, PROBABILITY, SENTIMENT
 from tickerloom.sources.tables import local_rows
 
 SMALL_FOREST = ForestSettings(trees=4, max_depth=4, min_leaf_rows=1, inputs_per_split="all")
@@ -77,27 +82,59 @@ def planted(spark):
     return local_rows(spark, rows, f"ticker string, date date, close double, {SENTIMENT} double, {LABEL} int")
 
 
-@pytest.mark.parametrize("tickers", [0, 5, 1000, 1001, 25_000, 400_000])
-def test_tree_groups_leave_out_no_tree_and_no_indicator(tickers):
-    groups = tree_groups(tickers, ForestSettings())
-    assert sorted(tree for group in groups for tree in group.trees) == list(range(300))
-    assert {index for group in groups for index in group.indicators} == set(range(tickers))
-    assert max(len(group.indicators) for group in groups) <= max(1000, tickers / 300 + 1)
-
-
-@pytest.mark.parametrize("max_indicators", [10, 3])
-def test_exported_trees_predict_what_the_fitted_ones_do(planted, max_indicators):
-    settings = ForestSettings(trees=6, inputs_per_split="all", max_indicators=max_indicators)
-    encoding = Encoding.fit(planted)
-    rows, group = encoding.with_ticker_index(planted), tree_groups(encoding.ticker_count, settings)[-1]
-    model = fit_group(rows, encoding, group, settings)
-    nodes = name_inputs(export_nodes(model, encoding, group), encoding)
+def test_every_tree_may_use_every_input_beyond_a_thousand_tickers(spark):
+    """Only the first and the last ticker ever rise, so a tree that lacked either indicator would miss one."""
+    tickers = [f"T{number:04d}" for number in range(1100)]
+    rows = [(ticker, START, 1.0, 0) for ticker in tickers[1:-1]]
+    rows += [(ticker, START + timedelta(days=day), 1.0, 1) for ticker in (tickers[0], tickers[-1]) for day in range(20)]
+    train = local_rows(spark, rows, f"ticker string, date date, close double, {LABEL} int")
+    nodes = fit_forest(train, Encoding.fit(train), ForestSettings(trees=41, max_depth=2, inputs_per_split="all"))
+    uses = nodes.where("feature IS NOT NULL").select("feature", "root_id").distinct()
+    assert tuples(uses.groupBy("feature").count()) == [("ticker_T0000", 41), ("ticker_T1099", 41)]
+
+
+@pytest.mark.parametrize(("cells_per_task", "tasks"), [(10_000, 1), (1000, 3)])
+def test_exported_trees_predict_what_the_fitted_ones_do(spark, planted, monkeypatch, cells_per_task, tasks):
+    monkeypatch.setattr(forest_fit, "CELLS_PER_TASK", cells_per_task)
+    encoding, group = Encoding.fit(planted), range(6)
+    vectors = forest_fit.training_vectors(planted, encoding)
+    assert vectors.selectExpr("spark_partition_id()").distinct().count() == tasks
+    model = forest_fit.fit_group(vectors, group, ForestSettings(inputs_per_split="all"))
+    nodes = forest_fit.name_inputs(forest_fit.export_nodes(spark, model, group), encoding)
     assert {"ticker_UP", "ticker_DOWN"} <= {row.feature for row in nodes.collect()}
-    fitted = model.transform(input_vectors(rows, encoding, group)).withColumn("own", vector_to_array("probability")[1])
-    both = frame(Forest.of(nodes).score(fitted).select("own", PROBABILITY))
+    fitted = model.transform(forest_fit.input_vectors(encoding.with_ticker_index(planted), encoding))
+    both = frame(Forest.of(nodes).score(fitted).select(vector_to_array("probability")[1].alias("own"), PROBABILITY))
     np.testing.assert_allclose(both[PROBABILITY], both["own"], atol=1e-12)
 
 
+def test_a_huge_value_breaks_neither_the_logistic_model_nor_the_correlations(spark):
+    rows = local_rows(spark, [(1e200, 1), (-1.7e308, 0), (1.7e308, 1), (1.0, 0)], f"close double, {LABEL} int")
+    close = fit_logistic(rows, ["close"]).terms.first()
+    assert np.isfinite(close[1:]).all() and close.coefficient > 0
+    assert correlations(rows, ["close", LABEL]).first().correlation == pytest.approx(0.5**0.5)
+
+
+def test_per_ticker_models_save_their_clip_and_say_whether_they_converged(spark, lake, planted):
+    for steps, converged in ((1, False), (25, True)):
+        experiments.train_per_ticker(lake, planted, planted, PerTickerSettings(max_deviations=1.0, max_steps=steps))
+        folder, description = saved_model(spark, lake.model_path("per_ticker"))
+        assert description["settings"]["max_deviations"] == 1.0
+        assert set(tuples(spark.read.parquet(f"{folder}/models"), "converged")) == {(None,), (converged,)}
+
+
+def test_only_a_better_candidate_is_promoted(spark, lake, planted, tmp_path):
+    train, test = planted.where("ticker != 'E'"), planted.where("ticker = 'E'")
+    stump, first, second, metrics = (str(tmp_path / name) for name in ("stump.parquet", "first", "second", "metrics"))
+    local_rows(spark, [(1, 1, None, None, None, None, 0.4)], INPUT_SCHEMAS["forest_nodes"]).write.parquet(stump)
+    better = compare_with_deployed(lake, train, test, stump, first, metrics, SMALL_FOREST)
+    assert [scores["roc_area"] for scores in better.metrics.values()] == [0.5, 1.0] and better.promote
+    assert tuples(better.probabilities, "deployed_probability") == [(0.4,)] * 60
+    assert not compare_with_deployed(lake, train, test, first, second, metrics, SMALL_FOREST).promote
+    assert spark.read.json(metrics).count() == 1
+    with pytest.raises(ValueError, match="path of its own"):
+        compare_with_deployed(lake, train, test, first, first, metrics)
+
+
 def test_training_saves_a_repeatable_model_with_names_and_metrics(spark, lake, planted):
     train, test = planted.where("ticker != 'E'"), planted.where("ticker = 'E'")
     report = train_on_splits(lake, train, test, settings=SMALL_FOREST)
@@ -140,7 +177,12 @@ def test_a_grid_search_breaks_ties_towards_the_simpler_forest_and_saves_it(spark
     rows = planted.where("ticker < 'D'")
     results = experiments.grid_search(lake, rows, START + timedelta(days=40), (1, 3), (1, 2), SMALL_FOREST)
     assert tuples(results.where("is_best"), "max_depth", "min_leaf_rows", "roc_area") == [(1, 2, 1.0)]
-    assert load_forest(spark, lake.model_path("tuned")).max_steps == 1
+    folder, description = saved_model(spark, lake.model_path("tuned"))
+    bare_nodes = spark.read.parquet(f"{folder}/nodes")
+    assert (description["settings"]["max_depth"], bare_nodes.count()) == (1, 3 * SMALL_FOREST.trees)
+    rescored = Forest.of(bare_nodes).score(rows.where(rows["date"] >= START + timedelta(days=40)))
+    measured = metrics_with_roc(rescored, ["close"]).drop("close")
+    assert tuples(measured) == tuples(results.where("is_best"), *measured.columns)
 
 
 def test_the_training_job_keeps_up_with_the_sentiment_rule(spark, larger_dir, held_out):
@@ -157,6 +199,14 @@ def test_the_forest_holds_up_on_later_days(spark, larger_dir, history, held_out)
     assert_keeps_up_with_sentiment(predictions[predictions["split"] == "test"], held_out)
 
 
+def test_a_fresh_forest_is_judged_beside_the_deployed_one(spark, larger_dir, held_out):
+    rows = frame(training.model_promotion(spark, larger_dir))
+    assert_keeps_up_with_sentiment(rows, held_out, "candidate_probability")
+    deployed, candidate = (roc_area(rows, f"{model}_probability") for model in ("deployed", "candidate"))
+    np.testing.assert_allclose(rows[["deployed_roc_area", "candidate_roc_area"]], [[deployed, candidate]] * len(rows))
+    assert (rows["promote"] == (candidate > deployed)).all()
+
+
 def test_monthly_retraining_uses_only_the_past(spark, larger_dir, history):
     predictions = frame(training.train_walk_forward(spark, larger_dir))
     assert_keeps_up_with_sentiment(predictions, history[history["date"] >= START])

@@ -5,21 +5,22 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tickerloom.plans.backfill import backfill_gold
 from tickerloom.plans.daily import run_daily
+from tickerloom.plans.features import export_features
 from tickerloom.plans.gold import append_gold, export_gold, read_gold, refresh_gold
 from tickerloom.plans.ingest import ingest
-from tickerloom.plans.prediction import Predictor, predict, require_context
-from tickerloom.plans.raw_files import read_raw_csv
+from tickerloom.plans.prediction import Predictor, forecast, predict, require_context
+from tickerloom.plans.publish import publish_outputs
 from tickerloom.plans.training import train_model
 from tickerloom.queries.catalog import all_queries
 from tickerloom.queries.inputs import Inputs
 from tickerloom.session import build_session
 from tickerloom.settings import LOOKBACK_DAYS, DateWindow, market_today
-from tickerloom.sources.formats import PARQUET
-from tickerloom.sources.lake import Lake
+from tickerloom.sources.lake import PARTITION_DAYS, Lake
+from tickerloom.sources.outside import read_in_order
 from tickerloom.streaming.gold import GoldAppend, interleave
 from tickerloom.streaming.market import MarketUpsert, RollingSnapshot
 from tickerloom.streaming.news import DailySentiment, NewsIngest
@@ -27,6 +28,9 @@ from tickerloom.streaming.requests import RequestAnswers, RequestCounts
 
 Arguments = argparse.Namespace
 
+_ADOPTABLE = ("market", "news", "gold")
+_PUBLISHED = ("gold", "scored_news", "daily_sentiment")
+
 
 def _ingest(lake: Lake, inputs: Inputs, args: Arguments) -> object:
     """Take vendor responses into the raw files and the gold table."""
@@ -51,17 +55,33 @@ def _backfill_gold(lake: Lake, inputs: Inputs, args: Arguments) -> object:
 
 def _export_gold(lake: Lake, inputs: Inputs, args: Arguments) -> object:
     """Export the gold table as CSV."""
-    return export_gold(read_gold(lake.gold), lake.export("gold"))
+    return export_gold(read_gold(lake.gold), args.to or lake.export_path("gold"))
+
+
+def _export_features(lake: Lake, inputs: Inputs, args: Arguments) -> object:
+    """Export the feature table as CSV."""
+    return export_features(lake.features.read(), args.to or lake.export_path("features"))
+
+
+def _publish(lake: Lake, inputs: Inputs, args: Arguments) -> object:
+    """Publish the look-back window of gold, the scored news and the daily sentiment as CSV."""
+    paths = [getattr(args, name) or lake.export_path(name) for name in _PUBLISHED]
+    return publish_outputs(lake, inputs.lexicon(), args.today, *paths)
 
 
 def _train(lake: Lake, inputs: Inputs, args: Arguments) -> object:
     """Build features from the look-back window of gold and train the forest."""
-    return train_model(lake, inputs.lexicon(), args.today, model_path=args.model)
+    return train_model(lake, inputs.lexicon(), args.today, model_path=args.model, metrics_path=args.metrics)
 
 
 def _predict(lake: Lake, inputs: Inputs, args: Arguments) -> object:
     """Answer the table of requests."""
-    return predict(lake, inputs.table("scoring_requests"), inputs.lexicon(), args.today, args.model)
+    return predict(lake, inputs.table("scoring_requests"), inputs.lexicon(), args.today, args.model, args.features)
+
+
+def _forecast(lake: Lake, inputs: Inputs, args: Arguments) -> object:
+    """Forecast every ticker's coming move from its newest bar."""
+    return forecast(lake, inputs.lexicon(), args.today, args.model)
 
 
 def _ask(lake: Lake, inputs: Inputs, args: Arguments) -> object:
@@ -116,7 +136,16 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--inputs", required=True, help="folder of the input tables")
     shared.add_argument("--lake", required=True, help="folder in which the jobs store their results")
     shared.add_argument("--today", type=date.fromisoformat, default=market_today(), help="default: today in New York")
-    for table in ("market", "news", "gold"):
+    shared.add_argument("--dataset", help="SQL database in which the warehouse tables get their names")
+    shared.add_argument("--partition-days", type=int, default=PARTITION_DAYS, help="days in a table's partition")
+    shared.add_argument(
+        "--line-breaks",
+        nargs="*",
+        choices=_ADOPTABLE,
+        default=["news", "gold"],
+        help="adopted CSV data whose cells may hold line breaks, so that its files cannot split (default: news gold)",
+    )
+    for table in _ADOPTABLE:
         shared.add_argument(f"--adopt-{table}", metavar="PATH", help=f"CSV or Parquet data that {table} starts from")
 
     parser = argparse.ArgumentParser(prog="tickerloom", description="Run a job on a lake.")
@@ -127,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         return job
 
+    in_lake = "where to write it (default: in the lake)"
     job = add_job("ingest", _ingest)
     job.add_argument("--lookback-days", help="replace everything by this many days")
     job.add_argument("--append", nargs="?", const="", help="merge in this many days (default: 1)")
@@ -135,9 +165,18 @@ def _parser() -> argparse.ArgumentParser:
     add_job("refresh-gold", _refresh_gold).add_argument("--days", type=int, default=LOOKBACK_DAYS)
     add_job("append-gold", _append_gold).add_argument("--days", type=int, default=1)
     add_job("backfill-gold", _backfill_gold).add_argument("--days", type=int, required=True)
-    add_job("export-gold", _export_gold)
-    add_job("train", _train).add_argument("--model", help="where to save the model (default: in the lake)")
-    add_job("predict", _predict).add_argument("--model", help="a saved model or a node table")
+    add_job("export-gold", _export_gold).add_argument("--to", help=in_lake)
+    add_job("export-features", _export_features).add_argument("--to", help=in_lake)
+    job = add_job("publish", _publish)
+    for name in _PUBLISHED:
+        job.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=in_lake)
+    job = add_job("train", _train)
+    job.add_argument("--model", help=in_lake)
+    job.add_argument("--metrics", help=in_lake)
+    job = add_job("predict", _predict)
+    job.add_argument("--model", help="a saved model or a node table")
+    job.add_argument("--features", help="a CSV export of the feature table (default: the lake's table)")
+    add_job("forecast", _forecast).add_argument("--model", help="a saved model or a node table")
     job = add_job("ask", _ask)
     job.add_argument("ticker")
     job.add_argument("headline")
@@ -151,23 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _adopt(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if path is None:
-        return None
-    return PARQUET.read(spark, path) if path.rstrip("/").endswith(".parquet") else read_raw_csv(spark, path)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names and print its report."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    lake = Lake(
-        spark,
-        args.lake,
-        market=_adopt(spark, args.adopt_market),
-        news=_adopt(spark, args.adopt_news),
-        gold=_adopt(spark, args.adopt_gold),
-    )
+    paths = {table: getattr(args, f"adopt_{table}") for table in _ADOPTABLE}
+    adopted = {table: read_in_order(spark, path, table in args.line_breaks) for table, path in paths.items() if path}
+    lake = Lake(spark, args.lake, partition_days=args.partition_days, dataset=args.dataset, **adopted)
     print(args.run(lake, Inputs(spark, args.inputs), args))

@@ -1,6 +1,5 @@
 """Saving and loading models. A model becomes visible only once all of its parts are written."""
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
@@ -15,16 +14,16 @@ from tickerloom.sources import files
 from tickerloom.sources.formats import PARQUET
 from tickerloom.sources.versions import Versions
 
+_DESCRIPTION = "model.json"
+
 
 @contextmanager
 def new_model(spark: SparkSession, path: str, features: Sequence[str], settings: Mapping) -> Iterator[str]:
     """The folder of a model's next version, described by ``model.json``. It counts once the block ends."""
-    versions = Versions(spark, path)
-    folder = versions.next_folder()
-    description = {"features": list(features), "settings": dict(settings)}
-    files.create_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
-    yield folder
-    versions.finish(folder)
+    versions = Versions(spark, path, _DESCRIPTION)
+    number = versions.next_number()
+    yield versions.folder(number)
+    versions.finish(number, {"features": list(features), "settings": dict(settings)})
 
 
 def save_forest(path: str, nodes: DataFrame, encoding: Encoding, settings: ForestSettings) -> None:
@@ -34,25 +33,26 @@ def save_forest(path: str, nodes: DataFrame, encoding: Encoding, settings: Fores
         PARQUET.write(encoding.input_names(), f"{folder}/input_names")
 
 
-def model_folder(spark: SparkSession, path: str) -> str:
-    """The folder of the latest complete version of a saved model."""
-    current = Versions(spark, path).current()
-    if not current:
+def saved_model(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """The folder and the description of the latest complete version of a saved model."""
+    versions = Versions(spark, path, _DESCRIPTION)
+    latest = versions.latest()
+    if latest is None:
         raise FileNotFoundError(f"No model is saved at {path}")
-    return current[-1].path
+    number, description = latest
+    return versions.folder(number), description
 
 
 def load_input_names(spark: SparkSession, path: str) -> DataFrame:
     """The ``position`` and ``name`` of every input of a saved forest."""
-    return PARQUET.read(spark, f"{model_folder(spark, path)}/input_names", INPUT_NAMES_SCHEMA)
+    return PARQUET.read(spark, f"{saved_model(spark, path)[0]}/input_names", INPUT_NAMES_SCHEMA)
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest:
     """Load a forest saved by :func:`save_forest`, or a bare node table whose name ends in ``.parquet``."""
     if path.endswith(".parquet"):
         return Forest.of(PARQUET.read(spark, path, INPUT_SCHEMAS["forest_nodes"]))
-    folder = model_folder(spark, path)
-    description = json.loads(files.read_text(spark, f"{folder}/model.json"))
+    folder, description = saved_model(spark, path)
     if not description.get("features") or not files.exists(spark, f"{folder}/input_names"):
         raise ValueError(f"The model at {path} has no input names")
     nodes = PARQUET.read(spark, f"{folder}/nodes", INPUT_SCHEMAS["forest_nodes"])

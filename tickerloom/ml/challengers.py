@@ -8,6 +8,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.ml.forest import with_prediction
 from tickerloom.operators.panel import require_columns
@@ -59,18 +60,24 @@ class LogisticFit:
 def fit_logistic(train: DataFrame, features: Sequence[str], penalty: float = 0.005) -> LogisticFit:
     """Minimize the mean log loss plus ``penalty`` times the squared coefficients of standardized features."""
     require_columns(train, [*features, LABEL], "The train set")
-    moments = [f"array(avg({name}), if(min({name}) = max({name}), 0D, stddev_pop({name})))" for name in features]
-    both_classes, *scales = train.selectExpr(f"min({LABEL}) < max({LABEL})", *moments).first()
+    peaks = [f"greatest(double(max(abs({name}))), 1D)" for name in features]
+    both_classes, *peaks = train.selectExpr(f"min({LABEL}) < max({LABEL})", *peaks).first()
     if not both_classes:
         raise ValueError("A logistic model needs train rows of both classes")
+    # In units of a column's largest magnitude, not even the squares of huge values overflow.
+    shrunk = [F.col(name) / peak for name, peak in zip(features, peaks, strict=True)]
+    moments = train.select(
+        *(F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for value in shrunk)
+    ).first()
     standardized = [
-        f"({name} - {mean!r}D) / {std!r}D AS {name}" if std else f"0D AS {name}"
-        for name, (mean, std) in zip(features, scales, strict=True)
+        ((value - mean) / std if std else F.lit(0.0)).alias(name)
+        for name, value, (mean, std) in zip(features, shrunk, moments, strict=True)
     ]
+    scales = [(mean * peak, (std or 0.0) * peak) for (mean, std), peak in zip(moments, peaks, strict=True)]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     # MLlib's penalty is half of ``regParam`` times the squared coefficients.
     solver = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8)
-    model = solver.fit(assembler.transform(train.selectExpr(*standardized, LABEL)))
+    model = solver.fit(assembler.transform(train.select(*standardized, LABEL)))
     terms = [
         (name, *scale, float(coefficient))
         for name, scale, coefficient in zip(features, scales, model.coefficients.toArray(), strict=True)

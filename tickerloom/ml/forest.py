@@ -22,6 +22,7 @@ from tickerloom.ml.kernels import forest_probabilities
 from tickerloom.operators.panel import present, require_columns
 from tickerloom.schemas import FEATURES, PREDICTED, PROBABILITY
 from tickerloom.sources.scratch import materialize
+from tickerloom.sources.tables import local_rows
 
 MAX_STEPS = 8
 NODE_COLUMNS = ["node_id", "root_id", "feature", "threshold", "left_id", "right_id", "share_up"]
@@ -125,7 +126,7 @@ class BroadcastForest(Forest):
 class PiecewiseForest(Forest):
     """Scores with one batch of whole trees after another, so that only one batch is ever held in memory.
 
-    A batch exceeds the node limit by less than one tree. Children are looked for in their parent's batch.
+    A batch exceeds the node limit by less than one tree, plus any children that are filed under other roots.
     """
 
     def __init__(self, nodes: DataFrame, features: Sequence[str], max_steps: int, batch_nodes: int):
@@ -133,17 +134,30 @@ class PiecewiseForest(Forest):
         sizes = nodes.groupBy("root_id").agg(F.expr("count(*) AS size"), F.expr("any(node_id = root_id) AS rooted"))
         # This window has one row per tree.
         batch = f"(sum(size) OVER (ORDER BY root_id) - size) DIV {batch_nodes} AS batch"
-        self._nodes = materialize(nodes.join(sizes.where("rooted").selectExpr("root_id", batch), "root_id"), "nodes")
+        batches = sizes.where("rooted").selectExpr("root_id", batch)
+        self._nodes = materialize(nodes.join(batches, "root_id", "left"), "nodes")
         self._tree_counts = dict(self._nodes.where("node_id = root_id").groupBy("batch").count().collect())
         _require_trees(len(self._tree_counts))
 
     def probabilities(self, rows: DataFrame, replacements: Mapping[str, float], ticker_column: str) -> DataFrame:
         rows = rows.withColumn("_sums", F.array_repeat(F.lit(0.0), 1 + len(replacements)))
         for batch, trees in sorted(self._tree_counts.items()):
-            nodes = self._nodes.where(F.col("batch") == batch).toArrow().to_pylist()
-            piece = BroadcastForest(rows.sparkSession, nodes, self.features, self.max_steps)
+            piece = BroadcastForest(rows.sparkSession, self._reachable(batch), self.features, self.max_steps)
             sums = F.expr(f"zip_with(_sums, probabilities, (so_far, mean) -> so_far + mean * {trees})")
             scored = piece.probabilities(rows, replacements, ticker_column).withColumn("_sums", sums)
             rows = materialize(scored.drop("probabilities"), "partly-scored")
         means = F.expr(f"transform(_sums, total -> total / {sum(self._tree_counts.values())})")
         return rows.withColumn("probabilities", means).drop("_sums")
+
+    def _reachable(self, batch: int) -> list[dict]:
+        """The nodes of a batch, and those of other roots that its walks can reach, which start no tree here."""
+        nodes = {node["node_id"]: node for node in self._nodes.where(F.col("batch") == batch).toArrow().to_pylist()}
+        newest = list(nodes.values())
+        for _ in range(self.max_steps):
+            wanted = {node[side] for node in newest for side in ("left_id", "right_id")} - {None, *nodes}
+            if not wanted:
+                break
+            ids = local_rows(self._nodes.sparkSession, zip(wanted), "node_id bigint")
+            newest = self._nodes.join(ids, "node_id", "left_semi").toArrow().to_pylist()
+            nodes |= {node["node_id"]: {**node, "root_id": None} for node in newest}
+        return list(nodes.values())

@@ -1,20 +1,21 @@
 """Fitting the random forest with MLlib and exporting it as the node table that all scoring jobs use.
 
-Trees are independent, so the forest is fitted in groups whose node tables are simply stacked. A task then
-holds the statistics of a few trees only, and several groups can share a cluster that one would not fill.
+Every tree may split on every input, however many tickers there are. Trees are independent, so the forest is
+fitted in a fixed number of groups, all from the same assembled rows, and their node tables are simply stacked.
 
-MLlib stores every input of every row, sparse or not, so one indicator per ticker would cost rows times
-tickers. Beyond ``max_indicators``, the indicators are therefore dealt out among the groups, as in the random
-subspace method (Ho, 1998). Every group still sees all rows and all numeric features.
+MLlib bins every input of every row, sparse or not, so a fit costs four bytes times rows times tickers. The rows
+are dealt out so that a task's share of that is bounded. For very many tickers, see :mod:`tickerloom.ml.per_ticker`.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from math import ceil
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.ml.encoding import Encoding
@@ -24,8 +25,8 @@ from tickerloom.schemas import KEY, LABEL
 from tickerloom.settings import SEED
 from tickerloom.sources.scratch import cached, materialize, scratch_folder
 
-# With a thousand indicators, a task's binned rows take some 250 MB.
-_ROWS_PER_TASK = 64_000
+# A task's binned rows take some 30 MB.
+CELLS_PER_TASK = 8_000_000
 _TREES_PER_GROUP = 40
 _WEIGHT_STEPS = 1 << 14
 
@@ -47,26 +48,12 @@ class ForestSettings:
     bootstrap: bool = True
     seed: int = SEED
     max_bins: int = 32
-    max_indicators: int = 1000
 
 
-@dataclass(frozen=True)
-class TreeGroup:
-    """The numbers of the trees that one fit grows, and the ticker indices that they may split on."""
-
-    trees: range
-    indicators: range
-
-
-def tree_groups(ticker_count: int, settings: ForestSettings) -> list[TreeGroup]:
-    """Divide the trees, and the indicators if they are too many, so that none of either is left out."""
-    needed = ceil(ticker_count / settings.max_indicators)
-    count = min(settings.trees, max(needed, ceil(settings.trees / _TREES_PER_GROUP)))
-    shares = count if needed > 1 else 1
-    return [
-        TreeGroup(range(group, settings.trees, count), range(group % shares, ticker_count, shares))
-        for group in range(count)
-    ]
+def tree_groups(settings: ForestSettings) -> list[range]:
+    """The numbers of the trees that each fit grows. They do not depend on the data."""
+    count = ceil(settings.trees / _TREES_PER_GROUP)
+    return [range(group, settings.trees, count) for group in range(count)]
 
 
 def _nominal(column: Column, name: str, values: int) -> Column:
@@ -74,56 +61,55 @@ def _nominal(column: Column, name: str, values: int) -> Column:
     return column.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
-def input_vectors(rows: DataFrame, encoding: Encoding, group: TreeGroup) -> DataFrame:
-    """Add the sparse ``features`` of a group to rows with a ``ticker_index``."""
-    inputs = list(encoding.features)
-    if share := group.indicators:
-        # Any other ticker takes the last category, which the encoder drops.
-        slot = F.expr(f"if(ticker_index % {share.step} = {share.start}, ticker_index DIV {share.step}, {len(share)})")
-        rows = rows.select("*", _nominal(slot, "slot", len(share) + 1))
-        rows = OneHotEncoder(inputCol="slot", outputCol="indicators").fit(rows).transform(rows)
-        inputs.append("indicators")
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+def input_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add the sparse ``features``, the ``label`` and the class ``weight`` to train rows with a ``ticker_index``."""
+    # Sums of such weights are exact, so the order in which tasks finish cannot tip a close choice of split.
+    weight = (F.rint(encoding.class_weight() * _WEIGHT_STEPS) / _WEIGHT_STEPS).alias("weight")
+    # The encoder drops its last category, so that is one which no ticker has.
+    slot = _nominal(F.col("ticker_index"), "slot", encoding.ticker_count + 1)
+    rows = rows.select("*", slot, weight, _nominal(F.col(LABEL), "label", 2))
+    rows = OneHotEncoder(inputCol="slot", outputCol="indicators").fit(rows).transform(rows)
+    return VectorAssembler(inputCols=[*encoding.features, "indicators"], outputCol="features").transform(rows)
+
+
+def training_vectors(train: DataFrame, encoding: Encoding) -> DataFrame:
+    """The train rows as MLlib takes them. A fixed layout lets a seed draw the same samples on any cluster."""
+    indexed = encoding.with_ticker_index(train.select(*KEY, *encoding.features, LABEL))
+    tasks = ceil(encoding.train_rows * encoding.feature_count / CELLS_PER_TASK)
+    dealt = indexed.repartition(tasks, *KEY).sortWithinPartitions(KEY)
+    return input_vectors(dealt, encoding).select("features", "label", "weight")
 
 
-def fit_group(
-    rows: DataFrame, encoding: Encoding, group: TreeGroup, settings: ForestSettings
-) -> RandomForestClassificationModel:
-    """Fit one group of trees on gap-free train rows with a ``ticker_index``."""
+def fit_group(vectors: DataFrame, group: range, settings: ForestSettings) -> RandomForestClassificationModel:
+    """Fit one group of trees."""
     classifier = RandomForestClassifier(
-        numTrees=len(group.trees),
+        numTrees=len(group),
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=settings.inputs_per_split,
         bootstrap=settings.bootstrap,
         # MLlib adds the partition number to the seed, so the groups' seeds have to lie far apart.
-        seed=settings.seed + (group.trees.start << 32),
+        seed=settings.seed + (group.start << 32),
         maxBins=settings.max_bins,
         weightCol="weight",
     )
-    # Sums of such weights are exact, so the order in which tasks finish cannot tip a close choice of split.
-    weight = (F.rint(encoding.class_weight() * _WEIGHT_STEPS) / _WEIGHT_STEPS).alias("weight")
-    label = _nominal(F.col(LABEL), "label", 2)
-    return classifier.fit(input_vectors(rows, encoding, group).select("features", label, weight))
+    return classifier.fit(vectors)
 
 
-def export_nodes(model: RandomForestClassificationModel, encoding: Encoding, group: TreeGroup) -> DataFrame:
+def export_nodes(spark: SparkSession, model: RandomForestClassificationModel, group: range) -> DataFrame:
     """A group's trees as a node table, read from the Parquet files in which MLlib saves them."""
-    spark = encoding.tickers.sparkSession
     saved = f"{scratch_folder(spark, 'trees')}/model"
     model.save(saved)
-    numeric = len(encoding.features)
-    indicator = f"{numeric + group.indicators.start} + (split.featureIndex - {numeric}) * {group.indicators.step}"
     # MLlib splits an indicator by listing the values that go left; a threshold always sends 0 left.
     swapped = "split.numCategories > 0 AND array_contains(split.leftCategoriesOrThreshold, 1D)"
     return (
         spark.read.schema(_SAVED_NODES)
         .parquet(f"{saved}/data")
-        .selectExpr(f"shiftleft({group.trees.start}L + treeID * {group.trees.step}, 32) AS root_id", "nodeData.*")
+        .selectExpr(f"shiftleft({group.start}L + treeID * {group.step}, 32) AS root_id", "nodeData.*")
         .selectExpr(
             "root_id + id AS node_id",
             "root_id",
-            f"if(split.featureIndex < {numeric}, split.featureIndex, {indicator}) AS position",
+            "split.featureIndex AS position",
             "if(split.numCategories > 0, 0.5D, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
             f"root_id + nullif(if({swapped}, rightChild, leftChild), -1) AS left_id",
             f"root_id + nullif(if({swapped}, leftChild, rightChild), -1) AS right_id",
@@ -138,21 +124,25 @@ def name_inputs(nodes: DataFrame, encoding: Encoding) -> DataFrame:
     return nodes.join(names, "position", "left").select(NODE_COLUMNS)
 
 
-def fit_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings) -> DataFrame:
-    """Fit the forest on gap-free train rows and return its node table."""
+def fit_forests(train: DataFrame, encoding: Encoding, choices: Sequence[ForestSettings]) -> list[DataFrame]:
+    """Fit one forest for each choice of settings on the same gap-free train rows, and return their node tables."""
     if not encoding.train_rows:
         raise ValueError("The train set is empty")
     spark = train.sparkSession
-    indexed = encoding.with_ticker_index(train.select(*KEY, *encoding.features, LABEL))
-    tasks = ceil(encoding.train_rows / _ROWS_PER_TASK)
-    groups_at_once = ceil(spark.sparkContext.defaultParallelism / tasks)
-    # A fixed layout lets a seed draw the same samples after a retry and on any cluster.
-    dealt = indexed.repartition(tasks, *KEY).sortWithinPartitions(KEY)
 
-    def grow(group: TreeGroup) -> DataFrame:
-        return export_nodes(fit_group(dealt, encoding, group, settings), encoding, group)
+    def grow(group: range, settings: ForestSettings) -> DataFrame:
+        return export_nodes(spark, fit_group(vectors, group, settings), group)
+
+    with cached(training_vectors(train, encoding)) as vectors:
+        # Groups share the cluster as far as one alone would leave cores idle.
+        cells = encoding.train_rows * encoding.feature_count
+        at_once = ceil(spark.sparkContext.defaultParallelism / ceil(cells / CELLS_PER_TASK))
+        fits = [partial(grow, group, settings) for settings in choices for group in tree_groups(settings)]
+        parts = iter(side_by_side(spark, fits, at_once))
+    forests = [reduce(DataFrame.unionByName, islice(parts, len(tree_groups(settings)))) for settings in choices]
+    return [materialize(name_inputs(nodes, encoding), "forest") for nodes in forests]
+
 
-    with cached(dealt):
-        fits = [partial(grow, group) for group in tree_groups(encoding.ticker_count, settings)]
-        parts = side_by_side(spark, fits, groups_at_once)
-    return materialize(name_inputs(reduce(DataFrame.unionByName, parts), encoding), "forest")
+def fit_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings) -> DataFrame:
+    """Fit the forest on gap-free train rows and return its node table."""
+    return fit_forests(train, encoding, [settings])[0]

@@ -5,7 +5,6 @@ import sys
 import numpy as np
 from pyspark import cloudpickle
 
-_NEWTON_STEPS = 25
 _NEWTON_TOLERANCE = 1e-8
 
 
@@ -42,21 +41,21 @@ def forest_probabilities(trees, inputs, n_rows, replacements):
     return totals / len(trees)
 
 
-def ridge_logistic(values, labels, penalty):
-    """Fit a small logistic regression on standardized columns by Newton's method."""
+def ridge_logistic(values, labels, penalty, max_deviations, max_steps):
+    """Fit a small logistic regression on standardized, clipped columns by Newton's method."""
     means = values.mean(axis=0)
     scales = np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), 1.0)
-    design = np.column_stack([(values - means) / scales, np.ones(len(values))])
+    design = np.column_stack([((values - means) / scales).clip(-max_deviations, max_deviations), np.ones(len(values))])
     ridge = np.append(np.full(len(means), penalty), 0.0)
-    weights = np.zeros(len(ridge))
-    for _ in range(_NEWTON_STEPS):
+    weights, converged = np.zeros(len(ridge)), False
+    for _ in range(max_steps):
         fitted = 0.5 + 0.5 * np.tanh(design @ weights / 2)
         curvature = (design.T * (fitted * (1 - fitted))) @ design + np.diag(ridge)
         step = np.linalg.solve(curvature, design.T @ (fitted - labels) + ridge * weights)
         weights -= step
-        if np.abs(step).max() < _NEWTON_TOLERANCE:
+        if converged := bool(np.abs(step).max() < _NEWTON_TOLERANCE):
             break
-    return {"means": means, "scales": scales, "weights": weights[:-1], "intercept": weights[-1]}
+    return {"means": means, "scales": scales, "weights": weights[:-1], "intercept": weights[-1], "converged": converged}
 
 
 # These functions travel with each task, so executors need NumPy but no copy of this package.

@@ -1,6 +1,6 @@
 """Looking into a forest: how it did month by month, how sure it should be, and what moves it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.binding import once
@@ -11,7 +11,7 @@ from tickerloom.operators.features import FeatureSet
 from tickerloom.operators.news import trimmed_headlines
 from tickerloom.operators.panel import name_places
 from tickerloom.operators.sentiment import Lexicon
-from tickerloom.schemas import LABEL, PROBABILITY, SENTIMENT
+from tickerloom.schemas import KEY, LABEL, PREDICTED, PROBABILITY, SENTIMENT
 
 
 def _top(rows: DataFrame, group: str, order: str, count: int, rank_column: str) -> DataFrame:
@@ -49,6 +49,26 @@ def top_picks(scored: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def strategy_returns(scored: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per date, the mean return of the up calls and of all tickers, their growth from 1, and the calls' drawdown.
+
+    Only rows with a real, positive close and next close count. There are no costs and no corrections for splits.
+    """
+    closes = gold.where("close > 0").select(*KEY, "close")
+    returns = scored.where("next_close > 0").drop("close").join(closes, KEY)
+    daily = returns.groupBy("date").agg(
+        F.expr("count(*) AS n_tickers"),
+        F.expr(f"count_if({PREDICTED} = 1) AS n_held"),
+        F.expr(f"coalesce(avg(next_close / close - 1) FILTER (WHERE {PREDICTED} = 1), 0) AS strategy_return"),
+        F.expr("avg(next_close / close - 1) AS market_return"),
+    )
+    # These windows hold one row per day.
+    so_far = Window.orderBy("date")
+    values = {f"{name}_value": F.product(1 + F.col(f"{name}_return")).over(so_far) for name in ("strategy", "market")}
+    peak = F.greatest(F.max("strategy_value").over(so_far), F.lit(1.0))
+    return daily.withColumns(values).withColumn("drawdown", 1 - F.col("strategy_value") / peak)
+
+
 def reliance(forest: Forest, features: FeatureSet) -> DataFrame:
     """Per feature, how the predictions change when it alone is set to its median. One pass covers all."""
     right = f"int(int({{}} > 0.5D) = {LABEL})"

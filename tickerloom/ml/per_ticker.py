@@ -20,26 +20,29 @@ from tickerloom.schemas import LABEL
 
 _MODEL_SCHEMA = (
     "ticker string, train_rows bigint, up_rows bigint, "
-    "means array<double>, scales array<double>, weights array<double>, intercept double"
+    "means array<double>, scales array<double>, weights array<double>, intercept double, converged boolean"
 )
 
-# Prices wander out of a short history's range; inputs count as at most this many deviations from its mean.
-_MAX_DEVIATIONS = 3
-
 
 @dataclass(frozen=True)
 class PerTickerSettings:
-    """A ticker gets a model with ``min_rows`` train rows of both classes; ``penalty`` is its ridge weight."""
+    """A ticker gets a model with ``min_rows`` train rows of both classes; ``penalty`` is its ridge weight.
+
+    Prices wander out of a short history's range, so in fitting and scoring alike an input counts as at most
+    ``max_deviations`` from its mean. Each model records whether its solver ``converged`` within ``max_steps``.
+    """
 
     min_rows: int = 30
     penalty: float = 50.0
+    max_deviations: float = 3.0
+    max_steps: int = 25
 
 
 def fit_per_ticker(train: DataFrame, features: Sequence[str], settings: PerTickerSettings) -> DataFrame:
     """One row per ticker with its row counts and, if it has enough rows, a ridge logistic regression."""
     schema = StructType.fromDDL(_MODEL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
-    min_rows, penalty = settings.min_rows, settings.penalty
+    min_rows, solver = settings.min_rows, (settings.penalty, settings.max_deviations, settings.max_steps)
 
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("date")
@@ -47,22 +50,24 @@ def fit_per_ticker(train: DataFrame, features: Sequence[str], settings: PerTicke
         model = {"ticker": rows["ticker"][0].as_py(), "train_rows": len(labels), "up_rows": int(labels.sum())}
         if len(labels) >= min_rows and 0 < model["up_rows"] < len(labels):
             values = np.column_stack([rows[name].to_numpy() for name in features]).astype(float)
-            model.update(ridge_logistic(values, labels, penalty))
+            model.update(ridge_logistic(values, labels, *solver))
         return pa.Table.from_pylist([model], arrow_schema)
 
     return train.select("ticker", "date", *features, LABEL).groupBy("ticker").applyInArrow(fit, schema)
 
 
-def score_per_ticker(models: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def score_per_ticker(
+    models: DataFrame, rows: DataFrame, features: Sequence[str], settings: PerTickerSettings
+) -> DataFrame:
     """Score each row with its ticker's model or, without one, with the share of rises in all train rows."""
     base_rate = models.selectExpr("coalesce(try_divide(sum(up_rows), sum(train_rows)), 0D)").first()[0]
-    terms = [
-        f"weights[{i}] * greatest(least(({name} - means[{i}]) / scales[{i}], {_MAX_DEVIATIONS}), -{_MAX_DEVIATIONS})"
-        for i, name in enumerate(features)
-    ]
-    own_probability = F.expr(f"1 / (1 + exp(-(intercept + {' + '.join(terms)})))")
+    limit, logit = F.lit(settings.max_deviations), F.col("intercept")
+    for place, name in enumerate(features):
+        deviations = F.expr(f"({name} - means[{place}]) / scales[{place}]")
+        logit += F.col("weights")[place] * F.greatest(F.least(deviations, limit), -limit)
+    own_probability = 1 / (1 + F.exp(-logit))
     joined = rows.join(models, "ticker", "left").fillna(0, ["train_rows"])
     scored = with_prediction(joined, F.coalesce(own_probability, F.lit(base_rate)))
     return scored.withColumn("own_model", F.isnotnull("intercept")).drop(
-        "up_rows", "means", "scales", "weights", "intercept"
+        "up_rows", "means", "scales", "weights", "intercept", "converged"
     )

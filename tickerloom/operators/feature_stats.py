@@ -53,15 +53,16 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     columns = sorted(columns)
     ranges = rows.selectExpr(*(f"array(double(min({name})), double(max({name})))" for name in columns)).first()
     # MLlib takes a column of tiny variance for a constant one, so all are scaled to the range 0 to 1.
+    # Halving first keeps the widest range finite.
     scaled = {
-        name: f"({name} - {low!r}D) / {high - low!r}D AS {name}"
+        name: ((F.col(name) / 2 - low / 2) / (high / 2 - low / 2)).alias(name)
         for name, (low, high) in zip(columns, ranges, strict=True)
         if low != high
     }
     coefficients = {}
     if len(scaled) > 1:
         assembler = VectorAssembler(inputCols=list(scaled), outputCol="vector")
-        vectors = assembler.transform(rows.selectExpr(*scaled.values()))
+        vectors = assembler.transform(rows.select(*scaled.values()))
         matrix = Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1.0, 1.0)
         coefficients = {(a, b): float(matrix[i, j]) for (i, a), (j, b) in combinations(enumerate(scaled), 2)}
     pairs = [(*pair, coefficients.get(pair)) for pair in combinations(columns, 2)]

@@ -59,17 +59,21 @@ def carry_features(unfilled: DataFrame) -> DataFrame:
     return forward_fill(unfilled, present(unfilled, FEATURES))
 
 
-def _finish(carried: DataFrame, medians: Mapping[str, float]) -> DataFrame:
-    types = dict(carried.dtypes)
-    filled = [f"coalesce({name}, cast({median!r}D AS {types[name]})) AS {name}" for name, median in medians.items()]
-    return carried.where("next_close IS NOT NULL").selectExpr(*KEY, *filled, "next_close", LABEL)
+def _fill(carried: DataFrame, medians: Mapping[str, float]) -> DataFrame:
+    return carried.fillna(dict(medians)).selectExpr(*KEY, *medians, "next_close", LABEL)
 
 
-def build_features(gold: DataFrame, lexicon: Lexicon) -> FeatureSet:
-    """The feature rows of normalized gold. The medians include the rows that lack a label."""
+def features_of_all_bars(gold: DataFrame, lexicon: Lexicon) -> FeatureSet:
+    """The gap-free features of every normalized gold row, also of those whose outcome is still unknown."""
     carried = materialize(carry_features(unfilled_features(gold, lexicon)), "features")
     medians = {name: median.value for name, median in exact_medians(carried, present(carried, FEATURES)).items()}
-    return FeatureSet(_finish(carried, medians), medians)
+    return FeatureSet(_fill(carried, medians), medians)
+
+
+def build_features(gold: DataFrame, lexicon: Lexicon) -> FeatureSet:
+    """The feature rows of normalized gold. The medians include the rows that lack a label."""
+    every = features_of_all_bars(gold, lexicon)
+    return FeatureSet(every.rows.where("next_close IS NOT NULL"), every.medians)
 
 
 def with_headlines(features: DataFrame, gold: DataFrame) -> DataFrame:
@@ -114,4 +118,4 @@ def changed_features(gold: DataFrame, since: date, stored: FeatureSet, lexicon:
     unfilled = changed.join(lexicon.mean_score(lists, HEADLINES, SENTIMENT).drop(HEADLINES), KEY)
     # An anchor has no ``next_close``, so it leaves again with the unlabelled rows.
     carried = carry_features(unfilled.unionByName(anchors, allowMissingColumns=True))
-    return with_headlines(_finish(carried, stored.medians), lists)
+    return with_headlines(_fill(carried.where("next_close IS NOT NULL"), stored.medians), lists)

@@ -34,8 +34,12 @@ def present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
-    """The rows with a ``row_id``. Where there is none yet, their present order stands in for it."""
-    return rows if "row_id" in rows.columns else rows.withColumn("row_id", F.monotonically_increasing_id())
+    """The rows with a numeric ``row_id``. Where there is none yet, their present order stands in for it."""
+    kind = dict(rows.dtypes).get("row_id")
+    if kind == "string":
+        refusal = "raise_error(format_string('A row_id must be a whole number, got %s', row_id))"
+        return rows.withColumn("row_id", F.expr(f"coalesce(try_cast(row_id AS bigint), {refusal})"))
+    return rows if kind else rows.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], first_id: int = 0) -> DataFrame:

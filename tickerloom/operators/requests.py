@@ -54,10 +54,14 @@ def latest_context(features: DataFrame, window: DateWindow) -> DataFrame:
     return materialize(latest, "context")
 
 
+def with_context(requests: DataFrame, context: DataFrame) -> DataFrame:
+    """Cleaned requests with their context, if any, and a ``status``: ``ok``, or the first reason to refuse them."""
+    return lookup_join(requests, context, "ticker", "left").withColumn("status", F.expr(_STATUS))
+
+
 def with_status(requests: DataFrame, context: DataFrame) -> DataFrame:
-    """Cleaned requests with a ``status``: ``ok``, or the first reason to refuse them."""
-    matched = lookup_join(requests, context.select("ticker", "source_date"), "ticker", "left")
-    return matched.withColumn("status", F.expr(_STATUS)).drop("source_date")
+    """Cleaned requests with their ``status`` alone."""
+    return with_context(requests, context.select("ticker", "source_date")).drop("source_date")
 
 
 def refusals(checked: DataFrame) -> DataFrame:
@@ -65,10 +69,9 @@ def refusals(checked: DataFrame) -> DataFrame:
     return checked.where("status != 'ok'").select("request_id", "ticker", "headline", "status")
 
 
-def request_inputs(requests: DataFrame, context: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The model inputs of those cleaned requests that can be answered."""
-    answerable = lookup_join(requests.where("headline IS NOT NULL"), context, "ticker")
-    return lexicon.score(answerable, "headline", SENTIMENT)
+def request_inputs(checked: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The model inputs of those requests from :func:`with_context` that can be answered."""
+    return lexicon.score(checked.where("status = 'ok'"), "headline", SENTIMENT)
 
 
 def replay_inputs(requests: DataFrame, features: DataFrame, lexicon: Lexicon, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -91,4 +94,5 @@ def replay_inputs(requests: DataFrame, features: DataFrame, lexicon: Lexicon, da
         .withColumn("request_date", F.expr("explode(sequence(since, until))"))
         .drop("since", "until")
     )
-    return lexicon.score(lookup_join(asked, contexts, ["ticker", "request_date"], "left"), "headline", SENTIMENT)
+    matched = lookup_join(asked, materialize(contexts, "daily-contexts"), ["ticker", "request_date"], "left")
+    return lexicon.score(matched, "headline", SENTIMENT)

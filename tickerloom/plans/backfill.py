@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.gold import gold_tail, label_bars
-from tickerloom.plans.gold import gold_from_raw, labelled_gold, stored_form
+from tickerloom.plans.gold import gold_from_raw, labelled_gold, require_gold, stored_form
 from tickerloom.schemas import CHANGE_PCT, GOLD_COLUMNS, KEY, LABEL
 from tickerloom.settings import DateWindow
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import materialize
-from tickerloom.sources.store import StoredTable
+from tickerloom.sources.store import Step, StoredTable
 from tickerloom.sources.tables import local_rows
 
 logger = logging.getLogger(__name__)
@@ -71,20 +71,21 @@ def _log(lake: Lake, name: str) -> StoredTable:
 
 def finished_runs(lake: Lake, days: DateWindow, name: str = "backfill") -> DataFrame:
     """The log lines of the days whose change has reached the gold table."""
-    finished = [day for day in days.days() if lake.gold.has(f"{name}-{day}")]
+    finished = [day for day in days.days() if lake.gold.has(Step(f"{name} {day}"))]
     return _log(lake, name).read().where(F.col("run_date").isin(finished))
 
 
 def backfill_gold(lake: Lake, days: DateWindow, name: str = "backfill") -> DataFrame:
     """Append each day of the window to gold in turn, and return the log of these runs.
 
-    Each day works on the table's tail alone and stores just the rows that it changes. Its log line is written
-    first and counts once these rows follow, so a restart under the same ``name`` goes on with the first
-    unfinished day.
+    Each day works on the table's tail alone and rewrites just the partitions that it changes. Its log line is
+    written first and counts once these rows follow, so a restart under the same ``name`` goes on with the
+    first unfinished day.
     """
-    pending = [day for day in days.days() if not lake.gold.has(f"{name}-{day}")]
+    pending = [day for day in days.days() if not lake.gold.has(Step(f"{name} {day}"))]
     if not pending:
         return finished_runs(lake, days, name)
+    require_gold(lake)
     new = stored_form(gold_from_raw(lake, DateWindow(pending[0], days.end))).withColumn("from_raw", F.lit(True))
     gold = labelled_gold(lake).selectExpr(*GOLD_COLUMNS, "false AS from_raw")
     totals = gold.selectExpr("count(*)", f"count_if({LABEL} IS NULL)").first()
@@ -98,7 +99,7 @@ def backfill_gold(lake: Lake, days: DateWindow, name: str = "backfill") -> DataF
             closes = materialize(_take_in(closes, arrivals), "closes")
             changes, run = _changed_rows(closes, whole_rows), _describe(closes, day, *totals)
         _log(lake, name).upsert(local_rows(lake.spark, [astuple(run)], _LOG_SCHEMA))
-        lake.gold.upsert(changes.select(GOLD_COLUMNS), f"{name}-{day}")
+        lake.gold.upsert(changes.select(GOLD_COLUMNS), Step(f"{name} {day}"))
         logger.info("Backfilled gold: %s", run)
         totals = run.table_rows, run.unlabelled_rows
     return finished_runs(lake, days, name)

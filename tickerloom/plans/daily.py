@@ -11,6 +11,7 @@ from tickerloom.plans.ingest import Feeds, ingest
 from tickerloom.plans.prediction import predict
 from tickerloom.plans.training import DEFAULT_FOREST, train_model
 from tickerloom.sources.lake import Lake
+from tickerloom.sources.store import Step
 from tickerloom.sources.tables import local_rows
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ def run_daily(
 ) -> list[str]:
     """Run the stages that are still open for ``today`` and return their names.
 
-    Stages hand over only through the lake. Each outcome is added to the report ``daily_runs``, and a
+    Stages hand over only through the lake. Each outcome is added to the log ``daily_runs``, and a
     restart goes on after the last stage that finished.
     """
     stages = {
@@ -49,14 +50,14 @@ def run_daily(
         "train": lambda: train_model(lake, lexicon, today, settings=settings),
         "predict": lambda: predict(lake, requests, lexicon, today),
     }
-    log = lake.report("daily_runs")
-    pending = [stage for stage in stages if not log.has(f"{today}-{stage}")]
+    log = lake.log("daily_runs")
+    pending = [stage for stage in stages if not log.has(Step(f"{stage} {today}"))]
     for stage in pending:
         try:
             stages[stage]()
         except Exception as error:
             log.append(local_rows(lake.spark, [(today, stage, "failed", repr(error))], _LOG_SCHEMA))
             raise StageFailed(stage, today) from error
-        log.append(local_rows(lake.spark, [(today, stage, "finished", None)], _LOG_SCHEMA), f"{today}-{stage}")
+        log.append(local_rows(lake.spark, [(today, stage, "finished", None)], _LOG_SCHEMA), Step(f"{stage} {today}"))
         logger.info("The %s stage for %s finished", stage, today)
     return pending

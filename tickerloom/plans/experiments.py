@@ -13,14 +13,15 @@ from tickerloom.ml.artifacts import new_model, save_forest
 from tickerloom.ml.challengers import BoostingSettings, LogisticFit, fit_boosted, fit_logistic, score_boosted
 from tickerloom.ml.encoding import Encoding
 from tickerloom.ml.forest import Forest, with_prediction
-from tickerloom.ml.forest_fit import ForestSettings, fit_forest
+from tickerloom.ml.forest_fit import ForestSettings, fit_forest, fit_forests
 from tickerloom.ml.metrics import COUNTS, METRICS, classification_metrics, metrics_with_roc
 from tickerloom.ml.per_ticker import PerTickerSettings, fit_per_ticker, score_per_ticker
 from tickerloom.ml.split import IS_TRAIN
 from tickerloom.operators.panel import present
 from tickerloom.plans.training import DEFAULT_FOREST, TrainingReport, join_splits, report_training
 from tickerloom.schemas import FEATURES, KEY, LABEL, PREDICTED, PROBABILITY, SENTIMENT
-from tickerloom.sources.formats import PARQUET
+from tickerloom.sources.exports import publish
+from tickerloom.sources.formats import JSON, PARQUET
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.tables import local_rows
 
@@ -50,7 +51,7 @@ def walk_forward(
     if not due:
         raise ValueError("None of the months has feature rows")
     predictions = lake.table("walk_forward").replace(reduce(DataFrame.unionByName, map(predict_month, due))).data
-    lake.report("walk_forward").replace(classification_metrics(predictions, ["month_start"]))
+    publish(classification_metrics(predictions, ["month_start"]), lake.report_path("walk_forward"), JSON)
     return predictions
 
 
@@ -64,31 +65,29 @@ def grid_search(
 ) -> DataFrame:
     """Judge every depth and leaf size on the days from ``validation_from`` on, and save the best as ``tuned``.
 
-    Trees grow from the top, so a shallow forest is a deep one whose walks stop early: one fit per leaf size
-    serves all depths. The highest ROC area wins, then the smaller depth, then the larger leaf.
+    Every candidate is a fit of its own. The highest ROC area wins, then the smaller depth, then the larger leaf.
     """
     fitting = train.where(F.col("date") < validation_from)
     validation = train.where(F.col("date") >= validation_from)
     if validation.isEmpty():
         raise ValueError(f"There are no validation rows from {validation_from} on")
     encoding = Encoding.fit(fitting)
-    nodes = {
-        leaf: fit_forest(fitting, encoding, replace(settings, max_depth=max(depths), min_leaf_rows=leaf))
-        for leaf in leaf_sizes
+    choices = {
+        (depth, leaf): replace(settings, max_depth=depth, min_leaf_rows=leaf) for depth in depths for leaf in leaf_sizes
     }
+    nodes = dict(zip(choices, fit_forests(fitting, encoding, list(choices.values())), strict=True))
     candidates = [
-        Forest.of(nodes[leaf], encoding.features, depth)
+        Forest.of(nodes[depth, leaf], encoding.features, depth)
         .score(validation)
         .selectExpr(f"{depth} AS max_depth", f"{leaf} AS min_leaf_rows", LABEL, PREDICTED, PROBABILITY)
-        for depth in depths
-        for leaf in leaf_sizes
+        for depth, leaf in choices
     ]
     grid = ["max_depth", "min_leaf_rows"]
     sizes = [f"{encoding.train_rows}L AS fit_rows", "tp + fp + fn + tn AS validation_rows"]
     measured = metrics_with_roc(reduce(DataFrame.unionByName, candidates), grid)
     results = lake.table("grid_search").replace(measured.selectExpr(*grid, *sizes, *COUNTS, *METRICS, "roc_area")).data
     depth, leaf = results.orderBy(F.desc("roc_area"), "max_depth", F.desc("min_leaf_rows")).select(grid).first()
-    save_forest(lake.model_path("tuned"), nodes[leaf], encoding, replace(settings, max_depth=depth, min_leaf_rows=leaf))
+    save_forest(lake.model_path("tuned"), nodes[depth, leaf], encoding, choices[depth, leaf])
     return results.withColumn("is_best", F.expr(f"max_depth = {depth} AND min_leaf_rows = {leaf}"))
 
 
@@ -107,7 +106,7 @@ def sentiment_ablation(
         scored = forest.score(scored).withColumnRenamed(PROBABILITY, f"probability_{variant}")
     result = lake.table("ablation").replace(scored.select(*KEY, LABEL, "probability_with", "probability_without")).data
     both = with_prediction(result.unpivot([*KEY, LABEL], None, "model", "value"), F.col("value"))
-    lake.report("sentiment_ablation").replace(metrics_with_roc(both, ["model"]))
+    publish(metrics_with_roc(both, ["model"]), lake.report_path("sentiment_ablation"), JSON)
     return result
 
 
@@ -119,7 +118,10 @@ def train_per_ticker(
     models = fit_per_ticker(train, features, settings)
     with new_model(lake.spark, lake.model_path("per_ticker"), features, asdict(settings)) as folder:
         PARQUET.write(models, f"{folder}/models")
-    return score_per_ticker(PARQUET.read(lake.spark, f"{folder}/models", models.schema), test, features)
+    saved = PARQUET.read(lake.spark, f"{folder}/models", models.schema)
+    if unsettled := saved.where("NOT converged").count():
+        logger.warning("The models of %d tickers did not converge in %d steps", unsettled, settings.max_steps)
+    return score_per_ticker(saved, test, features, settings)
 
 
 def train_boosted(
@@ -138,6 +140,6 @@ def train_logistic(lake: Lake, train: DataFrame) -> LogisticFit:
     """Fit the logistic baseline. The solver's iterations and final loss go to the report ``logistic``."""
     fit = fit_logistic(train, present(train, FEATURES))
     ending = local_rows(lake.spark, [(fit.iterations, fit.final_loss)], "iterations int, final_loss double")
-    lake.report("logistic").replace(ending)
+    publish(ending, lake.report_path("logistic"), JSON)
     logger.info("The logistic model took %d iterations to reach a loss of %.6f", fit.iterations, fit.final_loss)
     return fit

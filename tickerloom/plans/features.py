@@ -2,18 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.functions.json_text import decode_list, encode_list
 from tickerloom.operators.features import FeatureSet, build_features, changed_features, with_headlines
+from tickerloom.operators.panel import require_columns
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.plans.gold import read_gold
+from tickerloom.schemas import HEADLINES, KEY, LABEL
+from tickerloom.sources.exports import publish
+from tickerloom.sources.formats import Written
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.store import Written
+from tickerloom.sources.outside import read_csv
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import local_rows
 
+# All other columns of an exported feature table are doubles.
+_EXPORT_TYPES = {"ticker": "string", "date": "date", HEADLINES: "string", "day_of_week": "int", LABEL: "int"}
+
 
 def store_features(lake: Lake, gold: DataFrame, lexicon: Lexicon) -> Written:
     """Replace the feature table by the features of normalized gold, and keep the medians that filled it."""
+    gold = materialize(gold, "normalized-gold")
     features = build_features(gold, lexicon)
     medians = local_rows(lake.spark, features.medians.items(), "feature string, median_value double")
     lake.feature_medians.replace(medians)
@@ -25,9 +36,24 @@ def read_features(lake: Lake) -> FeatureSet:
     return FeatureSet(lake.features.read(), dict(lake.feature_medians.read().collect()))
 
 
-def update_features(lake: Lake, lexicon: Lexicon, since: date) -> Written:
-    """Upsert the feature rows that a gold append from the day ``since`` on can have changed.
+def update_features(lake: Lake, lexicon: Lexicon, since: date) -> DataFrame:
+    """Upsert the feature rows that a gold append from the day ``since`` on can have changed, and return them.
 
     The medians of the last full build stay in force, which is what leaves all older rows valid.
     """
-    return lake.features.upsert(changed_features(read_gold(lake.gold), since, read_features(lake), lexicon))
+    changed = materialize(changed_features(read_gold(lake.gold), since, read_features(lake), lexicon), "changed")
+    lake.features.upsert(changed)
+    return changed
+
+
+def export_features(features: DataFrame, path: str) -> Written:
+    """Write the feature table as CSV at ``path``, lists as JSON text, in place of the previous export."""
+    return publish(features.withColumn(HEADLINES, encode_list(features, HEADLINES)), path)
+
+
+def read_feature_export(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table from its CSV export, without loss."""
+    cells = read_csv(spark, path)
+    require_columns(cells, [*KEY, HEADLINES], f"The feature file {path}")
+    typed = cells.select(*(F.col(name).cast(_EXPORT_TYPES.get(name, "double")) for name in cells.columns))
+    return typed.withColumn(HEADLINES, decode_list(HEADLINES))

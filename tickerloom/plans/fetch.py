@@ -23,8 +23,8 @@ def _set_aside(lake: Lake, name: str, parsed: DataFrame) -> DataFrame:
 
 
 def open_market_pulls(lake: Lake, pulls: DataFrame) -> DataFrame:
-    """Parse the price frames and list the failed calls in the quarantine table ``market_pulls``."""
-    return _set_aside(lake, "market_pulls", vendors.parse_market_pulls(pulls))
+    """Parse the price frames, once, and list the failed calls in the quarantine table ``market_pulls``."""
+    return _set_aside(lake, "market_pulls", materialize(vendors.parse_market_pulls(pulls), "market-pulls"))
 
 
 def open_news_pulls(lake: Lake, pulls: DataFrame) -> DataFrame:

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.json_text import decode_list, encode_list
 from tickerloom.functions.parsing import read_day
-from tickerloom.operators.gold import build_gold, gold_tail, merge_gold, normalize_gold, relabel_gold
+from tickerloom.operators.gold import build_gold, label_bars, merge_gold, normalize_gold, relabel_gold
 from tickerloom.operators.panel import require_columns
-from tickerloom.plans.warehouse import LoadReport, write_rows
+from tickerloom.plans.warehouse import UPSERT, LoadReport, write_rows
 from tickerloom.schemas import BAR_VALUES, CHANGE_PCT, GOLD_COLUMNS, HEADLINES, KEY, LABEL
 from tickerloom.settings import LOOKBACK_DAYS, DateWindow
+from tickerloom.sources.exports import publish
+from tickerloom.sources.formats import Written
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import materialize
-from tickerloom.sources.store import StoredTable, Written
-from tickerloom.sources.versions import UPSERT
+from tickerloom.sources.series import Neighbourhood
+from tickerloom.sources.store import Step, StoredTable
 
 _NUMBER_TYPES = {**dict.fromkeys([*BAR_VALUES, CHANGE_PCT], "double"), LABEL: "int"}
 
@@ -34,9 +36,14 @@ def stored_form(gold: DataFrame) -> DataFrame:
     return gold.select(read_day(gold).alias("date"), "ticker", encode_list(gold, HEADLINES).alias(HEADLINES), *numbers)
 
 
+def decoded_gold(stored: DataFrame) -> DataFrame:
+    """Rows that a gold job wrote to a table or an export, with their lists decoded."""
+    return stored.select(GOLD_COLUMNS).withColumn(HEADLINES, decode_list(HEADLINES))
+
+
 def read_gold(table: StoredTable) -> DataFrame:
-    """The rows that a gold job wrote to a table or an export, with their lists decoded."""
-    return table.read().select(GOLD_COLUMNS).withColumn(HEADLINES, decode_list(HEADLINES))
+    """The gold table, with its lists decoded."""
+    return decoded_gold(table.read())
 
 
 def load_gold(lake: Lake, gold: DataFrame, mode: str | None = None, tag: str | None = None) -> LoadReport:
@@ -44,9 +51,9 @@ def load_gold(lake: Lake, gold: DataFrame, mode: str | None = None, tag: str | N
     return write_rows(lake.gold, stored_form(gold), mode, tag)
 
 
-def export_gold(gold: DataFrame, target: StoredTable) -> Written:
-    """Write gold rows for outside use, in place of the previous export. :func:`read_gold` loses nothing."""
-    return target.replace(stored_form(gold))
+def export_gold(gold: DataFrame, path: str) -> Written:
+    """Write gold rows as CSV at ``path``, in place of the previous export. :func:`decoded_gold` loses nothing."""
+    return publish(stored_form(gold), path)
 
 
 def gold_from_raw(lake: Lake, window: DateWindow) -> DataFrame:
@@ -59,25 +66,40 @@ def gold_from_raw(lake: Lake, window: DateWindow) -> DataFrame:
 
 def require_gold(lake: Lake) -> DataFrame:
     """The stored gold rows, which an append cannot do without."""
-    stored = lake.gold.read()
+    stored = lake.gold.read(numbered=True)
     if stored.isEmpty():
         raise FileNotFoundError(f"The gold table {lake.gold.path} is empty; refresh it before appending")
     return stored
 
 
-def _is_labelled(table: StoredTable) -> bool:
-    """Whether the table is known to have one labelled row per key: a job here wrote it and no load was added."""
-    versions = table.versions.current()
-    return bool(versions) and versions[0].tag == _LABELLED and all(later.kind == UPSERT for later in versions[1:])
-
-
 def labelled_gold(lake: Lake) -> DataFrame:
     """The stored gold rows, after normalizing and labelling the table unless that is known to be done."""
-    if not _is_labelled(lake.gold):
-        load_gold(lake, relabel_gold(normalize_gold(require_gold(lake))), tag=_LABELLED)
+    if lake.gold.state().tag != _LABELLED:
+        load_gold(lake, relabel_gold(normalize_gold(lake.gold.read(numbered=True))), tag=_LABELLED)
     return lake.gold.read()
 
 
+def upsert_gold(lake: Lake, rows: DataFrame, step: Step | None = None, removed: DataFrame | None = None) -> LoadReport:
+    """Put rows with a close into the labelled table, drop other rows of ``removed`` keys, and correct the labels.
+
+    Only the partitions around those days are read, and only those with a changed row are rewritten.
+    """
+    rows = materialize(stored_form(rows), "new-gold")
+    touched = rows.select(*KEY, "close")
+    if removed is not None:
+        touched = touched.unionByName(removed.select(KEY), allowMissingColumns=True)
+    around = Neighbourhood(lake.gold, touched, ["close"])
+    others = around.rows().join(touched, KEY, "left_anti")
+    closes = others.selectExpr(*KEY, "close", f"struct({CHANGE_PCT}, {LABEL}) AS old", "date < last_touched AS earlier")
+    labels = label_bars(closes.unionByName(rows.select(*KEY, "close"), allowMissingColumns=True))
+    changed = labels.where(f"old IS NULL OR earlier AND old != struct({CHANGE_PCT}, {LABEL})")
+    unlabelled = rows.unionByName(others.select(GOLD_COLUMNS)).drop(CHANGE_PCT, LABEL)
+    changes = materialize(unlabelled.join(changed.select(*KEY, CHANGE_PCT, LABEL), KEY), "gold-changes")
+    lake.gold.upsert(changes, step, removed=removed)
+    around.settle()
+    return LoadReport.of(lake.gold, UPSERT, changes.count())
+
+
 def refresh_gold(lake: Lake, today: date, lookback_days: int = LOOKBACK_DAYS) -> LoadReport:
     """Replace the gold table by the look-back window of the raw files."""
     return load_gold(lake, gold_from_raw(lake, DateWindow.ending(today, lookback_days)), tag=_LABELLED)
@@ -87,12 +109,10 @@ def append_gold(lake: Lake, today: date, append: int = 1) -> LoadReport:
     """Upsert the last ``append`` days of the raw files into the gold table and bring all labels up to date.
 
     A table from elsewhere may have repeated keys or stale labels anywhere, so it is replaced whole. From then
-    on, an append gives the same result by rewriting only the table's tail.
+    on, an append gives the same result by rewriting only the partitions that it changes.
     """
     window = DateWindow.ending(today, append, "append")
-    stored = require_gold(lake)
-    new = materialize(gold_from_raw(lake, window), "new-gold")
-    if not _is_labelled(lake.gold):
-        return load_gold(lake, merge_gold(stored, new), tag=_LABELLED)
-    written = lake.gold.upsert(stored_form(merge_gold(gold_tail(stored, window.start), new)))
-    return LoadReport(lake.gold.path, UPSERT, written.rows)
+    stored, new = require_gold(lake), gold_from_raw(lake, window)
+    if lake.gold.state().tag == _LABELLED:
+        return upsert_gold(lake, new)
+    return load_gold(lake, merge_gold(stored, materialize(new, "new-gold")), tag=_LABELLED)

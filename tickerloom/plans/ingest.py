@@ -23,8 +23,8 @@ from tickerloom.parallel import side_by_side
 from tickerloom.plans import fetch, gold, raw_files
 from tickerloom.plans.warehouse import LoadReport
 from tickerloom.settings import LOOKBACK_DAYS, DateWindow
+from tickerloom.sources.formats import Written
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.store import Written
 from tickerloom.sources.tables import local_rows
 
 logger = logging.getLogger(__name__)
@@ -124,12 +124,12 @@ def ingest(
 
 
 def _record(lake: Lake, report: IngestReport) -> None:
-    """Add the place and the size of each output to the report ``ingest_runs``."""
+    """Add the place and the size of each output to the log ``ingest_runs``."""
     outputs = [("market", report.market.path, report.market.rows), ("news", report.news.path, report.news.rows)]
     if report.gold is not None:
         outputs.append(("gold", report.gold.table, report.gold.rows))
     lines = [(report.action, report.window.start, report.window.end, *output) for output in outputs]
-    lake.report("ingest_runs").append(local_rows(lake.spark, lines, _LOG_SCHEMA))
+    lake.log("ingest_runs").append(local_rows(lake.spark, lines, _LOG_SCHEMA))
 
 
 def _reload(lake: Lake, feeds: Feeds, window: DateWindow) -> IngestReport:

@@ -9,14 +9,25 @@ from pyspark.sql import DataFrame
 
 from tickerloom.ml.artifacts import load_forest
 from tickerloom.ml.forest import Forest
-from tickerloom.operators.requests import distinct_requests, latest_context, refusals, request_inputs, with_status
+from tickerloom.operators.features import features_of_all_bars
+from tickerloom.operators.gold import normalize_gold
+from tickerloom.operators.requests import (
+    distinct_requests,
+    latest_context,
+    refusals,
+    request_inputs,
+    with_context,
+    with_status,
+)
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.parallel import side_by_side
+from tickerloom.plans.features import read_feature_export
+from tickerloom.plans.warehouse import require_window
 from tickerloom.schemas import PREDICTED, PROBABILITY, SENTIMENT
 from tickerloom.settings import DateWindow
+from tickerloom.sources.formats import Written
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import materialize
-from tickerloom.sources.store import Written
 from tickerloom.sources.tables import local_rows
 
 logger = logging.getLogger(__name__)
@@ -39,31 +50,35 @@ class Predictor:
     lexicon: Lexicon
 
     @classmethod
-    def load(cls, lake: Lake, lexicon: Lexicon, today: date, model_path: str | None = None) -> Self:
-        """Fails if the model is missing or has no trees, or if the window holds no feature rows."""
-        forest = load_forest(lake.spark, model_path or lake.model_path())
-        context = require_context(lake.features.read(), DateWindow.ending(today))
-        return cls(forest, context, lexicon)
-
-    def answers(self, requests: DataFrame) -> DataFrame:
-        """The answers to those cleaned requests that are valid."""
-        scored = self.forest.score(request_inputs(requests, self.context, self.lexicon), "stored_ticker")
+    def load(
+        cls, lake: Lake, lexicon: Lexicon, today: date, model_path: str | None = None, features_path: str | None = None
+    ) -> Self:
+        """Fails if the model is missing or has no trees, or if the window holds no feature rows.
+
+        ``features_path`` names a CSV export to use in place of the lake's feature table.
+        """
+        forest, window = load_forest(lake.spark, model_path or lake.model_path()), DateWindow.ending(today)
+        features = read_feature_export(lake.spark, features_path) if features_path else lake.features.read(window)
+        return cls(forest, require_context(features, window), lexicon)
+
+    def check(self, requests: DataFrame) -> DataFrame:
+        """Cleaned requests with their status and context, joined once and stored."""
+        return materialize(with_context(requests, self.context), "requests")
+
+    def answers(self, checked: DataFrame) -> DataFrame:
+        """The answers to those checked requests that are valid."""
+        scored = self.forest.score(request_inputs(checked, self.lexicon), "stored_ticker")
         return scored.selectExpr(
             "request_id", "ticker", "source_date", "headline", f"{SENTIMENT} AS sentiment_score", PREDICTED, PROBABILITY
         )
 
-    def refusals(self, requests: DataFrame) -> DataFrame:
-        """The other cleaned requests, with the reason as their ``status``."""
-        return refusals(with_status(requests, self.context))
-
     def answer(self, ticker: str, headline: str) -> dict:
         """The answer to a single request. A refused one raises an error that names the reason."""
         schema = "request_id bigint, ticker string, headline string"
-        request = distinct_requests(local_rows(self.context.sparkSession, [(0, ticker, headline)], schema))
-        answer = self.answers(request).drop("request_id").first()
-        if answer is None:
-            raise ValueError(f"The request for {ticker!r} is refused: {self.refusals(request).first().status}")
-        return answer.asDict()
+        checked = self.check(distinct_requests(local_rows(self.context.sparkSession, [(0, ticker, headline)], schema)))
+        if refused := refusals(checked).first():
+            raise ValueError(f"The request for {ticker!r} is refused: {refused.status}")
+        return self.answers(checked).drop("request_id").first().asDict()
 
 
 @dataclass(frozen=True)
@@ -75,20 +90,38 @@ class PredictionReport:
 
 
 def predict(
-    lake: Lake, requests: DataFrame, lexicon: Lexicon, today: date, model_path: str | None = None
+    lake: Lake,
+    requests: DataFrame,
+    lexicon: Lexicon,
+    today: date,
+    model_path: str | None = None,
+    features_path: str | None = None,
 ) -> PredictionReport:
     """Answer every distinct request into ``lake.answers`` and set the refused ones aside."""
-    predictor = Predictor.load(lake, lexicon, today, model_path)
-    cleaned = distinct_requests(requests)
+    predictor = Predictor.load(lake, lexicon, today, model_path, features_path)
+    checked = predictor.check(distinct_requests(requests))
     writes = [
-        lambda: lake.answers.replace(predictor.answers(cleaned)),
-        lambda: lake.refused_requests.replace(predictor.refusals(cleaned)),
+        lambda: lake.answers.replace(predictor.answers(checked)),
+        lambda: lake.refused_requests.replace(refusals(checked)),
     ]
     answered, refused = side_by_side(lake.spark, writes)
     logger.info("Answered %d requests and refused %d", answered.rows, refused.rows)
     return PredictionReport(answered, refused)
 
 
+def forecast(lake: Lake, lexicon: Lexicon, today: date, model_path: str | None = None) -> Written:
+    """Forecast each ticker's coming move from its newest bar in the look-back window, into the table ``forecasts``.
+
+    That bar has no outcome yet, so it is not in the feature table, and its features are built from gold.
+    """
+    forest, window = load_forest(lake.spark, model_path or lake.model_path()), DateWindow.ending(today)
+    require_window(lake.gold, window)
+    features = features_of_all_bars(normalize_gold(lake.gold.read(numbered=True)), lexicon)
+    scored = forest.score(latest_context(features.rows, window), "stored_ticker")
+    columns = ["ticker", "stored_ticker", "source_date", "close", SENTIMENT, PREDICTED, PROBABILITY]
+    return lake.table("forecasts").replace(scored.select(columns))
+
+
 def validate_requests(lake: Lake, requests: DataFrame, context: DataFrame) -> DataFrame:
     """The status of every distinct request, without a model. Refused ones are set aside as well."""
     checked = materialize(with_status(distinct_requests(requests), context), "requests")

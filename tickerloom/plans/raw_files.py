@@ -3,17 +3,17 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickerloom.operators.market import clean_market, upsert_market
 from tickerloom.operators.market_audit import rejected_cells
 from tickerloom.operators.news import append_news, clean_news, compact_news
-from tickerloom.operators.panel import number_rows, present, require_columns
+from tickerloom.operators.panel import present, require_columns
 from tickerloom.schemas import BAR_VALUES
 from tickerloom.settings import DateWindow
-from tickerloom.sources.formats import FOREIGN_CSV
+from tickerloom.sources.formats import Written
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.store import StoredTable, Written
+from tickerloom.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -26,15 +26,6 @@ class CleaningReport:
     after: dict[str, int]
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A raw CSV file or folder from elsewhere, as text. Without a ``row_id``, its lines are numbered."""
-    rows = FOREIGN_CSV.read(spark, path)
-    if "row_id" in rows.columns:
-        return rows
-    placed = rows.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _line")
-    return number_rows(placed, ["_file", "_line"]).drop("_file", "_line")
-
-
 def read_raw(table: StoredTable) -> DataFrame:
     """A raw file that has to exist and to have a date column."""
     rows = table.read()

@@ -1,29 +1,34 @@
-"""File-to-file sentiment jobs. A source is a CSV file of a lake, or the path of one from elsewhere."""
+"""File-to-file sentiment jobs. A source is a CSV file or folder with a header; a target is a fixed address.
 
-from pyspark.sql import DataFrame, SparkSession
+``line_breaks`` says whether the source's cells may hold any. Without them, a large file is read by many tasks.
+"""
+
+from pyspark.sql import SparkSession
 
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.operators.tone import SCORE_COLUMN, daily_sentiment
 from tickerloom.schemas import KEY
-from tickerloom.sources.formats import FOREIGN_CSV
-from tickerloom.sources.store import StoredTable, Written
-
-
-def _read(spark: SparkSession, source: StoredTable | str) -> DataFrame:
-    return FOREIGN_CSV.read(spark, source) if isinstance(source, str) else source.read()
+from tickerloom.sources.exports import publish
+from tickerloom.sources.formats import Written
+from tickerloom.sources.outside import read_csv
 
 
 def score_news_file(
-    source: StoredTable | str,
-    target: StoredTable,
+    spark: SparkSession,
+    source: str,
+    target: str,
     lexicon: Lexicon,
     text_column: str = "headline",
     score_column: str = SCORE_COLUMN,
+    *,
+    line_breaks: bool = True,
 ) -> Written:
     """Copy a news file, every cell unchanged, with the sentiment of its text as one more column."""
-    return target.replace(lexicon.score(_read(target.spark, source), text_column, score_column))
+    return publish(lexicon.score(read_csv(spark, source, line_breaks), text_column, score_column), target)
 
 
-def aggregate_scored_file(source: StoredTable | str, target: StoredTable, score_column: str = SCORE_COLUMN) -> Written:
+def aggregate_scored_file(
+    spark: SparkSession, source: str, target: str, score_column: str = SCORE_COLUMN, *, line_breaks: bool = True
+) -> Written:
     """Turn a file of scored articles into one of mean sentiment, ordered by ticker and day."""
-    return target.replace(daily_sentiment(_read(target.spark, source), score_column).orderBy(KEY))
+    return publish(daily_sentiment(read_csv(spark, source, line_breaks), score_column).orderBy(KEY), target)

@@ -20,6 +20,8 @@ from tickerloom.plans.features import store_features
 from tickerloom.plans.warehouse import require_window
 from tickerloom.schemas import FEATURES, KEY, LABEL, PREDICTED, PROBABILITY
 from tickerloom.settings import LOOKBACK_DAYS, TRAIN_RATIO, DateWindow
+from tickerloom.sources.exports import publish
+from tickerloom.sources.formats import JSON
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.tables import local_rows
 
@@ -59,7 +61,13 @@ def join_splits(train: DataFrame, test: DataFrame, features: Sequence[str] = FEA
 
 
 def report_training(
-    lake: Lake, name: str, scored: DataFrame, model_path: str, feature_count: int, train_ratio: float | None = None
+    lake: Lake,
+    name: str,
+    scored: DataFrame,
+    model_path: str,
+    feature_count: int,
+    train_ratio: float | None = None,
+    metrics_path: str | None = None,
 ) -> TrainingReport:
     """Store the predictions for both splits, and the metrics of exactly these rows as JSON.
 
@@ -75,7 +83,8 @@ def report_training(
         train_ratio = train.n_rows / (train.n_rows + test.n_rows)
     scores = [{metric: split[metric] for metric in METRICS} for split in (train, test)]
     summary = (*scores, train.n_rows, test.n_rows, feature_count, train_ratio)
-    written = lake.report(f"{name}_metrics").replace(local_rows(lake.spark, [summary], _METRICS_SCHEMA))
+    metrics_path = metrics_path or lake.report_path(f"{name}_metrics")
+    written = publish(local_rows(lake.spark, [summary], _METRICS_SCHEMA), metrics_path, JSON)
     logger.info("The %s model's metrics are in %s: train %s, test %s", name, written.path, *scores)
     metrics = local_rows(lake.spark, [train, test], by_split.schema.simpleString()).withColumns(
         {"feature_count": F.lit(feature_count), "train_ratio": F.lit(train_ratio)}
@@ -89,6 +98,7 @@ def train_on_splits(
     test: DataFrame,
     *,
     model_path: str | None = None,
+    metrics_path: str | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
     features: Sequence[str] = FEATURES,
     train_ratio: float | None = None,
@@ -99,7 +109,7 @@ def train_on_splits(
     encoding = Encoding.fit(rows.where(IS_TRAIN), present(train, features))
     save_forest(model_path, fit_forest(rows.where(IS_TRAIN), encoding, settings), encoding, settings)
     scored = load_forest(lake.spark, model_path).score(rows)
-    return report_training(lake, "forest", scored, model_path, encoding.feature_count, train_ratio)
+    return report_training(lake, "forest", scored, model_path, encoding.feature_count, train_ratio, metrics_path)
 
 
 def train_on_features(
@@ -107,13 +117,15 @@ def train_on_features(
     features: DataFrame,
     *,
     model_path: str | None = None,
+    metrics_path: str | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
     train_ratio: float = TRAIN_RATIO,
 ) -> TrainingReport:
     """Split stored feature rows at random, with exact class proportions, and train on that split."""
     rows = stratified_split(features, train_ratio, settings.seed)
     train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
-    return train_on_splits(lake, train, test, model_path=model_path, settings=settings, train_ratio=train_ratio)
+    paths = {"model_path": model_path, "metrics_path": metrics_path}
+    return train_on_splits(lake, train, test, settings=settings, train_ratio=train_ratio, **paths)
 
 
 def train_model(
@@ -122,6 +134,7 @@ def train_model(
     today: date,
     *,
     model_path: str | None = None,
+    metrics_path: str | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     with_history: bool = False,
     settings: ForestSettings = DEFAULT_FOREST,
@@ -133,9 +146,9 @@ def train_model(
     """
     window = DateWindow.ending(today, lookback_days)
     in_window = require_window(lake.gold, window)
-    gold = lake.gold.read().where(F.col("date") <= today) if with_history else in_window
+    gold = lake.gold.read(numbered=True).where(F.col("date") <= today) if with_history else in_window
     store_features(lake, normalize_gold(gold), lexicon)
-    rows = lake.features.read().where(window.holds())
-    report = train_on_features(lake, rows, model_path=model_path, settings=settings, train_ratio=train_ratio)
+    paths = {"model_path": model_path, "metrics_path": metrics_path}
+    report = train_on_features(lake, lake.features.read(window), settings=settings, train_ratio=train_ratio, **paths)
     logger.info("Trained from %s by way of %s into %s", lake.gold.path, lake.features.path, report.model_path)
     return replace(report, features_path=lake.features.path, gold_table=lake.gold.path)

@@ -2,8 +2,9 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.parsing import read_day
 from tickerloom.schemas import KEY
@@ -13,7 +14,23 @@ from tickerloom.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
 
-TRUNCATE, APPEND = "truncate", "append"
+TRUNCATE, APPEND, UPSERT = "truncate", "append", "upsert"
+
+_DAILY_CONTENTS = """
+    WITH both_tables AS (
+        SELECT ticker, date, 1 AS gold_rows, int(target_up <=> 1) AS up_rows, int(target_up IS NULL) AS unlabelled_rows,
+               coalesce(json_array_length(headlines_list), 0) AS n_headlines, 0 AS feed_rows
+        FROM IDENTIFIER(:gold)
+        UNION ALL
+        SELECT ticker, date, 0, 0, 0, 0, 1 FROM IDENTIFIER(:feed)),
+    by_key AS (
+        SELECT ticker, date, sum(gold_rows) AS gold_rows, sum(up_rows) AS up_rows,
+               sum(unlabelled_rows) AS unlabelled_rows, sum(n_headlines) AS n_headlines, sum(feed_rows) AS feed_rows
+        FROM both_tables WHERE date IS NOT NULL GROUP BY ticker, date)
+    SELECT date, sum(gold_rows) AS gold_rows, sum(up_rows) AS up_rows, sum(unlabelled_rows) AS unlabelled_rows,
+           sum(n_headlines) AS n_headlines, sum(feed_rows) AS feed_rows,
+           sum(if(gold_rows > 0 AND ticker IS NOT NULL, feed_rows, 0)) AS matched_feed_rows
+    FROM by_key GROUP BY date"""
 
 
 @dataclass(frozen=True)
@@ -24,27 +41,32 @@ class LoadReport:
     mode: str
     rows: int
 
+    @classmethod
+    def of(cls, table: StoredTable, mode: str, rows: int) -> Self:
+        """A report that names the table as SQL does, or else by its path."""
+        return cls(table.view or table.path, mode, rows)
+
 
 def write_rows(table: StoredTable, rows: DataFrame, mode: str | None = None, tag: str | None = None) -> LoadReport:
     """Replace the table's rows (``truncate``, the default) or add to them (``append``)."""
     mode = (mode or TRUNCATE).strip().lower()
     if mode not in (TRUNCATE, APPEND):
         raise ValueError(f"The write mode must be {TRUNCATE} or {APPEND}, got {mode!r}")
-    written = table.append(rows, tag) if mode == APPEND else table.replace(rows, tag)
+    written = table.append(rows) if mode == APPEND else table.replace(rows, tag)
     logger.info("Loaded %d rows into %s in %s mode", written.rows, table.path, mode)
-    return LoadReport(table.path, mode, written.rows)
+    return LoadReport.of(table, mode, written.rows)
 
 
 def load_table(lake: Lake, name: str, rows: DataFrame, mode: str | None = None) -> LoadReport:
     """Load rows into the named table, which takes its columns from them. Only ``date`` is converted."""
     if "date" not in rows.columns:
         return write_rows(lake.table(name), rows, mode)
-    return write_rows(lake.table(name, sort_by=["date"]), rows.withColumn("date", read_day(rows)), mode)
+    return write_rows(lake.table(name, partitioning=lake.by_date), rows.withColumn("date", read_day(rows)), mode)
 
 
 def require_window(table: StoredTable, window: DateWindow) -> DataFrame:
-    """The table's rows inside the window, as stored. A window without rows is an error."""
-    rows = table.read().where(window.holds())
+    """The table's rows inside the window, as stored and in load order. A window without rows is an error."""
+    rows = table.read(window, numbered=True)
     if rows.isEmpty():
         raise FileNotFoundError(f"The table {table.path} has no rows from {window}")
     return rows
@@ -52,5 +74,9 @@ def require_window(table: StoredTable, window: DateWindow) -> DataFrame:
 
 def fetch_table(table: StoredTable, window: DateWindow | None = None) -> DataFrame:
     """The table's rows, all or those inside a window, ordered by ticker and date for delivery."""
-    rows = table.read()
-    return (rows if window is None else rows.where(window.holds())).orderBy(KEY)
+    return table.read(window).orderBy(KEY)
+
+
+def daily_contents(spark: SparkSession, gold_table: str, feed_table: str) -> DataFrame:
+    """Per date, what two tables hold, and how many feed rows have a gold row. They are read by name, in plain SQL."""
+    return spark.sql(_DAILY_CONTENTS, {"gold": gold_table, "feed": feed_table})

@@ -6,7 +6,7 @@ from tickerloom.operators import feature_stats
 from tickerloom.operators.features import build_features, carry_features, fill_report, unfilled_features
 from tickerloom.operators.quantiles import approximate_quartiles
 from tickerloom.operators.rolling import with_rolling_features
-from tickerloom.plans.features import store_features, update_features
+from tickerloom.plans.features import export_features, read_feature_export, store_features, update_features
 from tickerloom.plans.gold import append_gold
 from tickerloom.queries.inputs import APPEND_DAYS, APPEND_WINDOW, LOOKBACK_WINDOW, TODAY, Inputs
 from tickerloom.schemas import FEATURES, KEY, LABEL, RANGE_FEATURES, RETURN_FEATURES, TREND_FEATURES, VOLUME_FEATURES
@@ -40,6 +40,13 @@ def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.features.read()
 
 
+def features_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as read back from its CSV export, which a second export has replaced."""
+    features, path = gold_features(spark, data_dir), Inputs(spark, data_dir).lake().export_path("features")
+    export_features(features, path)
+    return read_feature_export(spark, export_features(features, path).path)
+
+
 def features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after it was brought up to date with a week's gold append."""
     inputs = Inputs(spark, data_dir)

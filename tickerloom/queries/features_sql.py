@@ -49,12 +49,16 @@ def _cells(rows: str, columns: list[str] = FEATURES) -> str:
     return f"SELECT ticker, date, unnest({columns}) AS feature, unnest([{values}]) AS value FROM ({rows})"
 
 
-def _feature_table(carried: str, medians_from: str = "FROM carried") -> str:
+def _filled(carried: str, medians_from: str = "FROM carried") -> str:
     fills = each("coalesce(@, (SELECT @ FROM medians), 0) AS @", [name for name in FEATURES if name != "day_of_week"])
     return f"""
         WITH carried AS MATERIALIZED ({carried}),
         medians AS MATERIALIZED (SELECT {each("median(@) AS @", FEATURES)} FROM ({medians_from}))
-        SELECT * REPLACE ({fills}) FROM carried WHERE next_close IS NOT NULL"""
+        SELECT * REPLACE ({fills}) FROM carried"""
+
+
+def _feature_table(carried: str, medians_from: str = "FROM carried") -> str:
+    return f"SELECT * FROM ({_filled(carried, medians_from)}) WHERE next_close IS NOT NULL"
 
 
 def _rolling_group(columns: list[str]) -> str:
@@ -68,6 +72,8 @@ VOLUME_RATIOS = _rolling_group(VOLUME_FEATURES)
 
 CARRIED_FEATURES = _carried(_unfilled(NORMALIZED_GOLD))
 
+FEATURES_OF_ALL_BARS = _filled(CARRIED_FEATURES)
+
 FEATURE_TABLE = _feature_table(CARRIED_FEATURES)
 
 UPDATED_FEATURE_TABLE = _feature_table(_carried(_unfilled(APPENDED_GOLD)), _carried(_unfilled(RELABELLED_GOLD)))

@@ -1,5 +1,7 @@
 """Queries that build, load, extend, export and check the gold table and other warehouse tables."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from tickerloom.operators.gold_audit import append_changes, distorted_labels, re
 from tickerloom.plans import gold, warehouse
 from tickerloom.plans.backfill import backfill_gold
 from tickerloom.queries.inputs import APPEND_DAYS, APPEND_WINDOW, LOOKBACK_WINDOW, TODAY, Inputs
-from tickerloom.schemas import KEY
+from tickerloom.schemas import KEY, LABEL
+from tickerloom.sources.lake import Lake
+
+FIRST_APPEND_DAY = date(2026, 3, 10)
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +47,15 @@ def gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_gold(lake.gold)
 
 
+def gold_append_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table after appends on two days in a row, beside each row's close and label after the first."""
+    lake = Inputs(spark, data_dir).lake("market", "news", "gold")
+    gold.append_gold(lake, FIRST_APPEND_DAY, 1)
+    before = lake.gold.read().selectExpr(*KEY, "close AS old_close", f"{LABEL} AS old_{LABEL}")
+    gold.append_gold(lake, FIRST_APPEND_DAY + timedelta(days=1), 3)
+    return gold.read_gold(lake.gold).join(before, ["date", "ticker"], "left")
+
+
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of appending the last week to gold one day at a time."""
     return backfill_gold(Inputs(spark, data_dir).lake("market", "news", "gold"), APPEND_WINDOW)
@@ -80,9 +94,8 @@ def gold_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold from all raw data, exported as CSV and read back."""
-    export = Inputs(spark, data_dir).lake().export("gold")
-    gold.export_gold(gold_build(spark, data_dir), export)
-    return gold.read_gold(export)
+    path = Inputs(spark, data_dir).lake().export_path("gold")
+    return gold.decoded_gold(gold.export_gold(gold_build(spark, data_dir), path).data)
 
 
 def gold_window_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +106,22 @@ def gold_window_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The look-back window of a table that took the tone feed in two loads: its past, then its last week."""
     inputs = Inputs(spark, data_dir)
-    lake, feed = inputs.lake(), inputs.table("tone_feed")
+    lake = inputs.lake()
+    _load_tone_feed(inputs, lake)
+    return warehouse.fetch_table(lake.table("tone_feed"), LOOKBACK_WINDOW)
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL finds per day, by their names alone, in gold and in the tone feed after loads and an append."""
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake("market", "news", dataset="tickerloom_scratch")
+    gold.load_gold(lake, relabel_gold(inputs.gold()), warehouse.TRUNCATE)
+    appended = gold.append_gold(lake, TODAY, APPEND_DAYS)
+    return warehouse.daily_contents(spark, appended.table, _load_tone_feed(inputs, lake).table)
+
+
+def _load_tone_feed(inputs: Inputs, lake: Lake) -> warehouse.LoadReport:
+    feed = inputs.table("tone_feed")
     is_recent = F.coalesce(read_day(feed) >= APPEND_WINDOW.start, F.lit(False))
     warehouse.load_table(lake, "tone_feed", feed.where(~is_recent), warehouse.TRUNCATE)
-    warehouse.load_table(lake, "tone_feed", feed.where(is_recent), warehouse.APPEND)
-    return warehouse.fetch_table(lake.table("tone_feed"), LOOKBACK_WINDOW)
+    return warehouse.load_table(lake, "tone_feed", feed.where(is_recent), warehouse.APPEND)

@@ -127,3 +127,31 @@ BACKFILL_LOG = f"""
     LEFT JOIN (SELECT * REPLACE (run_date + 1 AS run_date) FROM states) AS earlier USING (run_date, ticker, date)
     LEFT JOIN new USING (ticker, date)
     WHERE run_date >= {APPEND_START} GROUP BY run_date"""
+
+_AFTER_FIRST_APPEND = upserted_gold(f"SELECT * FROM ({BUILT_GOLD}) WHERE date = DATE '2026-03-10'")
+
+_SECOND_APPEND = f"""
+    WITH new AS (SELECT date, ticker, headlines_list, {VALUES} FROM ({BUILT_GOLD})
+                 WHERE date BETWEEN DATE '2026-03-09' AND DATE '2026-03-11')
+    SELECT * FROM new
+    UNION ALL SELECT date, ticker, headlines_list, {VALUES} FROM first_run ANTI JOIN new USING (ticker, date)"""
+
+TWICE_APPENDED_GOLD = f"""
+    WITH first_run AS MATERIALIZED ({_AFTER_FIRST_APPEND})
+    SELECT second_run.*, first_run.close AS old_close, first_run.target_up AS old_target_up
+    FROM ({labelled(_SECOND_APPEND)}) AS second_run LEFT JOIN first_run USING (ticker, date)"""
+
+DAILY_WAREHOUSE_CONTENTS = f"""
+    WITH gold AS MATERIALIZED ({APPENDED_GOLD}),
+    of_gold AS (
+        SELECT date, count(*) AS gold_rows, count(*) FILTER (target_up = 1) AS up_rows,
+               count(*) FILTER (target_up IS NULL) AS unlabelled_rows,
+               CAST(sum(len(headlines_list)) AS BIGINT) AS n_headlines
+        FROM gold GROUP BY date),
+    of_feed AS (
+        SELECT date, count(*) AS feed_rows, count(gold.close) AS matched_feed_rows
+        FROM (SELECT ticker, {day_as_written("date")} AS date FROM tone_feed) LEFT JOIN gold USING (ticker, date)
+        WHERE date IS NOT NULL GROUP BY date)
+    SELECT date, {each("coalesce(@, 0) AS @", ["gold_rows", "up_rows", "unlabelled_rows", "n_headlines"])},
+           {each("coalesce(@, 0) AS @", ["feed_rows", "matched_feed_rows"])}
+    FROM of_gold FULL JOIN of_feed USING (date)"""

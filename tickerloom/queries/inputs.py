@@ -40,14 +40,14 @@ class Inputs:
         """An input table as a stream."""
         return stream_table(self.spark, self.data_dir, name)
 
-    def lake(self, *adopted: str) -> Lake:
+    def lake(self, *adopted: str, dataset: str | None = None) -> Lake:
         """A new scratch lake whose named tables (``market``, ``news``, ``gold``) start from the inputs, if any."""
         initial = {
             name: self.table(source)
             for name, source in _STARTING_STATES.items()
             if name in adopted and files.exists(self.spark, table_path(self.data_dir, source))
         }
-        return Lake(self.spark, scratch_folder(self.spark, "lake"), **initial)
+        return Lake(self.spark, scratch_folder(self.spark, "lake"), dataset=dataset, **initial)
 
     def feeds(self, with_watchlist: bool = False) -> Feeds:
         """The vendors' responses."""

@@ -34,6 +34,11 @@ def forest_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.top_picks(_scored_history(spark, data_dir))
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, what holding the model's up calls would have earned, against holding every ticker."""
+    return monitoring.strategy_returns(_scored_history(spark, data_dir), Inputs(spark, data_dir).gold())
+
+
 def forest_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the model relies on each feature."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,7 @@
 """The results of the model monitoring queries, stated in DuckDB SQL."""
 
 from tickerloom.queries.features_sql import FEATURE_TABLE
+from tickerloom.queries.gold_sql import NORMALIZED_GOLD
 from tickerloom.queries.inputs_sql import trim
 from tickerloom.queries.news_sql import CLEAN_NEWS
 from tickerloom.queries.prediction_sql import LATEST_FEATURES, predicted
@@ -35,6 +36,19 @@ TOP_PICKS = f"""
            ticker, predicted_probability_up, target_up, (next_close - close) / nullif(close, 0) * 100 AS realized_pct
     FROM ({_SCORED_HISTORY}) QUALIFY pick <= 10"""
 
+STRATEGY_RETURNS = f"""
+    WITH daily AS (
+        SELECT date, count(*) AS n_tickers, count(*) FILTER (predicted_target_up = 1) AS n_held,
+               coalesce(avg(next_close / bar.close - 1) FILTER (predicted_target_up = 1), 0) AS strategy_return,
+               avg(next_close / bar.close - 1) AS market_return
+        FROM ({_SCORED_HISTORY}) JOIN ({NORMALIZED_GOLD}) AS bar USING (ticker, date)
+        WHERE bar.close > 0 AND next_close > 0 GROUP BY date),
+    grown AS (
+        SELECT *, product(1 + strategy_return) OVER (ORDER BY date) AS strategy_value,
+               product(1 + market_return) OVER (ORDER BY date) AS market_value
+        FROM daily)
+    SELECT *, 1 - strategy_value / greatest(1, max(strategy_value) OVER (ORDER BY date)) AS drawdown FROM grown"""
+
 _PAIRS = f"""
     SELECT * FROM (
         SELECT DISTINCT upper({trim("ticker")}) AS ticker, {trim("headline")} AS headline FROM ({CLEAN_NEWS}))

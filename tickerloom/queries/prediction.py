@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.features import labelled_days
-from tickerloom.operators.requests import distinct_requests, latest_context, replay_inputs, request_inputs
+from tickerloom.operators.requests import distinct_requests, latest_context, replay_inputs, request_inputs, with_context
 from tickerloom.plans import prediction
 from tickerloom.plans.daily import run_daily
 from tickerloom.plans.features import store_features
@@ -29,7 +29,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lexicon = inputs.lexicon()
     context = latest_context(inputs.features(lexicon).rows, LOOKBACK_WINDOW)
-    rows = request_inputs(distinct_requests(inputs.table("scoring_requests")), context, lexicon)
+    rows = request_inputs(with_context(distinct_requests(inputs.table("scoring_requests")), context), lexicon)
     return rows.select("request_id", "ticker", "stored_ticker", "source_date", "headline", *FEATURES)
 
 
@@ -42,6 +42,12 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.answers.read()
 
 
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's forecast for each ticker from its newest bar, whose outcome is still unknown."""
+    inputs = Inputs(spark, data_dir)
+    return prediction.forecast(inputs.lake("gold"), inputs.lexicon(), TODAY, inputs.forest_path()).data
+
+
 def train_then_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of a model that is first trained and saved, and then loaded from its files."""
     inputs = Inputs(spark, data_dir)

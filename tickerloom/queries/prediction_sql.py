@@ -1,6 +1,6 @@
 """The results of the prediction queries that use the deployed model or none, stated in DuckDB SQL."""
 
-from tickerloom.queries.features_sql import FEATURE_LIST, FEATURE_TABLE
+from tickerloom.queries.features_sql import FEATURE_LIST, FEATURE_TABLE, FEATURES_OF_ALL_BARS
 from tickerloom.queries.inputs_sql import END, LOOKBACK_START, each, market_date, trim
 from tickerloom.queries.sentiment_sql import scored
 from tickerloom.schemas import FEATURES
@@ -41,6 +41,18 @@ LATEST_FEATURES = f"""
     SELECT * EXCLUDE (target_up) FROM ({_CONTEXTS}) WHERE source_date BETWEEN {LOOKBACK_START} AND {END}
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY source_date DESC, stored_ticker) = 1"""
 
+_NEWEST_BARS = f"""
+    SELECT * FROM (
+        SELECT upper({trim("ticker")}) AS ticker, ticker AS stored_ticker, date AS source_date, {FEATURE_LIST}
+        FROM ({FEATURES_OF_ALL_BARS}))
+    WHERE ticker <> '' AND source_date BETWEEN {LOOKBACK_START} AND {END}
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY source_date DESC, stored_ticker) = 1"""
+
+NEXT_DAY_FORECASTS = f"""
+    SELECT ticker, stored_ticker, source_date, close, avg_sentiment_headlines,
+           predicted_target_up, predicted_probability_up
+    FROM ({predicted(_NEWEST_BARS, "stored_ticker")})"""
+
 _DELIVERIES = f"""
     SELECT request_id, received_at, nullif(upper({trim("ticker")}), '') AS ticker,
            nullif({trim("headline")}, '') AS headline

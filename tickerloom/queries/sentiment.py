@@ -1,5 +1,7 @@
 """Queries that score headlines, or bring outside scores and market rows together."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import feature_stats, sentiment, tone
@@ -7,29 +9,38 @@ from tickerloom.operators.gold import gold_days
 from tickerloom.operators.market import clean_market
 from tickerloom.operators.news import clean_news
 from tickerloom.operators.news_audit import carry_to_next_session
+from tickerloom.plans import publish as publishing
 from tickerloom.plans.sentiment_files import aggregate_scored_file, score_news_file
-from tickerloom.queries.inputs import Inputs
+from tickerloom.queries.inputs import TODAY, Inputs
 from tickerloom.schemas import KEY, SENTIMENT
+from tickerloom.sources.exports import publish
 
 
 def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw news, taken through a CSV file, with the sentiment of every headline."""
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake()
-    lake.news.replace(inputs.table("news_raw"))
-    scored = lake.export("scored_news")
-    score_news_file(lake.news, scored, inputs.lexicon())
-    return scored.read()
+    news = publish(inputs.table("news_raw"), lake.export_path("news"))
+    scored = score_news_file(spark, news.path, lake.export_path("scored_news"), inputs.lexicon())
+    return scored.data.withColumn("row_id", scored.data["row_id"].cast("bigint"))
 
 
 def daily_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside service's scores, taken through a CSV file, as a mean per ticker and day."""
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake()
-    feed, daily = lake.export("tone_feed"), lake.export("daily_tone")
-    feed.replace(inputs.table("tone_feed"))
-    aggregate_scored_file(feed, daily, score_column="tone")
-    return daily.read()
+    feed = publish(inputs.table("tone_feed"), lake.export_path("tone_feed"))
+    return aggregate_scored_file(spark, feed.path, lake.export_path("daily_tone"), score_column="tone").data
+
+
+def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and day, what a reader finds in the three published files after runs on two days in a row."""
+    inputs = Inputs(spark, data_dir)
+    lake, lexicon = inputs.lake("market", "news"), inputs.lexicon()
+    paths = [lake.export_path(name) for name in ("gold", "scored_news", "daily_sentiment")]
+    for day in (TODAY - timedelta(days=1), TODAY):
+        found = publishing.publish_outputs(lake, lexicon, day, *paths)
+    return publishing.reconcile(found)
 
 
 def tone_merge(spark: SparkSession, data_dir: str) -> DataFrame:

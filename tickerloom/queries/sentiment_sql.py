@@ -1,6 +1,6 @@
 """The results of the sentiment queries, stated in DuckDB SQL."""
 
-from tickerloom.queries.gold_sql import BUILT_GOLD, NORMALIZED_GOLD, RELABELLED_GOLD
+from tickerloom.queries.gold_sql import BUILT_GOLD, NORMALIZED_GOLD, REFRESHED_GOLD, RELABELLED_GOLD
 from tickerloom.queries.inputs_sql import SPACE, day_as_written, number
 from tickerloom.queries.market_sql import CLEAN_MARKET
 from tickerloom.queries.news_sql import CLEAN_NEWS, DAILY_HEADLINES
@@ -55,6 +55,15 @@ DAILY_TONE = f"""
     SELECT ticker, date, avg(tone) AS daily_avg_sentiment, count(*) AS n_scores
     FROM ({_TYPED_TONE}) WHERE ticker IS NOT NULL AND date IS NOT NULL AND tone IS NOT NULL GROUP BY ALL"""
 
+PUBLISHED_OUTPUTS = f"""
+    WITH articles AS (
+        SELECT ticker, date, count(*) AS n_articles, avg(sentiment_compound) AS daily_avg_sentiment
+        FROM (SELECT * REPLACE ({day_as_written("date")} AS date) FROM ({SCORED_NEWS}))
+        WHERE ticker IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+    SELECT ticker, date, CAST(close IS NOT NULL AS BIGINT) AS gold_rows, coalesce(n_articles, 0) AS scored_rows,
+           CAST(n_articles IS NOT NULL AS BIGINT) AS daily_rows, close, target_up, daily_avg_sentiment
+    FROM ({REFRESHED_GOLD}) FULL JOIN articles USING (ticker, date)"""
+
 MARKET_WITH_TONE = f"""
     SELECT m.row_id AS market_row_id, t.row_id AS tone_row_id, m.ticker, m.date, close,
            coalesce(tone, 0) AS tone, coalesce(relevance, 0) AS relevance

@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.ml import encoding, metrics
 from tickerloom.ml.split import IS_TEST, IS_TRAIN, split_by_date, stable_split, stratified_split
 from tickerloom.operators.features import labelled_days
 from tickerloom.plans import experiments, training
+from tickerloom.plans.promotion import compare_with_deployed
 from tickerloom.queries.inputs import LOOKBACK_WINDOW, TODAY, Inputs
 from tickerloom.schemas import KEY, LABEL, PREDICTED, PROBABILITY
 from tickerloom.sources.scratch import materialize
@@ -59,6 +61,16 @@ def train_from_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_on_splits(inputs.lake(), *_train_and_test(inputs)).predictions
 
 
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows as the deployed forest and a fresh one see them, and whether the fresh one should replace it."""
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake()
+    paths = inputs.forest_path(), lake.model_path("candidate"), lake.report_path("candidate_metrics")
+    found = compare_with_deployed(lake, *_train_and_test(inputs), *paths)
+    areas = {f"{model}_roc_area": F.lit(scores["roc_area"]).cast("double") for model, scores in found.metrics.items()}
+    return found.probabilities.withColumns({**areas, "promote": F.lit(found.promote)})
+
+
 def train_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's rows as predicted by forests that were retrained at the start of each month."""
     inputs = Inputs(spark, data_dir)

@@ -17,6 +17,8 @@ SEED = 11
 # Computed values closer to zero than this are floating-point noise and count as zero.
 EPSILON = 1e-9
 
+_EPOCH = date(1970, 1, 1)
+
 
 def market_today() -> date:
     """The current calendar day at the exchange."""
@@ -45,6 +47,10 @@ class DateWindow:
         """Every day of the window, oldest first."""
         return [self.start + timedelta(days=step) for step in range(len(self))]
 
+    def epoch_days(self) -> tuple[int, int]:
+        """Both ends, counted in days from 1970-01-01."""
+        return (self.start - _EPOCH).days, (self.end - _EPOCH).days
+
     def __len__(self) -> int:
         return (self.end - self.start).days + 1
 

@@ -27,7 +27,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths cross to Python as one text, "{folder/a,folder/b}", and not with several calls each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    if not paths:
+        return []
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
 
 
 def usage(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -1,12 +1,14 @@
 """The file formats of stored tables, with the options under which every value survives being read back."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom.sources import files
+from tickerloom.sources.views import quoted
 
 
 @dataclass(frozen=True)
@@ -23,10 +25,37 @@ class FileFormat:
             raise FileNotFoundError(f"No {self.name} data at {path}")
         return spark.read.load(path, self.name, schema, **self.read_options)
 
-    def write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Add data files to a folder, followed by a ``_SUCCESS`` marker once all of them are complete."""
         options = {**self.write_options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.save(folder, self.name, "append", **options)
+        rows.write.save(folder, self.name, "append", list(partition_by) or None, **options)
+
+
+@dataclass(frozen=True, repr=False)
+class Written:
+    """Where a write went, and what it takes to read it back."""
+
+    path: str
+    spark: SparkSession
+    file_format: FileFormat
+    schema: StructType
+
+    @cached_property
+    def data(self) -> DataFrame:
+        """The rows as read back."""
+        return self.file_format.read(self.spark, self.path, self.schema).select(*map(quoted, self.schema.names))
+
+    @cached_property
+    def rows(self) -> int:
+        """The number of rows written, counted when first asked for.
+
+        An ``Observation`` would count for free, but in Spark 4.1 it leaves the session unable to ship freshly
+        fitted MLlib models to the executors.
+        """
+        return self.data.count()
+
+    def __repr__(self) -> str:
+        return f"Written(path={self.path!r}, rows={self.rows})"
 
 
 # RFC 4180 quoting. A fixed line separator keeps the parser from rewriting line breaks inside quotes.
@@ -56,5 +85,8 @@ JSON = FileFormat("json")
 # A file with line breaks inside cells is read by a single task, so files are kept short.
 CSV = FileFormat("csv", {**_CSV_DIALECT, "maxRecordsPerFile": "2000000"}, _CSV_READING)
 
-# Files written by other programs may end their lines either way.
-FOREIGN_CSV = FileFormat("csv", read_options={k: v for k, v in _CSV_READING.items() if k != "lineSep"})
+
+def foreign_csv(line_breaks: bool) -> FileFormat:
+    """CSV from other programs, whose lines may end either way. Only without line breaks in cells can files split."""
+    options = {name: value for name, value in _CSV_READING.items() if name != "lineSep"}
+    return FileFormat("csv", read_options={**options, "multiLine": str(line_breaks).lower()})

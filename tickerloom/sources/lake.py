@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import KEY
 from tickerloom.sources.formats import CSV, JSON
-from tickerloom.sources.store import StoredTable
+from tickerloom.sources.store import BY_DATE, Partitioning, StoredTable
+
+PARTITION_DAYS = 7
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+)*")
 
@@ -16,6 +18,9 @@ class Lake:
 
     ``market``, ``news`` and ``gold`` adopt existing data as the starting state of those tables. It is only
     ever read: the first job that changes such a table writes the new state below ``root``.
+
+    Dated tables have a partition for every ``partition_days`` days, which is the least that a change rewrites.
+    With a ``dataset``, SQL finds each warehouse table as ``dataset.name``.
     """
 
     def __init__(
@@ -26,13 +31,18 @@ class Lake:
         market: DataFrame | None = None,
         news: DataFrame | None = None,
         gold: DataFrame | None = None,
+        partition_days: int = PARTITION_DAYS,
+        dataset: str | None = None,
+        gold_name: str = "gold",
     ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.dataset = dataset
+        self.by_date = Partitioning(BY_DATE, partition_days)
         self.market = StoredTable(spark, f"{self.root}/raw/market", CSV, initial=market)
         self.news = StoredTable(spark, f"{self.root}/raw/news", CSV, initial=news)
-        self.gold = self.table("gold", key=KEY, sort_by=["date"], numbered=True, initial=gold)
-        self.features = self.table("features", key=KEY, sort_by=["date"])
+        self.gold = self.panel(gold_name, initial=gold)
+        self.features = self.panel("features")
         self.feature_medians = self.table("feature_medians")
         self.answers = self.table("answers")
         self.refused_requests = self.quarantine("requests")
@@ -41,19 +51,28 @@ class Lake:
         """A warehouse table. ``layout`` holds the keyword arguments of :class:`StoredTable`."""
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"A table name consists of words joined by dots, got {name!r}")
-        return StoredTable(self.spark, f"{self.root}/warehouse/{name}", **layout)
+        view = f"{self.dataset}.{name.replace('.', '_')}" if self.dataset else None
+        return StoredTable(self.spark, f"{self.root}/warehouse/{name}", view=view, **layout)
 
-    def quarantine(self, name: str) -> StoredTable:
+    def panel(self, name: str, **layout) -> StoredTable:
+        """A warehouse table with one row per ticker and day, partitioned by date."""
+        return self.table(name, key=KEY, partitioning=self.by_date, **layout)
+
+    def quarantine(self, name: str, **layout) -> StoredTable:
         """A table of input that a job set aside."""
-        return StoredTable(self.spark, f"{self.root}/quarantine/{name}")
+        return StoredTable(self.spark, f"{self.root}/quarantine/{name}", **layout)
+
+    def log(self, name: str) -> StoredTable:
+        """A JSON table to which every run adds its lines."""
+        return StoredTable(self.spark, f"{self.root}/logs/{name}", JSON)
 
-    def export(self, name: str) -> StoredTable:
-        """A CSV folder for use outside Spark."""
-        return StoredTable(self.spark, f"{self.root}/exports/{name}", CSV)
+    def export_path(self, name: str) -> str:
+        """The default address of a CSV folder for use outside Spark."""
+        return f"{self.root}/exports/{name}"
 
-    def report(self, name: str) -> StoredTable:
-        """A JSON report on a run."""
-        return StoredTable(self.spark, f"{self.root}/reports/{name}", JSON)
+    def report_path(self, name: str) -> str:
+        """The default address of the JSON report on a job's latest run."""
+        return f"{self.root}/reports/{name}"
 
     def model_path(self, name: str = "forest") -> str:
         """Where a model is saved."""

@@ -1,60 +1,66 @@
-"""A stored table: a folder of Spark writes that is replaced, appended to or upserted all at once."""
+"""A stored table: Spark's partitioned files, changed all at once by writing the changed partitions anew."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.settings import DateWindow
 from tickerloom.sources import files
-from tickerloom.sources.formats import PARQUET, FileFormat
-from tickerloom.sources.versions import APPEND, FULL, UPSERT, Version, Versions
+from tickerloom.sources.formats import PARQUET, FileFormat, Written
+from tickerloom.sources.versions import VERSION, Versions
+from tickerloom.sources.views import replace_view
 
-# A table is rewritten as one folder once reading it takes more folders than this.
-MAX_FOLDERS = 32
+PART = "_part"
+BY_DATE = "unix_date(date)"
 
 # A derived ``row_id`` is the write's number followed by the row's place in its file. It starts high, so
 # that it also comes after the ids of adopted data.
-_FIRST_ROW_ID = 1 << 62
-_ROW_INDEX_BITS = 35
+_DERIVED_ROW_ID = f"{1 << 62} + shiftleft({VERSION}, 35) + _metadata.row_index"
 
 
-@dataclass(frozen=True, repr=False)
-class Written:
-    """Where a write went, and its ``data`` as read back from there."""
+class Partitioning(NamedTuple):
+    """A partition holds ``width`` consecutive values of an integer SQL expression. Null counts as 0."""
 
-    path: str
-    data: DataFrame
+    value: str
+    width: int
 
-    @cached_property
-    def rows(self) -> int:
-        """The number of rows written, counted when first asked for.
+    def column(self) -> Column:
+        """The number of a row's partition."""
+        return F.expr(f"coalesce(({self.value}) DIV {self.width}, 0)")
 
-        An ``Observation`` would count for free, but in Spark 4.1 it leaves the session unable to ship freshly
-        fitted MLlib models to the executors.
-        """
-        return self.data.count()
 
-    def __repr__(self) -> str:
-        return f"Written(path={self.path!r}, rows={self.rows})"
+class Step(NamedTuple):
+    """A unit of work that must change a table only once, such as a micro-batch. A job's steps count upwards."""
+
+    job: str
+    number: int = 0
+    run: str = ""
+
 
+@dataclass(frozen=True)
+class TableState:
+    """Per partition, the versions that hold its rows; the ``tag`` of the last load; each job's last step."""
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    version: int = 0
+    columns: dict[str, dict] = field(default_factory=dict)
+    partitioning: Sequence | None = None
+    parts: dict[str, list[int]] = field(default_factory=dict)
+    tag: str | None = None
+    steps: dict[str, Sequence] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table whose readers see the state before a write or the state after it, never a mix.
 
-    ``key`` identifies a row for upserts. ``sort_by`` orders the rows of each file, so that filters on those
-    columns skip Parquet row groups and pages. A ``numbered`` table is read with a ``row_id`` that is higher
-    for rows loaded later. ``initial`` is data that already exists elsewhere: the table builds on that until
-    it is first replaced, which adopts a large data set without copying it.
+    ``key`` identifies a row for upserts. ``partitioning`` applies from the next :meth:`replace` on. ``initial`` is
+    data that already exists elsewhere and stands for the table until its first write. A ``view`` is an SQL name
+    that shows the current rows after every write.
     """
 
     def __init__(
@@ -64,97 +70,168 @@ class StoredTable:
         file_format: FileFormat = PARQUET,
         *,
         key: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        numbered: bool = False,
+        partitioning: Partitioning | None = None,
         initial: DataFrame | None = None,
+        view: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.key = list(key)
-        self.sort_by = list(sort_by)
-        self.numbered = numbered
+        self.partitioning = partitioning
         self.initial = initial
-        self.versions = Versions(spark, path)
+        self.view = view
+        self.versions = Versions(spark, path, "_state.json")
+
+    def state(self) -> TableState:
+        """What the last finished write left. Before any, its ``version`` is 0."""
+        latest = self.versions.latest()
+        return TableState(**latest[1]) if latest else TableState(partitioning=self.partitioning)
 
     def exists(self) -> bool:
         """Whether there is anything to read, be it zero rows."""
-        return self.initial is not None or bool(self.versions.current())
-
-    def has(self, tag: str) -> bool:
-        """Whether the write with this tag has finished, so that a restarted job must not repeat it."""
-        return self.versions.tagged(tag) is not None
-
-    def read_tagged(self, tag: str) -> DataFrame:
-        """The rows of one finished write alone."""
-        version = self.versions.tagged(tag)
-        if version is None:
-            raise FileNotFoundError(f"No write tagged {tag} is stored at {self.path}")
-        return self._read_folder(version)
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        versions = self.versions.current()
-        loads = [self._read_folder(version) for version in versions if version.kind != UPSERT]
-        if self.initial is not None and not (versions and versions[0].kind == FULL):
-            loads.insert(0, self.initial)
-        patches = [
-            self._read_folder(version).withColumn("_version", F.lit(version.number))
-            for version in versions
-            if version.kind == UPSERT
-        ]
-        if not loads:
-            raise FileNotFoundError(f"Nothing is stored at {self.path}")
-        return self._patched(_union(loads), _union(patches)) if patches else _union(loads)
+        return self.initial is not None or self.state().version > 0
+
+    def has(self, step: Step) -> bool:
+        """Whether the step has reached the table, so that a restarted job must not repeat it."""
+        number, run = self.state().steps.get(step.job, (-1, step.run))
+        if run != step.run:
+            raise ValueError(f"{self.path} was fed by another run of {step.job}; go on from that run's checkpoint")
+        return step.number <= number
+
+    def read(self, window: DateWindow | None = None, *, numbered: bool = False) -> DataFrame:
+        """The rows as they are now, all or those whose ``date`` is in a window; later writes do not change them.
+
+        ``numbered`` rows have a ``row_id`` that is higher for rows loaded later.
+        """
+        state = self.state()
+        if not state.version:
+            if self.initial is None:
+                raise FileNotFoundError(f"Nothing is stored at {self.path}")
+            return self.initial if window is None else self.initial.where(window.holds())
+        rows = self._scan(state, state.parts) if window is None else self._scan_window(state, window)
+        if numbered:
+            own_id = F.col("row_id") if "row_id" in state.columns else F.lit(None)
+            rows = rows.withColumn("row_id", F.coalesce(own_id, F.expr(_DERIVED_ROW_ID)))
+        return rows.drop(VERSION, PART)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions into which ``rows`` fall."""
+        state = self.state()
+        return self._scan(state, _parts_of(rows, state)).drop(VERSION, PART)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Written:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, FULL, tag)
+        """Make ``rows`` the whole table. The ``tag`` says what is known of them, until rows are loaded again."""
+        return self._write(rows, TableState(partitioning=self.partitioning, steps=self.state().steps), tag=tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Written:
+    def append(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Add ``rows`` to the table, whatever their keys."""
-        versions = self.versions.current()
-        if len(versions) >= MAX_FOLDERS or any(version.kind == UPSERT for version in versions):
-            self._compact()
-        return self._write(rows, APPEND, tag)
+        return self._write(rows, self._own_state(), step=step)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None, *, removed: DataFrame | None = None) -> Written:
-        """Insert or replace ``rows``, one per key, and drop the rows of the ``removed`` keys.
+    def upsert(self, rows: DataFrame, step: Step | None = None, *, removed: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, one per key, and drop the rows of the ``removed`` keys."""
+        keys = rows.select(self.key) if removed is None else rows.select(self.key).union(removed.select(self.key))
+        self.merge(rows, lambda stored: stored.join(keys, self.key, "left_anti").unionByName(rows), step, keys)
 
-        Only the changes are written, so the cost follows their number and not the size of the table.
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        step: Step | None = None,
+        touched: DataFrame | None = None,
+    ) -> None:
+        """Rewrite the partitions of ``rows``, or of ``touched``, as ``combine`` of their stored rows.
+
+        All other partitions stay where they are. A table that does not exist yet becomes ``rows``.
         """
-        if not self.key:
-            raise ValueError(f"The table at {self.path} has no key to upsert by")
-        if not self.exists():
-            return self.replace(rows, tag)
-        if len(self.versions.current()) >= MAX_FOLDERS:
-            self._compact()
-        changes = [rows.withColumn("_removed", F.lit(False))]
-        if removed is not None:
-            changes.append(removed.select(*self.key, F.lit(True).alias("_removed")))
-        return self._write(_union(changes), UPSERT, tag)
-
-    def _compact(self) -> None:
-        self.replace(self.read())
-
-    def _patched(self, rows: DataFrame, patches: DataFrame) -> DataFrame:
-        values = [column for column in patches.columns if column not in (*self.key, "_version")]
-        latest = patches.groupBy(self.key).agg(F.max_by(F.struct(*values), "_version").alias("row"))
-        kept = latest.select(*self.key, "row.*").where("NOT _removed").drop("_removed")
-        return _union([rows.join(patches, self.key, "left_anti").select(rows.columns), kept])
-
-    def _read_folder(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{version.path}/_schema.json")))
-        rows = self.file_format.read(self.spark, version.path, schema)
-        if self.numbered and "row_id" not in schema.names:
-            first_id = _FIRST_ROW_ID + (version.number << _ROW_INDEX_BITS)
-            return rows.withColumn("row_id", F.col("_metadata.row_index") + first_id)
-        return rows
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> Written:
-        folder = self.versions.next_folder(kind, tag)
-        files.create_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        self.file_format.write(rows, folder)
-        return Written(folder, self.file_format.read(self.spark, folder, rows.schema))
+        state = self._own_state()
+        parts = _parts_of(rows if touched is None else touched, state) if state.version else []
+        if state.version:
+            rows = combine(self._scan(state, parts).drop(VERSION, PART)).select(*state.columns)
+        self._write(rows, state, dropped=parts, tag=state.tag, step=step)
+
+    def show_in_sql(self) -> None:
+        """Point the ``view`` at the current rows, as a new session without a lasting catalog has to."""
+        state = self.state()
+        replace_view(self.spark, self.view, _schema(state), self._folders(state, state.parts), self.path)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a restart needs any more, for a retention policy to remove."""
+        state = self.state()
+        needed, in_use = set(self._folders(state, state.parts)), set().union(*state.parts.values())
+        folders = []
+        for number in self.versions.started():
+            if number in in_use:
+                folders += [self.versions.folder(number) + part for part in self._written_parts(state, number)]
+            elif number < state.version:
+                folders.append(self.versions.folder(number))
+        return [folder for folder in folders if folder not in needed]
+
+    def _own_state(self) -> TableState:
+        """The state, after copying in adopted data, which is never changed where it lies."""
+        if self.initial is not None and not self.state().version:
+            self.replace(self.initial)
+        return self.state()
+
+    def _folders(self, state: TableState, parts: Collection[str]) -> list[str]:
+        return [self.versions.folder(number) + part for part in parts for number in state.parts.get(part, [])]
+
+    def _written_parts(self, state: TableState, number: int) -> list[str]:
+        if not state.partitioning:
+            return [""]
+        names = files.child_names(self.spark, self.versions.folder(number))
+        return [f"/{name}" for name in names if name.startswith(f"{PART}=")]
+
+    def _scan(self, state: TableState, parts: Collection[str]) -> DataFrame:
+        schema = _schema(state).add(VERSION, "long")
+        reader = self.spark.read.schema(schema.add(PART, "long") if state.partitioning else schema)
+        folders = self._folders(state, parts)
+        base = {"basePath": self.path} if folders else {}
+        return reader.load(folders, self.file_format.name, **self.file_format.read_options, **base)
+
+    def _scan_window(self, state: TableState, window: DateWindow) -> DataFrame:
+        value, width = state.partitioning or (None, 1)
+        if value != BY_DATE:
+            return self._scan(state, state.parts).where(window.holds())
+        first, last = (int(day / width) for day in window.epoch_days())
+        parts = [part for part in state.parts if first <= int(part.partition("=")[2]) <= last]
+        return self._scan(state, parts).where(F.col(PART).between(first, last) & window.holds())
+
+    def _write(
+        self,
+        rows: DataFrame,
+        state: TableState,
+        *,
+        dropped: Collection[str] = (),
+        tag: str | None = None,
+        step: Step | None = None,
+    ) -> Written:
+        number, schema = self.versions.next_number(), rows.schema
+        folder = self.versions.folder(number)
+        if state.partitioning:
+            # Rebalancing gathers a small partition in one file and still splits a large one among many tasks.
+            # Sorted files let a narrower filter skip row groups.
+            partitioning = Partitioning(*state.partitioning)
+            dealt = rows.withColumn(PART, partitioning.column()).hint("rebalance", PART)
+            self.file_format.write(dealt.sortWithinPartitions(PART, F.expr(partitioning.value)), folder, [PART])
+        else:
+            self.file_format.write(rows, folder)
+        parts = {part: numbers for part, numbers in state.parts.items() if part not in dropped}
+        parts |= {part: [*parts.get(part, []), number] for part in self._written_parts(state, number)}
+        columns = state.columns | {column.name: column.jsonValue() for column in schema}
+        steps = state.steps | ({step.job: step[1:]} if step else {})
+        self.versions.finish(number, asdict(TableState(number, columns, state.partitioning, parts, tag, steps)))
+        if self.view:
+            self.show_in_sql()
+        return Written(folder, self.spark, self.file_format, schema)
+
+
+def _schema(state: TableState) -> StructType:
+    return StructType.fromJson({"fields": list(state.columns.values())})
+
+
+def _parts_of(rows: DataFrame, state: TableState) -> list[str]:
+    if not state.partitioning:
+        return [""]
+    numbers = rows.select(Partitioning(*state.partitioning).column()).distinct()
+    return [f"/{PART}={number}" for (number,) in numbers.collect()]

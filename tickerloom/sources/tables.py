@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from tickerloom.schemas import INPUT_SCHEMAS
 from tickerloom.sources import files
 from tickerloom.sources.formats import PARQUET
+from tickerloom.sources.outside import read_in_order
 
 # Jobs check which columns these tables have, so their schema is taken from their files.
-_VARYING_COLUMNS = {"market_raw", "news_raw", "gold_history", "tone_feed"}
+_RAW_TABLES = {"market_raw", "news_raw", "gold_history", "tone_feed"}
 
 # How much Parquet is worth a task of its own, for the tables that cost far more to process than to read.
 _KB_PER_TASK = {
@@ -35,9 +36,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table, in enough partitions to keep the cores busy."""
-    schema = None if name in _VARYING_COLUMNS else INPUT_SCHEMAS[name]
-    return _spread(PARQUET.read(spark, table_path(folder, name), schema), folder, name)
+    """An input table, in enough partitions to keep the cores busy. Raw rows without ids are numbered first."""
+    if name in _RAW_TABLES:
+        return _spread(read_in_order(spark, table_path(folder, name)), folder, name)
+    return _spread(PARQUET.read(spark, table_path(folder, name), INPUT_SCHEMAS[name]), folder, name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,73 +1,51 @@
 """Numbered output folders, so that a job replaces its output without touching the previous one.
 
-Every write goes to a new folder such as ``00000007-full`` and counts once its ``_SUCCESS`` marker exists.
-A job that stops halfway leaves a folder that readers ignore, and a job may read the very data it replaces.
-Nothing is ever deleted here. One job at a time may write below a given root.
+Every write goes to a new folder such as ``_version=00000007`` and counts once its description is in it. A job
+that stops halfway leaves a folder that readers ignore, and a job may read the very data it replaces. Nothing is
+ever deleted here. One job at a time may write below a given root.
 """
 
-from __future__ import annotations
-
+import json
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from tickerloom.sources import files
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
-
-_FOLDER_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND}|{UPSERT})(?:-(.+))?")
-
-
-@dataclass(frozen=True)
-class Version:
-    """One write. ``tag`` names the unit of work behind it, such as a micro-batch or a run date."""
-
-    path: str
-    number: int
-    kind: str
-    tag: str | None
+VERSION = "_version"
 
 
 class Versions:
-    """The numbered folders below one root."""
+    """The numbered folders below one root, each described by a JSON file of the given name."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, description_file: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _started(self) -> list[Version]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.root)))
-        return [Version(f"{self.root}/{name[0]}", int(name[1]), name[2], name[3]) for name in names]
-
-    def _finished(self, versions: list[Version]) -> Iterator[Version]:
-        return (version for version in reversed(versions) if files.exists(self.spark, f"{version.path}/_SUCCESS"))
-
-    def current(self) -> list[Version]:
-        """The last finished full write and the finished writes after it, oldest first."""
-        found = []
-        for version in self._finished(self._started()):
-            found.append(version)
-            if version.kind == FULL:
-                break
-        return found[::-1]
-
-    def superseded(self) -> list[str]:
-        """The folders that no longer count, for a retention policy to remove."""
-        current = self.current()
-        oldest_needed = current[0].number if current else 0
-        return [version.path for version in self._started() if version.number < oldest_needed]
-
-    def tagged(self, tag: str) -> Version | None:
-        """The finished write with this tag, if there is one."""
-        return next(self._finished([version for version in self._started() if version.tag == tag]), None)
-
-    def next_folder(self, kind: str = FULL, tag: str | None = None) -> str:
-        """The folder for the next write."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        return f"{self.root}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
-
-    def finish(self, folder: str) -> None:
-        """Mark a folder that was filled by several separate writes as complete."""
-        files.create_text(self.spark, f"{folder}/_SUCCESS")
+        self.description_file = description_file
+
+    def folder(self, number: int) -> str:
+        """Where a version is."""
+        return f"{self.root}/{VERSION}={number:08d}"
+
+    def started(self) -> list[int]:
+        """The numbers of all folders, finished or not, oldest first."""
+        names = (re.fullmatch(rf"{VERSION}=(\d+)", name) for name in files.child_names(self.spark, self.root))
+        return [int(name[1]) for name in names if name]
+
+    def next_number(self) -> int:
+        """The number for the next write."""
+        return max(self.started(), default=0) + 1
+
+    def finish(self, number: int, description: dict) -> None:
+        """Make a version count."""
+        path = f"{self.folder(number)}/{self.description_file}"
+        files.create_text(self.spark, f"{path}.draft", json.dumps(description, indent=1))
+        files.rename(self.spark, f"{path}.draft", path)
+
+    def latest(self) -> tuple[int, dict] | None:
+        """The number and the description of the last finished version, if there is one."""
+        for number in reversed(self.started()):
+            path = f"{self.folder(number)}/{self.description_file}"
+            if files.exists(self.spark, path):
+                return number, json.loads(files.read_text(self.spark, path))
+        return None

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.gold import attach_headlines, label_bars, normalize_gold, relabel_gold
+from tickerloom.operators.gold import attach_headlines
 from tickerloom.operators.market import read_bars
-from tickerloom.operators.news import clean_news, distinct_headlines, headline_lists, merge_headlines
-from tickerloom.operators.panel import SERIES, keep_last
-from tickerloom.plans.gold import load_gold, stored_form
-from tickerloom.schemas import BAR_VALUES, HEADLINES, KEY
+from tickerloom.operators.news import clean_news, distinct_headlines, merge_headlines
+from tickerloom.plans.gold import labelled_gold, stored_form, upsert_gold
+from tickerloom.schemas import KEY
 from tickerloom.sources.lake import Lake
-from tickerloom.streaming.job import StreamJob, append_once
-from tickerloom.streaming.market import refill_bars
-
-_OPENING = "stream-opening"
+from tickerloom.sources.scratch import materialize
+from tickerloom.sources.store import Step
+from tickerloom.streaming.job import StreamJob, fold_once
+from tickerloom.streaming.market import take_in_bars
+from tickerloom.streaming.news import stored_lists
 
 
 def interleave(market: DataFrame, news: DataFrame) -> DataFrame:
@@ -26,56 +26,26 @@ def interleave(market: DataFrame, news: DataFrame) -> DataFrame:
 class GoldAppend(StreamJob):
     """Keeps the gold table current from the stream that :func:`interleave` makes.
 
-    Every batch works out the numbers of the tickers it touches from all that has arrived for them, and then
-    rewrites the rows that may have changed. So late bars correct fills and labels, and a headline finds its
-    bar whichever of the two comes first. Once the stream has started, batch jobs must leave gold alone.
+    Every batch works out the days that it can have changed from the bars and headlines stored around them. So late
+    bars correct fills and labels, and a headline finds its bar whichever of the two comes first. Once the stream
+    has started, batch jobs must leave gold alone.
     """
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "gold", lake.gold)
-        self.bars = self.working_table("bars")
-        self.headlines = self.working_table("headlines")
-        self.changes = self.working_table("changes")
-
-    def process(self, batch: DataFrame, tag: str) -> None:
-        if self.table.has(tag):
-            return
-        opening = self._opening()
-        new_bars = append_once(self.bars, keep_last(read_bars(batch.where("is_bar"))), tag)
-        new_headlines = append_once(self.headlines, distinct_headlines(clean_news(batch.where("NOT is_bar"))), tag)
-        touched = new_bars.select(KEY).union(new_headlines.select(KEY))
-        days = _over_history(refill_bars(self.bars.read(), touched, ["row_id"]), opening, touched)
-        # A revision can take away a ticker's only close, and with it the rows that earlier batches added.
-        withdrawn = days.where("close IS NULL")
-        changes = label_bars(days).where("may_change").unionByName(withdrawn, allowMissingColumns=True)
-        changes = self.changes.replace(changes).data
-        rows = self._with_lists(changes.where("close IS NOT NULL"), opening)
-        self.table.upsert(rows, tag, removed=changes.where("close IS NULL"))
-
-    def _with_lists(self, days: DataFrame, opening: DataFrame) -> DataFrame:
-        """Labelled days in stored form, each with the list from where its bar came from."""
-        streamed = days.where("streamed")
-        lists = headline_lists(merge_headlines(self.headlines.read().join(streamed, KEY, "left_semi")))
-        from_history = days.where("NOT streamed").join(opening.select(*KEY, HEADLINES), KEY)
-        return stored_form(attach_headlines(streamed, lists)).union(stored_form(from_history))
-
-    def _opening(self) -> DataFrame:
-        """The gold rows from before the stream, normalized and labelled once."""
-        if not self.table.has(_OPENING):
-            load_gold(self.lake, relabel_gold(normalize_gold(self.table.read())), tag=_OPENING)
-        return self.table.read_tagged(_OPENING)
-
-
-def _over_history(bars: DataFrame, opening: DataFrame, touched: DataFrame) -> DataFrame:
-    """The touched tickers' days: a streamed bar if it has a close, else the opening row, else nulls.
-
-    A row may also change because the one after it does, which gives it its label.
-    """
-    history = opening.select(*KEY, *BAR_VALUES).join(touched.select("ticker").distinct(), "ticker")
-    values = [f"if(new.close IS NULL, old.{column}, new.{column}) AS {column}" for column in BAR_VALUES]
-    return (
-        history.alias("old")
-        .join(bars.alias("new"), KEY, "full")
-        .selectExpr(*KEY, *values, "new.close IS NOT NULL AS streamed", "may_change")
-        .withColumn("may_change", F.expr(f"may_change OR lead(may_change) OVER ({SERIES})"))
-    )
+        self.bars = self.working_table("bars", partitioning=lake.by_date)
+        self.headlines = self.working_table("headlines", partitioning=lake.by_date)
+        self.opening = self.working_table("opening", partitioning=lake.by_date)
+
+    def process(self, batch: DataFrame, step: Step) -> None:
+        if not self.opening.exists():
+            self.opening.replace(labelled_gold(self.lake))
+        headlines = materialize(distinct_headlines(clean_news(batch.where("NOT is_bar"))), "headlines")
+        fold_once(self.headlines, headlines, merge_headlines, step)
+        days = take_in_bars(self.bars, read_bars(batch.where("is_bar")), ["row_id"], step, headlines.select(KEY))
+
+        streamed, closeless = days.where("close IS NOT NULL"), days.where("close IS NULL")
+        rows = stored_form(attach_headlines(streamed, stored_lists(self.headlines, streamed)))
+        # A revision can take away a ticker's only close. Its days then return to what they were before the stream.
+        restored = self.opening.read_beside(closeless).join(closeless, KEY, "left_semi")
+        upsert_gold(self.lake, rows.unionByName(restored), step, removed=closeless)

@@ -1,38 +1,45 @@
 """What all streaming jobs share.
 
 No row is ever too late here, so no watermark could bound a state store. The jobs keep their state in stored
-tables instead, and fold each micro-batch in with the same operators as the batch jobs. Every write carries
-the tag of its micro-batch and is skipped if a restart replays that batch, so each row counts exactly once.
+tables instead, one collapsed row per key, and a micro-batch reads and rewrites only the partitions that it can
+change. Every write records its micro-batch and is skipped if a restart replays that, so each row counts once.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.sources import files
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.store import StoredTable
+from tickerloom.sources.scratch import materialize
+from tickerloom.sources.store import Step, StoredTable
 
 
 class StreamJob(ABC):
-    """Keeps ``table`` current from a stream. Progress and working tables live in the lake under ``name``."""
+    """Keeps ``table`` current from a stream. Progress and working tables live in the lake under ``name``.
+
+    The table remembers which checkpoint fed it, and refuses another, whose batch numbers would start again.
+    """
 
     def __init__(self, lake: Lake, name: str, table: StoredTable):
         self.lake = lake
         self.name = name
         self.table = table
+        self.checkpoint = f"{lake.stream_path(name)}/checkpoint"
 
     @abstractmethod
-    def process(self, batch: DataFrame, tag: str) -> None:
-        """Fold one micro-batch in. Running it again with the same tag must change nothing."""
+    def process(self, batch: DataFrame, step: Step) -> None:
+        """Fold one micro-batch in, and write ``table`` last. What comes before that may be run again."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input at an interval such as ``"1 minute"``; without one, stop once all is processed."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.lake.stream_path(self.name)}/checkpoint")
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda batch, batch_id: self.process(batch, f"{self.name}-{batch_id}")).start()
+        return writer.foreachBatch(self._process_once).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the table."""
@@ -43,33 +50,32 @@ class StreamJob(ABC):
         """A table that only this job uses."""
         return StoredTable(self.lake.spark, f"{self.lake.stream_path(self.name)}/{name}", **layout)
 
+    def _process_once(self, batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(files.read_text(self.lake.spark, f"{self.checkpoint}/metadata"))["id"]
+        step = Step(f"stream {self.name}", batch_id, query_id)
+        if not self.table.has(step):
+            self.process(batch, step)
+
 
-def append_once(table: StoredTable, rows: DataFrame, tag: str) -> DataFrame:
-    """Append a micro-batch's rows unless that is done already, and return them as they are stored."""
-    if not table.has(tag):
-        table.append(rows, tag)
-    return table.read_tagged(tag)
+def append_once(table: StoredTable, rows: DataFrame, step: Step) -> None:
+    """Append a micro-batch's rows unless that is done already."""
+    if not table.has(step):
+        table.append(rows, step)
 
 
-def stored_in_range(table: StoredTable, rows: DataFrame, column: str) -> DataFrame:
-    """The part of the table that the rows span in one column. Parquet statistics skip the rest unread."""
-    # Arrow keeps the zone of an instant, where ``first()`` gives a local time that may be ambiguous.
-    low, high = (bound[0].as_py() for bound in rows.agg(F.min(column), F.max(column)).toArrow().columns)
-    return table.read().where(F.col(column).between(F.lit(low), F.lit(high)))
+def fold_once(table: StoredTable, rows: DataFrame, collapse: Callable[[DataFrame], DataFrame], step: Step) -> None:
+    """Merge a micro-batch's collapsed rows with the stored ones by ``collapse``, unless that is done already."""
+    if not table.has(step):
+        table.merge(rows, lambda stored: collapse(stored.unionByName(rows)), step)
 
 
-def mark_new(rows: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
-    """Add ``is_new``, which is true for the rows whose id the table does not hold yet."""
-    if not table.exists():
-        return rows.withColumn("is_new", F.lit(True))
-    known = stored_in_range(table, rows, id_column).selectExpr(id_column, "false AS is_new").distinct()
-    return rows.join(known, id_column, "left").fillna(True, ["is_new"])
+def add_to_totals(
+    table: StoredTable, increments: DataFrame, sums: Sequence[str], step: Step, derived: Sequence[str] = ()
+) -> None:
+    """Add increments to the table's sums per key, and compute the ``derived`` SQL columns from the new totals."""
 
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(table.key).agg(*(F.sum(name).alias(name) for name in sums)).selectExpr("*", *derived)
 
-def add_to_totals(table: StoredTable, increments: DataFrame, time_column: str, sums: Sequence[str]) -> DataFrame:
-    """The new totals of the table's keys for which there are increments, one row each."""
-    if not table.exists():
-        return increments
-    stored = stored_in_range(table, increments, time_column).join(increments, table.key, "left_semi")
-    both = increments.unionByName(stored.select(increments.columns))
-    return both.groupBy(table.key).agg(*(F.sum(name).alias(name) for name in sums))
+    rows = totals(increments)
+    fold_once(table, materialize(rows, "increments") if table.exists() else rows, totals, step)

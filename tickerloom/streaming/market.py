@@ -1,51 +1,58 @@
 """Streams of bars: the clean market table and each ticker's newest rolling features."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.gold import read_gold_rows
-from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.market import PULL_ORDER, fill_bars
-from tickerloom.operators.panel import keep_last
+from tickerloom.operators.panel import carried_forward, keep_last
 from tickerloom.operators.rolling import HISTORY_ROWS, with_rolling_features
 from tickerloom.schemas import BAR_VALUES, KEY, ROLLING_FEATURES
 from tickerloom.sources import vendors
 from tickerloom.sources.lake import Lake
-from tickerloom.streaming.job import StreamJob, append_once
+from tickerloom.sources.scratch import materialize
+from tickerloom.sources.series import Neighbourhood
+from tickerloom.sources.store import Step, StoredTable
+from tickerloom.streaming.job import StreamJob, append_once, fold_once
 
 
-def refill_bars(deliveries: DataFrame, touched: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The filled bars of the tickers with a touched day, and whether each ``may_change`` because of it.
+def take_in_bars(
+    stored: StoredTable, deliveries: DataFrame, order: Sequence[str], step: Step, more_days: DataFrame | None = None
+) -> DataFrame:
+    """Merge deliveries into a table of unfilled bars, and return the filled bars that they can have changed.
 
-    A bar before its ticker's first touched day can change only if it has a gap to fill.
+    ``more_days`` names further tickers and dates whose bars are wanted. Before a ticker's first touched day, only
+    a gap with no earlier value can change.
     """
-    first_days = touched.groupBy("ticker").agg(F.expr("min(date) AS first_touched"))
-    may_change = " OR ".join(["date >= first_touched", *(f"{column} IS NULL" for column in BAR_VALUES)])
-    bars = keep_last(lookup_join(deliveries, first_days, "ticker"), order)
-    return fill_bars(bars.withColumn("may_change", F.expr(may_change)))
+    arrived = materialize(keep_last(deliveries, order), "bars")
+    touched = arrived if more_days is None else arrived.unionByName(more_days, allowMissingColumns=True)
+    around = Neighbourhood(stored, touched, BAR_VALUES)
+    fold_once(stored, arrived, partial(keep_last, order=order), step)
+    around.settle()
+    leading_gap = " OR ".join(f"{carried_forward(column)} IS NULL" for column in BAR_VALUES)
+    bars = around.rows().withColumn("may_change", F.expr(f"date >= first_touched OR from_start AND ({leading_gap})"))
+    return materialize(fill_bars(bars).where("may_change").select(arrived.columns), "filled")
 
 
 class MarketUpsert(StreamJob):
     """Keeps the table ``market`` at the newest delivery of every bar, filled, as price frames arrive.
 
-    The bars are also kept as delivered, because a revision must reach the gaps that were filled from it.
+    The bars are also kept unfilled, because a revision must reach the gaps that were filled from it.
     """
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, "market", lake.table("market", key=KEY, sort_by=["date"]))
-        self.deliveries = self.working_table("deliveries")
+        super().__init__(lake, "market", lake.panel("market"))
+        self.bars = self.working_table("bars", partitioning=lake.by_date)
         self.failures = lake.quarantine("streamed_market_pulls")
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        if self.table.has(tag):
-            return
+    def process(self, batch: DataFrame, step: Step) -> None:
         parsed = vendors.parse_market_pulls(batch)
-        append_once(self.failures, vendors.failed_pulls(parsed), tag)
-        arrived = append_once(self.deliveries, keep_last(vendors.market_bars(parsed), PULL_ORDER), tag)
-        filled = refill_bars(self.deliveries.read(), arrived, PULL_ORDER)
-        self.table.upsert(filled.where("may_change").select(*KEY, *BAR_VALUES, "pull_id"), tag)
+        append_once(self.failures, vendors.failed_pulls(parsed), step)
+        filled = take_in_bars(self.bars, vendors.market_bars(parsed), PULL_ORDER, step)
+        self.table.upsert(filled.select(*KEY, *BAR_VALUES, "pull_id"), step)
 
 
 class RollingSnapshot(StreamJob):
@@ -59,9 +66,7 @@ class RollingSnapshot(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake, "rolling_features", lake.table("rolling_features", key=["ticker"]))
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        if self.table.has(tag):
-            return
+    def process(self, batch: DataFrame, step: Step) -> None:
         bars = read_gold_rows(batch).select("ticker", *self._BAR)
         if self.table.exists():
             known = self.table.read().join(bars.select("ticker").distinct(), "ticker", "left_semi")
@@ -80,4 +85,4 @@ class RollingSnapshot(StreamJob):
                 F.expr(f"collect_list(struct({', '.join(self._BAR)})) AS recent_bars"),
             )
         )
-        self.table.upsert(snapshot.select("ticker", "newest.*", "recent_bars"), tag)
+        self.table.upsert(snapshot.select("ticker", "newest.*", "recent_bars"), step)

@@ -1,15 +1,20 @@
 """Streams of news: each day's headline list and each day's mean sentiment."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom.operators.news import clean_news, distinct_headlines, headline_lists, merge_headlines
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import KEY
 from tickerloom.sources import vendors
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.scratch import cached
-from tickerloom.streaming.job import StreamJob, add_to_totals, append_once, stored_in_range
+from tickerloom.sources.scratch import cached, materialize
+from tickerloom.sources.store import Step, StoredTable
+from tickerloom.streaming.job import StreamJob, add_to_totals, append_once, fold_once
+
+
+def stored_lists(headlines: StoredTable, days: DataFrame) -> DataFrame:
+    """The lists of some tickers and dates, each given once, from a table of distinct headlines."""
+    return headline_lists(headlines.read_beside(days).join(days, KEY, "left_semi"))
 
 
 class NewsIngest(StreamJob):
@@ -19,36 +24,27 @@ class NewsIngest(StreamJob):
     """
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, "daily_headlines", lake.table("daily_headlines", key=KEY, sort_by=["date"]))
-        self.headlines = self.working_table("headlines", sort_by=["date"])
+        super().__init__(lake, "daily_headlines", lake.panel("daily_headlines"))
+        self.headlines = self.working_table("headlines", partitioning=lake.by_date)
         self.failures = lake.quarantine("streamed_news_pulls")
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        if self.table.has(tag):
-            return
+    def process(self, batch: DataFrame, step: Step) -> None:
         with cached(vendors.parse_news_pulls(batch)) as parsed:
-            append_once(self.failures, vendors.failed_pulls(parsed), tag)
-            articles = vendors.news_articles(parsed)
-            arrived = append_once(self.headlines, distinct_headlines(articles, "struct(pull_id, pos)"), tag)
-        days = arrived.select(KEY).distinct()
-        touched = stored_in_range(self.headlines, arrived, "date").join(days, KEY, "left_semi")
-        self.table.upsert(headline_lists(merge_headlines(touched)), tag)
+            append_once(self.failures, vendors.failed_pulls(parsed), step)
+            arrived = materialize(distinct_headlines(vendors.news_articles(parsed), "struct(pull_id, pos)"), "arrived")
+        fold_once(self.headlines, arrived, merge_headlines, step)
+        with cached(stored_lists(self.headlines, arrived.select(KEY).distinct())) as lists:
+            self.table.upsert(lists, step)
 
 
 class DailySentiment(StreamJob):
     """Scores raw news rows as they arrive and keeps the table ``daily_sentiment`` at each day's mean."""
 
     def __init__(self, lake: Lake, lexicon: Lexicon):
-        super().__init__(lake, "daily_sentiment", lake.table("daily_sentiment", key=KEY, sort_by=["date"]))
+        super().__init__(lake, "daily_sentiment", lake.panel("daily_sentiment"))
         self.lexicon = lexicon
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        if self.table.has(tag):
-            return
-        increments = (
-            self.lexicon.score(clean_news(batch), "headline", "score")
-            .groupBy(KEY)
-            .agg(F.expr("count(*) AS n_articles"), F.expr("sum(score) AS score_sum"))
-        )
-        totals = add_to_totals(self.table, increments, "date", ["n_articles", "score_sum"])
-        self.table.upsert(totals.withColumn("daily_avg_sentiment", F.expr("score_sum / n_articles")), tag)
+    def process(self, batch: DataFrame, step: Step) -> None:
+        scored = self.lexicon.score(clean_news(batch), "headline", "score_sum").selectExpr("*", "1L AS n_articles")
+        mean = "score_sum / n_articles AS daily_avg_sentiment"
+        add_to_totals(self.table, scored, ["n_articles", "score_sum"], step, [mean])

@@ -4,10 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.clock import utc_hour
-from tickerloom.operators.requests import clean_requests, distinct_requests, with_status
+from tickerloom.operators.requests import clean_requests, distinct_requests, refusals, with_status
 from tickerloom.plans.prediction import Predictor
 from tickerloom.sources.lake import Lake
-from tickerloom.streaming.job import StreamJob, add_to_totals, append_once, mark_new
+from tickerloom.sources.scratch import materialize
+from tickerloom.sources.store import Partitioning, Step, StoredTable
+from tickerloom.streaming.job import StreamJob, add_to_totals, append_once
+
+# Runs of some 16 million ids, dealt over at most 256 partitions however sparse the ids are.
+_BY_REQUEST = Partitioning(f"pmod(request_id, {1 << 32})", 1 << 24)
+_SECONDS_PER_DAY = 86_400
+
+
+def _mark_new(requests: DataFrame, table: StoredTable, counts: str = "true") -> DataFrame:
+    """Add ``is_new``, which is true unless a stored row for which ``counts`` holds has the request's id."""
+    if not table.exists():
+        return requests.withColumn("is_new", F.lit(True))
+    known = table.read_beside(requests).where(counts).selectExpr("request_id", "false AS is_new").distinct()
+    return requests.join(known, "request_id", "left").fillna(True, ["is_new"])
 
 
 class RequestAnswers(StreamJob):
@@ -17,35 +31,33 @@ class RequestAnswers(StreamJob):
     """
 
     def __init__(self, lake: Lake, predictor: Predictor):
-        super().__init__(lake, "streamed_answers", lake.table("streamed_answers"))
-        self.refused = lake.quarantine("streamed_requests")
+        super().__init__(lake, "streamed_answers", lake.table("streamed_answers", partitioning=_BY_REQUEST))
+        self.refused = lake.quarantine("streamed_requests", partitioning=_BY_REQUEST)
         self.predictor = predictor
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        for table, outcome in ((self.refused, self.predictor.refusals), (self.table, self.predictor.answers)):
-            if not table.has(tag):
-                table.append(outcome(mark_new(distinct_requests(batch), table, "request_id").where("is_new")), tag)
+    def process(self, batch: DataFrame, step: Step) -> None:
+        checked = self.predictor.check(distinct_requests(batch))
+        for table, outcome in ((self.refused, refusals), (self.table, self.predictor.answers)):
+            append_once(table, outcome(_mark_new(checked, table).where("is_new")), step)
 
 
 class RequestCounts(StreamJob):
     """Keeps the table ``request_counts`` at the deliveries and distinct requests of each hour and status."""
 
     def __init__(self, lake: Lake, context: DataFrame):
-        super().__init__(lake, "request_counts", lake.table("request_counts", key=["hour_start", "status"]))
-        self.seen = self.working_table("seen")
+        by_time = Partitioning("unix_seconds(hour_start)", lake.by_date.width * _SECONDS_PER_DAY)
+        table = lake.table("request_counts", key=["hour_start", "status"], partitioning=by_time)
+        super().__init__(lake, "request_counts", table)
+        self.seen = self.working_table("seen", partitioning=_BY_REQUEST)
         self.context = context
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        if self.table.has(tag):
-            return
+    def process(self, batch: DataFrame, step: Step) -> None:
         requests = (
             with_status(clean_requests(batch), self.context)
             .groupBy("request_id", utc_hour("received_at").alias("hour_start"), "status")
             .agg(F.expr("count(*) AS deliveries"))
         )
-        increments = (
-            append_once(self.seen, mark_new(requests, self.seen, "request_id"), tag)
-            .groupBy(self.table.key)
-            .agg(F.expr("sum(deliveries) AS deliveries"), F.expr("count_if(is_new) AS requests"))
-        )
-        self.table.upsert(add_to_totals(self.table, increments, "hour_start", ["deliveries", "requests"]), tag)
+        # A replayed batch must not take its own first attempt for an earlier delivery.
+        marked = _mark_new(materialize(requests, "requests"), self.seen, f"batch < {step.number}")
+        append_once(self.seen, marked.where("is_new").selectExpr("request_id", f"{step.number}L AS batch"), step)
+        add_to_totals(self.table, marked.selectExpr("*", "int(is_new) AS requests"), ["deliveries", "requests"], step)
