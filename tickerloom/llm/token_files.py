@@ -136,6 +136,7 @@ def _write_shard(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
     shard = {"file": f"shard-{task.partitionId():08d}.arrows", "n_documents": 0, "n_tokens": 0, "n_sequences": 0}
     draft = f"{folder}/.{shard['file']}.{task.taskAttemptId()}"
+    system.create_dir(folder)
     with system.open_output_stream(draft) as sink, pa.ipc.new_stream(sink, first.schema) as stream:
         for batch in chain([first], batches):
             stream.write_batch(batch)
