@@ -296,5 +296,5 @@ def test_the_daily_run_reports_a_failed_stage_and_resumes_there(lake, monkeypatc
     assert daily.run_daily(lake, None, None, None, TODAY) == ["train", "predict"]
     assert daily.run_daily(lake, None, None, None, TODAY) == []
     assert ran == ["ingest", "train", "predict"]
-    failed = lake.report("daily_runs").read().where("status = 'failed'")
+    failed = lake.log("daily_runs").read().where("status = 'failed'")
     assert tuples(failed, "stage", "error") == [("train", "OSError('disk full')")]
