@@ -20,9 +20,9 @@ from tickerloom.sources.vendors import news_articles, parse_news_pulls
 
 
 @pytest.mark.usefixtures("shuffle_joins")
-@pytest.mark.parametrize("broadcast_cells", [1_000_000, 10])
-def test_a_hot_key_never_meets_in_one_task(spark, monkeypatch, broadcast_cells):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", broadcast_cells)
+@pytest.mark.parametrize("broadcast_bytes", [10_000_000, 10])
+def test_a_hot_key_never_meets_in_one_task(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
     facts = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     joined = joins.lookup_join(facts, spark.range(60_000).selectExpr("id AS key", "-id AS value"), "key")

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, march, tuples
 from tickerloom.settings import DateWindow
 from tickerloom.sources.exports import publish
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.scratch import materialize, scratch_folder
+from tickerloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from tickerloom.sources.store import Step
 from tickerloom.sources.tables import local_rows
 
@@ -165,6 +165,14 @@ def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     assert stored.inputFiles()[0].startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_scope_releases_only_the_scratch_folders_that_it_made(spark):
+    before = Path(scratch_folder(spark, "before"))
+    with scratch_scope():
+        inside = Path(scratch_folder(spark, "inside"))
+        assert inside.exists()
+    assert before.exists() and not inside.exists() and Path(scratch_folder(spark, "after")).exists()
+
+
 def test_a_local_session_without_a_checkpoint_folder_gets_its_own(spark, tmp_path, monkeypatch):
     chosen = []
     context = SimpleNamespace(master="local", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen))

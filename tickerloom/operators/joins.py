@@ -8,8 +8,9 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from tickerloom.sources.scratch import materialize
 
-# A lookup of up to this many cells (numbers, dates and tickers), some tens of megabytes, is broadcast.
-MAX_BROADCAST_CELLS = 4_000_000
+# A lookup is broadcast if its hash table takes at most this much: a slot per row, a word per cell, and its text.
+MAX_BROADCAST_BYTES = 48 << 20
+_SLOT_BYTES, _CELL_BYTES = 48, 8
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
@@ -21,10 +22,13 @@ MAX_HOT_KEYS = 10_000
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner`` or ``left`` join of rows with hot keys to a table with one row for each non-null key.
 
-    The lookup is counted, so it should be stored or cheap. If it is too large to broadcast, hot keys are salted.
+    The lookup has flat columns. It is measured, so it should be stored or cheap. If it is too large to broadcast,
+    hot keys are salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if lookup.count() * len(lookup.columns) <= MAX_BROADCAST_CELLS:
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{_SLOT_BYTES + _CELL_BYTES * len(lookup.columns)}L", *texts])
+    if (lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
 

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that every path scheme known to the cluster works."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -72,10 +73,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a uniquely named folder below ``parent``. That new folder alone is removed when Spark exits."""
+def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+    """Make a uniquely named folder below ``parent``, and a function that removes that new folder alone.
+
+    Unless that is called earlier, the folder goes when Spark exits.
+    """
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
+
+    def remove() -> None:
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+    return path, remove

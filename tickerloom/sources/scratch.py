@@ -2,13 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources import files
 from tickerloom.sources.formats import PARQUET, FileFormat
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,8 +25,19 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts as long as the Spark application."""
-    return files.create_temporary_folder(spark, _checkpoint_root(spark), purpose)
+    """A new, empty folder that lasts as long as the enclosing :func:`scratch_scope`, or else the application."""
+    folder, remove = files.create_temporary_folder(spark, _checkpoint_root(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders that a block makes when it ends, as each batch of an endless stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str, parquet: FileFormat = PARQUET) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.sources import files
 from tickerloom.sources.lake import Lake
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.scratch import materialize, scratch_scope
 from tickerloom.sources.store import Step, StoredTable
 
 
@@ -54,7 +54,8 @@ class StreamJob(ABC):
         query_id = json.loads(files.read_text(self.lake.spark, f"{self.checkpoint}/metadata"))["id"]
         step = Step(f"stream {self.name}", batch_id, query_id)
         if not self.table.has(step):
-            self.process(batch, step)
+            with scratch_scope():
+                self.process(batch, step)
 
 
 def append_once(table: StoredTable, rows: DataFrame, step: Step) -> None:
