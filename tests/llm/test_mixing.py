@@ -61,9 +61,9 @@ def test_chances_follow_the_preference_and_the_target_is_met(spark):
     assert abs(taken[1] + 3 * taken[3] - 4000) <= 1.5
 
 
-@pytest.mark.parametrize("broadcast_cells", [1000, 0])
-def test_the_mixed_rows_are_the_reported_copies(odd, monkeypatch, broadcast_cells):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", broadcast_cells)
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_the_mixed_rows_are_the_reported_copies(odd, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     mix = Mix(odd, Recipe(repeating_weights([5, 2, 1]), share=1.5))
     report, rows = mix.report(), mix.rows()

@@ -12,6 +12,7 @@ import corpus_pipeline
 from tests.llm.corpus import same_bag
 from tests.support import assert_same_rows, records, tuples
 from tickerloom.llm import queries, queries_sql
+from tickerloom.llm.__main__ import main
 from tickerloom.llm.staging import stage
 
 STATEMENTS = {
@@ -119,3 +120,8 @@ def test_the_pipeline_takes_odd_rows_and_no_rows(spark, odd, empty, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path / "odd")).select("doc_id").distinct()
     # 2 and 4 are copies, and 5 is all of a source without words.
     assert same_bag(tuples(packed), [(None,), (-(1 << 63),), (1,), (3,), (6,), (7,), ((1 << 63) - 1,)])
+
+
+def test_the_command_line_writes_a_report(spark, sample_dir, tmp_path):
+    main(["exact-copies", sample_dir, str(tmp_path / "report")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "report")), queries.exact_copy_groups(spark, sample_dir))
