@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, same_bag
 from tests.support import tuples
+from tickerloom.llm import blocks
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.jaccard import JaccardJoin, JaccardSettings
 from tickerloom.llm.prefixes import PrefixScheme
@@ -84,7 +85,8 @@ def test_frequent_tokens_are_indexed_in_combinations_and_rare_ones_alone():
 
 
 @pytest.mark.parametrize("settings", [JaccardSettings(), JaccardSettings(2, 0.6, (3, 12), bucket_size=300)])
-def test_groups_and_pairs_are_those_of_all_pairs(spark, texts, settings):
+def test_groups_and_pairs_are_those_of_all_pairs(spark, texts, settings, monkeypatch):
+    monkeypatch.setattr(blocks, "BITS_PER_HOP", 2)
     sets, threshold = [shingles(text, settings.width) for text in texts], Fraction(str(settings.threshold))
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if similar(sets[a], sets[b], threshold)]
     least = smallest_reachable(range(len(sets)), links)
@@ -108,7 +110,7 @@ def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkey
     compared, verified = [], JaccardJoin._verified
     monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: compared.append(pairs) or verified(join, pairs))
     docs = documents(spark, [(doc_id, f"{prose(1, 100)} copy{doc_id}") for doc_id in range(1500)])
-    assert tuples(JaccardJoin(docs).one_per_group(), "doc_id") == [(0,)]
+    assert tuples(JaccardJoin(docs, JaccardSettings(bucket_size=500)).one_per_group(), "doc_id") == [(0,)]
     assert sum(pairs.count() for pairs in compared) < 3 * 1500
 
 

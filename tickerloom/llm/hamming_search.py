@@ -77,7 +77,10 @@ def nearest_codes(
 
 
 class MultiIndex:
-    """The hash tables of one block of codes, given as rows of bytes. Segments have about log2(rows) bits."""
+    """The hash tables of one block of codes, given as rows of bytes. Segments have about log2(rows) bits.
+
+    ``verified`` counts the distances that searches had to compute.
+    """
 
     def __init__(self, codes: np.ndarray):
         self.n_codes, self.n_bits = len(codes), 8 * codes.shape[1]

@@ -25,7 +25,7 @@ from tickerloom.llm.components import component_of, connected_components, merge_
 from tickerloom.llm.prefixes import PrefixScheme
 from tickerloom.llm.ragged import Ragged, single_array
 from tickerloom.llm.rows import document_id, original_rows, whole_row
-from tickerloom.llm.shingles import key_bucket, set_profiles, shared_shingles, unpack
+from tickerloom.llm.shingles import key_bucket, set_profiles, shared_shingles
 from tickerloom.llm.staging import stage
 from tickerloom.llm.tasks import whole_text
 from tickerloom.operators.joins import lookup_join
@@ -158,21 +158,21 @@ def _indexed_sets(texts: DataFrame, classes: DataFrame, settings: JaccardSetting
     """The classes that can have a partner, with the shingles that they may share and their signatures."""
     n_shingles = classes.selectExpr("sum(size * copies)").first()[0] or 0
     n_buckets, scheme = max(1, math.ceil(n_shingles / settings.bucket_size)), settings.scheme
-    shared = shared_shingles(texts, settings.width, n_shingles, settings.bucket_size, n_buckets)
+    shared, route = shared_shingles(texts, settings.width, n_buckets, settings.bucket_size)
 
     def bucket_of(keys: pa.Array) -> pa.Array:
         return pa.array(key_bucket(single_array(keys).to_numpy(), n_buckets))
 
     def index(blocks: pa.Table, sets: pa.Table) -> pa.Table:
-        return _index_bucket(blocks, sets, scheme)
+        return _index_bucket(*route.unpack(blocks), sets, scheme)
 
     sets = classes.select(F.arrow_udf(bucket_of, "bigint")("key").alias("bucket"), "key", "doc_id", "size", "copies")
-    return stage(shared, "shared").groupBy("bucket").cogroup(sets.groupBy("bucket")).applyInArrow(index, _SET_SCHEMA)
+    return shared.cogroup(sets.groupBy("bucket")).applyInArrow(index, _SET_SCHEMA)
 
 
-def _index_bucket(blocks: pa.Table, sets: pa.Table, scheme: PrefixScheme) -> pa.Table:
-    holders = unpack(blocks["keys"], np.int64)
-    shingles, counts = unpack(blocks["shingles"], np.uint64), unpack(blocks["counts"], np.int64)
+def _index_bucket(
+    holders: np.ndarray, shingles: np.ndarray, counts: np.ndarray, sets: pa.Table, scheme: PrefixScheme
+) -> pa.Table:
     keys, sizes, copies = (single_array(sets[name]).to_numpy() for name in ("key", "size", "copies"))
     order = np.argsort(holders)
     starts, ends = (np.searchsorted(holders[order], keys, side) for side in ("left", "right"))

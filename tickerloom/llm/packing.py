@@ -103,10 +103,10 @@ def _with_random_group(texts: DataFrame, group_bytes: int, seed: int) -> DataFra
     hot = loads.where((F.col("load") > group_bytes) & (F.col("rows") > 1)).select("draw", F.lit(True).alias("hot"))
     drawn = texts.select("*", id_hash)
     if not hot.isEmpty():
+        marked = lookup_join(drawn, hot, "draw", "left")
+        spread = marked.where("hot").withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
         # Once stored, the places stay the same for retried tasks.
-        placed = stage(drawn.withColumn("place", F.monotonically_increasing_id()), "placed")
-        spread = F.when(F.col("hot"), F.xxhash64("draw", "place")).otherwise(F.col("draw"))
-        drawn = lookup_join(placed, hot, "draw", "left").withColumn("draw", spread)
+        drawn = marked.where("hot IS NULL").unionByName(stage(spread, "hot-rows"))
     return drawn.select("doc_id", "text", F.pmod("draw", F.lit(groups)).alias("group"))
 
 

@@ -1,25 +1,27 @@
 """Word shingles as 64-bit hashes, and how many documents of the whole corpus hold each.
 
-A corpus has about as many shingles as words, too many for a row each. They travel in blocks: a task sorts a batch
-by the bucket it is bound for, and sends each bucket one binary cell per column. There are as many buckets as it
-takes to keep each small. The shingles are computed anew for each pass, because they are larger than the text.
+A corpus has about as many shingles as words, so they travel in blocks, to as many buckets as it takes to keep each
+small. They are computed anew for each pass, because they are larger than the text.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tickerloom.llm.blocks import Blocks, unpack
 from tickerloom.llm.ragged import Ragged, ranges, run_starts
 from tickerloom.llm.staging import stage
 from tickerloom.llm.tasks import PerWorker, map_text, small_batches
 from tickerloom.llm.words import chain_hashes, hash_strings, split_words
 
+# Buckets with shingles that are everywhere are salted. Any beyond this many fullest holds too small a share for that.
+MAX_HOT_BUCKETS = 100_000
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """Per text, the sorted hashes of its distinct runs of ``width`` words, with A-Z in lower case.
@@ -54,46 +56,45 @@ def set_profiles(texts: DataFrame, width: int) -> DataFrame:
     return profiled.select("*", "profile.*").drop("text", "profile")
 
 
-def shared_shingles(texts: DataFrame, width: int, n_shingles: int, bucket_size: int, key_buckets: int) -> DataFrame:
-    """Blocks of ``keys``, ``shingles`` and ``counts``: each text's shingles that some other row may hold too.
+def shared_shingles(texts: DataFrame, width: int, n_buckets: int, bucket_size: int) -> tuple[GroupedData, Blocks]:
+    """The entries (key, shingle, count) for the shingles that some other row may hold too, and how to unpack them.
 
-    ``texts`` has a ``key`` and a ``text``, and ``n_shingles`` shingles in all. A block's ``bucket`` is the
-    :func:`key_bucket` of its keys. Counting goes by a short fingerprint, so a count can be too high but never too
-    low, and it is the same wherever the shingle occurs.
+    ``texts`` has a ``key`` and a ``text``, and ``n_buckets`` times ``bucket_size`` shingles at most. The entries
+    are grouped by :func:`key_bucket`. Counting goes by a short fingerprint, so a count can be too high but never
+    too low, and it is the same wherever the shingle occurs.
     """
-    bits = max(1, math.ceil(math.log2(max(1, n_shingles / bucket_size))))
+    bits = max(1, (n_buckets - 1).bit_length())
     repeated = stage(_repeated_fingerprints(texts, width, bits, bucket_size), "shingle-counts")
-    # One number per bucket. A bucket with a shingle that is everywhere has many salts, nearly all others one.
-    salts = np.zeros(1 << bits, np.int64)
-    used = repeated.select("bucket", "salts").toArrow()
-    salts[used["bucket"].to_numpy()] = used["salts"].to_numpy()
-    shipped_salts = PerWorker(salts)
+    hot = repeated.select("bucket", "salts").where("salts > 1")
+    hot = hot.orderBy(F.desc("salts"), "bucket").limit(MAX_HOT_BUCKETS)
+    shipped_hot = PerWorker(hot.toArrow().combine_chunks())
+    outward = Blocks(1 << bits, keys=np.int64, shingles=np.uint64)
+    back = Blocks(n_buckets, **outward.columns, counts=np.int64)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot_buckets, hot_salts = shipped_hot.get().columns
         for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], width)
             keys, buckets = np.repeat(batch["key"].to_numpy(), sets.sizes), _bucket(sets.values, bits)
-            salted = buckets + (key_bucket(keys, np.maximum(shipped_salts.get()[buckets], 1)) << bits)
-            yield _blocks(salted, keys=keys, shingles=sets.values)
+            salts = hot_salts.take(pc.index_in(buckets, value_set=hot_buckets)).fill_null(1).to_numpy()
+            yield outward.pack(buckets + (key_bucket(keys, salts) << bits), keys, sets.values)
 
     def look_up(postings: pa.Table, table: pa.Table) -> pa.Table:
-        keys, shingles = unpack(postings["keys"], np.int64), unpack(postings["shingles"], np.uint64)
-        known = pa.array(unpack(table["fingerprints"], np.uint32))
-        places = pc.index_in(pa.array(_fingerprint(shingles, bits)), value_set=known)
+        keys, shingles = outward.unpack(postings)
+        places = pc.index_in(_fingerprint(shingles, bits), value_set=pa.array(unpack(table["fingerprints"], np.uint32)))
         found = pc.indices_nonzero(places.is_valid()).to_numpy()
         counts = unpack(table["counts"], np.int64)[places.drop_null().to_numpy()]
-        keys, shingles = keys[found], shingles[found]
-        return pa.table(_blocks(key_bucket(keys, key_buckets), keys=keys, shingles=shingles, counts=counts))
+        return pa.table(back.pack(key_bucket(keys[found], n_buckets), keys[found], shingles[found], counts))
 
-    tables = repeated.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").selectExpr(
-        f"bucket + shiftleft(salt, {bits}) AS bucket", "fingerprints", "counts"
-    )
-    postings = texts.select("key", "text").mapInArrow(post, "bucket bigint, keys binary, shingles binary")
-    return (
-        postings.groupBy("bucket")
-        .cogroup(tables.groupBy("bucket"))
-        .applyInArrow(look_up, "bucket bigint, keys binary, shingles binary, counts binary")
+    tables = (
+        repeated.drop("salts")
+        .join(F.broadcast(hot), "bucket", "left")
+        .withColumn("salt", F.expr("explode(sequence(0, coalesce(salts, 1) - 1))"))
+        .selectExpr(f"bucket + shiftleft(salt, {bits}) AS bucket", "fingerprints", "counts")
     )
+    postings = outward.by_bucket(texts.select("key", "text").mapInArrow(post, outward.schema()))
+    shared = postings.cogroup(tables.groupBy("bucket")).applyInArrow(look_up, back.schema())
+    return back.by_bucket(stage(shared, "shared-shingles")), back
 
 
 def key_bucket(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
@@ -101,25 +102,19 @@ def key_bucket(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     return (chain_hashes(keys.view(np.uint64), np.uint64(0)) >> np.uint64(16)).view(np.int64) % buckets
 
 
-def unpack(blocks: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """One column of many blocks as a single array."""
-    return Ragged.from_binary(blocks, dtype).values
-
-
 def _repeated_fingerprints(texts: DataFrame, width: int, bits: int, bucket_size: int) -> DataFrame:
     """Per bucket, the fingerprints that occur in more than one row, and their counts. Each batch is counted first."""
+    route = Blocks(1 << bits, fingerprints=np.uint32, counts=np.uint32)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles, counts = np.unique(shingle_sets(batch["text"], width).values, return_counts=True)
-            fingerprints = _fingerprint(shingles, bits)
-            yield _blocks(_bucket(shingles, bits), fingerprints=fingerprints, counts=counts.astype(np.uint32))
+            yield route.pack(_bucket(shingles, bits), _fingerprint(shingles, bits), counts.astype(np.uint32))
 
     def add_up(key: tuple, blocks: pa.Table) -> pa.Table:
         # With the count in the low half of one word, a plain sort brings equal fingerprints together.
-        entries = unpack(blocks["fingerprints"], np.uint32).astype(np.uint64) << np.uint64(32)
-        entries |= unpack(blocks["counts"], np.uint32)
-        entries.sort()
+        fingerprints, counts = route.unpack(blocks)
+        entries = np.sort(fingerprints.astype(np.uint64) << np.uint64(32) | counts)
         fingerprints = (entries >> np.uint64(32)).astype(np.uint32)
         starts = np.flatnonzero(run_starts(fingerprints))
         counts = np.add.reduceat(entries.astype(np.uint32), starts, dtype=np.int64)
@@ -132,9 +127,8 @@ def _repeated_fingerprints(texts: DataFrame, width: int, bits: int, bucket_size:
             }
         )
 
-    counted = texts.select("text").mapInArrow(count, "bucket bigint, fingerprints binary, counts binary")
-    schema = "bucket bigint, salts bigint, fingerprints binary, counts binary"
-    return counted.groupBy("bucket").applyInArrow(add_up, schema)
+    counted = route.by_bucket(texts.select("text").mapInArrow(count, route.schema()))
+    return counted.applyInArrow(add_up, "bucket bigint, salts bigint, fingerprints binary, counts binary")
 
 
 def _bucket(shingles: np.ndarray, bits: int) -> np.ndarray:
@@ -144,12 +138,3 @@ def _bucket(shingles: np.ndarray, bits: int) -> np.ndarray:
 def _fingerprint(shingles: np.ndarray, bits: int) -> np.ndarray:
     """The 32 bits that follow those of the bucket."""
     return (shingles >> np.uint64(32 - bits)).astype(np.uint32)
-
-
-def _blocks(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with that bucket's part of each array as a binary cell."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(run_starts(buckets[order]))
-    sizes = np.diff(starts, append=len(order))
-    cells = {name: Ragged(values[order], sizes).to_binary() for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]], **cells})
