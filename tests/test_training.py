@@ -88,12 +88,12 @@ def test_every_tree_may_use_every_input_beyond_a_thousand_tickers(spark):
     rows = [(ticker, START, 1.0, 0) for ticker in tickers[1:-1]]
     rows += [(ticker, START + timedelta(days=day), 1.0, 1) for ticker in (tickers[0], tickers[-1]) for day in range(20)]
     train = local_rows(spark, rows, f"ticker string, date date, close double, {LABEL} int")
-    nodes = fit_forest(train, Encoding.fit(train), ForestSettings(trees=41, max_depth=2, inputs_per_split="all"))
+    nodes = fit_forest(train, Encoding.fit(train), ForestSettings(trees=76, max_depth=2, inputs_per_split="all"))
     uses = nodes.where("feature IS NOT NULL").select("feature", "root_id").distinct()
-    assert tuples(uses.groupBy("feature").count()) == [("ticker_T0000", 41), ("ticker_T1099", 41)]
+    assert tuples(uses.groupBy("feature").count()) == [("ticker_T0000", 76), ("ticker_T1099", 76)]
 
 
-@pytest.mark.parametrize(("cells_per_task", "tasks"), [(10_000, 1), (1000, 3)])
+@pytest.mark.parametrize(("cells_per_task", "tasks"), [(10_000, 2), (600, 5)])
 def test_exported_trees_predict_what_the_fitted_ones_do(spark, planted, monkeypatch, cells_per_task, tasks):
     monkeypatch.setattr(forest_fit, "CELLS_PER_TASK", cells_per_task)
     encoding, group = Encoding.fit(planted), range(6)

@@ -25,9 +25,10 @@ from tickerloom.schemas import KEY, LABEL
 from tickerloom.settings import SEED
 from tickerloom.sources.scratch import cached, materialize, scratch_folder
 
-# A task's binned rows take some 30 MB.
-CELLS_PER_TASK = 8_000_000
-_TREES_PER_GROUP = 40
+# A task's binned rows take some 130 MB at most.
+CELLS_PER_TASK = 32_000_000
+_LEAST_TASKS = 2
+_TREES_PER_GROUP = 75
 _WEIGHT_STEPS = 1 << 14
 
 # The part of MLlib's saved trees that a node table needs.
@@ -56,6 +57,10 @@ def tree_groups(settings: ForestSettings) -> list[range]:
     return [range(group, settings.trees, count) for group in range(count)]
 
 
+def _tasks(encoding: Encoding) -> int:
+    return max(_LEAST_TASKS, ceil(encoding.train_rows * encoding.feature_count / CELLS_PER_TASK))
+
+
 def _nominal(column: Column, name: str, values: int) -> Column:
     """A column declared to hold the categories 0 to ``values - 1``, which spares MLlib a pass to find them."""
     return column.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
@@ -75,8 +80,7 @@ def input_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
 def training_vectors(train: DataFrame, encoding: Encoding) -> DataFrame:
     """The train rows as MLlib takes them. A fixed layout lets a seed draw the same samples on any cluster."""
     indexed = encoding.with_ticker_index(train.select(*KEY, *encoding.features, LABEL))
-    tasks = ceil(encoding.train_rows * encoding.feature_count / CELLS_PER_TASK)
-    dealt = indexed.repartition(tasks, *KEY).sortWithinPartitions(KEY)
+    dealt = indexed.repartition(_tasks(encoding), *KEY).sortWithinPartitions(KEY)
     return input_vectors(dealt, encoding).select("features", "label", "weight")
 
 
@@ -135,8 +139,7 @@ def fit_forests(train: DataFrame, encoding: Encoding, choices: Sequence[ForestSe
 
     with cached(training_vectors(train, encoding)) as vectors:
         # Groups share the cluster as far as one alone would leave cores idle.
-        cells = encoding.train_rows * encoding.feature_count
-        at_once = ceil(spark.sparkContext.defaultParallelism / ceil(cells / CELLS_PER_TASK))
+        at_once = ceil(spark.sparkContext.defaultParallelism / _tasks(encoding))
         fits = [partial(grow, group, settings) for settings in choices for group in tree_groups(settings)]
         parts = iter(side_by_side(spark, fits, at_once))
     forests = [reduce(DataFrame.unionByName, islice(parts, len(tree_groups(settings)))) for settings in choices]
