@@ -9,6 +9,7 @@ from tickerloom.functions.json_text import decode_list, encode_list
 from tickerloom.operators.features import FeatureSet, build_features, changed_features, with_headlines
 from tickerloom.operators.panel import require_columns
 from tickerloom.operators.sentiment import Lexicon
+from tickerloom.parallel import side_by_side
 from tickerloom.plans.gold import read_gold
 from tickerloom.schemas import HEADLINES, KEY, LABEL
 from tickerloom.sources.exports import publish
@@ -27,8 +28,9 @@ def store_features(lake: Lake, gold: DataFrame, lexicon: Lexicon) -> Written:
     gold = materialize(gold, "normalized-gold")
     features = build_features(gold, lexicon)
     medians = local_rows(lake.spark, features.medians.items(), "feature string, median_value double")
-    lake.feature_medians.replace(medians)
-    return lake.features.replace(with_headlines(features.rows, gold))
+    rows = with_headlines(features.rows, gold)
+    writes = [lambda: lake.features.replace(rows), lambda: lake.feature_medians.replace(medians)]
+    return side_by_side(lake.spark, writes)[0]
 
 
 def read_features(lake: Lake) -> FeatureSet:

@@ -125,7 +125,8 @@ def ingest(
 
 def _record(lake: Lake, report: IngestReport) -> None:
     """Add the place and the size of each output to the log ``ingest_runs``."""
-    outputs = [("market", report.market.path, report.market.rows), ("news", report.news.path, report.news.rows)]
+    bars, articles = side_by_side(lake.spark, [lambda: report.market.rows, lambda: report.news.rows])
+    outputs = [("market", report.market.path, bars), ("news", report.news.path, articles)]
     if report.gold is not None:
         outputs.append(("gold", report.gold.table, report.gold.rows))
     lines = [(report.action, report.window.start, report.window.end, *output) for output in outputs]

@@ -1,7 +1,8 @@
 """Reading just the stretch of a stored panel that some new bars can affect.
 
 Fills and labels reach from a bar to its ticker's nearest earlier and later values, which may be any number of
-days away. A side table with each ticker's first and last day tells when it is pointless to look further.
+days away. A side table with each ticker's first and last day, and the columns that it ever had a value in, tells
+when it is pointless to look further.
 """
 
 from collections.abc import Sequence
@@ -23,17 +24,18 @@ class Neighbourhood:
     """The surroundings of the ``touched`` bars in a table that is partitioned by date.
 
     Make it before changing the table, and call :meth:`settle` afterwards. If the table was changed in any other
-    way, the side table is rebuilt from one scan of it.
+    way, one scan of it brings the side table up to date. Extents never shrink, so a value that a revision took
+    away is still followed to all the gaps that it had filled.
     """
 
     def __init__(self, table: StoredTable, touched: DataFrame, columns: Sequence[str]):
         self.table, self.columns = table, list(columns)
         self._stored = StoredTable(table.spark, f"{table.path}/extents")
         extents = self._extent_of_each(touched).withColumn("touched", F.col("first_date"))
-        if table.exists():
-            is_current = self._stored.state().tag == str(table.state().version)
-            known = self._stored.read() if is_current else self._extent_of_each(table.read())
-            extents = extents.unionByName(known, allowMissingColumns=True)
+        if self._stored.exists():
+            extents = extents.unionByName(self._stored.read(), allowMissingColumns=True)
+        if table.exists() and self._stored.state().tag != str(table.state().version):
+            extents = extents.unionByName(self._extent_of_each(table.read()), allowMissingColumns=True)
         merged = extents.groupBy("ticker").agg(
             F.expr("min(first_date) AS first_date"),
             F.expr("max(last_date) AS last_date"),
