@@ -14,7 +14,7 @@ from tickerloom.llm.quality import FactorisationMachine, QualitySettings, fit_qu
 from tickerloom.llm.quality_features import Features
 from tickerloom.llm.ragged import Ragged
 from tickerloom.llm.sampling import SampleBound, training_sample
-from tickerloom.llm.toxicity import ToxicityModel, fit_toxicity, risk_slopes, toxicity_score
+from tickerloom.llm.toxicity import TERM, ToxicityModel, fit_toxicity, hashed_terms, risk_slopes, toxicity_score
 from tickerloom.sources.tables import local_rows
 
 # Insults made up for the tests.
@@ -92,8 +92,9 @@ def test_quality_tells_unseen_junk_from_prose_by_the_whole_text(spark, odd):
 
 
 def test_the_risk_is_corrected_by_the_prior_and_kept_from_going_negative():
-    model = ToxicityModel(np.arange(4, dtype=np.uint32), -2.0, 4)
-    toxic, unlabelled = Ragged.of([[0, 1], [0]], int), Ragged.of([[1, 2], [], [2, 3]], int)
+    model = ToxicityModel(np.arange(4, dtype=np.uint32), -2.0, [4])
+    toxic = Ragged.of([[(0, 1), (1, 0.5)], [(0, 0.25)]], TERM)
+    unlabelled = Ragged.of([[(1, 1), (2, 0.5)], [], [(2, 1), (3, 0.75)]], TERM)
 
     def clean_risk():
         as_toxic = [(odds / (1 + odds)).mean() for odds in (model.odds(toxic), model.odds(unlabelled))]
@@ -103,7 +104,7 @@ def test_the_risk_is_corrected_by_the_prior_and_kept_from_going_negative():
         return 0.5 * np.log1p(1 / model.odds(toxic)).mean() + clean_risk()
 
     for memorized, loss in ((False, risk), (True, lambda: -clean_risk())):
-        model.parameters["scores"][0] = 3.0 if memorized else -2.0
+        model.parameters["presence"][0] = 3.0 if memorized else -2.0
         assert (clean_risk() < 0) == memorized
         odds = [model.odds(toxic), model.odds(unlabelled)]
         slopes = risk_slopes(*(value / (1 + value) for value in odds), prior=0.5)
@@ -120,6 +121,24 @@ def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark, odd)
     assert odd.where(score.between(0, 1)).count() == len(ODD_ROWS)
 
 
+def test_terms_are_words_and_stems_with_their_density():
+    terms = hashed_terms(pa.array(["Abc, abcd" + " x" * 298, "", "ab"]), [3])
+    assert terms.sizes.tolist() == [4, 0, 1]
+    assert sorted(next(iter(terms))["density"]) == [0.25, 0.25, 0.5, 1]
+
+
+def test_a_word_that_harmless_texts_use_too_counts_only_where_it_is_frequent(spark):
+    def text(n: int) -> str:
+        if n % 10 == 0:
+            return prose(n, 100) + f" {INSULTS[0]}" * 3
+        return f"{prose(n, 1500)} {INSULTS[0]}" if n % 10 == 1 else prose(n, 100)
+
+    docs = documents(spark, [(n, text(n)) for n in range(1500)])
+    score = toxicity_score(fit_toxicity(docs, docs.where("doc_id % 30 = 0").select("doc_id"), prior=0.1))
+    unseen = range(5000, 5200)
+    assert [value >= 0.7 for value in answers(spark, score, [*map(text, unseen)])] == [n % 10 == 0 for n in unseen]
+
+
 def test_the_network_learns_by_its_true_gradients():
     windows, letters = byte_windows(pa.array(["Ab 1", "", prose(1, 5, "de")]), 16)
     assert windows[0].tobytes() == b"ab 1" + b"\xff" * 12 and (letters.values[0], letters.sizes[1]) == (2, 0)

@@ -54,7 +54,7 @@ def test_query_matches_its_sql(spark, larger_dir, tables, query):
     ("query", "folds", "fold", "truth", "guess", "least_accuracy"),
     [
         (queries.quality_scores, 5, 0, "quality", "predicted", 0.98),
-        (queries.toxicity_scores, 3, 1, "toxic", "predicted", 0.9),
+        (queries.toxicity_scores, 3, 1, "toxic", "predicted", 0.95),
         (queries.document_languages, 4, 2, "lang", "lang_pred", 0.98),
     ],
 )

@@ -85,11 +85,11 @@ class Ragged:
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in the given order."""
         sizes = self.sizes[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], sizes)], sizes)
+        return Ragged(self.values.take(ranges(self.offsets[rows], sizes), axis=0), sizes)
 
     def keep(self, mask: np.ndarray) -> Ragged:
         """All rows, with only the values that the mask marks."""
-        return Ragged(self.values[mask], self.total(mask))
+        return Ragged(self.values.compress(mask, axis=0), self.total(mask))
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """Per row, the sum of an array that is laid out like this one's values."""

@@ -9,14 +9,18 @@ A model that memorizes its examples would drive that difference below zero. Such
 loss "as clean" is the bounded sigmoid loss, so an inexact prior cannot hold a toxic word's score down. The loss "as
 toxic" is the logistic loss, which keeps pulling at examples that the model does not explain yet.
 
-The logit of a text is the log-sum-exp of the scores of its hashed words and word stems. That soft maximum lets
-one insult decide, however much harmless text surrounds it.
+The terms of a text are its hashed words and word stems. Each adds evidence by its presence and by its density, and
+the odds are the square of the sum. So a word that is always an insult decides however much harmless text surrounds
+it, while one that also occurs in harmless text counts only where it is frequent. Training hides terms at random;
+otherwise the commonest insult of an example would explain it, and the rarer ones would never be learnt.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.learning import Adam, Parameters
-from tickerloom.llm.ragged import Ragged, run_starts
+from tickerloom.llm.ragged import Ragged
 from tickerloom.llm.sampling import SampleBound, training_sample
 from tickerloom.llm.tasks import map_text
 from tickerloom.llm.words import chain_hashes, hash_strings, split_words
@@ -33,70 +37,95 @@ from tickerloom.llm.words import chain_hashes, hash_strings, split_words
 # Marks beyond ASCII that cling to words.
 _TYPOGRAPHIC_MARKS = "¡«»¿–—‘’‚“”„…"
 
+TERM = np.dtype([("id", "<u4"), ("density", "<f2")])
+
+# A term has the full density of 1 if it occurs once in this many words. Every text counts as that much longer.
+_DENSE_WORDS = 100
+
 _NO_EVIDENCE = -20.0
 
+# Before training, a term's presence is worth this share of its full density.
+_FIRST_PRESENCE = 0.5
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The two samples bound the training set.
 
     A term is learnt only if ``min_examples`` toxic examples hold it, and raising its score by one costs
-    ``shrinkage`` in units of one example's loss.
+    ``shrinkage`` in units of one example's loss. A training step hides the share ``dropout`` of the terms.
     """
 
     toxic_sample: SampleBound = SampleBound(max_rows=10_000, max_bytes=48 << 20)
     unlabelled_sample: SampleBound = SampleBound()
-    stem_letters: int = 4
+    stem_letters: tuple[int, ...] = (3, 4, 5, 6)
     min_examples: int = 2
     steps: int = 300
     toxic_batch: int = 128
     unlabelled_batch: int = 384
     learning_rate: float = 0.3
     shrinkage: float = 0.02
+    dropout: float = 0.5
     seed: int = 0
 
 
-def hashed_terms(texts: pa.Array, stem_letters: int) -> Ragged:
-    """Per text, the distinct 32-bit hashes of its words and their stems, without case and punctuation."""
+def hashed_terms(texts: pa.Array, stem_letters: Sequence[int]) -> Ragged:
+    """Per text, a ``TERM`` for each distinct word and stem, without case and punctuation. Its id is a hash."""
     data = Ragged.from_binary(texts)
     spaced = np.arange(256, dtype=np.uint8)
     spaced[list(string.punctuation.encode())] = ord(" ")
     vocabulary, words = split_words(Ragged(spaced.take(data.values), data.sizes).to_binary().view(pa.string()))
     vocabulary = pc.utf8_trim(pc.utf8_lower(vocabulary), _TYPOGRAPHIC_MARKS)
-    stems = pc.dictionary_encode(pc.utf8_slice_codeunits(vocabulary, 0, stem_letters))
-    stem_hashes = chain_hashes(hash_strings(stems.dictionary), np.uint64(0))[stems.indices.to_numpy()]
-    hashes = (np.stack([hash_strings(vocabulary), stem_hashes]) >> np.uint64(32)).view(np.int64)
-    cells = np.sort(words.owners() << 32 | hashes.take(words.values, axis=1), axis=None)
-    cells = cells[run_starts(cells)]
-    return Ragged(cells.astype(np.uint32), np.bincount(cells >> 32, minlength=len(words)))
+    owners, lengths = words.owners() << 32, pc.utf8_length(vocabulary).to_numpy()[words.values]
+    cells = [owners | _short_hashes(vocabulary, 0)[words.values]]
+    for letters in stem_letters:
+        stems = _short_hashes(pc.utf8_slice_codeunits(vocabulary, 0, letters), letters)
+        cells.append((owners | stems[words.values])[lengths >= letters])
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    terms = np.empty(len(cells), TERM)
+    terms["id"] = cells.astype(np.uint32)
+    terms["density"] = np.minimum(counts * _DENSE_WORDS / (words.sizes[cells >> 32] + _DENSE_WORDS), 1)
+    return Ragged(terms, np.bincount(cells >> 32, minlength=len(words)))
+
+
+def _short_hashes(strings: pa.Array, kind: int) -> np.ndarray:
+    """32-bit hashes, which differ by ``kind`` so that a stem is not taken for the word that is spelled alike."""
+    distinct = pc.dictionary_encode(strings)
+    hashes = chain_hashes(hash_strings(distinct.dictionary), np.uint64(kind)) >> np.uint64(32)
+    return hashes.view(np.int64)[distinct.indices.to_numpy()]
 
 
 class ToxicityModel:
-    """A score for each term hash of a vocabulary, and a ``floor`` that every text has besides."""
+    """The log evidence of each term's ``presence`` and ``density``, and a ``floor`` that every text has besides."""
 
-    def __init__(self, vocabulary: np.ndarray, first_score: float, stem_letters: int):
+    def __init__(self, vocabulary: np.ndarray, first_score: float, stem_letters: Sequence[int]):
         self.vocabulary, self.stem_letters = pa.array(vocabulary), stem_letters
-        self.parameters = {"scores": np.full(len(vocabulary), first_score), "floor": np.full(1, first_score)}
+        self.parameters = {
+            "presence": np.full(len(vocabulary), first_score + np.log(_FIRST_PRESENCE)),
+            "density": np.full(len(vocabulary), first_score),
+            "floor": np.full(1, first_score),
+        }
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The score of each text."""
-        odds = self.odds(self.known(hashed_terms(texts, self.stem_letters)))
+        odds = self.odds(_known_terms(texts, self.vocabulary, self.stem_letters))
         return pa.array(odds / (1 + odds))
 
-    def known(self, hashes: Ragged) -> Ragged:
-        """Each text's terms as positions in the vocabulary. The others are no evidence."""
-        places = pc.index_in(pa.array(hashes.values), value_set=self.vocabulary).fill_null(-1).to_numpy()
-        return Ragged(places, hashes.sizes).keep(places >= 0)
-
     def odds(self, terms: Ragged) -> np.ndarray:
         """The odds that each text is toxic, that is, the exponential of its logit."""
-        return np.exp(self.parameters["floor"]) + terms.total(np.exp(self.parameters["scores"])[terms.values])
+        presence, density, floor = (np.exp(self.parameters[name]) for name in ("presence", "density", "floor"))
+        places = terms.values["id"].astype(np.intp)
+        return (floor + terms.total(presence[places] + density[places] * terms.values["density"])) ** 2
 
     def gradients(self, terms: Ragged, odds: np.ndarray, slopes: np.ndarray) -> Parameters:
         """The gradients of a loss with the given slopes in the texts' logits."""
-        pull = slopes / odds
-        by_term = np.bincount(terms.values, np.repeat(pull, terms.sizes), len(self.vocabulary))
-        pulls = {"scores": by_term, "floor": pull.sum()}
+        by_text = 2 * slopes / np.sqrt(odds)
+        places, by_term = terms.values["id"].astype(np.intp), np.repeat(by_text, terms.sizes)
+        pulls = {
+            "presence": np.bincount(places, by_term, len(self.vocabulary)),
+            "density": np.bincount(places, by_term * terms.values["density"], len(self.vocabulary)),
+            "floor": by_text.sum(),
+        }
         return {name: np.exp(value) * pulls[name] for name, value in self.parameters.items()}
 
 
@@ -118,14 +147,20 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The class prior lies between 0 and 1, got {prior}")
-    toxic = _sampled_terms(docs, toxic_ids, settings.toxic_sample, settings)
-    unlabelled = _sampled_terms(docs, docs.select("doc_id"), settings.unlabelled_sample, settings)
+    stem_letters = settings.stem_letters
+    hashed = partial(hashed_terms, stem_letters=stem_letters)
+    toxic = _sampled_terms(docs, toxic_ids, hashed, settings.toxic_sample, settings.seed)
+    hashes, holders = np.unique(toxic.values["id"], return_counts=True)
+    vocabulary = hashes[holders >= settings.min_examples]
+    toxic = _in_vocabulary(toxic, pa.array(vocabulary))
+    known = partial(_known_terms, vocabulary=pa.array(vocabulary), stem_letters=stem_letters)
+    unlabelled = _sampled_terms(docs, docs.select("doc_id"), known, settings.unlabelled_sample, settings.seed)
     if not (prior and len(toxic) and len(unlabelled)):
-        return ToxicityModel(np.empty(0, np.uint32), _NO_EVIDENCE, settings.stem_letters)
-    hashes, holders = np.unique(toxic.values, return_counts=True)
-    first_score = np.log(prior / (unlabelled.sizes.mean() + 1))
-    model = ToxicityModel(hashes[holders >= settings.min_examples], first_score, settings.stem_letters)
-    _train(model, model.known(toxic), model.known(unlabelled), prior, settings)
+        return ToxicityModel(np.empty(0, np.uint32), _NO_EVIDENCE, stem_letters)
+    # The average text starts at the odds of the prior.
+    worth = unlabelled.values["density"].sum(dtype=float) + _FIRST_PRESENCE * len(unlabelled.values)
+    model = ToxicityModel(vocabulary, np.log(np.sqrt(prior) / (worth / len(unlabelled) + 1)), stem_letters)
+    _train(model, toxic, unlabelled, prior, settings)
     return model
 
 
@@ -139,25 +174,47 @@ def risk_slopes(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tupl
 
 
 def _train(model: ToxicityModel, toxic: Ragged, unlabelled: Ragged, prior: float, settings: ToxicitySettings) -> None:
+    """The terms that stay in a step stand in for the hidden ones too, so their evidence is scaled up meanwhile."""
     optimizer = Adam(model.parameters, settings.learning_rate, settings.steps, epsilon=1e-5)
-    random, first_score = np.random.default_rng(settings.seed), model.parameters["floor"][0]
-    penalty = settings.shrinkage * prior / len(toxic)
+    random, penalty = np.random.default_rng(settings.seed), settings.shrinkage * prior / len(toxic)
+
+    def draw(texts: Ragged, size: int) -> Ragged:
+        batch = texts.take(random.integers(len(texts), size=size))
+        return batch.keep(random.random(len(batch.values), np.float32) >= settings.dropout)
+
+    def scale_terms(factor: float) -> None:
+        for name in ("presence", "density"):
+            model.parameters[name] += np.log(factor)
+
+    scale_terms(1 / (1 - settings.dropout))
+    first_scores = {name: value.copy() for name, value in model.parameters.items()}
     for _ in range(settings.steps):
-        batches = (
-            toxic.take(random.integers(len(toxic), size=settings.toxic_batch)),
-            unlabelled.take(random.integers(len(unlabelled), size=settings.unlabelled_batch)),
-        )
+        batches = draw(toxic, settings.toxic_batch), draw(unlabelled, settings.unlabelled_batch)
         odds = [model.odds(batch) for batch in batches]
         slopes = risk_slopes(*(value / (1 + value) for value in odds), prior)
         one, other = map(model.gradients, batches, odds, slopes)
-        raised = {name: value > first_score for name, value in model.parameters.items()}
+        raised = {name: value > first_scores[name] for name, value in model.parameters.items()}
         optimizer.step({name: one[name] + other[name] + penalty * raised[name] for name in raised})
+    scale_terms(1 - settings.dropout)
 
 
-def _sampled_terms(docs: DataFrame, ids: DataFrame, bound: SampleBound, settings: ToxicitySettings) -> Ragged:
-    """The term hashes of a bounded sample of the documents with these ids."""
-    stem_letters = settings.stem_letters
-    sample = training_sample(docs, ids.select("*", F.lit(1)), bound, seed=settings.seed)
-    terms = map_text(lambda texts: hashed_terms(texts, stem_letters).to_binary(), "binary", "text")
+def _known_terms(texts: pa.Array, vocabulary: pa.Array, stem_letters: Sequence[int]) -> Ragged:
+    return _in_vocabulary(hashed_terms(texts, stem_letters), vocabulary)
+
+
+def _in_vocabulary(terms: Ragged, vocabulary: pa.Array) -> Ragged:
+    """The terms with their positions in the vocabulary as ids. The others are no evidence."""
+    places = pc.index_in(pa.array(terms.values["id"].copy()), value_set=vocabulary)
+    known = terms.keep(places.is_valid().to_numpy(zero_copy_only=False))
+    known.values["id"] = places.drop_null().to_numpy()
+    return known
+
+
+def _sampled_terms(
+    docs: DataFrame, ids: DataFrame, terms_of: Callable[[pa.Array], Ragged], bound: SampleBound, seed: int
+) -> Ragged:
+    """The terms of a bounded sample of the documents with these ids."""
+    sample = training_sample(docs, ids.select("*", F.lit(1)), bound, seed=seed)
+    terms = map_text(lambda texts: terms_of(texts).to_binary(), "binary", "text")
     examples = sample.select("doc_id", terms.alias("terms")).toArrow().sort_by("doc_id")
-    return Ragged.from_binary(examples["terms"], np.uint32)
+    return Ragged.from_binary(examples["terms"], TERM)
