@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, same_bag
 from tests.support import tuples
+from tickerloom.llm import exact_dedup
 from tickerloom.llm.exact_dedup import drop_exact_copies, exact_copies, md5_bytes
 
 
@@ -33,6 +34,12 @@ def test_only_identical_texts_are_copies(odd, keep, choose, content_hash):
     assert all(row in originals for row in kept.collect())
 
 
+def test_a_full_filter_changes_no_result(odd, monkeypatch):
+    sieved = tuples(exact_copies(odd))
+    monkeypatch.setattr(exact_dedup, "sieve", lambda rows, keys: rows)
+    assert same_bag(tuples(exact_copies(odd)), sieved)
+
+
 def test_case_and_white_space_make_a_difference(spark):
     assert drop_exact_copies(documents(spark, list(enumerate(["é", "é", "É", "é "])))).count() == 4
 

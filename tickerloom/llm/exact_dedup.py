@@ -4,8 +4,8 @@ Texts are equal only if they are identical; a null text equals the empty one. Of
 stays, or on request the largest. A null id stays only if no copy has another. Rows that repeat both id and text
 are one document: each counts towards ``group_size``, and :func:`drop_exact_copies` returns it once.
 
-Text is shuffled once, after each task has collapsed its own copies, so a text that fills a third of the corpus
-reaches its reducer once per task. No rows in gives no rows out.
+Text is shuffled once at most, after each task has collapsed its own copies, so a text that fills a third of the
+corpus reaches its reducer once per task. No rows in gives no rows out.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.rows import document_id, original_rows, whole_row
+from tickerloom.llm.sieve import sieve
 from tickerloom.llm.staging import stage
 from tickerloom.operators.joins import lookup_join
 
@@ -28,23 +29,28 @@ def md5_bytes(content: Column) -> Column:
 
 
 def exact_copies(docs: DataFrame, keep: Keep = "smallest", content_hash: ContentHash = md5_bytes) -> DataFrame:
-    """For every row: ``doc_id``, the ``keep_id`` of its text, ``group_size``, ``kept`` and ``text_sha256``."""
-    hashed = _hashed(docs, content_hash)
-    groups = hashed.groupBy("hash", "content").agg(
-        _chooser(keep)("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
+    """For every row: ``doc_id``, the ``keep_id`` of its text, ``group_size``, ``kept`` and ``text_sha256``.
+
+    A text that has its hash to itself is no copy, so the bytes of such texts are sieved out before the shuffle.
+    """
+    keep_id = _chooser(keep)("doc_id").alias("keep_id")
+    hashed = _hashed(docs, content_hash).withColumn("text_sha256", F.sha2("content", 256))
+    rows = stage(hashed.drop("content"), "digests")
+    repeated = stage(rows.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
+    suspects = sieve(hashed, repeated)
+    groups = suspects.groupBy("hash", "content").agg(keep_id, F.count("*").alias("group_size"))
     # Nearly every hash has one text, and then the hash alone leads a row to its group.
     by_hash = groups.groupBy("hash").agg(
         F.count("*").alias("texts"), F.min("keep_id").alias("keep_id"), F.min("group_size").alias("group_size")
     )
-    by_hash = stage(by_hash, "hash-groups")
-    rows = hashed.withColumn("text_sha256", F.sha2("content", 256))
-    report = lookup_join(rows.drop("content"), by_hash.where("texts = 1").drop("texts"), "hash")
+    by_hash = stage(by_hash.where("texts > 1 OR group_size > 1"), "hash-groups")
+    report = lookup_join(rows, by_hash, "hash", "left").where("texts IS NULL OR texts = 1").drop("texts")
 
     collisions = by_hash.where("texts > 1").select("hash")
     if not collisions.isEmpty():
         told_apart = stage(groups.join(collisions, "hash", "left_semi"), "collisions")
-        report = report.unionByName(rows.join(told_apart, ["hash", "content"]).drop("content"))
+        report = report.unionByName(suspects.join(told_apart, ["hash", "content"]).drop("content"))
+    report = report.withColumn("keep_id", F.coalesce("keep_id", "doc_id")).fillna({"group_size": 1})
     return report.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
 
 
