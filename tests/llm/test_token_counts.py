@@ -1,25 +1,30 @@
 """Token counts through the digest cache."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, same_bag
 from tests.support import tuples
 from tickerloom.llm import token_counts
+from tickerloom.llm.sieve import MAX_WORDS, sieve
 from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.tokenizer import load_encoder, tokenizer_path
 
 
-@pytest.mark.parametrize("broadcast_misses", [1000, 0])
-def test_every_row_gets_the_librarys_count(odd, encoder, library_ids, tmp_path, monkeypatch, broadcast_misses):
-    monkeypatch.setattr(token_counts, "MAX_BROADCAST_MISSES", broadcast_misses)
+@pytest.mark.parametrize("max_words", [MAX_WORDS, 1])
+def test_every_row_gets_the_librarys_count(odd, encoder, library_ids, tmp_path, monkeypatch, max_words):
+    monkeypatch.setattr(token_counts, "sieve", partial(sieve, max_words=max_words))
     counted = count_tokens(odd, encoder, str(tmp_path / "cache"))
     expected = [(doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text, *_ in ODD_ROWS]
     assert same_bag(tuples(counted.counts), expected)
     assert counted.encoded_texts == len({text or "" for _, text, *_ in ODD_ROWS})
 
 
-def test_only_misses_are_encoded_and_appended(spark, encoder, tmp_path):
+@pytest.mark.parametrize("prefilter", [sieve, lambda rows, keys: rows], ids=["sparse filter", "full filter"])
+def test_only_misses_are_encoded_and_appended(spark, encoder, tmp_path, monkeypatch, prefilter):
+    monkeypatch.setattr(token_counts, "sieve", prefilter)
     cache = str(tmp_path / "cache")
     count_tokens(documents(spark, [(1, "one two"), (2, "three")]), encoder, cache)
     later = documents(spark, [(3, "one two"), (4, "a b c"), (5, "a b c")])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.rows import document_id
+from tickerloom.llm.sieve import sieve
 from tickerloom.llm.staging import stage
 from tickerloom.llm.tasks import map_text, whole_text
 from tickerloom.llm.tokenizer import Encoder
@@ -20,9 +21,6 @@ from tickerloom.sources import files
 
 CACHE_SCHEMA = "content_digest binary, n_tokens bigint, tokenizer_digest string"
 
-# Up to this many missing digests, 32 bytes each, are broadcast, and only their texts leave the scan.
-MAX_BROADCAST_MISSES = 500_000
-
 
 @dataclass(frozen=True)
 class TokenCounts:
@@ -51,7 +49,7 @@ def count_tokens(
     misses = looked_up.where("n_tokens IS NULL").select("content_digest")
     n_misses = misses.count()
     if n_misses:
-        fresh = stage(_encode_misses(texts, misses, n_misses, encoder), "new-counts")
+        fresh = stage(_encode_misses(texts, misses, encoder), "new-counts")
         entries = fresh.withColumn("tokenizer_digest", F.lit(encoder.version))
         entries.write.mode("append").partitionBy("tokenizer_digest").parquet(cache_path)
         known = known.unionByName(fresh)
@@ -65,12 +63,9 @@ def _stored_counts(docs: DataFrame, encoder: Encoder, cache_path: str) -> DataFr
     return entries.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
-def _encode_misses(texts: DataFrame, misses: DataFrame, n_misses: int, encoder: Encoder) -> DataFrame:
-    """Copies collapse in a partial aggregate, so a text that fills much of the corpus overloads no task."""
-    texts = texts.drop("doc_id")
-    if n_misses <= MAX_BROADCAST_MISSES:
-        distinct = texts.join(F.broadcast(misses), "content_digest", "left_semi").dropDuplicates(["content_digest"])
-    else:
-        distinct = texts.dropDuplicates(["content_digest"]).join(misses, "content_digest", "left_semi")
+def _encode_misses(texts: DataFrame, misses: DataFrame, encoder: Encoder) -> DataFrame:
+    """Cached texts are sieved out at the scan. Copies collapse in a partial aggregate, so they overload no task."""
+    wanted = sieve(texts.drop("doc_id"), misses)
+    distinct = wanted.dropDuplicates(["content_digest"]).join(misses, "content_digest", "left_semi")
     n_tokens = map_text(lambda batch: pa.array(encoder.encode(batch).sizes), "bigint", "text")
     return distinct.select("content_digest", n_tokens.alias("n_tokens"))
