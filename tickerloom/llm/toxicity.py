@@ -33,6 +33,7 @@ from tickerloom.llm.ragged import Ragged
 from tickerloom.llm.sampling import SampleBound, training_sample
 from tickerloom.llm.tasks import map_text
 from tickerloom.llm.words import chain_hashes, hash_strings, split_words
+from tickerloom.sources.scratch import cached
 
 # Marks beyond ASCII that cling to words.
 _TYPOGRAPHIC_MARKS = "¡«»¿–—‘’‚“”„…"
@@ -148,13 +149,15 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError(f"The class prior lies between 0 and 1, got {prior}")
     stem_letters = settings.stem_letters
+    samples = [
+        training_sample(docs, ids.select("*", F.lit(1)), bound, seed=settings.seed)
+        for ids, bound in ((toxic_ids, settings.toxic_sample), (docs.select("doc_id"), settings.unlabelled_sample))
+    ]
     hashed = partial(hashed_terms, stem_letters=stem_letters)
-    toxic = _sampled_terms(docs, toxic_ids, hashed, settings.toxic_sample, settings.seed)
-    hashes, holders = np.unique(toxic.values["id"], return_counts=True)
+    hashes, holders = np.unique(_gathered_terms(samples[0], hashed).values["id"], return_counts=True)
     vocabulary = hashes[holders >= settings.min_examples]
-    toxic = _in_vocabulary(toxic, pa.array(vocabulary))
     known = partial(_known_terms, vocabulary=pa.array(vocabulary), stem_letters=stem_letters)
-    unlabelled = _sampled_terms(docs, docs.select("doc_id"), known, settings.unlabelled_sample, settings.seed)
+    toxic, unlabelled = (_gathered_terms(sample, known) for sample in samples)
     if not (prior and len(toxic) and len(unlabelled)):
         return ToxicityModel(np.empty(0, np.uint32), _NO_EVIDENCE, stem_letters)
     # The average text starts at the odds of the prior.
@@ -199,22 +202,21 @@ def _train(model: ToxicityModel, toxic: Ragged, unlabelled: Ragged, prior: float
 
 
 def _known_terms(texts: pa.Array, vocabulary: pa.Array, stem_letters: Sequence[int]) -> Ragged:
-    return _in_vocabulary(hashed_terms(texts, stem_letters), vocabulary)
-
-
-def _in_vocabulary(terms: Ragged, vocabulary: pa.Array) -> Ragged:
-    """The terms with their positions in the vocabulary as ids. The others are no evidence."""
+    """Each text's terms with their positions in the vocabulary as ids. The others are no evidence."""
+    terms = hashed_terms(texts, stem_letters)
     places = pc.index_in(pa.array(terms.values["id"].copy()), value_set=vocabulary)
     known = terms.keep(places.is_valid().to_numpy(zero_copy_only=False))
     known.values["id"] = places.drop_null().to_numpy()
     return known
 
 
-def _sampled_terms(
-    docs: DataFrame, ids: DataFrame, terms_of: Callable[[pa.Array], Ragged], bound: SampleBound, seed: int
-) -> Ragged:
-    """The terms of a bounded sample of the documents with these ids."""
-    sample = training_sample(docs, ids.select("*", F.lit(1)), bound, seed=seed)
-    terms = map_text(lambda texts: terms_of(texts).to_binary(), "binary", "text")
-    examples = sample.select("doc_id", terms.alias("terms")).toArrow().sort_by("doc_id")
-    return Ragged.from_binary(examples["terms"], TERM)
+def _gathered_terms(sample: DataFrame, terms_of: Callable[[pa.Array], Ragged]) -> Ragged:
+    """The terms of a bounded sample in the order of its ids. Each is put in its place on arrival, and held once."""
+    cells = map_text(lambda texts: terms_of(texts).to_binary(), "binary", "text").alias("terms")
+    with cached(sample.select("doc_id", cells)) as examples:
+        sizes = dict(sorted(examples.selectExpr("doc_id", f"length(terms) DIV {TERM.itemsize}").collect()))
+        gathered = Ragged(np.empty(sum(sizes.values()), TERM), list(sizes.values()))
+        places = dict(zip(sizes, gathered, strict=True))
+        for doc_id, cell in examples.toLocalIterator():
+            places[doc_id][:] = np.frombuffer(cell, TERM)
+    return gathered
