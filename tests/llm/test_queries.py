@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, records, tuples
 from tickerloom.llm import queries, queries_sql
 from tickerloom.llm.__main__ import main
 from tickerloom.llm.staging import stage
+from tickerloom.llm.token_files import read_token_files
 
 STATEMENTS = {
     queries.exact_copy_groups: queries_sql.EXACT_COPY_GROUPS,
@@ -125,3 +126,16 @@ def test_the_pipeline_takes_odd_rows_and_no_rows(spark, odd, empty, tmp_path):
 def test_the_command_line_writes_a_report(spark, sample_dir, tmp_path):
     main(["exact-copies", sample_dir, str(tmp_path / "report")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), queries.exact_copy_groups(spark, sample_dir))
+
+
+def test_the_command_line_keeps_token_files_and_reuses_its_cache(spark, sample_dir, token_ids, tmp_path):
+    folder, cache = str(tmp_path / "tokens"), tmp_path / "cache"
+    main(["token-files", sample_dir, str(tmp_path / "places"), "--folder", folder])
+    assert read_token_files(spark, folder).count() == len(token_ids)
+
+    cache_files = []
+    for run in ("first", "second"):
+        main(["token-counts", sample_dir, str(tmp_path / run), "--cache-path", str(cache)])
+        cache_files.append(sorted(cache.rglob("*.parquet")))
+    assert cache_files[0] == cache_files[1] != []
+    assert_same_rows(*(spark.read.parquet(str(tmp_path / run)) for run in ("first", "second")))

@@ -22,14 +22,24 @@ QUERIES = {
 }
 
 
+def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("data_dir", metavar="inputs", help="folder of the tables documents, labels and embeddings")
+    shared.add_argument("output", help="a Parquet folder that does not exist yet")
+    parser = argparse.ArgumentParser(prog="tickerloom.llm", description="Write a report on a corpus.")
+    commands = parser.add_subparsers(dest="query", metavar="QUERY", required=True)
+    for name, query in QUERIES.items():
+        commands.add_parser(name, parents=[shared], help=query.__doc__.splitlines()[0].replace("%", "%%"))
+    commands.choices["token-counts"].add_argument("--cache-path", help="a cache of counts that later runs reuse")
+    commands.choices["token-files"].add_argument("--folder", help="a new or empty folder in which the files stay")
+    return parser
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the query that the command line names."""
-    parser = argparse.ArgumentParser(prog="tickerloom.llm", description="Write a report on a corpus.")
-    parser.add_argument("query", choices=QUERIES)
-    parser.add_argument("inputs", help="folder of the tables documents, labels and embeddings")
-    parser.add_argument("output", help="a Parquet folder that does not exist yet")
-    args = parser.parse_args(argv)
-    QUERIES[args.query](SparkSession.getActiveSession() or build_session(), args.inputs).write.parquet(args.output)
+    options = vars(_parser().parse_args(argv))
+    query, output = QUERIES[options.pop("query")], options.pop("output")
+    query(SparkSession.getActiveSession() or build_session(), **options).write.parquet(output)
 
 
 if __name__ == "__main__":

@@ -78,9 +78,12 @@ def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_codes(codes, codes.where("id % 100 = 0"), NEIGHBORS)
 
 
-def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as Arrow token files, and report each document's place and checksum as read back."""
-    folder = scratch_folder(spark, "token-files")
+def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as Arrow token files, and report each document's place and checksum as read back.
+
+    Without a ``folder``, the files last only as long as the application.
+    """
+    folder = folder or scratch_folder(spark, "token-files")
     write_token_files(corpus_table(spark, data_dir), load_encoder(tokenizer_path()), folder, Layout(end_id=0))
     return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
