@@ -61,6 +61,17 @@ def test_chances_follow_the_preference_and_the_target_is_met(spark):
     assert abs(taken[1] + 3 * taken[3] - 4000) <= 1.5
 
 
+def test_a_row_repeated_over_most_of_its_source_is_taken_in_part(spark, shuffle_joins):
+    rows = [(7, "a b c", None, "a")] * 900 + [(None, "d e f", None, None)] * 900
+    rows += [(doc_id, "g h i", None, source) for doc_id in range(10, 110) for source in ("a", None)]
+    docs = documents(spark, rows).repartition(5).selectExpr("*", "1 AS origin", "1 AS row_id", "map('k', 1) AS tags")
+    mix = Mix(docs, Recipe(named_weights({"a": 1, None: 3}), share=1.0))
+    assert dict(mix.report().groupBy("source").sum("taken").collect()) == {"a": 1500, None: 4500}
+    mixed = mix.rows()
+    assert mixed.dtypes == docs.dtypes
+    assert dict(mixed.groupBy("source").count().collect()) == {"a": 500, None: 1500}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_the_mixed_rows_are_the_reported_copies(odd, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)

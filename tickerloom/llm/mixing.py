@@ -6,8 +6,8 @@ in proportion to its preference, and a random number ``u``. Documents are ranked
 in that order until the target is met, which it is to within half a document.
 
 A null source is a source, and sorts last. A null text has no words, and a text without words gets the whole
-copies only. ``u`` is a hash of id and text, so reruns agree, null ids are no problem, and rows that repeat both
-are taken or left together. An empty table gives an empty mix.
+copies only. ``u`` is a hash of id and text, so reruns agree and null ids are no problem. Rows that repeat both tie
+in the ranking; if the sample ends among them, it takes as many as it has room for. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -84,7 +84,10 @@ class Mix:
         return original_rows(counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
     def _with_copies(self, measured: DataFrame) -> DataFrame:
-        return _ranked(measured, self._plan).withColumn("copies", F.expr("whole + if(rank <= cutoff, 1, 0)"))
+        rows = _ranked(measured, self._plan).withColumn("sampled", F.expr("rank <= cutoff"))
+        if not self._plan.where("tied_taken < tied").isEmpty():
+            rows = _split_ties(rows)
+        return rows.withColumn("copies", F.expr("whole + if(sampled, 1, 0)"))
 
 
 def _measure(docs: DataFrame, recipe: Recipe, *more: Column) -> DataFrame:
@@ -149,7 +152,7 @@ def _ranked(measured: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _cutoffs(ranked: DataFrame) -> DataFrame:
-    """Per source, the last rank that its sample takes.
+    """Per source, the last rank that its sample takes, with the rows ``tied`` there and how many of them it takes.
 
     No task sorts a source. A histogram with the square root of its rows as bins finds the bin in which the
     sample is complete, and only that bin's rows are put in order.
@@ -163,10 +166,26 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
         "source_key", "bin", "before AS before_bin"
     )
     inside = lookup_join(binned, boundary, ["source_key", "bin"])
-    ties = inside.groupBy("source_key", "rest", "before_bin", "rank").agg(F.expr("sum(size) AS words"))
-    taken = _with_words_before(ties).where("before_bin + before + words / 2 <= rest").select("source_key", "rank")
+    ties = inside.groupBy("source_key", "rest", "before_bin", "rank").agg(
+        F.expr("sum(size) AS words"), F.expr("count(*) AS tied")
+    )
+    fitting = "least(floor((rest - before_bin - before) * tied / words + 0.5), tied) AS tied_taken"
+    taken = _with_words_before(ties).selectExpr("source_key", "rank", "tied", fitting).where("tied_taken > 0")
     whole_bins = histogram.where("before + words <= rest").select("source_key", "rank")
-    return taken.union(whole_bins).groupBy("source_key").agg(F.max("rank").alias("cutoff"))
+    last = F.expr("max(struct(rank AS cutoff, tied, tied_taken)) AS last")
+    ranks = taken.unionByName(whole_bins, allowMissingColumns=True)
+    return ranks.groupBy("source_key").agg(last).select("source_key", "last.*")
+
+
+def _split_ties(rows: DataFrame) -> DataFrame:
+    """Of the repeated rows at a cutoff, leave only ``tied_taken`` in the sample. Many tasks number them."""
+    in_part = F.expr("(rank = cutoff AND tied_taken < tied) IS TRUE")
+    # Once stored, the origins stay the same for retried tasks.
+    repeats = stage(rows.where(in_part).withColumn("origin", F.monotonically_increasing_id()), "tied-rows")
+    # A source's rows get consecutive places, so each remainder occurs once.
+    placed = with_position(repeats, ["source_key", "origin"], "place")
+    decided = placed.withColumn("sampled", F.expr("place % tied < tied_taken"))
+    return rows.where(~in_part).unionByName(decided.select(rows.columns))
 
 
 def _with_words_before(rows: DataFrame) -> DataFrame:
