@@ -32,11 +32,23 @@ def test_a_search_stops_as_soon_as_its_neighbours_are_certain():
     assert index.verified < 100
 
 
-def test_blocks_ties_and_a_hot_code_change_nothing(spark):
+def test_a_limit_shortens_a_search_and_loses_nothing_within_it():
+    codes = np.random.default_rng(0).integers(256, size=(20_000, 8), dtype=np.uint8)
+    queries, limits = codes[:16], np.arange(16)
+    limited, unlimited = MultiIndex(codes), MultiIndex(codes)
+    for query, limit, distances, positions in zip(queries, limits, *limited.search(queries, 10, limits), strict=True):
+        found = [hit for hit in zip(distances, positions, strict=True) if hit[0] <= limit]
+        assert found == [hit for hit in brute_force(codes, query, 10) if hit[0] <= limit]
+    unlimited.search(queries, 10)
+    assert limited.verified < unlimited.verified / 4
+
+
+@pytest.mark.parametrize("block_rows", [100, 3])
+def test_blocks_ties_and_a_hot_code_change_nothing(spark, block_rows):
     codes = np.random.default_rng(1).integers(256, size=(600, 2), dtype=np.uint8)
     codes[::3] = codes[0]
     rows = table(spark, [(place, code.tobytes()) for place, code in enumerate(codes)])
-    found = nearest_codes(rows, rows.where("id % 50 = 0"), 5, block_rows=100, block_queries=5)
+    found = nearest_codes(rows, rows.where("id % 50 = 0"), 5, block_rows=block_rows, block_queries=5)
     assert tuples(found) == [
         (query, rank, position, distance)
         for query in range(0, 600, 50)

@@ -5,7 +5,8 @@ exactly ``t div m`` flipped bits. A code that all steps up to ``t`` missed diffe
 ``t`` bits, so the search stops as soon as the k-th verified distance is at most ``t``.
 
 Spark deals the rows into blocks of bounded size. A task indexes one block and searches it for one block of
-queries, and the blocks' answers are merged per query.
+queries. Blocks are searched in growing waves, and a query's k-th distance so far limits its radius in the next
+wave. So most blocks are probed only about as far as the true neighbours lie, and have nothing to report.
 """
 
 import math
@@ -13,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.llm.ragged import Ragged, places_in_runs, ranges, single_array
 from tickerloom.llm.staging import stage
+from tickerloom.sources.tables import local_rows
 
 BLOCK_ROWS = 1 << 20
 BLOCK_QUERIES = 1 << 16
@@ -26,6 +28,11 @@ BLOCK_QUERIES = 1 << 16
 _STEP_CELLS = 1 << 20
 _NOTHING = np.iinfo(np.int64).max
 
+# Each wave multiplies the number of searched blocks by this.
+_WAVE_GROWTH = 8
+
+_HIT_SCHEMA = "query_id bigint, neighbor_id bigint, distance int"
+
 
 def sign_code(vector: Column | str) -> Column:
     """A vector as a binary code with a 1 for each positive value, filled up with 0 to whole bytes.
@@ -59,21 +66,23 @@ def nearest_codes(
     (rows, n_rows, row_bytes), (queries, n_queries, query_bytes) = _distinct_codes(rows), _distinct_codes(queries)
     code_bytes = max(row_bytes, query_bytes, 1)
     row_blocks = max(1, math.ceil(n_rows / block_rows))
-    idle_cores = rows.sparkSession.sparkContext.defaultParallelism // row_blocks
-    query_blocks = max(1, math.ceil(n_queries / block_queries), min(idle_cores, n_queries))
+    rows, spark = _in_blocks(rows, "row_block", row_blocks), rows.sparkSession
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         return _search_block(block, asked, k, code_bytes)
 
-    tile = ["row_block", "query_block"]
-    found = (
-        _in_tiles(rows, "row_block", row_blocks, "query_block", query_blocks)
-        .groupBy(tile)
-        .cogroup(_in_tiles(queries, "query_block", query_blocks, "row_block", row_blocks).groupBy(tile))
-        .applyInArrow(search, "query_id bigint, neighbor_id bigint, distance int")
-    )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id) AS rank"
-    return found.selectExpr("query_id", rank, "neighbor_id", "distance").where(F.col("rank") <= k)
+    nearest = _top(local_rows(spark, [], _HIT_SCHEMA), k)
+    for wave in _waves(row_blocks):
+        idle_cores = spark.sparkContext.defaultParallelism // len(wave)
+        query_blocks = max(1, math.ceil(n_queries / block_queries), min(idle_cores, n_queries))
+        limits = nearest.where(F.col("rank") == k).selectExpr("query_id AS id", "distance AS max_distance")
+        asked = queries.join(limits, "id", "left").fillna({"max_distance": 8 * code_bytes})
+        searched = rows.where(F.col("row_block").between(wave[0], wave[-1]))
+        row_tiles = _in_tiles(searched, "query_block", range(query_blocks))
+        query_tiles = _in_tiles(_in_blocks(asked, "query_block", query_blocks), "row_block", wave)
+        hits = row_tiles.cogroup(query_tiles).applyInArrow(search, _HIT_SCHEMA)
+        nearest = stage(_top(hits.unionByName(nearest.drop("rank")), k), "nearest")
+    return nearest
 
 
 class MultiIndex:
@@ -93,9 +102,13 @@ class MultiIndex:
         ]
         self.verified = 0
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the distances and positions of its ``k`` nearest codes. The earlier position wins a tie."""
+    def search(self, queries: np.ndarray, k: int, limits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the distances and positions of its ``k`` nearest codes. The earlier position wins a tie.
+
+        With ``limits``, a query is searched only up to its own distance, and entries beyond that mean nothing.
+        """
         keys, words = self._keys(queries), _as_words(queries)
+        limits = np.full(len(queries), self.n_bits) if limits is None else limits
         # A hit is distance * n_codes + position, so sorting hits sorts by both.
         best = np.full((len(queries), min(k, self.n_codes)), _NOTHING)
         active = np.arange(len(queries))
@@ -105,7 +118,7 @@ class MultiIndex:
                 distances = np.bitwise_count(words[asked] ^ self.words[found]).sum(axis=1, dtype=np.int64)
                 self.verified += len(found)
                 _keep_best(best, asked, distances * self.n_codes + found)
-            active = active[best[active, -1] // self.n_codes > step]
+            active = active[np.minimum(best[active, -1] // self.n_codes, limits[active]) > step]
             if not len(active):
                 break
         return np.divmod(best, self.n_codes)
@@ -147,19 +160,21 @@ def _keep_best(best: np.ndarray, queries: np.ndarray, hits: np.ndarray) -> None:
 def _search_block(block: pa.Table, asked: pa.Table, k: int, code_bytes: int) -> pa.Table:
     block = block.sort_by("id")
     ids, codes = single_array(block["id"]).to_numpy(), _as_matrix(block["code"], code_bytes)
+    query_ids, limits = (single_array(asked[name]).to_numpy() for name in ("id", "max_distance"))
     distances = positions = np.empty((len(asked), 0), np.int64)
     if len(block) and len(asked):
         # Of equal codes only the k smallest ids can be an answer, so a hot code fills no bucket.
         groups = np.unique(codes.view(f"V{code_bytes}").ravel(), return_inverse=True)[1]
         by_group = np.argsort(groups, kind="stable")
         eligible = np.sort(by_group[places_in_runs(groups[by_group]) < k])
-        distances, positions = MultiIndex(codes[eligible]).search(_as_matrix(asked["code"], code_bytes), k)
+        distances, positions = MultiIndex(codes[eligible]).search(_as_matrix(asked["code"], code_bytes), k, limits)
         ids = ids[eligible]
+    near = distances <= limits[:, None]
     return pa.table(
         {
-            "query_id": np.repeat(single_array(asked["id"]).to_numpy(), positions.shape[1]),
-            "neighbor_id": ids[positions.ravel()],
-            "distance": distances.ravel().astype(np.int32),
+            "query_id": np.repeat(query_ids, near.sum(axis=1)),
+            "neighbor_id": ids[positions[near]],
+            "distance": distances[near].astype(np.int32),
         }
     )
 
@@ -183,11 +198,23 @@ def _distinct_codes(rows: DataFrame) -> tuple[DataFrame, int, int]:
     return codes, count, longest or 0
 
 
-def _in_tiles(codes: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Put each code into one block of its own side, and copy it for every block of the other side."""
-    return codes.select(
-        "id",
-        "code",
-        F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-    )
+def _waves(n_blocks: int) -> Iterator[range]:
+    start, end = 0, 1
+    while start < n_blocks:
+        yield range(start, min(end, n_blocks))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _in_blocks(codes: DataFrame, name: str, n_blocks: int) -> DataFrame:
+    return codes.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+
+
+def _in_tiles(codes: DataFrame, other: str, other_blocks: range) -> GroupedData:
+    """Copy each code of one side for the given blocks of the other side."""
+    copies = codes.withColumn(other, F.explode(F.sequence(F.lit(other_blocks[0]), F.lit(other_blocks[-1]))))
+    return copies.groupBy("row_block", "query_block")
+
+
+def _top(hits: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id) AS rank"
+    return hits.selectExpr("query_id", rank, "neighbor_id", "distance").where(F.col("rank") <= k)
