@@ -18,6 +18,10 @@ def test_every_wanted_row_gets_through_and_few_others(rows, max_words, most_rows
     assert set(ids) >= set(range(0, 20_000, 10)) and len(set(ids)) == len(ids) <= most_rows
 
 
+def test_a_filter_that_would_be_full_is_not_built(rows, plan):
+    assert "Exchange" not in plan(sieve(rows, rows.select("digest"), max_words=10))
+
+
 def test_without_keys_no_row_gets_through(rows):
     assert sieve(rows, rows.select("digest").limit(0)).isEmpty()
 

@@ -9,6 +9,9 @@ from tickerloom.functions.binding import once
 MAX_WORDS = 1 << 20
 _KEYS_PER_WORD = 3
 
+# With more keys than this in each word, three rows in four would get through, and no filter is built.
+_KEYS_PER_FULL_WORD = 64
+
 
 def sieve(rows: DataFrame, keys: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """Every row whose key is among ``keys``, and some others, without a shuffle of the rows.
@@ -16,8 +19,10 @@ def sieve(rows: DataFrame, keys: DataFrame, max_words: int = MAX_WORDS) -> DataF
     ``keys`` has one column, named like the key of ``rows``, and is read twice. The more keys share a word of
     the filter, the more other rows get through, so what follows must tell them apart exactly.
     """
-    (key,) = keys.columns
-    words = min(keys.count() // _KEYS_PER_WORD + 1, max_words)
+    (key,), n_keys = keys.columns, keys.count()
+    if n_keys > max_words * _KEYS_PER_FULL_WORD:
+        return rows
+    words = min(n_keys // _KEYS_PER_WORD + 1, max_words)
     word = F.pmod(F.shiftrightunsigned(F.xxhash64(key), 12), F.lit(words)).alias("_word")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {low}) & 63))" for low in (0, 6)))
     table = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))

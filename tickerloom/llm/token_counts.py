@@ -43,8 +43,9 @@ def count_tokens(
     texts = docs.select(document_id(), text.alias("text")).withColumn("content_digest", F.unhex(F.sha2("text", 256)))
     rows = stage(texts.selectExpr("doc_id", "content_digest", "bigint(octet_length(text)) AS n_bytes"), "digests")
 
-    wanted = rows.select("content_digest").distinct()
-    looked_up = stage(wanted.join(_stored_counts(docs, encoder, cache_path), "content_digest", "left"), "lookups")
+    wanted = rows.select("content_digest")
+    stored = _stored_counts(wanted, encoder, cache_path)
+    looked_up = stage(wanted.distinct().join(stored, "content_digest", "left"), "lookups")
     known = looked_up.where("n_tokens IS NOT NULL")
     misses = looked_up.where("n_tokens IS NULL").select("content_digest")
     n_misses = misses.count()
@@ -56,11 +57,12 @@ def count_tokens(
     return TokenCounts(lookup_join(rows, known, "content_digest").select("doc_id", "n_bytes", "n_tokens"), n_misses)
 
 
-def _stored_counts(docs: DataFrame, encoder: Encoder, cache_path: str) -> DataFrame:
-    spark = docs.sparkSession
+def _stored_counts(wanted: DataFrame, encoder: Encoder, cache_path: str) -> DataFrame:
+    """The counts of the wanted digests and few others, so that a small batch does not shuffle a large cache."""
+    spark = wanted.sparkSession
     paths = [cache_path] if files.exists(spark, cache_path) else []
     entries = spark.read.schema(CACHE_SCHEMA).parquet(*paths).where(F.col("tokenizer_digest") == encoder.version)
-    return entries.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
+    return sieve(entries, wanted).groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
 def _encode_misses(texts: DataFrame, misses: DataFrame, encoder: Encoder) -> DataFrame:
