@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,7 @@ class PiecewiseForest(Forest):
     """Scores with one batch of whole trees after another, so that only one batch is ever held in memory.
 
     A batch exceeds the node limit by less than one tree, plus any children that are filed under other roots.
+    The rows are stored once, and a batch stores only its share of their probabilities.
     """
 
     def __init__(self, nodes: DataFrame, features: Sequence[str], max_steps: int, batch_nodes: int):
@@ -140,14 +142,20 @@ class PiecewiseForest(Forest):
         _require_trees(len(self._tree_counts))
 
     def probabilities(self, rows: DataFrame, replacements: Mapping[str, float], ticker_column: str) -> DataFrame:
-        rows = rows.withColumn("_sums", F.array_repeat(F.lit(0.0), 1 + len(replacements)))
+        # Stored, so that every batch sees the same ids even if a task is run again.
+        numbered, shares = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "unscored"), []
         for batch, trees in sorted(self._tree_counts.items()):
             piece = BroadcastForest(rows.sparkSession, self._reachable(batch), self.features, self.max_steps)
-            sums = F.expr(f"zip_with(_sums, probabilities, (so_far, mean) -> so_far + mean * {trees})")
-            scored = piece.probabilities(rows, replacements, ticker_column).withColumn("_sums", sums)
-            rows = materialize(scored.drop("probabilities"), "partly-scored")
-        means = F.expr(f"transform(_sums, total -> total / {sum(self._tree_counts.values())})")
-        return rows.withColumn("probabilities", means).drop("_sums")
+            share = f"struct({batch}L AS batch, transform(probabilities, mean -> mean * {trees}) AS sums) AS share"
+            scored = piece.probabilities(numbered, replacements, ticker_column)
+            shares.append(materialize(scored.selectExpr("_row", share), "tree-sums"))
+        # Added in the order of the batches, so that rounding does not depend on the order of tasks.
+        means = f"""
+            aggregate(sort_array(collect_list(share)), array_repeat(0D, {1 + len(replacements)}),
+                      (totals, next) -> zip_with(totals, next.sums, (total, more) -> total + more),
+                      totals -> transform(totals, total -> total / {sum(self._tree_counts.values())}))"""
+        by_row = reduce(DataFrame.union, shares).groupBy("_row").agg(F.expr(means).alias("probabilities"))
+        return numbered.join(by_row, "_row").drop("_row")
 
     def _reachable(self, batch: int) -> list[dict]:
         """The nodes of a batch, and those of other roots that its walks can reach, which start no tree here."""
