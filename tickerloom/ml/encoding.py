@@ -74,11 +74,15 @@ class Encoding:
         """Add the position of each row's indicator; null, meaning all indicators 0, for an unseen ticker."""
         return rows.join(self.tickers, "ticker", "left")
 
-    def class_weight(self) -> Column:
-        """The weight of a train row under which both classes count the same."""
+    def class_weights(self) -> list[float]:
+        """The weights of a down row and of an up row under which both classes count the same."""
         class_rows = [self.train_rows - self.up_rows, self.up_rows]
         classes = sum(count > 0 for count in class_rows)
-        down, up = (self.train_rows / (classes * count) if count else 0.0 for count in class_rows)
+        return [self.train_rows / (classes * count) if count else 0.0 for count in class_rows]
+
+    def class_weight(self) -> Column:
+        """The weight of a train row under which both classes count the same."""
+        down, up = self.class_weights()
         return F.when(F.col(LABEL) == 1, up).otherwise(down)
 
 

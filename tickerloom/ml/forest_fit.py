@@ -1,10 +1,10 @@
-"""Fitting the random forest with MLlib and exporting it as the node table that all scoring jobs use.
+"""Fitting the random forest and exporting it as the node table that all scoring jobs use.
 
-Every tree may split on every input, however many tickers there are. Trees are independent, so the forest is
-fitted in a fixed number of groups, all from the same assembled rows, and their node tables are simply stacked.
+Every tree may split on every input, however many tickers there are. Trees are independent, so MLlib fits the
+forest in a fixed number of groups, all from the same assembled rows, and their node tables are simply stacked.
 
-MLlib bins every input of every row, sparse or not, so a fit costs four bytes times rows times tickers. The rows
-are dealt out so that a task's share of that is bounded. For very many tickers, see :mod:`tickerloom.ml.per_ticker`.
+MLlib bins every input of every row, sparse or not, so its fit costs four bytes times rows times tickers. Beyond
+a short list of tickers, :mod:`tickerloom.ml.sparse_fit` applies the same method and settings without that cost.
 """
 
 from collections.abc import Sequence
@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.ml.encoding import Encoding
 from tickerloom.ml.forest import NODE_COLUMNS
+from tickerloom.ml.sparse_fit import fit_sparse
 from tickerloom.parallel import side_by_side
 from tickerloom.schemas import KEY, LABEL
 from tickerloom.settings import SEED
 from tickerloom.sources.scratch import cached, materialize, scratch_folder
 
+# Up to this many tickers, a row that MLlib has binned takes some 500 bytes at most.
+MAX_DENSE_TICKERS = 100
+
 # A task's binned rows take some 130 MB at most.
 CELLS_PER_TASK = 32_000_000
 _LEAST_TASKS = 2
@@ -128,10 +132,7 @@ def name_inputs(nodes: DataFrame, encoding: Encoding) -> DataFrame:
     return nodes.join(names, "position", "left").select(NODE_COLUMNS)
 
 
-def fit_forests(train: DataFrame, encoding: Encoding, choices: Sequence[ForestSettings]) -> list[DataFrame]:
-    """Fit one forest for each choice of settings on the same gap-free train rows, and return their node tables."""
-    if not encoding.train_rows:
-        raise ValueError("The train set is empty")
+def _fit_dense(train: DataFrame, encoding: Encoding, choices: Sequence[ForestSettings]) -> list[DataFrame]:
     spark = train.sparkSession
 
     def grow(group: range, settings: ForestSettings) -> DataFrame:
@@ -142,8 +143,15 @@ def fit_forests(train: DataFrame, encoding: Encoding, choices: Sequence[ForestSe
         at_once = ceil(spark.sparkContext.defaultParallelism / _tasks(encoding))
         fits = [partial(grow, group, settings) for settings in choices for group in tree_groups(settings)]
         parts = iter(side_by_side(spark, fits, at_once))
-    forests = [reduce(DataFrame.unionByName, islice(parts, len(tree_groups(settings)))) for settings in choices]
-    return [materialize(name_inputs(nodes, encoding), "forest") for nodes in forests]
+    return [reduce(DataFrame.unionByName, islice(parts, len(tree_groups(settings)))) for settings in choices]
+
+
+def fit_forests(train: DataFrame, encoding: Encoding, choices: Sequence[ForestSettings]) -> list[DataFrame]:
+    """Fit one forest for each choice of settings on the same gap-free train rows, and return their node tables."""
+    if not encoding.train_rows:
+        raise ValueError("The train set is empty")
+    fit = _fit_dense if encoding.ticker_count <= MAX_DENSE_TICKERS else fit_sparse
+    return [materialize(name_inputs(nodes, encoding), "forest") for nodes in fit(train, encoding, choices)]
 
 
 def fit_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings) -> DataFrame:
