@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import tuples
 from tickerloom.ml import forest_fit
-from tickerloom.plans import daily
+from tickerloom.plans import daily, training
 from tickerloom.queries.inputs import TODAY
 from tickerloom.schemas import PROBABILITY
 
@@ -26,3 +26,16 @@ def test_the_daily_run(inputs, lexicon):
     lake = inputs.lake("market", "news", "gold")
     daily.run_daily(lake, inputs.feeds(), inputs.table("scoring_requests"), lexicon, TODAY, settings=SMALL_FOREST)
     assert_varied_probabilities(lake.answers.read())
+
+
+@pytest.fixture
+def trained(inputs, lexicon):
+    lake = inputs.lake("gold")
+    return lake, training.train_model(lake, lexicon, TODAY, settings=SMALL_FOREST)
+
+
+def test_the_training_job_keeps_an_input_for_every_ticker(trained):
+    lake, report = trained
+    tickers = report.predictions.where("split = 'train'").select("ticker").distinct().count()
+    assert tuples(report.metrics, "feature_count") == [(25 + tickers,)] * 2
+    assert report.predictions.count() == lake.features.read().count()
