@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import tuples
 from tickerloom.ml import forest_fit
-from tickerloom.plans import daily, training
+from tickerloom.plans import daily, prediction, training
 from tickerloom.queries.inputs import TODAY
 from tickerloom.schemas import PROBABILITY
 
@@ -39,3 +39,9 @@ def test_the_training_job_keeps_an_input_for_every_ticker(trained):
     tickers = report.predictions.where("split = 'train'").select("ticker").distinct().count()
     assert tuples(report.metrics, "feature_count") == [(25 + tickers,)] * 2
     assert report.predictions.count() == lake.features.read().count()
+
+
+def test_the_saved_model_answers_requests(trained, inputs, lexicon):
+    lake, _ = trained
+    report = prediction.predict(lake, inputs.table("scoring_requests"), lexicon, TODAY)
+    assert_varied_probabilities(report.answered.data)
