@@ -1,10 +1,12 @@
 """Every job that fits a forest does so without a cell per row and ticker once the tickers are many."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import tuples
 from tickerloom.ml import forest_fit
-from tickerloom.plans import daily, prediction, training
+from tickerloom.plans import daily, prediction, promotion, training
 from tickerloom.queries.inputs import TODAY
 from tickerloom.schemas import PROBABILITY
 
@@ -45,3 +47,16 @@ def test_the_saved_model_answers_requests(trained, inputs, lexicon):
     lake, _ = trained
     report = prediction.predict(lake, inputs.table("scoring_requests"), lexicon, TODAY)
     assert_varied_probabilities(report.answered.data)
+
+
+@pytest.fixture
+def splits(features):
+    earlier = features.rows["date"] < date(2026, 2, 13)
+    return features.rows.where(earlier), features.rows.where(~earlier)
+
+
+def test_a_candidate_is_judged_on_every_test_row(lake, splits, inputs):
+    paths = inputs.forest_path(), lake.model_path("candidate"), lake.report_path("candidate")
+    found = promotion.compare_with_deployed(lake, *splits, *paths, SMALL_FOREST)
+    assert found.probabilities.count() == splits[1].count()
+    assert_varied_probabilities(found.probabilities, "candidate_probability")
