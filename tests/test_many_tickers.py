@@ -60,3 +60,9 @@ def test_a_candidate_is_judged_on_every_test_row(lake, splits, inputs):
     found = promotion.compare_with_deployed(lake, *splits, *paths, SMALL_FOREST)
     assert found.probabilities.count() == splits[1].count()
     assert_varied_probabilities(found.probabilities, "candidate_probability")
+
+
+def test_both_given_splits_are_predicted(lake, splits, features):
+    predictions = training.train_on_splits(lake, *splits, settings=SMALL_FOREST).predictions
+    assert tuples(predictions, "ticker", "date") == tuples(features.rows, "ticker", "date")
+    assert_varied_probabilities(predictions)
