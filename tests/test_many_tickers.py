@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import tuples
 from tickerloom.ml import forest_fit
-from tickerloom.plans import daily, prediction, promotion, training
+from tickerloom.plans import daily, experiments, prediction, promotion, training
 from tickerloom.queries.inputs import TODAY
 from tickerloom.schemas import PROBABILITY
 
@@ -66,3 +66,9 @@ def test_both_given_splits_are_predicted(lake, splits, features):
     predictions = training.train_on_splits(lake, *splits, settings=SMALL_FOREST).predictions
     assert tuples(predictions, "ticker", "date") == tuples(features.rows, "ticker", "date")
     assert_varied_probabilities(predictions)
+
+
+def test_each_candidate_of_a_grid_gets_its_own_settings(lake, splits):
+    results = experiments.grid_search(lake, splits[0], date(2026, 1, 15), (1, 2), (4, 100_000), SMALL_FOREST)
+    assert tuples(results.where("min_leaf_rows > 4"), "roc_area") == [(0.5,)] * 2
+    assert len(set(tuples(results, "roc_area"))) == 3
