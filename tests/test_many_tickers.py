@@ -72,3 +72,11 @@ def test_each_candidate_of_a_grid_gets_its_own_settings(lake, splits):
     results = experiments.grid_search(lake, splits[0], date(2026, 1, 15), (1, 2), (4, 100_000), SMALL_FOREST)
     assert tuples(results.where("min_leaf_rows > 4"), "roc_area") == [(0.5,)] * 2
     assert len(set(tuples(results, "roc_area"))) == 3
+
+
+def test_each_month_is_fitted_on_all_of_its_past(lake, features):
+    rows, months = features.rows, [date(2026, 2, 1), date(2026, 3, 1)]
+    predictions = experiments.walk_forward(lake, rows, months, SMALL_FOREST)
+    sizes = {(month, rows.where(rows["date"] < month).count()) for month in months}
+    assert set(tuples(predictions, "month_start", "train_rows")) == sizes
+    assert_varied_probabilities(predictions)
