@@ -80,3 +80,11 @@ def test_each_month_is_fitted_on_all_of_its_past(lake, features):
     sizes = {(month, rows.where(rows["date"] < month).count()) for month in months}
     assert set(tuples(predictions, "month_start", "train_rows")) == sizes
     assert_varied_probabilities(predictions)
+
+
+def test_the_forest_without_sentiment_never_sees_it(lake, splits):
+    blanked = [rows.withColumn("avg_sentiment_headlines", rows["close"] * 0) for rows in splits]
+    first, second = (experiments.sentiment_ablation(lake, *sets, SMALL_FOREST) for sets in (splits, blanked))
+    columns = "ticker", "date", "probability_without"
+    assert tuples(first, *columns) == tuples(second, *columns)
+    assert_varied_probabilities(first, "probability_with")
