@@ -15,6 +15,7 @@ from tickerloom.plans.raw_files import append_news_file
 from tickerloom.queries import gold, market
 from tickerloom.queries.features import price_returns
 from tickerloom.sources.lake import Lake
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import local_rows
 from tickerloom.sources.vendors import news_articles, parse_news_pulls
 
@@ -91,3 +92,13 @@ def test_scoring_needs_no_shuffle(inputs, lexicon, features, plan):
 
 def test_top_picks_are_cut_before_the_shuffle(inputs, features, plan):
     assert re.search(r"WindowGroupLimit.*Partial", plan(top_picks(inputs.forest().score(features.rows))))
+
+
+@pytest.mark.parametrize("rows_per_salt", [200, 50_000])
+def test_a_large_lookup_is_not_broadcast_for_having_small_files(spark, monkeypatch, plan, rows_per_salt):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+    lookup = materialize(spark.range(5000).selectExpr("id AS key", "-id AS value"), "lookup")
+    joined = joins.lookup_join(spark.range(5000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key"), lookup, "key")
+    assert [row.value + row.key for row in joined.collect()] == [0] * 5000
+    assert set(re.findall(r"(\w+Join) .*Inner", plan(joined))) == {"SortMergeJoin"}

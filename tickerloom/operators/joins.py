@@ -69,15 +69,17 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
     A hot key is spread over a grid of salts, and each pair of its rows meets in exactly one cell. Rows that
     are equal in every column share a salt, so keep an id column on a side that may be full of copies.
+
+    Neither side is broadcast. Spark would judge that by the size of the files, and a few megabytes of Parquet
+    with repetitive keys can make a hash table of a gigabyte.
     """
     hot = materialize(_hot_keys(left, right, keys), "hot-keys")
     if hot.isEmpty():
-        return _join_null_safe(left, right, keys, how)
+        return _join_null_safe(left, right.hint("merge"), keys, how)
     cell = [*keys, "_left_salt", "_right_salt"]
     partners = _salted(right, hot, keys, "right", "left").drop("_left_salts", "_right_salts")
-    pairs = _join_null_safe(
-        _salted(left, hot, keys, "left", "right"), partners.withColumn("_matched", F.lit(True)), cell, how
-    )
+    partners = partners.withColumn("_matched", F.lit(True)).hint("merge")
+    pairs = _join_null_safe(_salted(left, hot, keys, "left", "right"), partners, cell, how)
     # A key with several right salts has partners, so a copy that met an empty cell is no unmatched row.
     return pairs.where("_matched OR coalesce(_right_salts, 1) = 1").drop(
         "_matched", "_left_salt", "_right_salt", "_left_salts", "_right_salts"
