@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from tickerloom.ml.monitoring import top_picks
 from tickerloom.operators import joins
+from tickerloom.plans.features import store_features
 from tickerloom.plans.raw_files import append_news_file
 from tickerloom.queries import gold, market
 from tickerloom.queries.features import price_returns
+from tickerloom.sources.formats import FileFormat
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import local_rows
@@ -102,3 +105,18 @@ def test_a_large_lookup_is_not_broadcast_for_having_small_files(spark, monkeypat
     joined = joins.lookup_join(spark.range(5000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key"), lookup, "key")
     assert [row.value + row.key for row in joined.collect()] == [0] * 5000
     assert set(re.findall(r"(\w+Join) .*Inner", plan(joined))) == {"SortMergeJoin"}
+
+
+@pytest.mark.usefixtures("shuffle_joins")
+def test_feature_rows_are_shuffled_once_on_their_way_into_the_table(inputs, lexicon, lake, monkeypatch, plan):
+    written, write = {}, FileFormat.write
+
+    def recording(file_format, rows, folder, partition_by=()):
+        written[folder] = rows
+        write(file_format, rows, folder, partition_by)
+
+    monkeypatch.setattr(FileFormat, "write", recording)
+    folder = store_features(lake, inputs.gold(), lexicon).path
+    assert re.findall(r"Exchange (\w+)", plan(written[folder])) == ["rangepartitioning"]
+    weeks = [file.parent for file in Path(folder).rglob("*.parquet")]
+    assert len(weeks) < len(set(weeks)) + 8

@@ -13,12 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.gold import attach_headlines
 from tickerloom.operators.panel import SERIES, forward_fill, present, require_columns
 from tickerloom.operators.quantiles import exact_medians
 from tickerloom.operators.rolling import HISTORY_ROWS, with_rolling_features
 from tickerloom.operators.sentiment import Lexicon
 from tickerloom.schemas import BAR_VALUES, FEATURES, HEADLINES, KEY, LABEL, SENTIMENT
+from tickerloom.sources.formats import ZSTD_PARQUET
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import local_rows
 
@@ -65,7 +65,7 @@ def _fill(carried: DataFrame, medians: Mapping[str, float]) -> DataFrame:
 
 def features_of_all_bars(gold: DataFrame, lexicon: Lexicon) -> FeatureSet:
     """The gap-free features of every normalized gold row, also of those whose outcome is still unknown."""
-    carried = materialize(carry_features(unfilled_features(gold, lexicon)), "features")
+    carried = materialize(carry_features(unfilled_features(gold, lexicon)), "features", ZSTD_PARQUET)
     medians = {name: median.value for name, median in exact_medians(carried, present(carried, FEATURES)).items()}
     return FeatureSet(_fill(carried, medians), medians)
 
@@ -77,9 +77,21 @@ def build_features(gold: DataFrame, lexicon: Lexicon) -> FeatureSet:
 
 
 def with_headlines(features: DataFrame, gold: DataFrame) -> DataFrame:
-    """Feature rows in their stored form, with the headline list after the key."""
+    """Feature rows in their stored form, with the headline list of normalized gold after the key.
+
+    Rows and lists meet in ranges of days, which is how they are stored, so the wide rows are shuffled only once.
+    """
     values = [column for column in features.columns if column not in KEY]
-    return attach_headlines(features, gold).selectExpr(*KEY, HEADLINES, *values)
+    lists = gold.select(*KEY, HEADLINES).where(F.size(HEADLINES) > 0)
+    own_list = f"first({HEADLINES}, true) OVER (PARTITION BY date, ticker)"
+    return (
+        features.withColumn("_has_features", F.lit(True))
+        .unionByName(lists, allowMissingColumns=True)
+        .repartitionByRange("date", "ticker")
+        .withColumn(HEADLINES, F.expr(f"coalesce({own_list}, array())"))
+        .where("_has_features")
+        .selectExpr(*KEY, HEADLINES, *values)
+    )
 
 
 def fill_report(gold: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -13,7 +13,7 @@ from tickerloom.parallel import side_by_side
 from tickerloom.plans.gold import read_gold
 from tickerloom.schemas import HEADLINES, KEY, LABEL
 from tickerloom.sources.exports import publish
-from tickerloom.sources.formats import Written
+from tickerloom.sources.formats import WIDE_CSV, ZSTD_PARQUET, Written
 from tickerloom.sources.lake import Lake
 from tickerloom.sources.outside import read_csv
 from tickerloom.sources.scratch import materialize
@@ -25,11 +25,11 @@ _EXPORT_TYPES = {"ticker": "string", "date": "date", HEADLINES: "string", "day_o
 
 def store_features(lake: Lake, gold: DataFrame, lexicon: Lexicon) -> Written:
     """Replace the feature table by the features of normalized gold, and keep the medians that filled it."""
-    gold = materialize(gold, "normalized-gold")
+    gold = materialize(gold, "normalized-gold", ZSTD_PARQUET)
     features = build_features(gold, lexicon)
     medians = local_rows(lake.spark, features.medians.items(), "feature string, median_value double")
     rows = with_headlines(features.rows, gold)
-    writes = [lambda: lake.features.replace(rows), lambda: lake.feature_medians.replace(medians)]
+    writes = [lambda: lake.features.replace(rows, in_ranges=True), lambda: lake.feature_medians.replace(medians)]
     return side_by_side(lake.spark, writes)[0]
 
 
@@ -50,7 +50,7 @@ def update_features(lake: Lake, lexicon: Lexicon, since: date) -> DataFrame:
 
 def export_features(features: DataFrame, path: str) -> Written:
     """Write the feature table as CSV at ``path``, lists as JSON text, in place of the previous export."""
-    return publish(features.withColumn(HEADLINES, encode_list(features, HEADLINES)), path)
+    return publish(features.withColumn(HEADLINES, encode_list(features, HEADLINES)), path, WIDE_CSV)
 
 
 def read_feature_export(spark: SparkSession, path: str) -> DataFrame:

@@ -80,10 +80,13 @@ PARQUET = FileFormat(
         "parquet.enable.dictionary#date": "true",
     },
 )
+# For the widest tables, where fewer bytes are worth a slower codec.
+ZSTD_PARQUET = FileFormat("parquet", {**PARQUET.write_options, "compression": "zstd"})
 JSON = FileFormat("json")
 
 # A file with line breaks inside cells is read by a single task, so files are kept short.
 CSV = FileFormat("csv", {**_CSV_DIALECT, "maxRecordsPerFile": "2000000"}, _CSV_READING)
+WIDE_CSV = FileFormat("csv", {**_CSV_DIALECT, "maxRecordsPerFile": "250000"}, _CSV_READING)
 
 
 def foreign_csv(line_breaks: bool) -> FileFormat:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import KEY
-from tickerloom.sources.formats import CSV, JSON
+from tickerloom.sources.formats import CSV, JSON, ZSTD_PARQUET
 from tickerloom.sources.store import BY_DATE, Partitioning, StoredTable
 
 PARTITION_DAYS = 7
@@ -42,7 +42,7 @@ class Lake:
         self.market = StoredTable(spark, f"{self.root}/raw/market", CSV, initial=market)
         self.news = StoredTable(spark, f"{self.root}/raw/news", CSV, initial=news)
         self.gold = self.panel(gold_name, initial=gold)
-        self.features = self.panel("features")
+        self.features = self.panel("features", file_format=ZSTD_PARQUET)
         self.feature_medians = self.table("feature_medians")
         self.answers = self.table("answers")
         self.refused_requests = self.quarantine("requests")

@@ -120,9 +120,13 @@ class StoredTable:
         state = self.state()
         return self._scan(state, _parts_of(rows, state)).drop(VERSION, PART)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Written:
-        """Make ``rows`` the whole table. The ``tag`` says what is known of them, until rows are loaded again."""
-        return self._write(rows, TableState(partitioning=self.partitioning, steps=self.state().steps), tag=tag)
+    def replace(self, rows: DataFrame, tag: str | None = None, *, in_ranges: bool = False) -> Written:
+        """Make ``rows`` the whole table. The ``tag`` says what is known of them, until rows are loaded again.
+
+        Rows that already lie ``in_ranges`` of the partitioning value are written without another shuffle.
+        """
+        state = TableState(partitioning=self.partitioning, steps=self.state().steps)
+        return self._write(rows, state, tag=tag, in_ranges=in_ranges)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Add ``rows`` to the table, whatever their keys."""
@@ -205,6 +209,7 @@ class StoredTable:
         dropped: Collection[str] = (),
         tag: str | None = None,
         step: Step | None = None,
+        in_ranges: bool = False,
     ) -> Written:
         number, schema = self.versions.next_number(), rows.schema
         folder = self.versions.folder(number)
@@ -212,7 +217,8 @@ class StoredTable:
             # Rebalancing gathers a small partition in one file and still splits a large one among many tasks.
             # Sorted files let a narrower filter skip row groups.
             partitioning = Partitioning(*state.partitioning)
-            dealt = rows.withColumn(PART, partitioning.column()).hint("rebalance", PART)
+            placed = rows.withColumn(PART, partitioning.column())
+            dealt = placed if in_ranges else placed.hint("rebalance", PART)
             self.file_format.write(dealt.sortWithinPartitions(PART, F.expr(partitioning.value)), folder, [PART])
         else:
             self.file_format.write(rows, folder)
