@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from tickerloom.ml import challengers
 from tickerloom.ml.monitoring import top_picks
 from tickerloom.operators import joins
 from tickerloom.plans.features import store_features
@@ -120,3 +121,14 @@ def test_feature_rows_are_shuffled_once_on_their_way_into_the_table(inputs, lexi
     assert re.findall(r"Exchange (\w+)", plan(written[folder])) == ["rangepartitioning"]
     weeks = [file.parent for file in Path(folder).rglob("*.parquet")]
     assert len(weeks) < len(set(weeks)) + 8
+
+
+@pytest.mark.parametrize(("rows_per_task", "tasks"), [(500, 8), (4000, 1)])
+def test_boosting_bounds_the_rows_of_a_task(spark, monkeypatch, rows_per_task, tasks):
+    monkeypatch.setattr(challengers, "BOOSTING_ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(challengers.Pipeline, "fit", lambda _, rows: rows)
+    train = spark.range(0, 4000, 1, 1).selectExpr("string(id) AS ticker", "1D AS close", "int(id % 2) AS target_up")
+    fitted_on = challengers.fit_boosted(train, ["close"], challengers.BoostingSettings())
+    sizes = [size for _, size in fitted_on.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (tasks, 4000)
+    assert max(sizes) < 1.2 * rows_per_task

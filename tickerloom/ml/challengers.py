@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.ml.forest import with_prediction
-from tickerloom.operators.panel import require_columns
-from tickerloom.schemas import LABEL
+from tickerloom.operators.panel import present, require_columns
+from tickerloom.schemas import KEY, LABEL
 from tickerloom.settings import SEED
 from tickerloom.sources.tables import local_rows
 
+# For every level of every tree, a task reads some 700 bytes per row from MLlib's caches.
+BOOSTING_ROWS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -28,6 +32,15 @@ class BoostingSettings:
     seed: int = SEED
 
 
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """The rows as they lie, or dealt out by their content if a partition has too many of them."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.selectExpr("sum(count)", "coalesce(max(count), 0)").first()
+    if largest <= BOOSTING_ROWS_PER_TASK:
+        return rows
+    return rows.repartition(ceil(total / BOOSTING_ROWS_PER_TASK), *rows.columns).sortWithinPartitions(rows.columns)
+
+
 def fit_boosted(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> PipelineModel:
     """Fit gradient-boosted trees on gap-free train rows."""
     classifier = GBTClassifier(
@@ -39,7 +52,8 @@ def fit_boosted(train: DataFrame, features: Sequence[str], settings: BoostingSet
         seed=settings.seed,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, classifier]).fit(train)
+    rows = _in_bounded_tasks(train.select(*present(train, KEY), *features, LABEL))
+    return Pipeline(stages=[assembler, classifier]).fit(rows)
 
 
 def score_boosted(model: PipelineModel, rows: DataFrame) -> DataFrame:
