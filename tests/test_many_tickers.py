@@ -1,6 +1,7 @@
 """Every job that fits a forest does so without a cell per row and ticker once the tickers are many."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -88,3 +89,11 @@ def test_the_forest_without_sentiment_never_sees_it(lake, splits):
     columns = "ticker", "date", "probability_without"
     assert tuples(first, *columns) == tuples(second, *columns)
     assert_varied_probabilities(first, "probability_with")
+
+
+def test_the_training_job_keeps_no_working_copy_of_its_features(spark, inputs, lexicon):
+    lake, scratch = inputs.lake("gold"), Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.iterdir())
+    report = training.train_model(lake, lexicon, TODAY, settings=SMALL_FOREST)
+    assert {folder.name.rpartition("-")[0] for folder in set(scratch.iterdir()) - earlier} == {"ranked", "forest"}
+    assert report.predictions.count() == lake.features.read().count()

@@ -1,11 +1,13 @@
 """Fitting the forest on many tickers. All rows are made up for the tests."""
 
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, records, tuples
 from tickerloom.ml import forest_fit, sparse_fit
@@ -74,3 +76,20 @@ def test_gaps_and_other_labels_are_refused(spark, column, value, error):
     broken = train.selectExpr(*others, f"if(ticker = 'T0007', {value}, {column}) AS {column}")
     with pytest.raises(PySparkException, match=error):
         fit_forest(broken, Encoding.fit(broken), ForestSettings(trees=1))
+
+
+@pytest.mark.usefixtures("shuffle_joins")
+@pytest.mark.parametrize("max_bins", [32, 300])
+def test_rows_are_binned_before_any_shuffle(spark, plan, max_bins):
+    train = panel(spark, 200, 3).withColumn("close", F.expr("close + pmod(xxhash64(ticker, date), 100) / 100"))
+    encoding = Encoding.fit(train)
+    layout = sparse_fit.block_layout(train, encoding, max_bins, 1)
+    blocks = sparse_fit.packed_blocks(train, encoding, layout)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(blocks, "formatted"))
+    assert shuffled and not any(name in columns for columns in shuffled for name in encoding.features)
+
+    rows = encoding.with_ticker_index(train).orderBy(KEY).toPandas()
+    for block in records(blocks):
+        own = rows[rows.ticker_index % layout.blocks == block["block"]]
+        cells = [2 * np.searchsorted(edges, own[name]) + own[LABEL] for name, edges in layout.edges.items()]
+        assert block["cells"] == np.array(cells, layout.cell_type).tobytes()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.ml.encoding import Encoding
-from tickerloom.ml.sparse_kernels import BLOCK_SCHEMA, COUNT_COLUMNS, TOTAL_COLUMNS, BlockLayout
+from tickerloom.ml.sparse_kernels import BINNED_SCHEMA, BLOCK_SCHEMA, COUNT_COLUMNS, TOTAL_COLUMNS, BlockLayout
 from tickerloom.parallel import side_by_side
 from tickerloom.schemas import KEY, LABEL
 from tickerloom.sources.scratch import cached
@@ -72,13 +72,18 @@ def block_layout(train: DataFrame, encoding: Encoding, max_bins: int, seed: int)
 
 
 def packed_blocks(train: DataFrame, encoding: Encoding, layout: BlockLayout) -> DataFrame:
-    """The binned train rows, one block per row. A gap or a label other than 0 and 1 is refused."""
+    """The binned train rows, one block per row. A gap or a label other than 0 and 1 is refused.
+
+    Rows are binned where they are read, so the shuffles carry a byte per feature and not its value.
+    """
     values = [
         f"coalesce(nanvl(double(`{name}`), NULL), raise_error('The train set has a gap in {name}')) AS `{name}`"
         for name in encoding.features
     ]
     label = f"if({LABEL} IN (0, 1), int({LABEL}), raise_error('{LABEL} must be 0 or 1 on every row')) AS label"
-    rows = encoding.with_ticker_index(train.selectExpr(*KEY, *values, label)).drop("ticker")
+    schema = f"{train.select(KEY).schema.toDDL()}, {BINNED_SCHEMA}"
+    binned = train.selectExpr(*KEY, *values, label).mapInArrow(lambda batches: layout.binned(batches), schema)
+    rows = encoding.with_ticker_index(binned).drop("ticker")
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = min(layout.blocks, cores * ceil(layout.blocks / _BLOCKS_PER_TASK / cores))
     return (

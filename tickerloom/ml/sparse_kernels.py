@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+BINNED_SCHEMA = "label int, cells binary"
 BLOCK_SCHEMA = "block int, cells binary, labels binary, starts binary"
 TOTAL_COLUMNS = ["tree", "down", "up"]
 COUNT_COLUMNS = ["tree", "slot", "node_down", "node_up", "position", "bin", "down", "up"]
@@ -31,13 +32,23 @@ class BlockLayout:
         self.bins = 1 + max(map(len, edges.values()), default=0)
         self.cell_type = np.min_scalar_type(2 * self.bins - 1)
 
+    def binned(self, batches):
+        """Train rows with their key and label, and a string of cells in place of their features."""
+        for rows in batches:
+            labels = rows["label"].to_numpy()
+            cells = [2 * np.searchsorted(edges, rows[name].to_numpy()) + labels for name, edges in self.edges.items()]
+            offsets = np.arange(len(labels) + 1, dtype=np.int32) * len(cells) * self.cell_type.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(cells, self.cell_type).T.tobytes())]
+            strings = pa.Array.from_buffers(pa.binary(), len(labels), buffers)
+            yield rows.select(["ticker", "date", "label"]).append_column("cells", strings)
+
     def pack(self, rows):
-        """One block's train rows as a single row of bytes, the same in whichever order they arrive."""
-        rows = rows.sort_by([(name, "ascending") for name in ("ticker_index", "date", "label", *self.edges)])
+        """One block's binned rows as a single row of bytes, the same in whichever order they arrive."""
+        rows = rows.sort_by([(name, "ascending") for name in ("ticker_index", "date", "label", "cells")])
         labels, tickers = rows["label"].to_numpy().astype(np.uint8), rows["ticker_index"].to_numpy()
-        cells = [2 * np.searchsorted(edges, rows[name].to_numpy()) + labels for name, edges in self.edges.items()]
+        cells = np.frombuffer(b"".join(rows["cells"].to_numpy()), self.cell_type).reshape(len(labels), len(self.edges))
         starts = np.searchsorted(tickers // self.blocks, np.arange(self.tickers // self.blocks + 2))
-        arrays = {"cells": np.array(cells, self.cell_type), "labels": labels, "starts": starts.astype(np.int64)}
+        arrays = {"cells": cells.T, "labels": labels, "starts": starts.astype(np.int64)}
         return pa.table({"block": rows["block"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
 
     def _unpack(self, batches):

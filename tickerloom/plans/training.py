@@ -23,6 +23,7 @@ from tickerloom.settings import LOOKBACK_DAYS, TRAIN_RATIO, DateWindow
 from tickerloom.sources.exports import publish
 from tickerloom.sources.formats import JSON
 from tickerloom.sources.lake import Lake
+from tickerloom.sources.scratch import scratch_scope
 from tickerloom.sources.tables import local_rows
 
 logger = logging.getLogger(__name__)
@@ -147,7 +148,8 @@ def train_model(
     window = DateWindow.ending(today, lookback_days)
     in_window = require_window(lake.gold, window)
     gold = lake.gold.read(numbered=True).where(F.col("date") <= today) if with_history else in_window
-    store_features(lake, normalize_gold(gold), lexicon)
+    with scratch_scope():
+        store_features(lake, normalize_gold(gold), lexicon)
     paths = {"model_path": model_path, "metrics_path": metrics_path}
     report = train_on_features(lake, lake.features.read(window), settings=settings, train_ratio=train_ratio, **paths)
     logger.info("Trained from %s by way of %s into %s", lake.gold.path, lake.features.path, report.model_path)
