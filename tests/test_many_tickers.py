@@ -7,9 +7,10 @@ import pytest
 
 from tests.support import tuples
 from tickerloom.ml import forest_fit
+from tickerloom.operators.requests import distinct_requests
 from tickerloom.plans import daily, experiments, prediction, promotion, training
 from tickerloom.queries.inputs import TODAY
-from tickerloom.schemas import PROBABILITY
+from tickerloom.schemas import FEATURES, PROBABILITY
 
 SMALL_FOREST = forest_fit.ForestSettings(trees=6, max_depth=2)
 
@@ -97,3 +98,13 @@ def test_the_training_job_keeps_no_working_copy_of_its_features(spark, inputs, l
     report = training.train_model(lake, lexicon, TODAY, settings=SMALL_FOREST)
     assert {folder.name.rpartition("-")[0] for folder in set(scratch.iterdir()) - earlier} == {"ranked", "forest"}
     assert report.predictions.count() == lake.features.read().count()
+
+
+def test_requests_are_stored_without_the_features_of_their_ticker(spark, lake, features, inputs, lexicon):
+    lake.features.replace(features.rows)
+    predictor = prediction.Predictor.load(lake, lexicon, TODAY, inputs.forest_path())
+    checked = predictor.check(distinct_requests(inputs.table("scoring_requests")))
+    assert not set(spark.read.parquet(*checked.inputFiles()).columns) & set(FEATURES)
+    answers = lake.answers.replace(predictor.answers(checked)).data
+    assert tuples(answers, "request_id") == tuples(checked.where("status = 'ok'"), "request_id")
+    assert_varied_probabilities(answers)

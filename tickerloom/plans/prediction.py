@@ -62,12 +62,13 @@ class Predictor:
         return cls(forest, require_context(features, window), lexicon)
 
     def check(self, requests: DataFrame) -> DataFrame:
-        """Cleaned requests with their status and context, joined once and stored."""
-        return materialize(with_context(requests, self.context), "requests")
+        """Cleaned requests with their status, stored without the context, which would repeat for every request."""
+        return materialize(with_status(requests, self.context), "requests")
 
     def answers(self, checked: DataFrame) -> DataFrame:
         """The answers to those checked requests that are valid."""
-        scored = self.forest.score(request_inputs(checked, self.lexicon), "stored_ticker")
+        valid = with_context(checked.where("status = 'ok'"), self.context)
+        scored = self.forest.score(request_inputs(valid, self.lexicon), "stored_ticker")
         return scored.selectExpr(
             "request_id", "ticker", "source_date", "headline", f"{SENTIMENT} AS sentiment_score", PREDICTED, PROBABILITY
         )
