@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from tickerloom.ml import challengers
 from tickerloom.ml.monitoring import top_picks
-from tickerloom.operators import joins
+from tickerloom.operators import joins, quantiles
 from tickerloom.plans.features import store_features
 from tickerloom.plans.raw_files import append_news_file
 from tickerloom.queries import gold, market
@@ -132,3 +132,17 @@ def test_boosting_bounds_the_rows_of_a_task(spark, monkeypatch, rows_per_task, t
     sizes = [size for _, size in fitted_on.groupBy(F.spark_partition_id()).count().collect()]
     assert (len(sizes), sum(sizes)) == (tasks, 4000)
     assert max(sizes) < 1.2 * rows_per_task
+
+
+def test_later_passes_of_a_median_take_only_the_rows_near_the_middle_apart(spark, monkeypatch):
+    sizes, long_form = [], quantiles.long_form
+
+    def recording(rows, columns):
+        sizes.append(rows.count())
+        return long_form(rows, columns)
+
+    monkeypatch.setattr(quantiles, "long_form", recording)
+    rows = spark.range(20_001).selectExpr("id AS whole", "-((id + 5000) % 20001) / 8 AS shifted", "int(NULL) AS gaps")
+    medians = quantiles.exact_medians(rows, rows.columns, buckets=8)
+    assert [(found.value, found.count) for found in medians.values()] == [(10_000, 20_001), (-1250, 20_001), (0, 0)]
+    assert sizes[0] == 20_001 and 0 < sum(sizes[1:]) < 300

@@ -70,7 +70,10 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], buckets: int = BUCKET
         schema = "place int, low double, high double, size bigint, below bigint, total bigint"
         # At most one range per column.
         ranges = F.broadcast(local_rows(rows.sparkSession, unsettled, schema))
-        candidates = values.join(ranges, "place").where("value BETWEEN low AND high")
+        # Few rows have a value in any of these ranges, and only those are taken apart into cells.
+        inside = [F.expr(f"double(`{columns[bucket.place]}`)").between(bucket.low, bucket.high) for bucket in unsettled]
+        near = long_form(rows.where(F.array_contains(F.array(*inside), True)), columns)
+        candidates = near.join(ranges, "place").where("value BETWEEN low AND high")
         middle = _middle_buckets(candidates, _EVENLY.format(buckets=buckets))
 
 
