@@ -93,3 +93,22 @@ def test_rows_are_binned_before_any_shuffle(spark, plan, max_bins):
         own = rows[rows.ticker_index % layout.blocks == block["block"]]
         cells = [2 * np.searchsorted(edges, own[name]) + own[LABEL] for name, edges in layout.edges.items()]
         assert block["cells"] == np.array(cells, layout.cell_type).tobytes()
+
+
+def test_only_drawn_rows_are_counted_and_the_counts_are_whole(spark, monkeypatch):
+    train, seed, weights, bincount = panel(spark, 200, 10), (11, 0, 1), [], np.bincount
+    encoding = Encoding.fit(train)
+    layout = sparse_fit.block_layout(train, encoding, 32, 1)
+    blocks = sparse_fit.packed_blocks(train, encoding, layout).toArrow().to_batches()
+
+    def recording(cells, times, size):
+        weights.extend(times.tolist())
+        return bincount(cells, times, size)
+
+    def classes(batches):
+        return np.sum([(row["down"], row["up"]) for batch in batches for row in batch.to_pylist()], axis=0).tolist()
+
+    totals = classes(layout.class_totals(blocks, [seed]))
+    monkeypatch.setattr(np, "bincount", recording)
+    assert classes(layout.class_counts(blocks, [(0, seed, [], np.array([[0, *totals]]), np.array([[0]]))])) == totals
+    assert min(weights) == 1 and sum(weights) == sum(totals)

@@ -71,7 +71,8 @@ class BlockLayout:
             totals = []
             for tree, seed in enumerate(seeds):
                 draws = self._draws(seed, number, len(labels))
-                totals.append(np.vstack([tree, *np.bincount(labels, draws, 2)]))
+                drawn, up = draws.sum(), (draws * labels).sum()
+                totals.append(np.vstack([tree, drawn - up, up]))
             yield _batch(totals, TOTAL_COLUMNS)
 
     def class_counts(self, batches, trees):
@@ -108,8 +109,10 @@ class BlockLayout:
         positions, counts, selected = tried[lines, places], np.zeros((len(lines), 2 * self.bins)), None
         for pair, (slot, position) in enumerate(zip(open_slots[lines].tolist(), positions, strict=True)):
             if slot != selected:
-                selected, rows = slot, np.flatnonzero(slots == slot)
-            counts[pair] = np.bincount(cells[position].take(rows), draws.take(rows), 2 * self.bins)
+                # A bootstrap leaves over a third of the rows out, and those add nothing to any bin.
+                selected, rows = slot, np.flatnonzero((slots == slot) & (draws > 0))
+                times = draws.take(rows).astype(np.float64)
+            counts[pair] = np.bincount(cells[position].take(rows), times, 2 * self.bins)
         counts = counts.reshape(len(lines), self.bins, 2)
         pairs, bins = np.nonzero(counts.any(axis=2))
         return lines[pairs], positions[pairs], bins, counts[pairs, bins].T
