@@ -112,3 +112,19 @@ def test_only_drawn_rows_are_counted_and_the_counts_are_whole(spark, monkeypatch
     monkeypatch.setattr(np, "bincount", recording)
     assert classes(layout.class_counts(blocks, [(0, seed, [], np.array([[0, *totals]]), np.array([[0]]))])) == totals
     assert min(weights) == 1 and sum(weights) == sum(totals)
+
+
+def test_forests_of_several_depths_share_their_levels_and_equal_separate_fits(spark, monkeypatch):
+    train, levels, best_splits = panel(spark, 120, 20), [], sparse_fit._best_splits
+
+    def recording(counts, weights, min_leaf_rows):
+        levels.append(min_leaf_rows)
+        return best_splits(counts, weights, min_leaf_rows)
+
+    monkeypatch.setattr(sparse_fit, "_best_splits", recording)
+    encoding, grid = Encoding.fit(train), [(3, 4), (1, 32), (2, 4)]
+    choices = [ForestSettings(trees=10, max_depth=depth, min_leaf_rows=leaf) for depth, leaf in grid]
+    together = forest_fit.fit_forests(train, encoding, choices)
+    assert sorted(levels) == [4, 4, 4, 32]
+    for nodes, settings in zip(together, choices, strict=True):
+        assert tuples(nodes) == tuples(fit_forest(train, encoding, settings))

@@ -9,9 +9,11 @@ the counts up and picks each node's split. Blocks hold whole tickers, which have
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from math import ceil, log2, sqrt
 from typing import TYPE_CHECKING
 
@@ -181,7 +183,10 @@ def _longs(names: Sequence[str]) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 
 
-def _grow(blocks: DataFrame, layout: BlockLayout, encoding: Encoding, settings: ForestSettings) -> DataFrame:
+def _grow(
+    blocks: DataFrame, layout: BlockLayout, encoding: Encoding, settings: ForestSettings, depths: set[int]
+) -> dict[ForestSettings, DataFrame]:
+    """The forest at each of the depths. No draw depends on the depth, so a deeper forest continues a shallower one."""
     spark, edges, weights = blocks.sparkSession, list(layout.edges.values()), encoding.class_weights()
     trees = [_Tree(number, settings) for number in range(settings.trees)]
     seeds = [tree.bootstrap_seed for tree in trees]
@@ -197,21 +202,29 @@ def _grow(blocks: DataFrame, layout: BlockLayout, encoding: Encoding, settings:
         for number, *split in sorted(zip(*best.to_pydict().values(), strict=True)):
             trees[number].split(edges, *split)
 
-    for _ in range(settings.max_depth):
-        if growing := [tree for tree in trees if tree.open]:
-            split_level(growing)
-    return local_rows(spark, [row for tree in trees for row in tree.rows(weights)], _NODE_SCHEMA)
+    forests = {}
+    for reached, depth in pairwise([0, *sorted(depths)]):
+        for _ in range(reached, depth):
+            if growing := [tree for tree in trees if tree.open]:
+                split_level(growing)
+        nodes = [row for tree in trees for row in tree.rows(weights)]
+        forests[replace(settings, max_depth=depth)] = local_rows(spark, nodes, _NODE_SCHEMA)
+    return forests
 
 
 def fit_sparse(train: DataFrame, encoding: Encoding, choices: Sequence[ForestSettings]) -> list[DataFrame]:
     """The nodes of one forest for each choice of settings, with the ``position`` of the input that they split on."""
     forests = {}
     for binning in dict.fromkeys((settings.max_bins, settings.seed) for settings in choices):
-        alike = [settings for settings in choices if (settings.max_bins, settings.seed) == binning]
+        depths = defaultdict(set)
+        for settings in choices:
+            if (settings.max_bins, settings.seed) == binning:
+                depths[replace(settings, max_depth=0)].add(settings.max_depth)
         layout = block_layout(train, encoding, *binning)
         with cached(packed_blocks(train, encoding, layout)) as blocks:
             # Filled first, so that the fits do not each pack the rows.
             blocks.count()
-            fits = [partial(_grow, blocks, layout, encoding, settings) for settings in alike]
-            forests.update(zip(alike, side_by_side(train.sparkSession, fits, 2), strict=True))
+            fits = [partial(_grow, blocks, layout, encoding, *alike) for alike in depths.items()]
+            for grown in side_by_side(train.sparkSession, fits, 2):
+                forests |= grown
     return [forests[settings] for settings in choices]

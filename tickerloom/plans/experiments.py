@@ -65,7 +65,8 @@ def grid_search(
 ) -> DataFrame:
     """Judge every depth and leaf size on the days from ``validation_from`` on, and save the best as ``tuned``.
 
-    Every candidate is a fit of its own. The highest ROC area wins, then the smaller depth, then the larger leaf.
+    Every candidate is the forest that a fit of its own gives. The highest ROC area wins, then the smaller depth,
+    then the larger leaf.
     """
     fitting = train.where(F.col("date") < validation_from)
     validation = train.where(F.col("date") >= validation_from)
