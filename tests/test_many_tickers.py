@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -108,3 +109,23 @@ def test_requests_are_stored_without_the_features_of_their_ticker(spark, lake, f
     answers = lake.answers.replace(predictor.answers(checked)).data
     assert tuples(answers, "request_id") == tuples(checked.where("status = 'ok'"), "request_id")
     assert_varied_probabilities(answers)
+
+
+@pytest.fixture
+def fits_in_pairs(monkeypatch):
+    """Let a fit start only together with another one."""
+    both, fit = Barrier(2, timeout=120), experiments.fit_forest
+
+    def meeting(*arguments):
+        both.wait()
+        return fit(*arguments)
+
+    monkeypatch.setattr(experiments, "fit_forest", meeting)
+
+
+@pytest.mark.usefixtures("fits_in_pairs")
+def test_months_are_fitted_side_by_side(lake, features):
+    rows, months = features.rows, [date(2026, 2, 1), date(2026, 3, 1)]
+    predictions = experiments.walk_forward(lake, rows, months, SMALL_FOREST)
+    expected = rows.selectExpr("ticker", "date", "trunc(date, 'month') AS month_start")
+    assert tuples(predictions, *expected.columns) == tuples(expected.where(expected["month_start"].isin(months)))

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tickerloom.ml.metrics import COUNTS, METRICS, classification_metrics, metri
 from tickerloom.ml.per_ticker import PerTickerSettings, fit_per_ticker, score_per_ticker
 from tickerloom.ml.split import IS_TRAIN
 from tickerloom.operators.panel import present
+from tickerloom.parallel import side_by_side
 from tickerloom.plans.training import DEFAULT_FOREST, TrainingReport, join_splits, report_training
 from tickerloom.schemas import FEATURES, KEY, LABEL, PREDICTED, PROBABILITY, SENTIMENT
 from tickerloom.sources.exports import publish
@@ -30,6 +31,9 @@ logger = logging.getLogger(__name__)
 DEFAULT_BOOSTING = BoostingSettings()
 DEFAULT_PER_TICKER = PerTickerSettings()
 
+# A fit leaves the cores idle between two levels, which others can use. Each keeps its trees on the driver.
+_FITS_AT_ONCE = 3
+
 
 def walk_forward(
     lake: Lake, features: DataFrame, months: Sequence[date], settings: ForestSettings = DEFAULT_FOREST
@@ -50,7 +54,8 @@ def walk_forward(
     due = [month for month in months if not ahead[month].isEmpty()]
     if not due:
         raise ValueError("None of the months has feature rows")
-    predictions = lake.table("walk_forward").replace(reduce(DataFrame.unionByName, map(predict_month, due))).data
+    by_month = side_by_side(lake.spark, [partial(predict_month, month) for month in due], _FITS_AT_ONCE)
+    predictions = lake.table("walk_forward").replace(reduce(DataFrame.unionByName, by_month)).data
     publish(classification_metrics(predictions, ["month_start"]), lake.report_path("walk_forward"), JSON)
     return predictions
 
