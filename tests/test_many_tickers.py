@@ -129,3 +129,10 @@ def test_months_are_fitted_side_by_side(lake, features):
     predictions = experiments.walk_forward(lake, rows, months, SMALL_FOREST)
     expected = rows.selectExpr("ticker", "date", "trunc(date, 'month') AS month_start")
     assert tuples(predictions, *expected.columns) == tuples(expected.where(expected["month_start"].isin(months)))
+
+
+@pytest.mark.usefixtures("fits_in_pairs")
+def test_the_forests_with_and_without_sentiment_are_fitted_side_by_side(lake, splits):
+    result = experiments.sentiment_ablation(lake, *splits, SMALL_FOREST)
+    assert tuples(result, "ticker", "date") == tuples(splits[1], "ticker", "date")
+    assert_varied_probabilities(result, "probability_without")

@@ -104,13 +104,17 @@ def sentiment_ablation(
 
     The metrics of both go to the report ``sentiment_ablation``.
     """
+
+    def fitted(encoding: Encoding) -> Forest:
+        return Forest.of(fit_forest(train, encoding, settings), encoding.features, settings.max_depth)
+
     complete = Encoding.fit(train)
     blind = replace(complete, features=[name for name in complete.features if name != SENTIMENT])
-    scored = test
-    for variant, encoding in {"with": complete, "without": blind}.items():
-        forest = Forest.of(fit_forest(train, encoding, settings), encoding.features, settings.max_depth)
-        scored = forest.score(scored).withColumnRenamed(PROBABILITY, f"probability_{variant}")
-    result = lake.table("ablation").replace(scored.select(*KEY, LABEL, "probability_with", "probability_without")).data
+    scored, variants = test, {"probability_with": complete, "probability_without": blind}
+    forests = side_by_side(lake.spark, [partial(fitted, encoding) for encoding in variants.values()])
+    for column, forest in zip(variants, forests, strict=True):
+        scored = forest.score(scored).withColumnRenamed(PROBABILITY, column)
+    result = lake.table("ablation").replace(scored.select(*KEY, LABEL, *variants)).data
     both = with_prediction(result.unpivot([*KEY, LABEL], None, "model", "value"), F.col("value"))
     publish(metrics_with_roc(both, ["model"]), lake.report_path("sentiment_ablation"), JSON)
     return result
